@@ -1,0 +1,53 @@
+"""Strongly connected components of graphs that are known to be small."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator
+from itertools import batched, groupby
+
+import pyarrow as pa
+
+_BATCH_ROWS = 65_536
+
+
+def _walk(start: Hashable, neighbours: dict, seen: set) -> Iterator[Hashable]:
+    """The nodes reachable from `start` that were not seen yet, each after all that it leads to."""
+    seen.add(start)
+    trail = [(start, iter(neighbours.get(start, ())))]
+    while trail:
+        node, onward = trail[-1]
+        following = next((other for other in onward if other not in seen), None)
+        if following is None:
+            trail.pop()
+            yield node
+        else:
+            seen.add(following)
+            trail.append((following, iter(neighbours.get(following, ()))))
+
+
+def circles(edges: Iterable[tuple]) -> Iterator[list]:
+    """The maximal sets of two or more nodes that all reach each other, by Kosaraju's two walks."""
+    forward, backward = defaultdict(list), defaultdict(list)
+    for source, target in edges:
+        forward[source].append(target)
+        backward[target].append(source)
+    seen, assigned = set(), set()
+    finished = [node for start in forward if start not in seen for node in _walk(start, forward, seen)]
+    for start in reversed(finished):
+        if start not in assigned and len(members := list(_walk(start, backward, assigned))) > 1:
+            yield members
+
+
+def label_circles(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn (graph keys..., source, target), sorted by graph, into (graph keys..., node, smallest member)."""
+
+    def labelled() -> Iterator[tuple]:
+        edges = (edge for batch in batches for edge in zip(*(column.to_pylist() for column in batch.columns)))
+        for graph, its_edges in groupby(edges, key=lambda edge: edge[:-2]):
+            for members in circles(edge[-2:] for edge in its_edges):
+                smallest = min(members)
+                yield from ((*graph, member, smallest) for member in members)
+
+    for chunk in batched(labelled(), _BATCH_ROWS):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
