@@ -1,21 +1,31 @@
 """Plain SQL, in DuckDB's dialect, that states what each query returns over the archive's tables.
 
 A statement may begin with `-- uses: a, b` to build on the relations defined in `shared/a.sql` and `shared/b.sql`,
-or on other queries.
+or on other queries. `@name(argument)` stands for `shared/expressions/name.sql` with the argument in place of $1.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 _USES = "-- uses:"
+_EXPRESSION = re.compile(r"@(\w+)\(([^()]*)\)")
 
 
 def stated_queries() -> list[str]:
     return sorted(file.stem for file in _FOLDER.glob("*/*.sql") if file.parent.name != "shared")
 
 
+def _written_out(sql: str) -> str:
+    def expression(use: re.Match) -> str:
+        body = (_FOLDER / "shared" / "expressions" / f"{use[1]}.sql").read_text().strip()
+        return _written_out(body.replace("$1", use[2]))
+
+    return _EXPRESSION.sub(expression, sql)
+
+
 def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
     if name not in found:
         (file,) = _FOLDER.glob(f"*/{name}.sql")
@@ -24,7 +34,7 @@ def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
             header, _, text = text.partition("\n")
             for used in header.removeprefix(_USES).split(","):
                 _with_dependencies(used.strip(), found)
-        found[name] = text
+        found[name] = _written_out(text)
     return found
 
 
