@@ -32,7 +32,7 @@ def _write_time(value: Column, ahead_s: Column) -> Column:
     """A UTC time cut to whole seconds and set back; any other value as it is."""
     text = J.as_string(value)
     time = F.when(text.endswith("Z"), add_seconds(parse_rfc3339(text), -ahead_s))
-    return F.coalesce(_quoted(format_utc_seconds(time)), F.to_json(value))
+    return F.coalesce(_quoted(let(time, format_utc_seconds)), F.to_json(value))
 
 
 def normalized_record(http_ahead_s: int = 2 * HOUR) -> Column:

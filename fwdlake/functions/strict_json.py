@@ -2,6 +2,7 @@
 
 Spark's parser ignores text after the first value and turns "7" into 7. Here a line must be exactly one
 object, and its fields stay variants until they are asked for with the type that they really have.
+A field whose value is an object with a repeated key is ambiguous and makes its line unreadable.
 """
 
 from __future__ import annotations

@@ -49,7 +49,8 @@ def utc_date(time: Column | str) -> Column:
 
 def format_utc_seconds(time: Column | str) -> Column:
     """RFC 3339 text in UTC, without fractions of a second."""
-    return F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    clock = (F.pmod(period_no(time, unit), F.lit(units)) for unit, units in ((HOUR, 24), (MINUTE, 60), (1, 60)))
+    return F.concat(utc_date(time).cast("string"), F.format_string("T%02d:%02d:%02dZ", *clock))
 
 
 def fraction_nanos(text: Column | str) -> Column:

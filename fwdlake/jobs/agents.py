@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fwdlake.errors import CheckFailed
+from fwdlake.errors import CheckFailed, Refused
 from fwdlake.model import inventory
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.skew import lookup_join
@@ -21,14 +21,20 @@ def load_snapshots(
     table: str,
     append: bool = False,
     exclude: Sequence[str] = inventory.NOT_AGENTS,
+    strict: bool = False,
 ) -> int:
-    """Add the sound snapshots among the listings to the agent table, which must be new unless `append` is set."""
+    """Add snapshots to the agent table, which must be new unless `append` is set.
+
+    Unsound snapshots are reported and left out, or with `strict` stop the load.
+    """
     with warehouse.run("load-agents", table, append=append, exclude=exclude):
         if not append:
             warehouse.require_new(table)
         agents = inventory.agent_listings(listings, exclude)
         refused, refused_count = materialize_counted(inventory.refused_snapshots(agents))
         report("snapshot refused for a VM without a valid creation time", refused)
+        if strict and refused_count:
+            raise Refused("a listed VM has no valid creation time")
         sound = lookup_join(agents, refused, ["snapshot_time"], "left_anti", refused_count)
 
         def check_each_snapshot(written: DataFrame) -> None:

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from os import PathLike
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwdlake.errors import Refused
@@ -29,18 +29,28 @@ class Export:
     unsupported: dict[int, int]
 
 
+def _require_no_reject(first_rejects: DataFrame) -> None:
+    if bad := first_rejects.first():
+        raise Refused(f"{bad.file_name}, line {bad.line_no} (directive {bad.pd_id}): invalid {bad.reason}")
+
+
+def read_sound_file(spark: SparkSession, path: str | PathLike, first_id: int = 0) -> tuple[DataFrame, int]:
+    """The directives of one file, plain or gzip, and their number. One bad line, or no line at all, refuses it."""
+    if first_id < 0:
+        raise Refused("the first id cannot be negative")
+    checked, line_count = materialize_counted(model.check_lines(read_directive_lines(spark, path, first_id)))
+    if line_count == 0:
+        raise Refused(f"{path} holds no directives")
+    _require_no_reject(model.first_rejects(checked))
+    return checked.select(*DIRECTIVE_COLUMNS), line_count
+
+
 def load_file(warehouse: Warehouse, path: str | PathLike, table: str, first_id: int = 0) -> int:
-    """Load one directive file, plain or gzip, into a new table. One bad line, or no line at all, refuses it."""
+    """Load one directive file into a new table and return the number of directives."""
     with warehouse.run("load-directives", table, file=path, first_id=first_id):
         warehouse.require_new(table)
-        if first_id < 0:
-            raise Refused("the first id cannot be negative")
-        checked, line_count = materialize_counted(model.check_lines(read_directive_lines(warehouse.spark, path, first_id)))
-        if line_count == 0:
-            raise Refused(f"{path} holds no directives")
-        if bad := model.first_rejects(checked).first():
-            raise Refused(f"{path}, line {bad.line_no} (directive {bad.pd_id}): invalid {bad.reason}")
-        return warehouse.create(table, checked.select(*DIRECTIVE_COLUMNS), ["pd_id"], line_count)
+        directives, directive_count = read_sound_file(warehouse.spark, path, first_id)
+        return warehouse.create(table, directives, ["pd_id"], directive_count)
 
 
 def sound_directives(lines: DataFrame) -> DataFrame:
@@ -59,15 +69,18 @@ def load_files(warehouse: Warehouse, lines: DataFrame, table: str) -> int:
         return warehouse.create(table, rows, ["pd_id", "file_name"], rows.count())
 
 
-def load_with_source_ids(warehouse: Warehouse, lines: DataFrame, table: str) -> int:
+def load_with_source_ids(warehouse: Warehouse, lines: DataFrame, table: str, strict: bool = False) -> int:
     """Load exported directive files with line numbers as ids, keeping the id that each line had in its source table.
 
-    Ids are the lines' positions from 0, so here a blank line refuses its file too.
+    Ids are the lines' positions from 0, so here a blank line refuses its file too. Refused files are reported
+    and left out, or with `strict` stop the load.
     """
     with warehouse.run("load-source-directives", table):
         warehouse.require_new(table)
         parsed = materialize(model.parse_lines(lines).withColumn("pd_id", F.col("line_no") - 1))
         refused, refused_count = materialize_counted(model.first_rejects(parsed))
+        if strict:
+            _require_no_reject(refused)
         report("refused directive file", refused)
         sound_lines, sound = (lookup_join(rows, refused, ["file_name"], "left_anti", refused_count) for rows in (lines, parsed))
         rows = sound.select(

@@ -31,7 +31,7 @@ def _load(
         Location(warehouse.spark, jsonl).require_new()
     rows, row_count = materialize_counted(rows)
     with warehouse.together() as staged:
-        staged.quarantine(table, events.malformed_lines(lines))
+        staged.quarantine(table, events.malformed_lines(lines, ["pds"]))
         staged.create(table, rows.drop("json"), table_order, row_count)
         if jsonl is not None:
             publish_lines(in_order(rows, log_order).select("json"), Location(warehouse.spark, jsonl), row_count)

@@ -22,7 +22,8 @@ from fwdlake.model.manifest import accepted_files, folder_verdicts, in_file_orde
 from fwdlake.model.observations import to_merged
 from fwdlake.operators.lineage import materialize
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice, with_previous
-from fwdlake.sinks.outputs import Output, publish_each, read_parquet
+from fwdlake.session import temporarily
+from fwdlake.sinks.outputs import Output, publish_each, publish_stretches, read_parquet
 from fwdlake.sinks.reports import report
 from fwdlake.sources.captures import FILE_PATTERN, CaptureFolder, CaptureSource
 from fwdlake.sources.listing import part_no
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 MERGED_FORMAT = "2m"
 _SHOWN_PROBLEMS = 5
+_SPLIT = "16m"
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def plan_merge(source: CaptureSource) -> MergePlan:
     files = materialize(
         files.join(counts, "file_path", "left")
         .fillna({"row_count": 0})
-        .withColumn("file_no", F.row_number().over(in_file_order()))
+        .withColumn("rows_before", F.sum("row_count").over(in_file_order()) - F.col("row_count"))
     )
     description = F.struct(
         F.lit(MERGED_FORMAT).alias("format"),
@@ -74,12 +76,24 @@ def plan_merge(source: CaptureSource) -> MergePlan:
 
 
 def write_merged(plan: MergePlan, outputs: Mapping[str, Location], overwrite: bool = False) -> DataFrame:
-    """Write each planned folder's rows, file after file and never re-sorted, and read them back with `folder`."""
-    captures = plan.source.rows_of(plan.files.select("file_path", "folder", "file_no"))
-    ordering = Ordering(("folder",), ("file_no", "slice"), ("row_pos",))
-    numbered = number_rows(captures.withColumn("slice", position_slice("row_pos")), ordering, "row_no")
+    """Write each planned folder's rows, file after file in stored order, and read them back with their `folder`."""
+    captures = plan.source.rows_of(plan.files.select("file_path", "folder", "rows_before"))
+    ordering = Ordering(("folder", "rows_before"), ("slice",), ("row_pos",))
+    placed = number_rows(captures.withColumn("slice", position_slice("row_pos")), ordering, "place")
+    merged = to_merged(placed.withColumn("row_no", F.col("rows_before") + F.col("place")), ["folder", "row_no"])
     described = {folder: Output(outputs[folder], about["rows"], about) for folder, about in plan.descriptions.items()}
-    return publish_each(to_merged(numbered, ["folder", "row_no"]), "folder", described, ["row_no"], replace=overwrite)
+    return publish_each(merged, "folder", described, ["row_no"], replace=overwrite)
+
+
+def _copy_through(plan: MergePlan, target: Location, overwrite: bool) -> None:
+    """Merge real files without a shuffle: their rows know their exact place, and each split becomes one part."""
+    (about,) = plan.descriptions.values()
+    captures = plan.source.rows_of(plan.files.select("file_path", "rows_before"))
+    merged = to_merged(captures.withColumn("row_no", F.col("rows_before") + F.col("row_pos")), ["row_no"])
+    # When opening a split costs as much as a whole task may read, no task is given two of them.
+    one_split_per_task = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), _SPLIT)
+    with temporarily(target.spark, one_split_per_task):
+        publish_stretches(merged, "row_no", Output(target, about["rows"], about), overwrite)
 
 
 def merge_folder(
@@ -97,7 +111,7 @@ def merge_folder(
     if not plan.descriptions:
         raise Refused(f"{source} cannot be merged: {'; '.join(plan.refused.values()) or 'no capture files'}")
     if not dry_run:
-        write_merged(plan, dict.fromkeys(plan.descriptions, target), overwrite)
+        _copy_through(plan, target, overwrite)
     return plan
 
 

@@ -21,6 +21,7 @@ from fwdlake.sources.lines import read_rib_lines
 log = logging.getLogger(__name__)
 
 _FAMILIES = (4, 6)
+_CHANGES = "dump_date date, cidr string, previous_date date, kind string, old_asn bigint, new_asn bigint"
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,11 @@ class CurrentOrigins:
         for day in dates:
             self._merge(day, origins.where(F.col("dump_date") == day).select("cidr", "asn"))
 
+    def read_changes(self) -> DataFrame:
+        if self.table.latest() is None:
+            return self.table.location.spark.createDataFrame([], _CHANGES)
+        return self.changes.read()
+
     def _merge(self, day: date, dump: DataFrame) -> None:
         previous = self.table.latest()
         current = dump if previous is None else self.table.read()

@@ -54,9 +54,9 @@ def is_blank() -> Column:
     return F.btrim("line", F.lit(" \t\r")) == ""
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor exactly one JSON object."""
-    parsed = lines.where(~is_blank()).withColumn("event", computed_once(J.parse_fields("line", ["type"])))
+def malformed_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The lines that are neither blank nor exactly one JSON object from which these fields can be read."""
+    parsed = lines.where(~is_blank()).withColumn("event", computed_once(J.parse_fields("line", ["type", *fields])))
     return parsed.where(F.col("event").isNull()).select(*LOG_ORDER, F.lit("malformed").alias("reason"), "line")
 
 

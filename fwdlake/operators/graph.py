@@ -128,9 +128,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def _smallest_either_way(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Label each node with the smallest node that reaches it and the smallest that it reaches, itself included."""
     arcs, side = _both_ways(edges, graph), [*graph, "forward"]
-    known, news = materialize_counted(
-        arcs.select(*side, "source", F.col("source").alias("smallest"), F.lit(True).alias("is_news")).distinct()
-    )
+    # Every node starts as its own label in both directions, also in one in which no edge leaves it.
+    nodes = arcs.select(*graph, "source").distinct().withColumn("forward", F.explode(F.lit([True, False])))
+    known, news = materialize_counted(nodes.withColumns({"smallest": F.col("source"), "is_news": F.lit(True)}))
     while news:
         told = lookup_join(arcs, known.where("is_news"), [*side, "source"], table_rows=news)
         known, news = materialize_measured(

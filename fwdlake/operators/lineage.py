@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,13 +56,3 @@ def rewrite(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for several actions. The lineage stays, so lost blocks are computed again."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

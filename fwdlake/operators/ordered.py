@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fwdlake.functions.times import MINUTE, period_no
-from fwdlake.operators.lineage import materialize_counted
-from fwdlake.operators.skew import has_heavy_key, lookup_join
+from fwdlake.operators.lineage import materialize, materialize_counted
+from fwdlake.operators.skew import heavy_key_hashes, lookup_join
 
 _POSITION_SLICE_BITS = 18
 
@@ -116,14 +116,15 @@ def timelines(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tup
     Light groups stay whole. In heavy groups equal rows collapse into one, and the rest is sliced by the
     minute. The column `copies` tells how many rows each one stands for.
     """
-    heavy = has_heavy_key(rows, keys)
-    whole = rows.where(~heavy).withColumns({"copies": F.lit(1).cast("bigint"), "_slice": F.lit(None).cast("bigint")})
-    sliced = (
-        rows.where(heavy)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_slice", period_no(order[0], MINUTE))
-    )
     # Sorting on a hash first settles nearly all comparisons without looking at the wide keys.
-    prepared = whole.unionByName(sliced).withColumn("_group", F.xxhash64(*keys))
-    return prepared, Ordering(("_group", *keys), ("_slice",), tuple(order))
+    ordering = Ordering(("_group", *keys), (), tuple(order))
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    single = hashed.withColumn("copies", F.lit(1).cast("bigint"))
+    heavy_hashes = heavy_key_hashes(rows, keys)
+    if not heavy_hashes:
+        return single, ordering
+    is_heavy = F.col("_group").isin(heavy_hashes)
+    collapsed = materialize(hashed.where(is_heavy).groupBy(*hashed.columns).agg(F.count("*").alias("copies")))
+    whole = single.where(~is_heavy).withColumn("_slice", F.lit(None).cast("bigint"))
+    sliced = collapsed.withColumn("_slice", period_no(order[0], MINUTE))
+    return whole.unionByName(sliced), replace(ordering, slices=("_slice",))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 # Session settings, with their defaults: the most rows that may be broadcast, and the most rows of one key
 # that a single task should take.
-BROADCAST_ROWS = ("spark.fwdlake.broadcastRows", "2000000")
+BROADCAST_ROWS = ("spark.fwdlake.broadcastRows", "1000000")
 GROUP_ROWS = ("spark.fwdlake.groupRows", "200000")
 
 _HITS_OF_A_HEAVY_KEY = 100
 _MOST_HEAVY_KEYS = 10_000
-_SALTS = 1024
+_MOST_SALTS = 1024
 
 
 def may_broadcast(spark: SparkSession, row_count: int) -> bool:
@@ -26,25 +26,28 @@ def most_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(*GROUP_ROWS))
 
 
-def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the keys with more rows than one task should take.
+def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` values of the keys with more rows than one task should take.
 
     Sizes are estimated in one pass. The estimate only decides how work is divided and never what a result
     holds. Beyond the 10,000 heaviest keys, no key can have more than a ten-thousandth of the rows.
     """
     group_rows = most_group_rows(rows.sparkSession)
     hits = min(_HITS_OF_A_HEAVY_KEY, group_rows)
-    key_hash = F.xxhash64(*keys)
     heavy = (
         rows.select(*keys)
         .sample(hits / group_rows, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(F.col("count") >= hits)
         .orderBy(F.desc("count"))
-        .take(_MOST_HEAVY_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in heavy]) if heavy else F.lit(False)
+    return [row.key_hash for row in heavy.take(_MOST_HEAVY_KEYS)]
+
+
+def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the heavy keys of these rows."""
+    return F.xxhash64(*keys).isin(heavy_key_hashes(rows, keys))
 
 
 def lookup_join(
@@ -58,10 +61,15 @@ def lookup_join(
     """
     if may_broadcast(rows.sparkSession, table.count() if table_rows is None else table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
-    heavy = has_heavy_key(rows, keys)
+    heavy_hashes = heavy_key_hashes(rows, keys)
+    if not heavy_hashes:
+        return rows.join(table, list(keys), how)
+    types = dict(rows.dtypes)
+    heavy = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).isin(heavy_hashes)
+    salts = min(_MOST_SALTS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     # The salt is the row's input partition: it separates even exact copies and is the same on a retry.
-    salt = F.when(heavy, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(heavy, _SALTS - 1).otherwise(0)))
+    salt = F.when(heavy, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return salted.drop("_salt")
 

@@ -33,7 +33,7 @@ def origin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a prefix table current from dump to dump and list what was announced, withdrawn or moved."""
     origins = CurrentOrigins(Warehouse.scratch(spark), "origins")
     origins.apply(Archive(spark, data_dir).table("rib_lines"))
-    return origins.changes.read()
+    return origins.read_changes()
 
 
 def as_links(spark: SparkSession, data_dir: str) -> DataFrame:

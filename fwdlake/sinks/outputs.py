@@ -9,22 +9,21 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fwdlake.errors import CheckFailed
 from fwdlake.locations import Location
+from fwdlake.session import temporarily
 
 log = logging.getLogger(__name__)
 
 DESCRIPTION_FILE = "_description.json"
-_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 # A further test of written rows, which raises to keep them from being published.
 Check = Callable[[DataFrame], None]
@@ -39,24 +38,19 @@ class Output:
     description: Mapping[str, object] | None = None
 
 
-def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows arranged so that part files, taken by name, follow `order`; unchanged without an order."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in partitions that follow `order`. Their input partition breaks ties, so even copies can be split."""
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
 
 
-@contextmanager
-def _standard_timestamps(spark: SparkSession) -> Iterator[None]:
-    # Spark's default Parquet timestamps carry no statistics, so time filters could not skip row groups.
-    before = spark.conf.get(_TIMESTAMP_TYPE)
-    spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(_TIMESTAMP_TYPE, before)
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows arranged so that part files, taken by number, follow `order`; unchanged without an order."""
+    return in_ranges(rows, order).sortWithinPartitions(*order) if order else rows
 
 
 def write_parquet(rows: DataFrame, location: Location, partition_by: str | None = None) -> None:
-    with _standard_timestamps(rows.sparkSession):
+    # Spark's default Parquet timestamps carry no statistics, so time filters could not skip row groups.
+    with temporarily(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
         rows.write.parquet(location.path, partitionBy=partition_by, compression="zstd")
 
 
@@ -114,27 +108,51 @@ def publish_each(
     with first.parent.staging() as stage:
         write_parquet(tagged.sortWithinPartitions("output_no", *order), stage, partition_by="output_no")
         written = dict(read_parquet(stage, tagged.schema).groupBy("output_no").count().collect())
-        staged = []
-        for number, output in enumerate(outputs.values(), start=1):
-            part = stage / f"output_no={number}"
-            _check_count(output.location, written.get(number, 0), output.expected_rows)
-            if number not in written:
-                write_parquet(rows.drop(by).limit(0), part)
-            if output.description is not None:
-                (part / DESCRIPTION_FILE).write_text(json.dumps(output.description))
-            staged.append((part, output.location))
-        for part, target in staged:
-            if replace:
-                set_aside(target)
-            part.move_to(target)
+        numbered = list(enumerate(outputs.values(), start=1))
+        for number, output in numbered:
+            _complete(stage / f"output_no={number}", written.get(number, 0), rows.drop(by), output)
+        for number, output in numbered:
+            _put_in_place(stage / f"output_no={number}", output.location, replace)
     stored = rows.drop(by).schema
     labelled = (read_parquet(output.location, stored).withColumn(by, F.lit(label)) for label, output in outputs.items())
     return reduce(DataFrame.union, labelled).select(*rows.columns)
 
 
-def set_aside(output: Location) -> None:
-    """Free the name of an output, if it exists, and keep what it holds."""
-    if output.exists():
-        kept = output.parent / f"{output.name}.replaced-{uuid.uuid4().hex[:8]}"
-        output.move_to(kept)
-        log.warning("the earlier %s is kept as %s", output, kept)
+def publish_stretches(rows: DataFrame, position: str, output: Output, replace: bool = False) -> None:
+    """Write rows in order without shuffling or sorting them, by giving the part files their numbers afterwards.
+
+    Each partition must hold one unbroken, ascending stretch of `position`, which counts from 0. That is checked.
+    """
+    with output.location.parent.staging() as stage:
+        # The second Parquet version stores rising numbers as differences.
+        rows.write.option("parquet.writer.version", "v2").parquet((stage / "loose").path, compression="zstd")
+        start = F.col(position) - F.col("_metadata.row_index")
+        parts = (
+            read_parquet(stage / "loose", rows.schema)
+            .groupBy("_metadata.file_name")
+            .agg(F.min(start).alias("start"), F.max(start).alias("latest_start"), F.count("*").alias("rows"))
+        )
+        ordered, written = stage / "ordered", 0
+        for number, part in enumerate(sorted(parts.collect(), key=lambda part: part.start)):
+            if not written == part.start == part.latest_start:
+                raise CheckFailed(f"the rows written for {output.location} break off at {position} {written}")
+            (stage / "loose" / part.file_name).move_to(ordered / f"part-{number:08d}-rows.zstd.parquet")
+            written += part.rows
+        _complete(ordered, written, rows, output)
+        _put_in_place(ordered, output.location, replace)
+
+
+def _complete(staged: Location, written: int, rows: DataFrame, output: Output) -> None:
+    _check_count(output.location, written, output.expected_rows)
+    if written == 0:
+        write_parquet(rows.limit(0), staged)
+    if output.description is not None:
+        (staged / DESCRIPTION_FILE).write_text(json.dumps(output.description))
+
+
+def _put_in_place(staged: Location, target: Location, replace: bool) -> None:
+    if replace and target.exists():
+        kept = target.parent / f"{target.name}.replaced-{uuid.uuid4().hex[:8]}"
+        target.move_to(kept)
+        log.warning("the earlier %s is kept as %s", target, kept)
+    staged.move_to(target)

@@ -23,7 +23,7 @@ from fwdlake.errors import Refused
 from fwdlake.functions.times import instant
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import scratch_folder
-from fwdlake.sinks.outputs import Check, Output, in_order, publish_each, publish_parquet, write_parquet
+from fwdlake.sinks.outputs import Check, Output, in_order, in_ranges, publish_each, publish_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ class Warehouse:
         """Write a new, ordered and checked table for each value of the column `by`, and read them back as one."""
         self.require_new(*tables.values())
         outputs = {label: Output(self.location(table), expected_rows.get(label, 0)) for label, table in tables.items()}
-        return publish_each(rows.repartitionByRange(by, *order), by, outputs, order)
+        return publish_each(in_ranges(rows, [by, *order]), by, outputs, order)
 
     def quarantine(self, table: str, rows: DataFrame) -> int:
         """Keep what could not go into a table in `<table>_quarantine`, and return how much that is."""

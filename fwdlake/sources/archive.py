@@ -24,8 +24,11 @@ class Archive:
         self.spark = spark
         self.folder = Location(spark, folder)
 
+    def location(self, name: str) -> Location:
+        return self.folder / f"{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        scan = self.spark.read.schema(schemas.ARCHIVE[name]).parquet((self.folder / f"{name}.parquet").escaped)
+        scan = self.spark.read.schema(schemas.ARCHIVE[name]).parquet(self.location(name).escaped)
         return use_all_cores(scan) if name in _COSTLY_TABLES else scan
 
     def capture_source(self) -> CaptureTables:

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import scratch_folder
