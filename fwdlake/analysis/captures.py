@@ -13,6 +13,7 @@ from fwdlake.functions.sampling import NESTED_PERCENTS, NESTED_SEED, bucket_limi
 from fwdlake.model import legacy
 from fwdlake.model.manifest import with_status
 from fwdlake.model.observations import SATURATED_S, with_capture_time, with_replies
+from fwdlake.operators.lineage import materialize
 from fwdlake.operators.skew import lookup_join
 from fwdlake.operators.totals import per_group_and_total
 
@@ -53,17 +54,27 @@ def summary(captures: DataFrame) -> DataFrame:
         "null_transit": F.col("fie_transit_s").isNull(),
         "saturated_rows": F.lit(SATURATED_S).isin(*map(F.col, ("fie_transit_s", "near_reply_age_s", "far_reply_age_s"))),
     }
-    distinct_rows = captures.groupBy(*captures.drop("row_pos").columns).agg(F.count("*").alias("copies"))
+    per_directive = (
+        with_capture_time(captures)
+        .groupBy("file_path", "pd_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("capture_time").alias("first"),
+            F.max("capture_time").alias("last"),
+            *(F.count_if(condition).alias(name) for name, condition in findings.items()),
+        )
+    )
+    different = captures.drop("row_pos").distinct().groupBy("file_path").agg(F.count("*").alias("different_rows"))
     return per_group_and_total(
-        with_capture_time(distinct_rows),
+        materialize(per_directive.unionByName(different, allowMissingColumns=True)),
         "file_path",
         "file",
-        total("copies").alias("row_count"),
+        total("rows").alias("row_count"),
         F.count_distinct("pd_id").alias("directives"),
-        F.min("capture_time").alias("first_capture"),
-        F.max("capture_time").alias("last_capture"),
-        *(total("copies", condition).alias(name) for name, condition in findings.items()),
-        total(F.col("copies") - 1).alias("repeated_rows"),
+        F.min("first").alias("first_capture"),
+        F.max("last").alias("last_capture"),
+        *(total(name).alias(name) for name in findings),
+        (total("rows") - total("different_rows")).alias("repeated_rows"),
     )
 
 

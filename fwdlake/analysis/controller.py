@@ -22,14 +22,14 @@ def audit(event_lines: DataFrame) -> DataFrame:
         F.when(is_blank(), "blank").when(event.isNull(), "malformed").when(event_type.isNull(), "untyped").otherwise("typed")
     )
     return (
-        event_lines.withColumn("event", computed_once(J.parse_fields("line", ["type", "timestamp"])))
+        event_lines.withColumn("event", computed_once(J.parse_fields("line", "type variant, timestamp string")))
         .select(
             "file_name",
             "line_no",
             state.alias("state"),
             F.coalesce(event_type, F.lit("")).alias("event_type"),
             F.sha2("line", 256).alias("digest"),
-            parse_rfc3339(J.as_string(event["timestamp"])).alias("time"),
+            parse_rfc3339(event["timestamp"]).alias("time"),
         )
         .groupBy("file_name", "state", "event_type")
         .agg(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,43 +13,32 @@ from fwdlake.operators.skew import lookup_join
 SIDES = ("stored", "http")
 
 
-def _quoted(text: Column) -> Column:
-    return F.to_json(text.cast("variant"))
-
-
-def _write_object(members: Column, write_value: Callable[[Column, Column], Column]) -> Column:
-    """JSON text with sorted keys and no spacing, without the members that `write_value` turns into null."""
-
-    def write_member(member: Column) -> Column:
-        return F.concat(_quoted(member["key"]), F.lit(":"), write_value(member["key"], member["value"]))
-
-    return F.concat(F.lit("{"), F.array_join(F.sort_array(F.transform(F.map_entries(members), write_member)), ","), F.lit("}"))
-
-
-def _write_time(value: Column, ahead_s: Column) -> Column:
+def _plain_time(value: Column, ahead_s: Column) -> Column:
     """A UTC time cut to whole seconds and set back; any other value as it is."""
-    text = J.as_string(value)
-    time = F.when(text.endswith("Z"), add_seconds(parse_rfc3339(text), -ahead_s))
-    return F.coalesce(_quoted(let(time, format_utc_seconds)), F.to_json(value))
+    time = let(J.as_string(value), lambda text: F.when(text.endswith("Z"), parse_rfc3339(text)))
+    return F.coalesce(format_utc_seconds(add_seconds(time, -ahead_s)).cast("variant"), value)
 
 
 def normalized_record(http_ahead_s: int = 2 * HOUR) -> Column:
-    """A dump line as canonical JSON without the known differences of the two routes; null if it is no object."""
+    """A dump line without the known differences of the two routes; null if it is no JSON object.
+
+    Variants keep their keys sorted, so equal values give equal text.
+    """
     ahead_s = F.when(F.col("side") == "http", http_ahead_s).otherwise(0)
 
-    def write_probe_field(key: Column, value: Column) -> Column:
-        is_time = key.isin("sent_timestamp", "received_timestamp")
-        return F.when(is_time, _write_time(value, ahead_s)).otherwise(F.to_json(value))
+    def probe_field(key: Column, value: Column) -> Column:
+        return F.when(key.isin("sent_timestamp", "received_timestamp"), _plain_time(value, ahead_s)).otherwise(value)
 
-    def write_field(key: Column, value: Column) -> Column:
-        probe = F.coalesce(_write_object(J.as_members(value), write_probe_field), F.to_json(value))
+    def field(key: Column, value: Column) -> Column:
+        probe = F.to_variant_object(F.transform_values(J.as_members(value), probe_field))
         return (
-            F.when(key == "production_timestamp", _write_time(value, F.lit(0)))
-            .when(key.isin("near_info", "far_info"), probe)
-            .when(key != "source_address", F.to_json(value))
+            F.when(key == "production_timestamp", _plain_time(value, F.lit(0)))
+            .when(key.isin("near_info", "far_info"), F.coalesce(probe, value))
+            .otherwise(value)
         )
 
-    return let(J.parse_members("line"), lambda members: _write_object(members, write_field))
+    compared = F.map_filter(J.parse_members("line"), lambda key, _: key != "source_address")
+    return F.to_json(F.to_variant_object(F.transform_values(compared, field)))
 
 
 def compare(dump_lines: DataFrame, http_ahead_s: int = 2 * HOUR) -> DataFrame:

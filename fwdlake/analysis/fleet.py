@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from fwdlake.functions.addresses import is_usable
 from fwdlake.functions.columns import quotient, total
-from fwdlake.functions.prefixes import contains, parse_cidr
+from fwdlake.functions.prefixes import contains, host_prefix, parse_cidr
 from fwdlake.functions.text import last_segment
 from fwdlake.functions.times import HOUR, add_seconds, period_no, period_start, seconds_between
+from fwdlake.model.inventory import PREFIX_COLUMNS
 from fwdlake.model.observations import SATURATED_S, join_directives, with_replies
 from fwdlake.operators.asof import asof_join
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.ordered import Ordering, timelines, with_next, with_previous, with_running_total
 from fwdlake.operators.skew import lookup_join
 
-PREFIX_KINDS = ("internal_ipv4_prefix", "external_ipv6_prefix", "subnet_ipv6_prefix")
-
 
 def fleet_report(lookups: DataFrame) -> DataFrame:
     """Per snapshot and image: how many agents are healthy, unhealthy, or could not be asked."""
@@ -163,23 +162,25 @@ def transit_percentiles(observations: DataFrame, directives: DataFrame) -> DataF
 
 
 def replies_in_own_prefixes(observations: DataFrame, directives: DataFrame, agents: DataFrame) -> DataFrame:
-    """How many replies came from inside each address range of the probing agent's latest snapshot."""
-    ranges = F.array(*(F.struct(F.lit(kind).alias("prefix_kind"), F.col(kind).alias("cidr")) for kind in PREFIX_KINDS))
+    """How many replies came from inside each of the probing agent's own ranges; `agents` has a row per agent."""
     prefixes, prefix_count = materialize_counted(
-        agents.groupBy("agent_id")
-        .agg(F.max_by(ranges, "snapshot_time").alias("ranges"))
-        .select("agent_id", F.inline("ranges"))
+        agents.unpivot("agent_id", list(PREFIX_COLUMNS), "prefix_kind", "cidr")
         .dropna(subset=["cidr"])
         .withColumn("prefix", parse_cidr("cidr"))
     )
-    replies = join_directives(with_replies(observations), directives, ["agent_id"]).groupBy("agent_id", "near_addr", "far_addr").count()
+    replies = (
+        join_directives(with_replies(observations), directives, ["agent_id"])
+        .groupBy("agent_id", "near_addr", "far_addr")
+        .count()
+        .withColumns({f"{side}_host": host_prefix(f"{side}_addr") for side in ("near", "far")})
+    )
     counts = (
         lookup_join(replies, prefixes, ["agent_id"], table_rows=prefix_count)
         .groupBy("agent_id", "prefix_kind")
         .agg(
             F.sum("count").alias("observations"),
-            total("count", contains("prefix", "near_addr")).alias("near_inside"),
-            total("count", contains("prefix", "far_addr")).alias("far_inside"),
+            total("count", contains("prefix", "near_host")).alias("near_inside"),
+            total("count", contains("prefix", "far_host")).alias("far_inside"),
         )
     )
     return prefixes.drop("prefix").join(counts, ["agent_id", "prefix_kind"], "left").fillna(0)

@@ -11,7 +11,7 @@ from fwdlake.functions.times import MICROS, seconds_between
 from fwdlake.model.directives import makeup
 from fwdlake.model.events import insertion_items
 from fwdlake.model.observations import join_directives, with_replies
-from fwdlake.operators.lineage import materialize_counted
+from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.ordered import timelines, with_previous
 from fwdlake.operators.skew import lookup_join
 from fwdlake.operators.totals import per_group_and_total
@@ -54,7 +54,7 @@ def duplicate_ids(directives: DataFrame, event_lines: DataFrame) -> DataFrame:
     return _repeated(tabled, "directives").union(_repeated(logged.dropna(subset=["pd_id"]), "event_log"))
 
 
-def _with_shared_probes(directives: DataFrame, path: tuple[str, ...]) -> tuple[DataFrame, int]:
+def _with_shared_probes(directives: DataFrame, path: tuple[str, ...]) -> DataFrame:
     """Number the probes that are one directive's far probe and another's near probe along the same path.
 
     Each directive gets the number of its `near_probe` and of its `far_probe`, null where it shares none.
@@ -73,7 +73,7 @@ def _with_shared_probes(directives: DataFrame, path: tuple[str, ...]) -> tuple[D
         )
     )
     shared = lookup_join(rows, rungs, rung, table_rows=row_count)
-    return shared.select("pd_id", "agent_id", "near_ttl", "near_probe", "far_probe"), row_count
+    return shared.select("pd_id", "agent_id", "near_ttl", "near_probe", "far_probe")
 
 
 def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
@@ -81,19 +81,22 @@ def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
 
     Directives meet only through a probe and a time that they really share; no other pairs are formed.
     """
-    sharing, directive_count = _with_shared_probes(directives, ("agent_id", "destination_addr"))
-    sharing = sharing.where(F.coalesce("near_probe", "far_probe").isNotNull())
-    issued = lookup_join(observations.select("pd_id", "capture_time"), sharing, ["pd_id"], table_rows=directive_count).distinct()
-    lower = issued.select(F.col("far_probe").alias("probe"), "capture_time", F.col("pd_id").alias("lower_pd_id"), "agent_id", "near_ttl")
+    probes = ["near_probe", "far_probe"]
+    sharing, sharer_count = materialize_counted(
+        _with_shared_probes(directives, ("agent_id", "destination_addr")).dropna("all", subset=probes)
+    )
+    times = observations.select("pd_id", "capture_time")
+    issued = materialize(lookup_join(times, sharing.select("pd_id", *probes), ["pd_id"], "inner", sharer_count).distinct())
+    lower = issued.select(F.col("far_probe").alias("probe"), "capture_time", "pd_id")
     upper = issued.select(F.col("near_probe").alias("probe"), "capture_time", F.col("pd_id").alias("upper_pd_id"))
-    return (
+    shared = {"shared_seconds": F.count("*"), "first_shared": F.min("capture_time"), "last_shared": F.max("capture_time")}
+    pairs = (
         lower.join(upper, ["probe", "capture_time"])
-        .groupBy("lower_pd_id", "upper_pd_id", "agent_id", "near_ttl")
-        .agg(
-            F.count("*").alias("shared_seconds"),
-            F.min("capture_time").alias("first_shared"),
-            F.max("capture_time").alias("last_shared"),
-        )
+        .groupBy("pd_id", "upper_pd_id")
+        .agg(*(measure.alias(name) for name, measure in shared.items()))
+    )
+    return lookup_join(pairs, sharing, ["pd_id"], table_rows=sharer_count).select(
+        F.col("pd_id").alias("lower_pd_id"), "upper_pd_id", "agent_id", "near_ttl", *shared
     )
 
 
@@ -103,7 +106,7 @@ def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, withi
     Both kinds of reply to a probe are sorted together in slices of time. Near replies close to a slice's edge are
     copied into the neighbouring slice, so no task needs a whole flow.
     """
-    sharing, directive_count = materialize_counted(_with_shared_probes(directives, FLOW)[0])
+    sharing, directive_count = materialize_counted(_with_shared_probes(directives, FLOW))
     reach = within_s * MICROS
     width = max(12 * reach, MICROS)
     time, is_far = F.col("time"), F.col("asker").isNotNull()

@@ -18,6 +18,7 @@ from fwdlake.jobs.campaign import Campaign
 from fwdlake.locations import Location
 from fwdlake.model import inventory
 from fwdlake.model.selection import Selection
+from fwdlake.session import no_rows
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.captures import CaptureFolder
 from fwdlake.sources.inventory import read_subnets, read_vm_listing
@@ -50,12 +51,13 @@ def load_captures(warehouse: Warehouse, args: Namespace) -> None:
     options.CAPTURE_FOLDER,
     options.OUTPUT,
     flag("--overwrite", "set an existing output aside"),
+    option("--row-group-rows", type=int, default=1_000_000, help="rows per Parquet row group"),
     flag("--verify", "read the output back and check each segment's count and order"),
     options.DRY_RUN,
 )
 def merge_captures(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a folder of capture files into one ordered Parquet output."""
-    plan = merge.merge_folder(warehouse.spark, args.folder, args.output, args.overwrite, args.dry_run)
+    plan = merge.merge_folder(warehouse.spark, args.folder, args.output, args.overwrite, args.dry_run, args.row_group_rows)
     print(*plan.descriptions.values())
     if args.verify and not args.dry_run:
         outputs = dict.fromkeys(plan.descriptions, Location(warehouse.spark, args.output))
@@ -106,7 +108,7 @@ def compute_decisions(warehouse: Warehouse, args: Namespace) -> None:
 def build_campaign(warehouse: Warehouse, args: Namespace) -> None:
     """Build the directive, observation and decision tables; run it again to finish after a stop."""
     spark = warehouse.spark
-    known = warehouse.resolve(args.directives or spark.createDataFrame([], schemas.ARCHIVE["directives"]))
+    known = warehouse.resolve(args.directives or no_rows(spark, schemas.ARCHIVE["directives"]))
     lines = read_directive_lines(spark, args.file, args.first_id)
     show(Campaign(warehouse, args.name).build(known, lines, CaptureFolder(spark, args.folder)).orderBy("agent_id"))
 

@@ -32,9 +32,3 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum of `value`, optionally over some rows only; 0 rather than null when there are none."""
     value = as_column(value)
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
-
-
-def last_paired_with(keys: Column, values: Column, key: str) -> Column:
-    """The element of `values` that stands where `key` last occurs in `keys`; null if it does not occur."""
-    from_end = F.array_position(F.reverse(keys), key).cast("int")
-    return F.get(values, F.size(values) - from_end)

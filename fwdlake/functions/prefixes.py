@@ -45,10 +45,10 @@ def prefix_length(prefix: Column | str) -> Column:
     return prefix["bits"] - F.when(prefix["ipv4"], _MAPPED_BITS).otherwise(0)
 
 
-def contains(prefix: Column | str, address: Column | str) -> Column:
-    """Whether the address lies in the prefix. Mapped addresses lie only in IPv4 prefixes and null in none."""
-    prefix = as_column(prefix)
-    return as_column(address).isNotNull() & (shorten(host_prefix(address), prefix["bits"]) == prefix)
+def contains(outer: Column | str, inner: Column | str) -> Column:
+    """Whether one prefix lies in another of its family, so that ::/0 holds no IPv4 address."""
+    outer, inner = as_column(outer), as_column(inner)
+    return (inner["bits"] >= outer["bits"]) & (shorten(inner, outer["bits"]) == outer)
 
 
 def parse_cidr(text: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """JSON parsing that neither repairs nor converts.
 
-Spark's parser ignores text after the first value and turns "7" into 7. Here a line must be exactly one
-object, and its fields stay variants until they are asked for with the type that they really have.
-A field whose value is an object with a repeated key is ambiguous and makes its line unreadable.
+Spark's parser ignores text after the first value and turns 7 into "7". Here a line must be exactly one object, and
+a field that may have any type stays a variant until it is asked for with the type that it really has. A variant
+that holds an object with a repeated key is ambiguous and makes its line unreadable.
 """
 
 from __future__ import annotations
@@ -12,16 +12,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fwdlake.functions.columns import as_column, last_paired_with, let
+from fwdlake.functions.columns import as_column, let
 
 _MEMBERS = "map<string, variant>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def _struct_of_variants(names: Iterable[str]) -> str:
-    return f"struct<{', '.join(f'`{name}`: variant' for name in names)}>"
-
-
 def _only_object(line: Column | str, shape: str) -> Column:
     # Anything before or after the object breaks the wrapper or adds a second item to it.
     wrapped = F.concat(F.lit('{"line_items":['), as_column(line), F.lit('],"line_closed":true}'))
@@ -34,18 +30,31 @@ def _only_object(line: Column | str, shape: str) -> Column:
     )
 
 
-def parse_fields(line: Column | str, names: Iterable[str]) -> Column:
-    """A struct of the named fields as variants; null unless the line is exactly one JSON object."""
-    return _only_object(line, _struct_of_variants(names))
+def parse_fields(line: Column | str, fields: str) -> Column:
+    """A struct of fields such as "id bigint, note variant"; null unless the line is one JSON object that fits them.
+
+    Numbers and structs take only values of their own type. A string field takes any value, as its JSON text.
+    """
+    return _only_object(line, f"struct<{fields}>")
 
 
 def parse_members(line: Column | str) -> Column:
-    """A map of all fields as variants; null unless the line is exactly one JSON object."""
-    return _only_object(line, _MEMBERS)
+    """A map of all fields as variants, of which a repeated one counts last; null unless the line is one object."""
+
+    def last_of_each_key(members: Column) -> Column:
+        keys = F.reverse(F.map_keys(members))
+        entries = F.reverse(F.map_entries(members))
+        return F.map_from_entries(F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1))
+
+    def unique(members: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+        return F.when(has_repeats, last_of_each_key(members)).otherwise(members)
+
+    return let(_only_object(line, _MEMBERS), unique)
 
 
 def as_fields(value: Column, names: Iterable[str]) -> Column:
-    return value.try_cast(_struct_of_variants(names))
+    return value.try_cast(f"struct<{', '.join(f'{name} variant' for name in names)}>")
 
 
 def as_members(value: Column) -> Column:
@@ -65,24 +74,12 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_number(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
-
-
 def is_absent(value: Column) -> Column:
     """Whether the field is missing or JSON null."""
     return value.isNull() | F.is_variant_null(value)
 
 
-def pick_ignoring_case(members: Column, names: Iterable[str]) -> Column:
-    """A struct of the members with these lower-case names, however they are capitalised; null for null."""
-
-    def pick(folded: Column) -> Column:
-        return F.struct(*(last_paired_with(folded["keys"], folded["values"], name).alias(name) for name in names))
-
-    def fold(found: Column) -> Column:
-        keys = F.transform(F.map_keys(found), lambda key: F.lower(key))
-        return F.when(found.isNotNull(), let(F.struct(keys.alias("keys"), F.map_values(found).alias("values")), pick))
-
-    return let(members, fold)
+def member_ignoring_case(members: Column, name: str) -> Column:
+    """The last member that has this lower-case name, however it is capitalised."""
+    named = F.filter(F.map_entries(members), lambda member: F.lower(member["key"]) == name)
+    return F.try_element_at(named, F.lit(-1))["value"]

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from fwdlake.functions.columns import as_column
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 UINT32_MAX = 2**32 - 1
 
 
 def strip(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+
+
+def has_content(text: Column | str) -> Column:
+    return as_column(text).rlike(r"(?U)\S")
 
 
 def parse_uint32(text: Column | str) -> Column:

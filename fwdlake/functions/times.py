@@ -49,8 +49,8 @@ def utc_date(time: Column | str) -> Column:
 
 def format_utc_seconds(time: Column | str) -> Column:
     """RFC 3339 text in UTC, without fractions of a second."""
-    clock = (F.pmod(period_no(time, unit), F.lit(units)) for unit, units in ((HOUR, 24), (MINUTE, 60), (1, 60)))
-    return F.concat(utc_date(time).cast("string"), F.format_string("T%02d:%02d:%02dZ", *clock))
+    wall_clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(time))
+    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def fraction_nanos(text: Column | str) -> Column:

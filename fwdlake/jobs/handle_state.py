@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fwdlake.analysis.sequences import HISTORY_ORDER
 from fwdlake.model.observations import to_decisions, with_capture_time
 from fwdlake.operators.lineage import materialize_counted
 from fwdlake.operators.skew import lookup_join
@@ -32,12 +31,18 @@ class HandleState:
         if new_count == 0 and version is not None:
             return 0
         fresh = with_capture_time(lookup_join(captures, new_files, ["file_path"], "left_semi", new_count))
-        news = to_decisions(fresh, directives).select(
-            *HANDLE,
-            F.lit(1).alias("observations"),
-            F.col("capture_time").alias("first_seen"),
-            F.col("capture_time").alias("last_seen"),
-            F.when(F.col("far_addr").isNotNull(), F.struct(*HISTORY_ORDER)).alias("latest_reply"),
+        last_seen = F.max("capture_time")
+        latest_reply = F.struct(last_seen.alias("capture_time"), "pd_id", "far_addr")
+        news = (
+            to_decisions(fresh, directives)
+            .groupBy(*HANDLE, "pd_id", "far_addr")
+            .agg(
+                F.count("*").alias("observations"),
+                F.min("capture_time").alias("first_seen"),
+                last_seen.alias("last_seen"),
+                F.when(F.col("far_addr").isNotNull(), latest_reply).alias("latest_reply"),
+            )
+            .drop("pd_id", "far_addr")
         )
         merged = self.table.with_stored(news).groupBy(*HANDLE).agg(
             F.sum("observations").alias("observations"),

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import reduce
+from functools import partial, reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,17 +22,19 @@ from fwdlake.model.manifest import accepted_files, folder_verdicts, in_file_orde
 from fwdlake.model.observations import to_merged
 from fwdlake.operators.lineage import materialize
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice, with_previous
-from fwdlake.session import temporarily
-from fwdlake.sinks.outputs import Output, publish_each, publish_stretches, read_parquet
+from fwdlake.session import no_rows
+from fwdlake.sinks.outputs import Output, publish_each, publish_parts, read_parquet
 from fwdlake.sinks.reports import report
 from fwdlake.sources.captures import FILE_PATTERN, CaptureFolder, CaptureSource
 from fwdlake.sources.listing import part_no
+from fwdlake.tasks.merging import write_stretches
 
 log = logging.getLogger(__name__)
 
 MERGED_FORMAT = "2m"
+_STORED_ORDER = "folder string, part int, place bigint, segment bigint, pd_id bigint, capture_time bigint"
 _SHOWN_PROBLEMS = 5
-_SPLIT = "16m"
+_MOST_ROWS_PER_PART = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -58,9 +60,8 @@ def plan_merge(source: CaptureSource) -> MergePlan:
     report("no data between two files", breaks.where(F.col("folder").isin(folders)).drop("folder", "kind"))
 
     files = accepted_files(source.files).where(F.col("folder").isin(folders))
-    counts = source.rows_of(files.select("file_path")).groupBy("file_path").agg(F.count("*").alias("row_count"))
     files = materialize(
-        files.join(counts, "file_path", "left")
+        files.join(source.row_counts(files), "file_path", "left")
         .fillna({"row_count": 0})
         .withColumn("rows_before", F.sum("row_count").over(in_file_order()) - F.col("row_count"))
     )
@@ -85,19 +86,38 @@ def write_merged(plan: MergePlan, outputs: Mapping[str, Location], overwrite: bo
     return publish_each(merged, "folder", described, ["row_no"], replace=overwrite)
 
 
-def _copy_through(plan: MergePlan, target: Location, overwrite: bool) -> None:
-    """Merge real files without a shuffle: their rows know their exact place, and each split becomes one part."""
+def _copy_through(source: CaptureFolder, plan: MergePlan, target: Location, overwrite: bool, row_group_rows: int) -> None:
+    """Merge real files without a shuffle. Footers tell where each row group goes, so tasks rewrite them on their own."""
     (about,) = plan.descriptions.values()
-    captures = plan.source.rows_of(plan.files.select("file_path", "rows_before"))
-    merged = to_merged(captures.withColumn("row_no", F.col("rows_before") + F.col("row_pos")), ["row_no"])
-    # When opening a split costs as much as a whole task may read, no task is given two of them.
-    one_split_per_task = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), _SPLIT)
-    with temporarily(target.spark, one_split_per_task):
-        publish_stretches(merged, "row_no", Output(target, about["rows"], about), overwrite)
+    cores = source.spark.sparkContext.defaultParallelism
+    task_count = max(2 * cores, about["rows"] // _MOST_ROWS_PER_PART)
+    rows_per_part = max(about["rows"] // task_count, row_group_rows)
+    group_rows = F.col("group_rows")
+    in_file = Window.partitionBy("uri").orderBy("group_no")
+    stretches = (
+        source.row_groups(plan.files)
+        .where(group_rows > 0)
+        .withColumn("start", F.col("rows_before") + F.sum(group_rows).over(in_file) - group_rows)
+        .withColumns({"interval_start_s": F.unix_seconds("interval_start"), "part": quotient("start", rows_per_part)})
+        .groupBy("uri", "interval_start_s", "part")
+        .agg(F.min("start").alias("start"), F.sort_array(F.collect_list("group_no")).alias("row_groups"))
+        .repartitionByRange(task_count, "part")
+    )
+
+    def write_into(folder: Location) -> DataFrame:
+        write = partial(write_stretches, folder=folder.uri, row_group_rows=row_group_rows)
+        return stretches.mapInArrow(write, "file_name string, start bigint, rows bigint")
+
+    publish_parts(write_into, schemas.MERGED, Output(target, about["rows"], about), overwrite)
 
 
 def merge_folder(
-    spark: SparkSession, folder: str | PathLike, output: str | PathLike, overwrite: bool = False, dry_run: bool = False
+    spark: SparkSession,
+    folder: str | PathLike,
+    output: str | PathLike,
+    overwrite: bool = False,
+    dry_run: bool = False,
+    row_group_rows: int = 1_000_000,
 ) -> MergePlan:
     """Merge one capture folder into the Parquet output at `output`, or only check and count with `dry_run`."""
     source, target = CaptureFolder(spark, folder), Location(spark, output)
@@ -105,48 +125,56 @@ def merge_folder(
         raise Refused(f"{target} would be taken for a capture file")
     if f"{source.location.uri}/".startswith(f"{target.uri}/"):
         raise Refused(f"{target} holds the capture files themselves")
+    if row_group_rows < 1:
+        raise Refused("a row group must hold at least one row")
     if not overwrite:
         target.require_new()
     plan = plan_merge(source)
     if not plan.descriptions:
         raise Refused(f"{source} cannot be merged: {'; '.join(plan.refused.values()) or 'no capture files'}")
     if not dry_run:
-        _copy_through(plan, target, overwrite)
+        _copy_through(source, plan, target, overwrite, row_group_rows)
     return plan
 
 
-def _read_in_stored_order(output: Location) -> DataFrame:
-    """A merged output with the `part` file and the `place` in it at which each row really lies."""
-    part = part_no("_metadata.file_name")
-    stored = read_parquet(output, schemas.MERGED)
-    return stored.select(part.alias("part"), F.col("_metadata.row_index").alias("place"), "pd_id", "capture_time")
+def _read_in_stored_order(output: Location, folder: str, origin_s: int, length_s: int) -> DataFrame:
+    """A merged output with each row's `segment`, and the `part` file and `place` in it where the row really lies."""
+    return read_parquet(output, schemas.MERGED).select(
+        F.lit(folder).alias("folder"),
+        part_no("_metadata.file_name").alias("part"),
+        F.col("_metadata.row_index").alias("place"),
+        quotient(F.col("capture_time") - origin_s, length_s).alias("segment"),
+        "pd_id",
+        "capture_time",
+    )
 
 
-def check_segments(plan: MergePlan, outputs: Mapping[str, Location]) -> DataFrame:
-    """Read merged outputs back and check each segment, the time span of one input file, for its count and order.
+def _expected_segments(plan: MergePlan) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """The rows that each file's segment should have, and each verifiable folder's first start and segment length.
 
     Only folders whose files have one length and lie on one grid have segments; the others are reported.
     """
-    length, start = F.col("interval_seconds"), F.col("interval_start")
+    length, start = F.col("interval_seconds").cast("bigint"), F.col("interval_start")
     elapsed = F.unix_micros(start) - F.unix_micros(F.min(start).over(Window.partitionBy("folder")))
-    files = plan.files.withColumns(
-        {"segment": quotient(elapsed, length.cast("bigint") * MICROS), "drift": elapsed % (length.cast("bigint") * MICROS)}
-    )
+    files = plan.files.withColumns({"segment": quotient(elapsed, length * MICROS), "drift": elapsed % (length * MICROS)})
     regular = (F.min(length) == F.max(length)) & (F.max("drift") == 0)
-    grids = files.groupBy("folder").agg(regular, F.unix_seconds(F.min(start)), F.min(length)).collect()
-
-    readings = {}
-    for folder, is_regular, origin, seconds in grids:
+    layouts = files.groupBy("folder").agg(regular, F.unix_seconds(F.min(start)), F.min(length))
+    grids = {}
+    for folder, is_regular, origin_s, length_s in layouts.collect():
         if is_regular:
-            segment = quotient(F.col("capture_time") - origin, seconds)
-            readings[folder] = _read_in_stored_order(outputs[folder]).withColumns({"folder": F.lit(folder), "segment": segment})
+            grids[folder] = (origin_s, length_s)
         else:
             log.warning("folder %s cannot be verified: its files are not equal, aligned intervals", folder)
-    expected = files.where(F.col("folder").isin(list(readings))).select("folder", "segment", F.col("row_count").alias("expected_rows"))
-    nothing = files.sparkSession.createDataFrame(
-        [], "part int, place bigint, pd_id bigint, capture_time bigint, folder string, segment bigint"
-    )
-    stored = reduce(DataFrame.union, readings.values(), nothing.limit(0)).withColumn("slice", position_slice("place"))
+    verifiable = files.where(F.col("folder").isin(list(grids)))
+    return verifiable.select("folder", "segment", F.col("row_count").alias("expected_rows")), grids
+
+
+def check_segments(plan: MergePlan, outputs: Mapping[str, Location]) -> DataFrame:
+    """Read merged outputs back and check each segment, the time span of one input file, for its count and order."""
+    expected, grids = _expected_segments(plan)
+    readings = (_read_in_stored_order(outputs[folder], folder, *grid) for folder, grid in grids.items())
+    stored = reduce(DataFrame.union, readings, no_rows(expected.sparkSession, _STORED_ORDER))
+    stored = stored.withColumn("slice", position_slice("place"))
 
     position = ["segment", "pd_id", "capture_time"]
     backward = F.col("previous.segment") > F.col("segment")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fwdlake.errors import Refused
 from fwdlake.model.routes import dump_dates, prefix_origins
 from fwdlake.operators.lineage import materialize
+from fwdlake.session import no_rows
 from fwdlake.sinks.incremental import BatchTable, VersionedTable
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.lines import read_rib_lines
@@ -87,7 +88,7 @@ class CurrentOrigins:
 
     def read_changes(self) -> DataFrame:
         if self.table.latest() is None:
-            return self.table.location.spark.createDataFrame([], _CHANGES)
+            return no_rows(self.table.location.spark, _CHANGES)
         return self.changes.read()
 
     def _merge(self, day: date, dump: DataFrame) -> None:

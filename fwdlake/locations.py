@@ -78,6 +78,9 @@ class Location:
         with closing(self._fs.create(self._hadoop_path, False)) as stream:
             stream.write(text.encode())
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
+
     def move_to(self, target: Location) -> None:
         target.require_new()
         self._fs.mkdirs(target._hadoop_path.getParent())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fwdlake.functions import strict_json as J
 from fwdlake.functions.addresses import format_ip, ip_version, parse_ip, to_hex
 from fwdlake.functions.columns import computed_once
-from fwdlake.functions.text import UINT32_MAX, strip
+from fwdlake.functions.text import UINT32_MAX, has_content, strip
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice
 from fwdlake.operators.skew import has_heavy_key, lookup_join
 from fwdlake.schemas import DIRECTIVE_COLUMNS
@@ -25,94 +25,87 @@ HEADERS = {
     ICMPV6: ("icmpv6_next_header", ("first_half_word", "second_half_word")),
 }
 
-FIELDS = ("probing_directive_id", "ip_version", "protocol", "agent_id", "destination_address", "near_ttl", "next_header")
-
 EXPORTABLE_PROTOCOLS = (ICMP, ICMPV6)
 
-
-def _absent_or(value: Column, condition: Column) -> Column:
-    return J.is_absent(value) | condition.eqNullSafe(True)
+_HEADER_FIELDS = ", ".join(f"{name} struct<{words[0]} int, {words[1]} int>" for name, words in HEADERS.values())
+_FIELDS = (
+    "probing_directive_id variant, ip_version variant, protocol bigint, agent_id variant, "
+    f"destination_address variant, near_ttl int, next_header struct<{_HEADER_FIELDS}>"
+)
 
 
-def _is_well_typed(fields: Column, headers: Column) -> Column:
-    """Whether every field that is present has its type and range, even in headers that are not used."""
-    checks = [
-        fields.isNotNull(),
-        _absent_or(fields["protocol"], J.as_integer(fields["protocol"]).isNotNull()),
-        _absent_or(fields["agent_id"], J.as_string(fields["agent_id"]).isNotNull()),
-        _absent_or(fields["destination_address"], J.as_string(fields["destination_address"]).isNotNull()),
-        _absent_or(fields["near_ttl"], J.as_integer(fields["near_ttl"]).between(0, 255)),
-        _absent_or(fields["next_header"], headers.isNotNull()),
-    ]
+def _is_ill_typed(fields: Column) -> Column:
+    """Whether a text is none or a number is out of range, even in a header that is not used."""
+    faults = [~fields["near_ttl"].between(0, 255)]
+    faults += [~J.is_absent(fields[name]) & F.col(name).isNull() for name in ("agent_id", "destination_address")]
     for header, words in HEADERS.values():
-        checks.append(_absent_or(headers[header], F.col(header).isNotNull()))
-        checks += [_absent_or(F.col(header)[word], J.as_integer(F.col(header)[word]).between(0, 65535)) for word in words]
-    return reduce(and_, checks)
+        faults += [~fields["next_header"][header][word].between(0, 65535) for word in words]
+    return reduce(or_, faults)
 
 
-def _number_or_zero(value: Column, kind: str) -> Column:
-    return F.coalesce(J.as_integer(value).try_cast(kind), F.lit(0).cast(kind))
+def _or_zero(number: Column, kind: str) -> Column:
+    return F.coalesce(number.try_cast(kind), F.lit(0).cast(kind))
 
 
-def _half_words(protocol: Column) -> Column:
+def _half_words(fields: Column) -> Column:
     """What the agent probes with; null unless the protocol comes with its own header."""
     choices = []
-    for number, (header, (first, second)) in HEADERS.items():
+    for protocol, (name, (first, second)) in HEADERS.items():
+        header = fields["next_header"][name]
         # ICMP probes are always sent with a second half word of zero.
-        second_word = _number_or_zero(F.col(header)[second], "int") if number == UDP else F.lit(0)
-        words = F.array(_number_or_zero(F.col(header)[first], "int"), second_word)
-        choices.append(F.when((protocol == number) & F.col(header).isNotNull(), words))
+        second_word = _or_zero(header[second], "int") if protocol == UDP else F.lit(0)
+        words = F.array(_or_zero(header[first], "int"), second_word)
+        choices.append(F.when((fields["protocol"] == protocol) & header.isNotNull(), words))
     return F.coalesce(*choices)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace `line` by the directive it describes and by the `reason` to refuse it, null for a good line.
 
-    `ip_version` follows from the destination; the line's own unreliable claims are kept as `written_id` and
-    `written_ip_version`.
+    Field names may be capitalised, so a line is parsed in lower case. Only a line that has capitals is also parsed
+    as written, for its agent's name and its syntax. `ip_version` follows from the destination; the line's own
+    unreliable claims are kept as `written_id` and `written_ip_version`.
     """
-    fields, headers = F.col("fields"), F.col("headers")
-    header_names = [header for header, _ in HEADERS.values()]
-    opened = (
-        lines.withColumn("fields", computed_once(J.pick_ignoring_case(J.parse_members(strip("line")), FIELDS)))
-        .withColumn("headers", J.pick_ignoring_case(J.as_members(fields["next_header"]), header_names))
-        .withColumns({name: J.pick_ignoring_case(J.as_members(headers[name]), words) for name, words in HEADERS.values()})
-    )
-    typed = F.struct(
-        _is_well_typed(fields, headers).alias("well_typed"),
-        _number_or_zero(fields["probing_directive_id"], "bigint").alias("written_id"),
-        _number_or_zero(fields["ip_version"], "smallint").alias("written_ip_version"),
-        J.as_string(fields["agent_id"]).alias("agent_id"),
-        _number_or_zero(fields["protocol"], "smallint").alias("protocol"),
-        parse_ip(J.as_string(fields["destination_address"])).alias("destination_addr"),
-        _number_or_zero(fields["near_ttl"], "smallint").alias("near_ttl"),
-        _half_words(J.as_integer(fields["protocol"])).alias("half_words"),
-    )
+    fields, members = F.col("fields"), F.col("members")
+    has_capitals = F.col("text") != F.col("lowered")
+    agent = F.when(has_capitals, J.member_ignoring_case(members, "agent_id")).otherwise(fields["agent_id"])
     reason = (
-        F.when(~F.col("well_typed"), "json")
+        F.when(fields.isNull() | (has_capitals & members.isNull()) | _is_ill_typed(fields), "json")
         .when(F.coalesce("agent_id", F.lit("")) == "", "agent")
         .when(F.col("destination_addr").isNull(), "address")
         .when(F.col("half_words").isNull(), "protocol")
     )
     return (
-        opened.select(*lines.drop("line").columns, F.inline(F.array(typed)))
-        .withColumns(
-            {
-                "ip_version": ip_version("destination_addr"),
-                "first_half_word": F.col("half_words")[0],
-                "second_half_word": F.col("half_words")[1],
-                "reason": reason,
-            }
+        lines.withColumn("text", strip("line"))
+        .withColumn("lowered", F.lower("text"))
+        .withColumn("fields", computed_once(J.parse_fields("lowered", _FIELDS)))
+        .withColumn("members", computed_once(F.when(has_capitals, J.parse_members("text"))))
+        .withColumn("agent_id", J.as_string(agent))
+        .withColumn("destination_address", J.as_string(fields["destination_address"]))
+        .withColumn("destination_addr", computed_once(parse_ip("destination_address")))
+        .withColumn("half_words", _half_words(fields))
+        .select(
+            *lines.drop("line").columns,
+            _or_zero(J.as_integer(fields["probing_directive_id"]), "bigint").alias("written_id"),
+            _or_zero(J.as_integer(fields["ip_version"]), "smallint").alias("written_ip_version"),
+            "agent_id",
+            ip_version("destination_addr").alias("ip_version"),
+            _or_zero(fields["protocol"], "smallint").alias("protocol"),
+            "destination_addr",
+            _or_zero(fields["near_ttl"], "smallint").alias("near_ttl"),
+            F.col("half_words")[0].alias("first_half_word"),
+            F.col("half_words")[1].alias("second_half_word"),
+            reason.alias("reason"),
         )
-        .drop("well_typed", "half_words")
     )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parse the non-blank lines and give each the `pd_id` that the controller would give it."""
-    filled = lines.where(strip("line") != "").withColumn("slice", position_slice("line_no"))
+    filled = lines.where(has_content("line")).withColumn("slice", position_slice("line_no", bits=13))
     numbered = number_rows(filled, Ordering(("file_name",), ("slice",), ("line_no",)), "place")
-    parsed = parse_lines(numbered.select("file_name", "line_no", (F.col("first_id") + F.col("place")).alias("pd_id"), "line"))
+    pd_id = (F.col("first_id") + F.col("place")).alias("pd_id")
+    parsed = parse_lines(numbered.select("file_name", "line_no", pd_id, "line"))
     return parsed.withColumn("reason", F.coalesce("reason", F.when(F.col("pd_id") >= UINT32_MAX, "id")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,21 +54,20 @@ def is_blank() -> Column:
     return F.btrim("line", F.lit(" \t\r")) == ""
 
 
-def malformed_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The lines that are neither blank nor exactly one JSON object from which these fields can be read."""
-    parsed = lines.where(~is_blank()).withColumn("event", computed_once(J.parse_fields("line", ["type", *fields])))
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor exactly one readable JSON object."""
+    parsed = lines.where(~is_blank()).withColumn("event", computed_once(J.parse_fields("line", "pds variant")))
     return parsed.where(F.col("event").isNull()).select(*LOG_ORDER, F.lit("malformed").alias("reason"), "line")
 
 
-def events_of(lines: DataFrame, types: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The well-formed lines of these types, with the wanted fields as variants in the struct `event`."""
+def events_of(lines: DataFrame, types: Sequence[str], fields: str) -> DataFrame:
+    """The well-formed lines of these types, whose wanted fields fit their declared types, as the struct `event`."""
     # A line can only have a type that it spells out or writes with escapes, so most need no parsing.
     worth_parsing = reduce(or_, (F.col("line").contains(text) for text in (*types, "\\u")))
     return (
         lines.where(worth_parsing)
-        .withColumn("event", computed_once(J.parse_fields("line", ["type", *fields])))
-        .withColumn("type", J.as_string(F.col("event.type")))
-        .where(F.col("type").isin(*types))
+        .withColumn("event", computed_once(J.parse_fields("line", f"type string, {fields}")))
+        .where(F.col("event.type").isin(*types))
     )
 
 
@@ -76,7 +75,7 @@ def insertion_items(lines: DataFrame) -> DataFrame:
     """Each object in a bulk insertion: its place in the log, the whole `item` and its `fields` as variants."""
     names = ("probing_directive_id", "agent_id", "protocol", "destination_address", "near_ttl")
     return (
-        events_of(lines, [INSERTION], ["pds"])
+        events_of(lines, [INSERTION], "pds variant")
         .select(*LOG_ORDER, F.posexplode(J.as_items(F.col("event.pds"))).alias("item_no", "item"))
         .withColumn("fields", computed_once(J.as_fields(F.col("item"), names)))
         .where(F.col("fields").isNotNull())
@@ -118,42 +117,30 @@ def status_series(lines: DataFrame) -> DataFrame:
 
     Spark's timestamps end at microseconds, so the exact instant is kept beside them as `timestamp_ns`.
     """
-    event = F.col("event")
-
-    def number(name: str, kind: str) -> Column:
-        written = J.as_integer(event[name]) if kind == "bigint" else J.as_number(event[name])
-        return F.when(J.is_absent(event[name]), F.lit(0).cast(kind)).otherwise(written).alias(name)
-
-    written_time = J.as_string(event["timestamp"])
-    sample = F.struct(
-        parse_rfc3339(written_time).alias("status_time"),
-        fraction_nanos(written_time).alias("nanos"),
-        *(number(name, kind) for name, kind in STATUS_FIELDS.items()),
-    )
+    numbers = ", ".join(f"{name} {kind}" for name, kind in STATUS_FIELDS.items())
     return (
-        events_of(lines, [STATUS], ["timestamp", *STATUS_FIELDS])
-        .select(*LOG_ORDER, F.inline(F.array(sample)))
+        events_of(lines, [STATUS], f"timestamp string, {numbers}")
+        .withColumn("status_time", computed_once(parse_rfc3339("event.timestamp")))
         .where(F.year(utc_date("status_time")).between(*_NANOSECOND_YEARS))
-        .where(reduce(and_, (F.col(name).isNotNull() for name in STATUS_FIELDS)))
         .select(
             *LOG_ORDER,
             "status_time",
-            (F.unix_seconds("status_time") * 1_000_000_000 + F.col("nanos")).alias("timestamp_ns"),
-            *STATUS_FIELDS,
+            (F.unix_seconds("status_time") * 1_000_000_000 + fraction_nanos("event.timestamp")).alias("timestamp_ns"),
+            *(F.coalesce(f"event.{name}", F.lit(0)).alias(name) for name in STATUS_FIELDS),
         )
     )
 
 
 def _connection_attempts(lines: DataFrame) -> DataFrame:
-    event, connected = F.col("event"), F.col("type") == CONNECTED
+    event, connected = F.col("event"), F.col("event.type") == CONNECTED
     typed = F.struct(
         J.as_string(event["agent_id"]).alias("agent_id"),
-        parse_rfc3339(J.as_string(event["timestamp"])).alias("event_time"),
+        parse_rfc3339(event["timestamp"]).alias("event_time"),
         connected.alias("connected"),
-        F.when(connected, parse_endpoint(J.as_string(event["remote_address"]))).alias("agent_address"),
+        F.when(connected, parse_endpoint(event["remote_address"])).alias("agent_address"),
     )
     return (
-        events_of(lines, [CONNECTED, DISCONNECTED], ["timestamp", "agent_id", "remote_address"])
+        events_of(lines, [CONNECTED, DISCONNECTED], "timestamp string, agent_id variant, remote_address string")
         .select(*LOG_ORDER, "line", F.inline(F.array(typed)))
         .withColumn(
             "reason",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.functions.addresses import parse_ip
-from fwdlake.functions.columns import computed_once, last_paired_with, let
+from fwdlake.functions.columns import computed_once, let
 from fwdlake.functions.prefixes import canonical_cidr
 from fwdlake.functions.text import last_segment, parse_uint32, strip
 from fwdlake.functions.times import parse_rfc3339, utc_date
@@ -16,6 +16,8 @@ from fwdlake.operators.skew import lookup_join
 
 NOT_AGENTS = ("hub-server",)
 
+PREFIX_COLUMNS = ("internal_ipv4_prefix", "external_ipv6_prefix", "subnet_ipv6_prefix")
+
 LOOKUP_KEYS = ("service", "restarts", "image", "digests", "state", "started", "status")
 
 LOOKUP_COLUMNS = (
@@ -36,50 +38,47 @@ def agent_listings(listings: DataFrame, exclude: Sequence[str] = NOT_AGENTS) ->
 
 
 def _settings(output: Column) -> Column:
-    """A struct of the last value given for each known key; a value is null only if its key never occurs."""
+    """A struct of the last value given for each known key, null if it is empty; null without a service key."""
 
-    def pick(pairs: Column) -> Column:
-        return F.struct(*(strip(last_paired_with(pairs["key"], pairs["value"], key)).alias(key) for key in LOOKUP_KEYS))
+    def last_value(lines: Column, lead: Column) -> Column:
+        rest_of_line = F.substring_index(F.call_function("substring_index", lines, lead, F.lit(-1)), "\n", 1)
+        return F.when(lines.contains(lead), let(strip(rest_of_line), lambda value: F.when(value != "", value)))
 
-    def cut(line: Column) -> Column:
-        return F.struct(
-            F.substring_index(line, "=", 1).alias("key"), F.substr(line, F.instr(line, "=") + 1).alias("value")
-        )
+    def read(lines: Column) -> Column:
+        values = F.transform(F.lit([f"\n{key}=" for key in LOOKUP_KEYS]), lambda lead: last_value(lines, lead))
+        named = let(values, lambda found: F.struct(*(found[at].alias(key) for at, key in enumerate(LOOKUP_KEYS))))
+        return F.when(lines.contains("\nservice="), named)
 
-    lines = F.filter(F.split(output, "\n"), lambda line: line.contains("="))
-    return let(F.transform(F.transform(lines, lambda line: strip(line)), cut), pick)
+    # Every line is made to start with a line feed and then its key.
+    return let(F.regexp_replace(F.concat(F.lit("\n"), output), r"(?U)\n\s+", "\n"), read)
 
 
 def with_lookups(agents: DataFrame) -> DataFrame:
     """Add the `LOOKUP_COLUMNS` and `healthy`. `version_error` tells why the image is not known."""
     said, running = F.col("said"), F.col("status") == "RUNNING"
     reached = running & F.col("lookup_error").isNull()
-
-    def value(key: str) -> Column:
-        return F.when(said["service"].isNotNull(), F.nullif(said[key], F.lit("")))
-
     error = (
         F.when(~running, F.concat(F.lit("VM is "), "status"))
         .when(F.col("lookup_error").isNotNull() | F.col("lookup_output").isNull(), F.col("lookup_error"))
-        .when(said["service"].isNull(), "unexpected output")
-        .when(value("image").isNull(), "no container")
+        .when(said.isNull(), "unexpected output")
+        .when(said["image"].isNull(), "no container")
     )
-    has_digest = value("image").isNotNull() & value("digests").contains("@")
+    has_digest = said["image"].isNotNull() & said["digests"].contains("@")
     # A container that never ran reports a start in the year 1.
-    started = let(parse_rfc3339(value("started")), lambda time: F.when(F.year(utc_date(time)) > 1, time))
+    started = let(parse_rfc3339(said["started"]), lambda time: F.when(F.year(utc_date(time)) > 1, time))
     return (
         agents.withColumn("said", computed_once(_settings(F.when(reached, F.col("lookup_output")))))
         .withColumns(
             {
-                "agent_image": value("image"),
-                "agent_image_digest": F.when(has_digest, F.regexp_extract(value("digests"), "@([^,]*)", 1)),
-                "agent_container_state": value("state"),
-                "agent_container_status": value("status"),
+                "agent_image": said["image"],
+                "agent_image_digest": F.when(has_digest, F.regexp_extract(said["digests"], "@([^,]*)", 1)),
+                "agent_container_state": said["state"],
+                "agent_container_status": said["status"],
                 "agent_container_started_time": started,
-                "agent_service_state": value("service"),
-                "agent_service_restarts": parse_uint32(value("restarts")),
+                "agent_service_state": said["service"],
+                "agent_service_restarts": parse_uint32(said["restarts"]),
                 "version_error": error,
-                "healthy": value("service").eqNullSafe("active") & value("state").eqNullSafe("running"),
+                "healthy": said["service"].eqNullSafe("active") & said["state"].eqNullSafe("running"),
             }
         )
         .drop("said")
@@ -100,25 +99,42 @@ def latest_listings(agents: DataFrame) -> DataFrame:
     return agents.groupBy("agent_id").agg(F.max_by(F.struct("*"), "snapshot_time").alias("latest")).select("latest.*")
 
 
+def _interface() -> Column:
+    return F.get("network_interfaces", 0)
+
+
+def _ipv6_access() -> Column:
+    return F.get(_interface()["ipv6_access_configs"], 0)
+
+
+def with_prefixes(agents: DataFrame, subnets: DataFrame) -> DataFrame:
+    """Add the `PREFIX_COLUMNS` as canonical text: the ranges of the first interface and of its subnet."""
+    written = F.array("ip_cidr_range", "external_ipv6_prefix", "internal_ipv6_prefix")
+    ranges = subnets.select("self_link", F.transform(written, canonical_cidr).alias("ranges"))
+    length = _ipv6_access()["external_ipv6_prefix_length"]
+    own_range = F.when(length > 0, F.concat(_ipv6_access()["external_ipv6"], F.lit("/"), length.cast("string")))
+    ipv4, external_ipv6, internal_ipv6 = (F.col("ranges")[place] for place in range(3))
+    prefixes = (ipv4, canonical_cidr(own_range), F.coalesce(external_ipv6, internal_ipv6))
+    placed = lookup_join(agents.withColumn("self_link", _interface()["subnetwork"]), ranges, ["self_link"], "left")
+    return placed.withColumns(dict(zip(PREFIX_COLUMNS, prefixes))).drop("self_link", "ranges")
+
+
 def flatten(agents: DataFrame, subnets: DataFrame) -> DataFrame:
     """The agent table's rows: place, first network interface, subnet prefixes and software state."""
-    prefixes = subnets.select(
-        "self_link",
-        canonical_cidr("ip_cidr_range").alias("internal_ipv4_prefix"),
-        F.coalesce(canonical_cidr("external_ipv6_prefix"), canonical_cidr("internal_ipv6_prefix")).alias(
-            "subnet_ipv6_prefix"
-        ),
+    interface = _interface()
+    written = F.array(
+        interface["network_ip"],
+        F.get(interface["access_configs"], 0)["nat_ip"],
+        interface["ipv6_address"],
+        _ipv6_access()["external_ipv6"],
     )
-    interface = F.get("network_interfaces", 0)
-    ipv6_access = F.get(interface["ipv6_access_configs"], 0)
-    ipv6_length = ipv6_access["external_ipv6_prefix_length"]
-    own_range = F.when(ipv6_length > 0, F.concat(ipv6_access["external_ipv6"], F.lit("/"), ipv6_length.cast("string")))
+    internal_ipv4, external_ipv4, internal_ipv6, external_ipv6 = (F.col("addresses")[place] for place in range(4))
 
     def network_name(field: str) -> Column:
         return F.when(interface.isNull(), "").otherwise(last_segment(interface[field])).alias(field)
 
-    placed = lookup_join(agents.withColumn("self_link", interface["subnetwork"]), prefixes, ["self_link"], "left")
-    return with_lookups(placed).select(
+    described = with_lookups(with_prefixes(agents, subnets)).withColumn("addresses", F.transform(written, parse_ip))
+    return described.select(
         "snapshot_time",
         "agent_id",
         F.regexp_extract(last_segment("zone"), r"(?s)\A(.*)-", 1).alias("region"),
@@ -129,12 +145,12 @@ def flatten(agents: DataFrame, subnets: DataFrame) -> DataFrame:
         F.col("status").alias("vm_status"),
         parse_rfc3339("creation_timestamp").alias("vm_created_time"),
         parse_rfc3339("last_start_timestamp").alias("vm_last_start_time"),
-        parse_ip(interface["network_ip"]).alias("internal_ipv4"),
+        internal_ipv4.alias("internal_ipv4"),
         "internal_ipv4_prefix",
-        parse_ip(F.get(interface["access_configs"], 0)["nat_ip"]).alias("external_ipv4"),
-        parse_ip(interface["ipv6_address"]).alias("internal_ipv6"),
-        parse_ip(ipv6_access["external_ipv6"]).alias("external_ipv6"),
-        canonical_cidr(own_range).alias("external_ipv6_prefix"),
+        external_ipv4.alias("external_ipv4"),
+        internal_ipv6.alias("internal_ipv6"),
+        external_ipv6.alias("external_ipv6"),
+        "external_ipv6_prefix",
         "subnet_ipv6_prefix",
         *LOOKUP_COLUMNS,
     )

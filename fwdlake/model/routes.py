@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.functions.columns import computed_once
@@ -18,8 +18,11 @@ _PATH_FIELD = 7
 UNROUTED = 0
 
 
-def _field(place: int) -> Column:
-    return F.split_part("line", F.lit("|"), F.lit(place))
+def _announcements(rib_lines: DataFrame) -> DataFrame:
+    """Each line's `cidr` and AS `path`, which are null if the line is cut off before them."""
+    return rib_lines.withColumn("fields", computed_once(F.split("line", r"\|", _PATH_FIELD + 1))).select(
+        "dump_date", F.get("fields", _PREFIX_FIELD - 1).alias("cidr"), F.get("fields", _PATH_FIELD - 1).alias("path")
+    )
 
 
 def dump_dates(rib_lines: DataFrame) -> list:
@@ -37,11 +40,10 @@ def prefix_origins(rib_lines: DataFrame) -> DataFrame:
     `votes` are the winner's, out of `all_votes` for a number of rival `origins`. Paths that end in a set name no
     origin and do not vote.
     """
-    last_element = F.substring_index(F.rtrim(_field(_PATH_FIELD)), " ", -1)
-    ballot = F.struct(_field(_PREFIX_FIELD).alias("cidr"), last_element.alias("origin"))
+    last_element = F.substring_index(F.rtrim("path"), " ", -1)
     tallies = (
-        rib_lines.select("dump_date", F.inline(F.array(ballot)))
-        .withColumn("asn", parse_uint32("origin"))
+        _announcements(rib_lines)
+        .withColumn("asn", computed_once(parse_uint32(last_element)))
         .where((F.col("cidr") != "") & F.col("asn").isNotNull())
         .groupBy("dump_date", "cidr", "asn")
         .agg(F.count("*").alias("votes"))
@@ -76,7 +78,8 @@ def as_neighbours(rib_lines: DataFrame) -> DataFrame:
     path, following = F.col("path"), F.col("following")
     numbers = F.transform(F.array_remove(F.split(path, " "), ""), lambda element: parse_uint32(element))
     return (
-        rib_lines.select(_field(_PATH_FIELD).alias("path"))
+        _announcements(rib_lines)
+        .select(path)
         .distinct()
         .select(computed_once(numbers).alias("path"))
         .select(path, F.posexplode(path).alias("place", "asn"))

@@ -17,8 +17,6 @@ from fwdlake.functions.times import MINUTE, period_no
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.skew import heavy_key_hashes, lookup_join
 
-_POSITION_SLICE_BITS = 18
-
 
 @dataclass(frozen=True)
 class Ordering:
@@ -53,9 +51,9 @@ class Ordering:
         return sliced.groupBy(*self.cell).agg(summary.alias("_summary"))
 
 
-def position_slice(position: Column | str) -> Column:
-    """A slice for rows that are told apart by an integer position; it holds at most 262,144 of them."""
-    return F.shiftright(position, _POSITION_SLICE_BITS)
+def position_slice(position: Column | str, bits: int = 19) -> Column:
+    """A slice for rows that are told apart by an integer position; it holds at most 2 ** `bits` of them."""
+    return F.shiftright(position, bits)
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str], name: str = "previous") -> DataFrame:

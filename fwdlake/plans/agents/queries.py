@@ -66,7 +66,7 @@ def replies_in_agent_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the replies that come from inside the probing agent's own address ranges."""
     archive = Archive(spark, data_dir)
     listings = inventory.of_sound_snapshots(inventory.agent_listings(archive.table("vm_listings")))
-    agents = inventory.flatten(inventory.latest_listings(listings), archive.table("subnets"))
+    agents = inventory.with_prefixes(inventory.latest_listings(listings), archive.table("subnets"))
     return fleet.replies_in_own_prefixes(archive.observations(), archive.directives(), agents)
 
 

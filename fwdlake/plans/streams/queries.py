@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +9,27 @@ from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs.handle_state import HandleState
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.archive import Archive
+from fwdlake.streaming.base import StreamJob
 from fwdlake.streaming.connection_state import ConnectionState
 from fwdlake.streaming.ingest import DecisionIngest
 from fwdlake.streaming.link_discovery import LinkDiscovery
-from fwdlake.streaming.replay import deliveries, replay
+from fwdlake.streaming.replay import DELIVERIES, delivery_no, replay
 from fwdlake.streaming.reply_windows import ReplyWindows
 from fwdlake.streaming.switch_counts import SwitchCounts
 
 
-def _capture_deliveries(archive: Archive) -> Iterator[DataFrame]:
-    return deliveries(archive.table("captures"), F.unix_seconds("interval_start"))
+def _replay_captures(job: StreamJob, archive: Archive) -> DataFrame:
+    return replay(job, archive.table("captures").drop("row_pos"), F.unix_seconds("interval_start"))
 
 
 def upsert_fdh_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each handle's current next hop up to date as batches of capture files arrive."""
     archive, state = Archive(spark, data_dir), HandleState(Warehouse.scratch(spark), "handles")
-    for captures in _capture_deliveries(archive):
-        state.apply(captures, archive.directives())
+    captures = archive.table("captures")
+    # Batches must hold whole files; their order does not matter.
+    batch_of_file = delivery_no(captures, F.hash("file_path"))
+    for batch_no in range(DELIVERIES):
+        state.apply(captures.where(batch_of_file == batch_no), archive.directives())
     return with_hex_addresses(state.read())
 
 
@@ -35,28 +37,28 @@ def stream_fdh_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving captures into forwarding decisions, dropping observations that were delivered twice."""
     archive = Archive(spark, data_dir)
     job = DecisionIngest(Warehouse.scratch(spark), "decisions", archive.directives())
-    return with_hex_addresses(replay(job, _capture_deliveries(archive)))
+    return with_hex_addresses(_replay_captures(job, archive))
 
 
 def stream_agent_reply_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each agent's volume, replies and delay in sliding windows as captures arrive."""
     archive = Archive(spark, data_dir)
-    return replay(ReplyWindows(Warehouse.scratch(spark), "windows", archive.directives()), _capture_deliveries(archive))
+    return _replay_captures(ReplyWindows(Warehouse.scratch(spark), "windows", archive.directives()), archive)
 
 
 def stream_fdh_switch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep count of every handle's switches as captures arrive."""
     archive = Archive(spark, data_dir)
     job = SwitchCounts(Warehouse.scratch(spark), "switches", archive.directives())
-    return with_hex_addresses(replay(job, _capture_deliveries(archive)))
+    return with_hex_addresses(_replay_captures(job, archive))
 
 
 def stream_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many never-seen links each hour brings."""
-    return replay(LinkDiscovery(Warehouse.scratch(spark), "links"), _capture_deliveries(Archive(spark, data_dir)))
+    return _replay_captures(LinkDiscovery(Warehouse.scratch(spark), "links"), Archive(spark, data_dir))
 
 
 def stream_agent_connection_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the event log, whose files may come in any order, and keep each agent's connection state."""
-    parts = deliveries(Archive(spark, data_dir).table("event_lines"), F.hash("file_name"))
-    return with_hex_addresses(replay(ConnectionState(Warehouse.scratch(spark), "connections"), parts))
+    job = ConnectionState(Warehouse.scratch(spark), "connections")
+    return with_hex_addresses(replay(job, Archive(spark, data_dir).table("event_lines"), F.hash("file_name")))

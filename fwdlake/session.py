@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,11 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @contextmanager
 def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings that Spark offers no reader or writer option for, and put the old values back."""

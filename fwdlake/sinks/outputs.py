@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from fwdlake.errors import CheckFailed
 from fwdlake.locations import Location
-from fwdlake.session import temporarily
+from fwdlake.session import no_rows, temporarily
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +103,7 @@ def publish_each(
     if not replace:
         for output in outputs.values():
             output.location.require_new()
+    stored = rows.drop(by).schema
     tagged = rows.withColumn("output_no", F.array_position(F.lit(list(outputs)), F.col(by))).drop(by)
     first = next(iter(outputs.values())).location
     with first.parent.staging() as stage:
@@ -110,42 +111,36 @@ def publish_each(
         written = dict(read_parquet(stage, tagged.schema).groupBy("output_no").count().collect())
         numbered = list(enumerate(outputs.values(), start=1))
         for number, output in numbered:
-            _complete(stage / f"output_no={number}", written.get(number, 0), rows.drop(by), output)
+            _complete(stage / f"output_no={number}", written.get(number, 0), stored, output)
         for number, output in numbered:
             _put_in_place(stage / f"output_no={number}", output.location, replace)
-    stored = rows.drop(by).schema
     labelled = (read_parquet(output.location, stored).withColumn(by, F.lit(label)) for label, output in outputs.items())
     return reduce(DataFrame.union, labelled).select(*rows.columns)
 
 
-def publish_stretches(rows: DataFrame, position: str, output: Output, replace: bool = False) -> None:
-    """Write rows in order without shuffling or sorting them, by giving the part files their numbers afterwards.
+def publish_parts(write_into: Callable[[Location], DataFrame], schema: str, output: Output, replace: bool = False) -> None:
+    """Publish Parquet files that tasks write themselves, each with one stretch of consecutive rows.
 
-    Each partition must hold one unbroken, ascending stretch of `position`, which counts from 0. That is checked.
+    `write_into` gives a row (`file_name`, `start`, `rows`) per file. The stretches must follow each other from 0
+    without a break. The files are numbered in that order, so ordering the output moves no row.
     """
     with output.location.parent.staging() as stage:
-        # The second Parquet version stores rising numbers as differences.
-        rows.write.option("parquet.writer.version", "v2").parquet((stage / "loose").path, compression="zstd")
-        start = F.col(position) - F.col("_metadata.row_index")
-        parts = (
-            read_parquet(stage / "loose", rows.schema)
-            .groupBy("_metadata.file_name")
-            .agg(F.min(start).alias("start"), F.max(start).alias("latest_start"), F.count("*").alias("rows"))
-        )
-        ordered, written = stage / "ordered", 0
-        for number, part in enumerate(sorted(parts.collect(), key=lambda part: part.start)):
-            if not written == part.start == part.latest_start:
-                raise CheckFailed(f"the rows written for {output.location} break off at {position} {written}")
-            (stage / "loose" / part.file_name).move_to(ordered / f"part-{number:08d}-rows.zstd.parquet")
-            written += part.rows
-        _complete(ordered, written, rows, output)
+        loose, ordered, reached = stage / "loose", stage / "ordered", 0
+        loose.make_folder()
+        for number, part in enumerate(sorted(write_into(loose).collect(), key=lambda part: part.start)):
+            if part.start != reached:
+                raise CheckFailed(f"the rows written for {output.location} break off after {reached}")
+            (loose / part.file_name).move_to(ordered / f"part-{number:08d}-{part.file_name}")
+            reached += part.rows
+        written = read_parquet(ordered, schema).count() if reached else 0
+        _complete(ordered, written, schema, output)
         _put_in_place(ordered, output.location, replace)
 
 
-def _complete(staged: Location, written: int, rows: DataFrame, output: Output) -> None:
+def _complete(staged: Location, written: int, schema: StructType | str, output: Output) -> None:
     _check_count(output.location, written, output.expected_rows)
     if written == 0:
-        write_parquet(rows.limit(0), staged)
+        write_parquet(no_rows(staged.spark, schema), staged)
     if output.description is not None:
         (staged / DESCRIPTION_FILE).write_text(json.dumps(output.description))
 

@@ -15,8 +15,9 @@ from fwdlake.functions.times import parse_rfc3339
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.skew import lookup_join
+from fwdlake.session import no_rows
 from fwdlake.sources.listing import file_list, scanned_file_name
-from fwdlake.tasks.files import footer_values
+from fwdlake.tasks.files import footer_values, row_group_sizes
 
 FILE_PATTERN = "fies2a-*.parquet"
 
@@ -46,6 +47,10 @@ class CaptureSource(ABC):
     def rows_of(self, files: DataFrame) -> DataFrame:
         """The rows of the files named by `file_path`, shaped like `captures`, plus the other columns of `files`."""
 
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        """The `row_count` of each of these files that has rows."""
+        return self.rows_of(files.select("file_path")).groupBy("file_path").agg(F.count("*").alias("row_count"))
+
 
 class CaptureTables(CaptureSource):
     """Captures that have been gathered into one table of rows and one of files."""
@@ -83,6 +88,9 @@ class CaptureFolder(CaptureSource):
     def _file_path(self, file_name: Column) -> Column:
         return F.concat(F.lit(f"{self.location.name}/"), file_name).alias("file_path")
 
+    def _uri(self, file_name: Column) -> Column:
+        return F.concat(F.lit(f"{self.location.uri}/"), file_name)
+
     @cached_property
     def files(self) -> DataFrame:
         """Footers are read in parallel, and only those of finished captures."""
@@ -113,9 +121,22 @@ class CaptureFolder(CaptureSource):
             scan = self.spark.read.schema(schemas.CAPTURE_FILE).parquet(*paths)
             rows = scan.select(scanned_file_name().alias("file_name"), F.col("_metadata.row_index").alias("row_pos"), "*")
         else:
-            rows = self.spark.createDataFrame([], f"file_name string, row_pos bigint, {schemas.CAPTURE_FILE}")
+            rows = no_rows(self.spark, f"file_name string, row_pos bigint, {schemas.CAPTURE_FILE}")
         return lookup_join(rows, files, ["file_name"], table_rows=len(paths)).drop("file_name")
 
+    def row_groups(self, files: DataFrame) -> DataFrame:
+        """A row per row group of these files, with the file's columns, its `uri`, `group_no` and `group_rows`."""
+
+        @F.arrow_udf("array<bigint>")
+        def sizes(uris: pa.Array) -> pa.Array:
+            return row_group_sizes(uris)
+
+        located = files.withColumn("uri", self._uri(F.col("file_name")))
+        return located.select("*", F.posexplode(sizes("uri")).alias("group_no", "group_rows"))
+
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        return self.row_groups(files).groupBy("file_path").agg(F.sum("group_rows").alias("row_count"))
+
     def stream(self, files_per_batch: int = 24) -> DataFrame:
         """The rows of finished captures as they arrive, oldest file first. A file is never split over batches.
 
@@ -126,7 +147,7 @@ class CaptureFolder(CaptureSource):
             .options(pathGlobFilter=FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
             .parquet(self.location.escaped)
         )
-        uri = F.concat(F.lit(f"{self.location.uri}/"), scanned_file_name())
+        uri = self._uri(scanned_file_name())
         start = _footer(uri, FOOTER_KEYS[1:2])[0].try_cast("timestamp")
         return scan.select(
             self._file_path(scanned_file_name()),

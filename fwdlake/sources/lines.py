@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fwdlake import schemas
 from fwdlake.locations import Location
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice
+from fwdlake.session import no_rows
 from fwdlake.sources.listing import file_list, part_no, scanned_file_name
 from fwdlake.tasks.files import numbered_lines
 
@@ -43,7 +44,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 def read_lines(folder: Location, names: Sequence[str]) -> DataFrame:
     """The `file_name`, `line_no` and `line` of each line in the named files of a folder."""
     if not names:
-        return folder.spark.createDataFrame([], schemas.ARCHIVE["event_lines"])
+        return no_rows(folder.spark, schemas.ARCHIVE["event_lines"])
     return with_line_numbers(_with_splits(folder.spark.read.text([(folder / name).escaped for name in names], lineSep="\n")))
 
 

@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import scratch_folder
+from fwdlake.session import temporarily
 from fwdlake.sinks.outputs import write_parquet
 from fwdlake.streaming.base import StreamJob
 
 DELIVERIES = 3
 
 
-def deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Split the rows, unchanged, into consecutive parts with similar numbers of distinct `arrival` numbers."""
-    shares = [number / count for number in range(1, count)]
-    arrivals = rows.select(arrival.alias("arrival")).distinct()
-    cuts = sorted(set(arrivals.approxQuantile("arrival", shares, 0.001))) if shares else []
-    for after, up_to in pairwise([float("-inf"), *cuts, float("inf")]):
-        yield rows.where((arrival > after) & (arrival <= up_to))
-
-
-def replay(job: StreamJob, parts: Iterator[DataFrame]) -> DataFrame:
-    """Deliver the parts one after the other to a folder that the job follows as a stream, and return its result."""
-    spark = job.location.spark
-    inbox = Location(spark, scratch_folder(spark))
-    for number, part in enumerate(parts):
-        write_parquet(part, inbox / f"delivery-{number}")
-        stream = spark.readStream.schema(part.schema).option("recursiveFileLookup", True).parquet(inbox.escaped)
-        job.start(stream).awaitTermination()
+def delivery_no(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> Column:
+    """Cut the range of the number `arrival` in these rows into equal parts, and tell each row's part, from 0."""
+    arrival = arrival.cast("bigint")
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    return F.lit(0) if first is None else F.floor((arrival - first) * count / (last - first + 1))
+
+
+def replay(job: StreamJob, rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> DataFrame:
+    """Deliver the rows, unchanged, part by part to a folder that the job follows as a stream; return its result."""
+    spark = rows.sparkSession
+    with Location(spark, scratch_folder(spark)).staging() as folder:
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        # With a writer open for each part, the rows need not be sorted by it.
+        with temporarily(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(count + 1)}):
+            write_parquet(rows.withColumn("delivery", delivery_no(rows, arrival, count)), waiting, "delivery")
+        if not waiting.names("delivery=*"):
+            write_parquet(rows, waiting / "delivery=0")
+        for name in sorted(waiting.names("delivery=*"), key=lambda name: int(name.partition("=")[2])):
+            (waiting / name).move_to(inbox / name)
+            stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.escaped)
+            job.start(stream).awaitTermination()
     return job.read()

@@ -59,7 +59,7 @@ class SwitchCounts(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if self.table.has_applied(batch_no):
             return
-        replies = answered(to_decisions(batch, self.directives)).select(*HANDLE, *HISTORY_ORDER)
+        replies = materialize(answered(to_decisions(batch, self.directives)).select(*HANDLE, *HISTORY_ORDER))
         entries = replies.withColumn("sign", F.lit(1))
         if self.table.latest() is not None:
             tails = materialize(self._known_tails(replies, batch_no))

@@ -1,6 +1,6 @@
 """The few Python helpers that run inside Spark tasks.
 
-They import nothing else from the library and travel with the job, so executors need not have it installed.
+They use nothing from the rest of the library and travel with the job, so executors need not have it installed.
 """
 
 import sys

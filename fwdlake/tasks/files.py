@@ -15,14 +15,33 @@ from pyarrow.fs import FileSystem
 _BATCH_ROWS = 65_536
 
 
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    file_system, path = _resolve(uri)
     return file_system.open_input_file(path)
 
 
+def create_file(uri: str) -> pa.NativeFile:
+    file_system, path = _resolve(uri)
+    return file_system.open_output_stream(path)
+
+
+def row_group_sizes(uris: pa.Array) -> pa.Array:
+    """For each Parquet file, the number of rows in each of its row groups."""
+    sizes = []
+    for uri in uris.to_pylist():
+        with open_file(uri) as file:
+            footer = pq.read_metadata(file)
+        sizes.append([footer.row_group(number).num_rows for number in range(footer.num_row_groups)])
+    return pa.array(sizes, pa.list_(pa.int64()))
+
+
 def footer_entries(uri: str) -> dict[str, str]:
     """The key-value metadata of a Parquet file; empty if the file has no readable footer."""
-    with _open(uri) as file:
+    with open_file(uri) as file:
         try:
             entries = pq.read_metadata(file).metadata or {}
         except pa.ArrowInvalid:
@@ -44,7 +63,7 @@ def numbered_lines(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream (line_no, line as bytes) from each file given by `uri` and `gzipped`."""
     for batch in files:
         for file in batch.to_pylist():
-            with _open(file["uri"]) as raw:
+            with open_file(file["uri"]) as raw:
                 lines = gzip.GzipFile(fileobj=raw, mode="rb") if file["gzipped"] else io.BufferedReader(raw)
                 for chunk in batched(enumerate(lines, start=1), _BATCH_ROWS):
                     yield pa.record_batch(

@@ -140,6 +140,16 @@ def test_a_merge_follows_the_footers_and_verifies(spark, folder, tmp_path):
     assert rows_of(merge.folder_results(segments)) == [(folder.name, True, [])]
 
 
+def test_merging_files_and_merging_their_rows_give_the_same_output(spark, folder, tmp_path):
+    odd = [capture(2**32 - 1, 65535, None, "::", far_reply_age_s=255, fie_transit_s=transit) for transit in (255, None)]
+    write_capture_file(folder / "fies2a-odd.parquet", 1200, [*odd, capture(0, 0, far_reply_addr=b"")])
+    write_capture_file(folder / "fies2a-none.parquet", 1800, [])
+    plan = merge.merge_folder(spark, folder, tmp_path / "from_files", row_group_rows=70)
+    merge.write_merged(plan, {folder.name: Location(spark, tmp_path / "from_rows")})
+    assert len(list((tmp_path / "from_files").glob("part-*"))) > 3
+    assert stored_rows(tmp_path / "from_files") == stored_rows(tmp_path / "from_rows")
+
+
 def test_verification_finds_rows_stored_out_of_order(spark, folder, tmp_path):
     plan = merge.merge_folder(spark, folder, tmp_path / "merged")
     backwards = pq.read_table(tmp_path / "merged").sort_by([("row_no", "descending")])

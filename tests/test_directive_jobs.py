@@ -16,7 +16,7 @@ UDP = {"udp_next_header": {"source_port": 24000, "destination_port": 33434}}
 GOOD_LINES = [
     directive_line(probing_directive_id=77, ip_version=6),
     "",
-    directive_line(protocol=58, destination_address="2001:DB8::1", next_header={"icmpv6_next_header": {}}),
+    directive_line(protocol=58, Agent_ID="B", destination_address="2001:DB8::1", next_header={"icmpv6_next_header": {}}),
     " \t\r",
     directive_line(protocol=17, destination_address="::ffff:198.51.100.7", near_ttl=255, next_header=UDP) + " \r",
 ]
@@ -31,7 +31,7 @@ def test_ids_follow_the_non_blank_lines_whatever_the_file_is_called(warehouse, t
     assert jobs.load_file(warehouse, tmp_path / name, "loaded", first_id=1000) == 3
     assert sorted(rows_of(warehouse.read("loaded"))) == [
         (1000, "a", 4, 1, wide("203.0.113.9"), 5, 7, 0),
-        (1001, "a", 6, 58, wide("2001:db8::1"), 5, 0, 0),
+        (1001, "B", 6, 58, wide("2001:db8::1"), 5, 0, 0),
         (1002, "a", 4, 17, wide("198.51.100.7"), 255, 24000, 33434),
     ]
 
@@ -46,6 +46,10 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
         directive_line(near_ttl=5.0): "json",
         directive_line(protocol="1"): "json",
         directive_line(next_header=[]): "json",
+        directive_line(next_header=""): "json",
+        directive_line(near_ttl=""): "json",
+        directive_line(agent_id=17): "json",
+        directive_line(note=True).replace("true", "TRUE"): "json",
         directive_line(next_header={"icmp_next_header": {}, "udp_next_header": {"source_port": 65536}}): "json",
         directive_line(agent_id="", destination_address="x"): "agent",
         directive_line(destination_address=None): "address",

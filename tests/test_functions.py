@@ -74,7 +74,7 @@ def test_canonical_cidr_clears_host_bits(spark):
 
 def test_a_prefix_contains_only_addresses_of_its_family(spark):
     def holds(cidr):
-        return prefixes.contains(prefixes.parse_cidr(cidr), F.lit(wide("10.1.2.3")))
+        return prefixes.contains(prefixes.parse_cidr(cidr), prefixes.host_prefix(F.lit(wide("10.1.2.3"))))
 
     assert apply(spark, holds, ["0.0.0.0/0", "10.1.2.2/31", "10.1.2.0/31", "::/0"]) == [True, True, False, False]
 
@@ -101,18 +101,21 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     good = ['{"a":1}', ' {"a": [1, {"b": null}]} \r', "{}", '{"a":1,"a":2}']
     # Deliberately broken JSON, made up for the test.
     bad = ['{"a":1} x', "{}{}", "{},{}", "[{}]", "null", "3", "", "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1}]}', '{"z":"\\q"}']
-    is_object = apply(spark, lambda line: strict_json.parse_fields(line, ["a"]).isNotNull(), good + bad)
+    is_object = apply(spark, lambda line: strict_json.parse_fields(line, "a variant").isNotNull(), good + bad)
     assert is_object == [True] * len(good) + [False] * len(bad)
 
 
 def test_json_values_are_never_converted(spark):
     def typed(line):
-        value = strict_json.parse_fields(line, ["a"])["a"]
-        readers = (strict_json.as_integer, strict_json.as_number, strict_json.as_string)
-        return F.array(*(read(value).cast("string") for read in readers))
+        def field(kind):
+            return strict_json.parse_fields(line, f"a {kind}")["a"]
 
-    lines = [f'{{"a":{value}}}' for value in ("7", "7.0", '"7"', "true", "null")]
-    expected = [["7", "7.0", None], [None, "7.0", None], [None, None, "7"], [None] * 3, [None] * 3]
+        readings = (strict_json.as_integer(field("variant")), field("bigint"), field("double"), strict_json.as_string(field("variant")))
+        return F.array(*(reading.cast("string") for reading in readings))
+
+    lines = [f'{{"a":{value}}}' for value in ("7", "7.0", '"7"', '"NaN"', '""', "true", "null")]
+    expected = [["7", "7", "7.0", None], [None, None, "7.0", None]]
+    expected += [[None, None, None, string] for string in ("7", "NaN", "", None, None)]
     assert apply(spark, typed, lines) == expected
 
 

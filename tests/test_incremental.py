@@ -15,7 +15,7 @@ from fwdlake.sources.lines import stream_event_lines
 from fwdlake.streaming.connection_state import ConnectionState
 from fwdlake.streaming.ingest import DecisionIngest
 from fwdlake.streaming.link_discovery import LinkDiscovery
-from fwdlake.streaming.replay import deliveries, replay
+from fwdlake.streaming.replay import replay
 from fwdlake.streaming.reply_windows import ReplyWindows
 from fwdlake.streaming.switch_counts import SwitchCounts
 from tests.builders import at, capture, directive, event_line, rows_of, table, wide, write_capture_file
@@ -61,8 +61,8 @@ def test_a_stream_of_real_files_resumes_without_loss_or_repeats(spark, warehouse
 
 def test_switch_counts_are_right_when_rows_arrive_in_any_order(spark, warehouse, rough_campaign):
     archive = Archive(spark, rough_campaign)
-    scattered = deliveries(archive.table("captures"), F.hash("file_path", "row_pos"), count=4)
-    counts = replay(SwitchCounts(warehouse, "switches", archive.directives()), scattered)
+    job, scattered = SwitchCounts(warehouse, "switches", archive.directives()), F.hash("file_path", "row_pos")
+    counts = replay(job, archive.table("captures"), scattered, count=4)
     assert_same_rows(with_hex_addresses(counts).toArrow(), stated_rows("stream_fdh_switch_counts", rough_campaign))
 
 

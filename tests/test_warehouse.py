@@ -8,7 +8,7 @@ from fwdlake.errors import CheckFailed, Refused
 from fwdlake.jobs.campaign import Campaign
 from fwdlake.jobs.decisions import build_decisions
 from fwdlake.sinks.incremental import VersionedTable
-from fwdlake.sinks.outputs import Output, publish_stretches
+from fwdlake.sinks.outputs import Output, publish_parts
 from fwdlake.sinks.warehouse import table_for
 from fwdlake.sources.archive import Archive
 from tests.builders import directive, observations, rows_of, table
@@ -59,8 +59,12 @@ def test_a_failed_append_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_parts_that_are_no_unbroken_stretches_are_not_published(spark, warehouse):
+    def write_into(folder):
+        (folder / "late").write_text("")
+        return spark.sql("SELECT 'late' AS file_name, 2 AS start, 2 AS rows")
+
     with pytest.raises(CheckFailed, match="break off"):
-        publish_stretches(spark.range(3, -1, -1, 2), "id", Output(warehouse.location("out"), 4))
+        publish_parts(write_into, "id bigint", Output(warehouse.location("out"), 2))
     assert warehouse.root.names() == []
 
 
