@@ -29,8 +29,13 @@ _PAIR = ["address", "other"]
 
 
 def _numeric_neighbours(forwarders: DataFrame, edges: DataFrame, most_apart: int) -> DataFrame:
-    placed = forwarders.select("address", "asn", "fanout", host_prefix("address").alias("place")).select("*", "place.high", "place.low")
-    below = placed.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(most_apart)))).withColumn("low", F.try_subtract("low", "step"))
+    placed = (
+        forwarders.select("address", "asn", "fanout", host_prefix("address").alias("place"))
+        .select("*", "place.high", "place.low")
+    )
+    below = placed.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(most_apart)))).withColumn(
+        "low", F.try_subtract("low", "step")
+    )
     others = placed.select("asn", "high", "low", F.col("address").alias("other"), F.col("fanout").alias("other_fanout"))
     pairs, pair_count = materialize_counted(
         below.join(others, ["asn", "high", "low"]).select(*_PAIR, F.least("fanout", "other_fanout").alias("fewer"))
@@ -49,7 +54,11 @@ def _twins(forwarders: DataFrame, forwarder_count: int, least_successors: int) -
     alike = ["asn", "fanout", "fingerprint"]
     telling = forwarders.where(F.col("fanout") >= least_successors)
     firsts = telling.groupBy(*alike).agg(F.min("address").alias("other"))
-    return lookup_join(telling, firsts, alike, table_rows=forwarder_count).where(F.col("address") != F.col("other")).select(*_PAIR)
+    return (
+        lookup_join(telling, firsts, alike, table_rows=forwarder_count)
+        .where(F.col("address") != F.col("other"))
+        .select(*_PAIR)
+    )
 
 
 def _met_apart(pairs: DataFrame, pair_count: int, observations: DataFrame, directives: DataFrame) -> DataFrame:
@@ -74,7 +83,9 @@ def infer_routers(
 ) -> DataFrame:
     """Every reply `address` with its `asn`, its `router_id` (the router's smallest address) and the router's size."""
     addresses = materialize(address_origins(single_replies(observations), origins).select("address", "asn"))
-    edges = materialize(link_sightings(observations).select("near_addr", "far_addr").distinct().toDF("address", "successor"))
+    edges = materialize(
+        link_sightings(observations).select("near_addr", "far_addr").distinct().toDF("address", "successor")
+    )
     forwarders, forwarder_count = materialize_counted(
         edges.groupBy("address")
         .agg(F.count("*").alias("fanout"), F.bit_xor(F.xxhash64("successor")).alias("fingerprint"))
@@ -83,8 +94,15 @@ def infer_routers(
     pairs, pair_count = materialize_counted(
         _numeric_neighbours(forwarders, edges, most_apart).union(_twins(forwarders, forwarder_count, least_successors))
     )
-    ruled_out = _met_apart(pairs, pair_count, observations, directives).union(edges).union(edges.select("successor", "address"))
-    routers = connected_components(pairs.subtract(ruled_out).toDF("source", "target")).withColumnRenamed("node", "address")
+    ruled_out = (
+        _met_apart(pairs, pair_count, observations, directives).union(edges).union(edges.select("successor", "address"))
+    )
+    routers = (
+        connected_components(pairs.subtract(ruled_out).toDF("source", "target")).withColumnRenamed("node", "address")
+    )
     return addresses.join(routers, "address", "left").select(
-        "address", "asn", F.coalesce("component", "address").alias("router_id"), F.coalesce("size", F.lit(1)).alias("interfaces")
+        "address",
+        "asn",
+        F.coalesce("component", "address").alias("router_id"),
+        F.coalesce("size", F.lit(1)).alias("interfaces"),
     )

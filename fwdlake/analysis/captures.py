@@ -52,7 +52,9 @@ def summary(captures: DataFrame) -> DataFrame:
         "malformed_rows": ~F.length(near).isin(4, 16) | ~F.length(far).isin(4, 16),
         "zero_rows": is_zero(near) | is_zero(far),
         "null_transit": F.col("fie_transit_s").isNull(),
-        "saturated_rows": F.lit(SATURATED_S).isin(*map(F.col, ("fie_transit_s", "near_reply_age_s", "far_reply_age_s"))),
+        "saturated_rows": F.lit(SATURATED_S).isin(
+            *map(F.col, ("fie_transit_s", "near_reply_age_s", "far_reply_age_s"))
+        ),
     }
     per_directive = (
         with_capture_time(captures)
@@ -95,7 +97,9 @@ def source_counts(observations: DataFrame, directives: DataFrame) -> DataFrame:
     )
 
 
-def sample_fidelity(observations: DataFrame, percents: Sequence[int] = NESTED_PERCENTS, seed: int = NESTED_SEED) -> DataFrame:
+def sample_fidelity(
+    observations: DataFrame, percents: Sequence[int] = NESTED_PERCENTS, seed: int = NESTED_SEED
+) -> DataFrame:
     """How many observations, directives, addresses and links each of the nested samples retains.
 
     Since samples nest, a thing is in every sample from its smallest bucket on, and one pass serves them all.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fwdlake.analysis.interdomain import with_origins
 from fwdlake.analysis.sequences import is_switch, steps
 from fwdlake.functions.addresses import format_ip
+from fwdlake.functions.columns import total
 from fwdlake.functions.times import HOUR, period_start
 from fwdlake.model.observations import fully_answered, join_directives
 from fwdlake.model.routes import UNROUTED
@@ -29,8 +30,9 @@ from fwdlake.schemas import FLOW
 def _changes(observations: DataFrame, directives: DataFrame, window_s: int) -> DataFrame:
     """The changes per directive, near address and window, and whether that router is `balancing` by packet."""
     rows, _ = steps(fully_answered(observations), ["near_addr", "pd_id"])
+    window_of_change = F.when(is_switch(), period_start("capture_time", window_s))
     tallies, tally_count = materialize_counted(
-        rows.groupBy("near_addr", "pd_id", F.when(is_switch(), period_start("capture_time", window_s)).alias("window_start")).agg(
+        rows.groupBy("near_addr", "pd_id", window_of_change.alias("window_start")).agg(
             (F.sum("copies") - F.count_if(F.col("previous").isNull())).alias("steps"),
             F.count_if(is_switch()).alias("switches"),
             F.min("capture_time").alias("first_switch"),
@@ -60,7 +62,9 @@ def _surges(changes: DataFrame, suspect: str, least_routers: int, factor: float)
     return (
         changes.where(~F.col("balancing"))
         .groupBy(suspect, "window_start")
-        .agg(F.count_distinct("root").alias("routers"), (F.min("agent_id") != F.max("agent_id")).alias("several_agents"))
+        .agg(
+            F.count_distinct("root").alias("routers"), (F.min("agent_id") != F.max("agent_id")).alias("several_agents")
+        )
         .withColumn("usual", usual)
         .where(routers >= F.greatest(F.col("usual") * factor, F.lit(least_routers)))
     )
@@ -76,9 +80,17 @@ def locate_causes(
     surge_factor: float = 2.5,
 ) -> DataFrame:
     """A row per window and cause, with how far its effects reached. Every change counts under exactly one cause."""
-    changes = materialize(with_origins(_with_roots(_changes(observations, directives, window_s)), origins, {"root": "asn"}))
-    reconnects = connections.where("connected").select("agent_id", period_start("event_time", window_s).alias("window_start"))
-    agent_faults = _surges(changes, "agent_id", least_routers, surge_factor).select(*reconnects.columns).intersect(reconnects.distinct())
+    changes = materialize(
+        with_origins(_with_roots(_changes(observations, directives, window_s)), origins, {"root": "asn"})
+    )
+    reconnects = connections.where("connected").select(
+        "agent_id", period_start("event_time", window_s).alias("window_start")
+    )
+    agent_faults = (
+        _surges(changes, "agent_id", least_routers, surge_factor)
+        .select(*reconnects.columns)
+        .intersect(reconnects.distinct())
+    )
     network_faults = (
         _surges(changes, "asn", least_routers, surge_factor)
         .where(F.col("several_agents") & (F.col("asn") != UNROUTED))
@@ -108,7 +120,7 @@ def locate_causes(
             F.min("first_switch").alias("first_switch"),
             F.max("last_switch").alias("last_switch"),
             F.sum("switches").alias("switches"),
-            F.sum(F.when(F.col("root") != F.col("near_addr"), F.col("switches")).otherwise(0)).alias("downstream_switches"),
+            total("switches", F.col("root") != F.col("near_addr")).alias("downstream_switches"),
             F.count_distinct("near_addr").alias("routers"),
             F.count_distinct("agent_id").alias("agents"),
             F.count_distinct("destination_addr").alias("destinations"),

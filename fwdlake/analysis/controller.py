@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.functions import strict_json as J
-from fwdlake.functions.columns import computed_once
-from fwdlake.functions.times import HOUR, parse_rfc3339, period_start
+from fwdlake.functions.columns import computed_once, quotient
+from fwdlake.functions.times import DAY, HOUR, MICROS, parse_rfc3339, period_start
 from fwdlake.model.events import LOG_ORDER, is_blank
+from fwdlake.operators.lineage import materialize_measured
 from fwdlake.operators.ordered import Ordering, with_previous
 
 _COUNTERS = ("issuances", "updates", "late_occurrences")
@@ -19,7 +20,10 @@ def audit(event_lines: DataFrame) -> DataFrame:
     event = F.col("event")
     event_type = J.as_string(event["type"])
     state = (
-        F.when(is_blank(), "blank").when(event.isNull(), "malformed").when(event_type.isNull(), "untyped").otherwise("typed")
+        F.when(is_blank(), "blank")
+        .when(event.isNull(), "malformed")
+        .when(event_type.isNull(), "untyped")
+        .otherwise("typed")
     )
     return (
         event_lines.withColumn("event", computed_once(J.parse_fields("line", "type variant, timestamp string")))
@@ -67,3 +71,20 @@ def counter_rates(statuses: DataFrame) -> DataFrame:
             (F.sum(increase("issuances")) / seconds).alias("issuances_per_second"),
         )
     )
+
+
+def daily_uptime(history: DataFrame) -> DataFrame:
+    """How long each agent was connected on each UTC day, from a connection history.
+
+    A connection that is still open counts up to the history's last event.
+    """
+    history, log_end = materialize_measured(history, F.max(F.unix_micros("valid_from")))
+    start, end = F.unix_micros("valid_from"), F.coalesce(F.unix_micros("valid_to"), F.lit(log_end))
+    day_length, day = DAY * MICROS, F.col("day")
+    within_day = F.least(end, (day + 1) * day_length) - F.greatest(start, day * day_length)
+    return (
+        history.where(F.col("agent_address").isNotNull() & (end > start))
+        .withColumn("day", F.explode(F.sequence(quotient(start, day_length), quotient(end - 1, day_length))))
+        .groupBy("agent_id", F.date_from_unix_date(day.cast("int")).alias("uptime_date"))
+        .agg((F.sum(within_day) / MICROS).alias("connected_s"), F.count_distinct("agent_address").alias("addresses"))
+    )

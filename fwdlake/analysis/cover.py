@@ -107,7 +107,10 @@ def list_coverage(occurring: DataFrame, listed_ids: DataFrame, directives: DataF
     )
     covered = F.coalesce("reached", F.lit(0))
     return sizes.join(reach, "list_name", "left").select(
-        *sizes.columns, handles.alias("handles"), covered.alias("covered_handles"), (covered == handles).alias("complete")
+        *sizes.columns,
+        handles.alias("handles"),
+        covered.alias("covered_handles"),
+        (covered == handles).alias("complete"),
     )
 
 

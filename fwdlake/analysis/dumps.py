@@ -67,7 +67,9 @@ def compare(dump_lines: DataFrame, http_ahead_s: int = 2 * HOUR) -> DataFrame:
 
 def first_mismatches(dump_lines: DataFrame, verdicts: DataFrame, http_ahead_s: int = 2 * HOUR) -> DataFrame:
     """Both normalized records for each dump whose first problem is a mismatch."""
-    wanted = verdicts.where(F.col("status") == "mismatch").select("dump_name", F.col("first_problem_line").alias("line_no"))
+    wanted = verdicts.where(F.col("status") == "mismatch").select(
+        "dump_name", F.col("first_problem_line").alias("line_no")
+    )
     return _side_by_side(lookup_join(dump_lines, wanted, wanted.columns, "left_semi"), normalized_record(http_ahead_s))
 
 

@@ -75,7 +75,9 @@ def image_history(lookups: DataFrame) -> DataFrame:
 
 def with_agent_snapshot(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add the time, zone, VM status and image of the agent's latest listing at each row's `capture_time`."""
-    state = F.struct("snapshot_time", last_segment("zone").alias("zone"), F.col("status").alias("vm_status"), "agent_image")
+    state = F.struct(
+        "snapshot_time", last_segment("zone").alias("zone"), F.col("status").alias("vm_status"), "agent_image"
+    )
     changes = materialize(lookups.select("agent_id", F.col("snapshot_time").alias("since"), state.alias("state")))
     return asof_join(rows, changes, ["agent_id"], "capture_time").select(*rows.columns, "state.*")
 
@@ -93,9 +95,13 @@ def silences(observations: DataFrame, directives: DataFrame, longer_than_s: int
         .where(F.col("silence_end") > add_seconds("silence_start", longer_than_s))
     )
     volume = rows.groupBy("capture_time").count().withColumn("hour", period_no("capture_time", HOUR))
-    volume = materialize(with_running_total(volume, Ordering((), ("hour",), ("capture_time",)), F.col("count"), "so_far"))
+    volume = materialize(
+        with_running_total(volume, Ordering((), ("hour",), ("capture_time",)), F.col("count"), "so_far")
+    )
     at_start = volume.select(F.col("capture_time").alias("silence_start"), F.col("so_far").alias("up_to_start"))
-    at_end = volume.select(F.col("capture_time").alias("silence_end"), (F.col("so_far") - F.col("count")).alias("before_end"))
+    at_end = volume.select(
+        F.col("capture_time").alias("silence_end"), (F.col("so_far") - F.col("count")).alias("before_end")
+    )
     return (
         pauses.join(at_start, "silence_start")
         .join(at_end, "silence_end")
@@ -110,7 +116,9 @@ def silences(observations: DataFrame, directives: DataFrame, longer_than_s: int
 
 
 def _per_agent_hour(observations: DataFrame, directives: DataFrame) -> DataFrame:
-    return join_directives(observations, directives, ["agent_id"]).withColumn("hour_start", period_start("capture_time", HOUR))
+    return join_directives(observations, directives, ["agent_id"]).withColumn(
+        "hour_start", period_start("capture_time", HOUR)
+    )
 
 
 def loss_anomalies(

@@ -56,7 +56,9 @@ def conflicts(origins: DataFrame) -> DataFrame:
 def as_links(observations: DataFrame, dump: DataFrame) -> DataFrame:
     """The observed links between different AS, and whether the lines of one dump show the two as neighbours."""
     ends = ("near_asn", "far_asn")
-    links = with_origins(link_sightings(observations).groupBy(*LINK).count(), prefix_origins(dump), dict(zip(LINK, ends)))
+    links = with_origins(
+        link_sightings(observations).groupBy(*LINK).count(), prefix_origins(dump), dict(zip(LINK, ends))
+    )
     return (
         links.withColumns({"low_asn": F.least(*ends), "high_asn": F.greatest(*ends)})
         .where((F.col("low_asn") != UNROUTED) & (F.col("low_asn") != F.col("high_asn")))

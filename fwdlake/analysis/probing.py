@@ -49,11 +49,50 @@ def duplicate_ids(directives: DataFrame, event_lines: DataFrame) -> DataFrame:
         F.when(~J.is_absent(fields[name]), F.to_json(fields[name])).alias(name)
         for name in ("agent_id", "protocol", "destination_address", "near_ttl")
     ]
-    logged = insertion_items(event_lines).select(J.as_integer(fields["probing_directive_id"]).alias("pd_id"), *as_written)
+    logged = insertion_items(event_lines).select(
+        J.as_integer(fields["probing_directive_id"]).alias("pd_id"), *as_written
+    )
     tabled = directives.select("pd_id", "agent_id", "protocol", "destination_addr", "near_ttl")
     return _repeated(tabled, "directives").union(_repeated(logged.dropna(subset=["pd_id"]), "event_log"))
 
 
+def missing_directive_sources(observations: DataFrame, directives: DataFrame, checked_lines: DataFrame) -> DataFrame:
+    """Which directive file would explain how many of the observations that have no directive yet.
+
+    An id that several files define counts for the first by name. Ids in no file are listed under an empty name.
+    """
+    lines = materialize(checked_lines.select("file_name", "pd_id", "reason"))
+    status = F.when(F.count("reason") > 0, "refused").otherwise("loadable")
+    return (
+        observations.groupBy("pd_id")
+        .count()
+        .join(directives.select("pd_id").distinct(), "pd_id", "left_anti")
+        .join(lines.groupBy("pd_id").agg(F.min("file_name").alias("file_name")), "pd_id", "left")
+        .groupBy("file_name")
+        .agg(F.count("*").alias("directives"), F.sum("count").alias("observations"))
+        .join(lines.groupBy("file_name").agg(status.alias("status")), "file_name", "left")
+        .fillna({"file_name": "", "status": "unknown"})
+    )
+
+
+def destination_distances(observations: DataFrame, directives: DataFrame) -> DataFrame:
+    """The lowest TTL at which each destination answered an agent, and how much probing went beyond it."""
+    ttl, destination = F.col("near_ttl").cast("int"), F.col("destination_addr")
+    answered_at = F.when(F.col("near_addr") == destination, ttl).when(F.col("far_addr") == destination, ttl + 1)
+    is_beyond = ttl > F.col("distance")
+    return (
+        join_directives(with_replies(observations), directives, ["agent_id", "destination_addr", "near_ttl"])
+        .groupBy("agent_id", destination, "near_ttl")
+        .agg(
+            F.min(answered_at).alias("answered_at"), F.count_distinct("pd_id").alias("ids"), F.count("*").alias("rows")
+        )
+        .withColumn("distance", F.min("answered_at").over(Window.partitionBy("agent_id", destination)))
+        .dropna(subset=["distance"])
+        .groupBy("agent_id", destination, "distance")
+        .agg(total("ids", is_beyond).alias("directives_beyond"), total("rows", is_beyond).alias("observations_beyond"))
+    )
+
+
 def _with_shared_probes(directives: DataFrame, path: tuple[str, ...]) -> DataFrame:
     """Number the probes that are one directive's far probe and another's near probe along the same path.
 
@@ -86,10 +125,16 @@ def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
         _with_shared_probes(directives, ("agent_id", "destination_addr")).dropna("all", subset=probes)
     )
     times = observations.select("pd_id", "capture_time")
-    issued = materialize(lookup_join(times, sharing.select("pd_id", *probes), ["pd_id"], "inner", sharer_count).distinct())
+    issued = materialize(
+        lookup_join(times, sharing.select("pd_id", *probes), ["pd_id"], "inner", sharer_count).distinct()
+    )
     lower = issued.select(F.col("far_probe").alias("probe"), "capture_time", "pd_id")
     upper = issued.select(F.col("near_probe").alias("probe"), "capture_time", F.col("pd_id").alias("upper_pd_id"))
-    shared = {"shared_seconds": F.count("*"), "first_shared": F.min("capture_time"), "last_shared": F.max("capture_time")}
+    shared = {
+        "shared_seconds": F.count("*"),
+        "first_shared": F.min("capture_time"),
+        "last_shared": F.max("capture_time"),
+    }
     pairs = (
         lower.join(upper, ["probe", "capture_time"])
         .groupBy("pd_id", "upper_pd_id")
@@ -111,7 +156,11 @@ def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, withi
     width = max(12 * reach, MICROS)
     time, is_far = F.col("time"), F.col("asker").isNotNull()
     sides = F.array(
-        F.struct(F.col("near_probe").alias("probe"), F.lit(None).cast("bigint").alias("asker"), F.col("near_addr").alias("address")),
+        F.struct(
+            F.col("near_probe").alias("probe"),
+            F.lit(None).cast("bigint").alias("asker"),
+            F.col("near_addr").alias("address"),
+        ),
         F.struct(F.col("far_probe").alias("probe"), F.col("pd_id").alias("asker"), F.col("far_addr").alias("address")),
     )
     margin = F.when(is_far, 0).otherwise(reach)
@@ -138,9 +187,14 @@ def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, withi
         .withColumn("later", closest_near_reply(time.desc(), is_far, F.desc("address")))
         .where(is_far & partner.isNotNull())
         .groupBy(F.col("asker").alias("pd_id"))
-        .agg(F.sum("rows").alias("paired_rows"), total("rows", partner["address"] == F.col("address")).alias("agreeing_rows"))
+        .agg(
+            F.sum("rows").alias("paired_rows"),
+            total("rows", partner["address"] == F.col("address")).alias("agreeing_rows"),
+        )
+    )
+    far_rows = (
+        with_replies(observations).dropna(subset=["far_addr"]).groupBy("pd_id").agg(F.count("*").alias("far_rows"))
     )
-    far_rows = with_replies(observations).dropna(subset=["far_addr"]).groupBy("pd_id").agg(F.count("*").alias("far_rows"))
     return (
         lookup_join(far_rows.join(paired, "pd_id", "left"), sharing, ["pd_id"], table_rows=directive_count)
         .groupBy("agent_id", "near_ttl")
@@ -194,4 +248,6 @@ def cadence(observations: DataFrame, directives: DataFrame) -> DataFrame:
             F.max(interval).alias("max_interval_s"),
         )
     )
-    return directives.select("pd_id", "agent_id").distinct().join(activity, "pd_id", "left").fillna({"active_seconds": 0})
+    return (
+        directives.select("pd_id", "agent_id").distinct().join(activity, "pd_id", "left").fillna({"active_seconds": 0})
+    )

@@ -76,7 +76,10 @@ def run_duration_quantiles(decisions: DataFrame, accuracy: int = 1000) -> DataFr
     return (
         runs(decisions)
         .groupBy("agent_id", "ip_version")
-        .agg(F.count("*").alias("runs"), *(quantiles[place].alias(f"p{percent}_s") for place, percent in enumerate(percents)))
+        .agg(
+            F.count("*").alias("runs"),
+            *(quantiles[place].alias(f"p{percent}_s") for place, percent in enumerate(percents)),
+        )
     )
 
 
@@ -99,7 +102,9 @@ def stability(decisions: DataFrame) -> DataFrame:
     """Per handle: how often it switched and how its far replies are spread over next hops."""
     has_far = F.col("has_far")
     rows, _ = steps(decisions.withColumn("has_far", F.col("far_addr").isNotNull()), [*HANDLE, "has_far"])
-    per_hop = rows.groupBy(*HANDLE, has_far, "far_addr").agg(F.sum("copies").alias("rows"), F.count_if(is_switch()).alias("switches"))
+    per_hop = rows.groupBy(*HANDLE, has_far, "far_addr").agg(
+        F.sum("copies").alias("rows"), F.count_if(is_switch()).alias("switches")
+    )
     replies = F.when(has_far, F.col("rows"))
     entropy = F.log2(F.sum(replies)) - F.sum(replies * F.log2(replies)) / F.sum(replies)
     return per_hop.groupBy(*HANDLE).agg(
@@ -148,7 +153,10 @@ def load_balancer_classes(decisions: DataFrame) -> DataFrame:
         .otherwise("rerouted")
     )
     return per_route.groupBy("near_addr").agg(
-        next_hops.alias("next_hops"), pair_count.alias("pair_count"), changes.alias("changes"), behaviour.alias("behaviour")
+        next_hops.alias("next_hops"),
+        pair_count.alias("pair_count"),
+        changes.alias("changes"),
+        behaviour.alias("behaviour"),
     )
 
 
@@ -203,7 +211,10 @@ def daily_diff(decisions: DataFrame) -> DataFrame:
             "left_semi",
         )
         .groupBy("diff_date", *HANDLE, "far_addr")
-        .agg(F.bool_or(F.col("day") == F.col("diff_date")).alias("today"), F.bool_or(F.col("day") < F.col("diff_date")).alias("yesterday"))
+        .agg(
+            F.bool_or(F.col("day") == F.col("diff_date")).alias("today"),
+            F.bool_or(F.col("day") < F.col("diff_date")).alias("yesterday"),
+        )
     )
 
     def addresses(which: Column) -> Column:

@@ -77,7 +77,9 @@ def heavy_links(observations: DataFrame, least_share: float = 0.001) -> DataFram
         "link_hash",
         "left",
     )
-    counts = materialize(marked.groupBy(*(F.when(F.col("is_candidate"), F.col(end)).alias(end) for end in LINK)).count())
+    counts = materialize(
+        marked.groupBy(*(F.when(F.col("is_candidate"), F.col(end)).alias(end) for end in LINK)).count()
+    )
     everything = F.lit(counts.agg(total("count")).first()[0]).cast("bigint")
     return (
         counts.dropna()

@@ -35,7 +35,9 @@ def address_catalog(observations: DataFrame) -> DataFrame:
             *_lifetime(),
         )
         .withColumns({"address_text": format_ip("address"), "ip_version": ip_version("address")})
-        .select("address", "address_text", "ip_version", "near_rows", "far_rows", "directives", "first_seen", "last_seen")
+        .select(
+            "address", "address_text", "ip_version", "near_rows", "far_rows", "directives", "first_seen", "last_seen"
+        )
     )
 
 
@@ -61,7 +63,11 @@ def links(observations: DataFrame, directives: DataFrame) -> DataFrame:
 def hop_paths(observations: DataFrame, directives: DataFrame) -> DataFrame:
     """Each flow's daily path: at every TTL the address that replied most often. A path has at most 257 hops."""
     path = [*FLOW, "path_date"]
-    votes = single_replies(observations).groupBy("pd_id", utc_date("capture_time").alias("path_date"), "hop", "address").count()
+    votes = (
+        single_replies(observations)
+        .groupBy("pd_id", utc_date("capture_time").alias("path_date"), "hop", "address")
+        .count()
+    )
     return (
         join_directives(votes, directives, [*FLOW, "near_ttl"])
         .groupBy(*path, (F.col("near_ttl") + F.col("hop")).alias("ttl"), "address")
@@ -77,7 +83,9 @@ def hop_paths(observations: DataFrame, directives: DataFrame) -> DataFrame:
 
 
 def _edges(sightings: DataFrame, *graph_keys: str) -> DataFrame:
-    return sightings.select(*graph_keys, F.col("near_addr").alias("source"), F.col("far_addr").alias("target")).distinct()
+    return (
+        sightings.select(*graph_keys, F.col("near_addr").alias("source"), F.col("far_addr").alias("target")).distinct()
+    )
 
 
 def components(observations: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ def load_captures(warehouse: Warehouse, args: Namespace) -> None:
 )
 def merge_captures(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a folder of capture files into one ordered Parquet output."""
-    plan = merge.merge_folder(warehouse.spark, args.folder, args.output, args.overwrite, args.dry_run, args.row_group_rows)
+    plan = merge.merge_folder(
+        warehouse.spark, args.folder, args.output, args.overwrite, args.dry_run, args.row_group_rows
+    )
     print(*plan.descriptions.values())
     if args.verify and not args.dry_run:
         outputs = dict.fromkeys(plan.descriptions, Location(warehouse.spark, args.output))

@@ -18,7 +18,10 @@ from fwdlake.sources.legacy import read_legacy_captures
 from fwdlake.sources.lines import read_dump_lines, read_event_lines, read_rib_lines
 
 _JSONL = option("--jsonl", help="also write the rows as JSON Lines into this new folder")
-_DUMP = (required("--dump", "routing-table dump as text"), required("--date", "day of the dump", type=date.fromisoformat))
+_DUMP = (
+    required("--dump", "routing-table dump as text"),
+    required("--date", "day of the dump", type=date.fromisoformat),
+)
 
 
 @command(options.LEGACY_FOLDER, options.OUTPUT, *options.DIRECTIVE_CHOICE)

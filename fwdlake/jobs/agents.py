@@ -40,7 +40,9 @@ def load_snapshots(
         def check_each_snapshot(written: DataFrame) -> None:
             listed, stored = (rows.groupBy("snapshot_time").count() for rows in (sound, written))
             if short := listed.subtract(stored).first():
-                raise CheckFailed(f"the snapshot of {short.snapshot_time} was not written with its {short['count']} rows")
+                raise CheckFailed(
+                    f"the snapshot of {short.snapshot_time} was not written with its {short['count']} rows"
+                )
 
         rows = materialize(inventory.flatten(sound, subnets))
         return warehouse.append(table, rows, ["agent_id", "snapshot_time"], check=check_each_snapshot)

@@ -111,7 +111,9 @@ def load_by_lists(
     with warehouse.run("load-captures", base, source=source, selection=selection):
         warehouse.location(base)
         if selection != Selection(start=selection.start, end=selection.end):
-            raise Refused("id lists can be combined with a time window, but not with a percentage, other ids or a slice")
+            raise Refused(
+                "id lists can be combined with a time window, but not with a percentage, other ids or a slice"
+            )
         split_verdicts(folder_verdicts(source.files), "folder")
         lists, refused = split_verdicts(id_list_verdicts(id_list_lines), "list")
         tables = {name: table_for(base, name) for name in lists}

@@ -13,7 +13,9 @@ from fwdlake.sinks.reports import report
 from fwdlake.sinks.warehouse import Warehouse, require_columns
 
 
-def select_cover(warehouse: Warehouse, observations: str | DataFrame, directives: str | DataFrame, table: str) -> DataFrame:
+def select_cover(
+    warehouse: Warehouse, observations: str | DataFrame, directives: str | DataFrame, table: str
+) -> DataFrame:
     """Write a new table of directives that is checked to yield every handle, and return the report on it."""
     with warehouse.run("select-cover", table, observations=observations, directives=directives):
         warehouse.require_new(table)

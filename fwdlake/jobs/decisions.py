@@ -19,7 +19,9 @@ OBSERVATION_INPUT = ("pd_id", "capture_time", "near_reply_addr", "far_reply_addr
 DIRECTIVE_INPUT = ("pd_id", "agent_id", "ip_version", "destination_addr", "near_ttl")
 
 
-def build_decisions(warehouse: Warehouse, observations: str | DataFrame, directives: str | DataFrame, table: str) -> Row:
+def build_decisions(
+    warehouse: Warehouse, observations: str | DataFrame, directives: str | DataFrame, table: str
+) -> Row:
     """Join two tables, given by name or as DataFrames, into a new table stored by handle and time.
 
     Returns the counts with which the result was reconciled.
@@ -31,7 +33,9 @@ def build_decisions(warehouse: Warehouse, observations: str | DataFrame, directi
         require_columns(directives, DIRECTIVE_INPUT, "directive")
         counts = source_counts(observations, directives).first()
         if counts.missing_pd_rows:
-            log.warning("%d observations of %d unknown directives are left out", counts.missing_pd_rows, counts.missing_pd_ids)
+            log.warning(
+                "%d observations of %d unknown directives are left out", counts.missing_pd_rows, counts.missing_pd_ids
+            )
         if counts.repeated_pd_ids:
             log.warning("%d directive ids are defined more than once", counts.repeated_pd_ids)
         if counts.expected_fdh_rows == 0:

@@ -57,7 +57,9 @@ def sound_directives(lines: DataFrame) -> DataFrame:
     """The directives of the sound files among many, each with its `file_name`. The other files are reported."""
     checked = materialize(model.check_lines(lines))
     report("refused directive file", model.first_rejects(checked))
-    report("empty directive file", lines.select("file_name").distinct().subtract(checked.select("file_name").distinct()))
+    report(
+        "empty directive file", lines.select("file_name").distinct().subtract(checked.select("file_name").distinct())
+    )
     return model.loadable_directives(checked)
 
 
@@ -82,7 +84,9 @@ def load_with_source_ids(warehouse: Warehouse, lines: DataFrame, table: str, str
         if strict:
             _require_no_reject(refused)
         report("refused directive file", refused)
-        sound_lines, sound = (lookup_join(rows, refused, ["file_name"], "left_anti", refused_count) for rows in (lines, parsed))
+        sound_lines, sound = (
+            lookup_join(rows, refused, ["file_name"], "left_anti", refused_count) for rows in (lines, parsed)
+        )
         rows = sound.select(
             "file_name",
             F.col("pd_id").alias("probing_directive_id"),

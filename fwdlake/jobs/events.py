@@ -42,7 +42,9 @@ def load_directives(warehouse: Warehouse, lines: DataFrame, table: str, jsonl: s
     """Recover the inserted directives, repeats included, as a new table and optionally as a directive file."""
     with warehouse.run("load-event-directives", table, jsonl=jsonl):
         order = ("probing_directive_id", "agent_id", "destination_address", *events.LOG_ORDER)
-        return _load(warehouse, lines, events.inserted_directives(lines), table, order, (*events.LOG_ORDER, "item_no"), jsonl)
+        return _load(
+            warehouse, lines, events.inserted_directives(lines), table, order, (*events.LOG_ORDER, "item_no"), jsonl
+        )
 
 
 def load_statuses(warehouse: Warehouse, lines: DataFrame, table: str, jsonl: str | PathLike | None = None) -> int:

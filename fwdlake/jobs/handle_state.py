@@ -27,7 +27,9 @@ class HandleState:
         """Merge the rows of some whole capture files and return how many of these files were new."""
         version = self.table.latest()
         offered = captures.select("file_path").distinct()
-        new_files, new_count = materialize_counted(offered if version is None else offered.subtract(self.applied_files()))
+        new_files, new_count = materialize_counted(
+            offered if version is None else offered.subtract(self.applied_files())
+        )
         if new_count == 0 and version is not None:
             return 0
         fresh = with_capture_time(lookup_join(captures, new_files, ["file_path"], "left_semi", new_count))
@@ -50,7 +52,9 @@ class HandleState:
             F.max("last_seen").alias("last_seen"),
             F.max("latest_reply").alias("latest_reply"),
         )
-        self.table.commit(0 if version is None else version + 1, merged, files=self.table.with_stored(new_files, "files"))
+        self.table.commit(
+            0 if version is None else version + 1, merged, files=self.table.with_stored(new_files, "files")
+        )
         return new_count
 
     def applied_files(self) -> DataFrame:

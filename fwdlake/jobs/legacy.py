@@ -23,7 +23,14 @@ from fwdlake.sinks.warehouse import Warehouse, quarantine_of
 
 log = logging.getLogger(__name__)
 
-_DECISION_ORDER = ("agent_id", "ip_version", "near_address", "destination_address", "capture_timestamp", "sequence_number")
+_DECISION_ORDER = (
+    "agent_id",
+    "ip_version",
+    "near_address",
+    "destination_address",
+    "capture_timestamp",
+    "sequence_number",
+)
 
 
 def _timed_files(captures: DataFrame) -> tuple[DataFrame, int]:
@@ -42,7 +49,9 @@ def _definitions(event_lines: DataFrame) -> DataFrame:
         F.array(F.count(repeated), F.min(repeated), F.max(repeated)),
     )
     if count:
-        log.warning("%d ids from %d to %d were inserted more than once; the first insertion counts", count, lowest, highest)
+        log.warning(
+            "%d ids from %d to %d were inserted more than once; the first insertion counts", count, lowest, highest
+        )
     return definitions
 
 
@@ -52,7 +61,9 @@ def export_lite(captures: DataFrame, output: str | PathLike, choice: DirectiveCh
     target.require_new()
     chosen = choice.apply(captures, "probing_directive_id")
     files, row_count = _timed_files(chosen)
-    publish_parquet(legacy.to_lite(legacy.in_sequence(chosen, files)).sortWithinPartitions("sequence_number"), target, row_count)
+    publish_parquet(
+        legacy.to_lite(legacy.in_sequence(chosen, files)).sortWithinPartitions("sequence_number"), target, row_count
+    )
     log.info("exported %d rows to %s", row_count, target)
     return row_count
 
@@ -79,7 +90,9 @@ def import_lite(warehouse: Warehouse, export: str | PathLike, table: str) -> int
         warehouse.require_new(table)
         source = Location(warehouse.spark, export)
         source.require_existing()
-        rows = read_parquet(source, schemas.LEGACY_LITE).withColumn("capture_timestamp", F.timestamp_seconds("capture_timestamp"))
+        rows = read_parquet(source, schemas.LEGACY_LITE).withColumn(
+            "capture_timestamp", F.timestamp_seconds("capture_timestamp")
+        )
         return warehouse.create(table, rows, ["sequence_number"], rows.count())
 
 
@@ -92,7 +105,11 @@ def build_decisions(warehouse: Warehouse, captures: DataFrame, event_lines: Data
 
 
 def _load_expanded(
-    warehouse: Warehouse, captures: DataFrame, event_lines: DataFrame, table: str, shape: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    captures: DataFrame,
+    event_lines: DataFrame,
+    table: str,
+    shape: Callable[[DataFrame], DataFrame],
 ) -> int:
     warehouse.require_new(table, quarantine_of(table))
     files, row_count = _timed_files(captures)

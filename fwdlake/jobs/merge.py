@@ -86,8 +86,10 @@ def write_merged(plan: MergePlan, outputs: Mapping[str, Location], overwrite: bo
     return publish_each(merged, "folder", described, ["row_no"], replace=overwrite)
 
 
-def _copy_through(source: CaptureFolder, plan: MergePlan, target: Location, overwrite: bool, row_group_rows: int) -> None:
-    """Merge real files without a shuffle. Footers tell where each row group goes, so tasks rewrite them on their own."""
+def _copy_through(
+    source: CaptureFolder, plan: MergePlan, target: Location, overwrite: bool, row_group_rows: int
+) -> None:
+    """Merge real files without a shuffle. Footers tell where each row group goes, so tasks need not meet."""
     (about,) = plan.descriptions.values()
     cores = source.spark.sparkContext.defaultParallelism
     task_count = max(2 * cores, about["rows"] // _MOST_ROWS_PER_PART)
@@ -156,7 +158,9 @@ def _expected_segments(plan: MergePlan) -> tuple[DataFrame, dict[str, tuple[int,
     """
     length, start = F.col("interval_seconds").cast("bigint"), F.col("interval_start")
     elapsed = F.unix_micros(start) - F.unix_micros(F.min(start).over(Window.partitionBy("folder")))
-    files = plan.files.withColumns({"segment": quotient(elapsed, length * MICROS), "drift": elapsed % (length * MICROS)})
+    files = plan.files.withColumns(
+        {"segment": quotient(elapsed, length * MICROS), "drift": elapsed % (length * MICROS)}
+    )
     regular = (F.min(length) == F.max(length)) & (F.max("drift") == 0)
     layouts = files.groupBy("folder").agg(regular, F.unix_seconds(F.min(start)), F.min(length))
     grids = {}

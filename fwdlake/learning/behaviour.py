@@ -34,7 +34,9 @@ def traits(observations: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
-    return clustered.groupBy("cluster_id").agg(F.count("*").alias("directives"), *(F.avg(name).alias(name) for name in TRAITS))
+    return clustered.groupBy("cluster_id").agg(
+        F.count("*").alias("directives"), *(F.avg(name).alias(name) for name in TRAITS)
+    )
 
 
 def cluster_directives(observations: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:

@@ -24,7 +24,9 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.002) -> LogisticModel:
         """Fit the boolean `label`. Without examples of both outcomes the model is their smoothed share."""
         training, (positives, negatives) = materialize_measured(
-            examples.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label")),
+            examples.select(
+                array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label")
+            ),
             F.array(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)),
         )
         if not (positives and negatives):

@@ -36,7 +36,9 @@ _IMAGINED_PEERS = 3
 
 def labelled_directives(observations: DataFrame, directives: DataFrame) -> DataFrame:
     """The observed directives; one is `silent` if more than half of its observations have no near reply."""
-    labels = observations.groupBy("pd_id").agg((F.count_if(~is_usable("near_reply_addr")) * 2 > F.count("*")).alias("silent"))
+    labels = observations.groupBy("pd_id").agg(
+        (F.count_if(~is_usable("near_reply_addr")) * 2 > F.count("*")).alias("silent")
+    )
     return join_directives(labels, directives, ["agent_id", "ip_version", "protocol", "destination_addr", "near_ttl"])
 
 
@@ -45,11 +47,16 @@ def _memberships(directives: DataFrame) -> DataFrame:
     destination = F.col("destination_addr")
     # The destination's /24 or /48.
     network = F.substring(destination, 1, F.when(is_ipv4(destination), 15).otherwise(6))
-    groups = [F.struct(F.lit(kind).alias("kind"), F.xxhash64(*columns).alias("peers")) for kind, columns in _PEER_GROUPS.items()]
+    groups = [
+        F.struct(F.lit(kind).alias("kind"), F.xxhash64(*columns).alias("peers"))
+        for kind, columns in _PEER_GROUPS.items()
+    ]
     return directives.withColumn("network", network).select(*directives.columns, F.inline(F.array(*groups)))
 
 
-def _with_peer_odds(directives: DataFrame, records: DataFrame, silent_share: float, own_label: Column | None) -> DataFrame:
+def _with_peer_odds(
+    directives: DataFrame, records: DataFrame, silent_share: float, own_label: Column | None
+) -> DataFrame:
     """Add the log odds of silence in each peer group, leaving out the directive's `own_label` if it was counted."""
     members, silent = F.coalesce("members", F.lit(0)), F.coalesce("silent_members", F.lit(0))
     if own_label is not None:
@@ -102,7 +109,12 @@ class SilenceModel:
 
 
 def train_and_validate(
-    warehouse: Warehouse, observations: DataFrame, directives: DataFrame, name: str, held_out_percent: float = 20, seed: int = 0
+    warehouse: Warehouse,
+    observations: DataFrame,
+    directives: DataFrame,
+    name: str,
+    held_out_percent: float = 20,
+    seed: int = 0,
 ) -> tuple[DataFrame, Quality]:
     """Store a model trained without a sample of the directives, and score that sample with the stored model."""
     with warehouse.run("train-silence-model", name, held_out_percent=held_out_percent, seed=seed):

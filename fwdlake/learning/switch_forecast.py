@@ -72,7 +72,9 @@ def forecast_switches(decisions: DataFrame, cutoff: datetime, horizon_s: int = 1
     cases = _histories(decisions, [add_seconds(now, -horizon_s), now], horizon_s).withColumns(features)
     model = LogisticModel.fit(cases.where(F.col("cutoff") < now), list(features), "switched")
     scored = materialize(
-        cases.where(F.col("cutoff") == now).select(*HANDLE, "past_switches", "switched", model.probability().alias("score"))
+        cases.where(F.col("cutoff") == now).select(
+            *HANDLE, "past_switches", "switched", model.probability().alias("score")
+        )
     )
     quality = assess(scored, "switched", ranking="past_switches")
     log.info("switch forecast: %s", quality)

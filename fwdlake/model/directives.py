@@ -152,8 +152,12 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
         *makeup(),
     )
     verdict = ("file_name", "status", "first_bad_line", "first_bad_pd_id")
-    status = F.when(F.col("directives").isNull(), "empty").when(F.col("first_bad_line").isNull(), "ok").otherwise("refused")
-    if_sound = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in contents.columns if name not in verdict]
+    status = (
+        F.when(F.col("directives").isNull(), "empty").when(F.col("first_bad_line").isNull(), "ok").otherwise("refused")
+    )
+    if_sound = [
+        F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in contents.columns if name not in verdict
+    ]
     files = lines.select("file_name").distinct()
     return files.join(contents, "file_name", "left").withColumn("status", status).select(*verdict, *if_sound)
 
@@ -166,7 +170,10 @@ def export_lines(directives: DataFrame) -> DataFrame:
     """
     empty_header = F.struct(F.lit(0).alias("first_half_word"), F.lit(0).alias("second_half_word"))
     next_header = F.struct(
-        *(F.when(F.col("protocol") == number, empty_header).alias(HEADERS[number][0]) for number in EXPORTABLE_PROTOCOLS)
+        *(
+            F.when(F.col("protocol") == number, empty_header).alias(HEADERS[number][0])
+            for number in EXPORTABLE_PROTOCOLS
+        )
     )
     record = F.struct(
         F.col("pd_id").alias("probing_directive_id"),

@@ -61,7 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = degrees(edges).select("node")
     merges = []
     for attempt in count():
-        nearby = _both_ways(edges).select(F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("other"))
+        nearby = _both_ways(edges).select(
+            F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("other")
+        )
         chosen = F.min(F.struct(F.xxhash64(F.lit(attempt), "other"), "other"))["other"]
         labels, node_count = materialize_counted(nearby.groupBy("node").agg(chosen.alias("label")))
         if node_count == 0:
@@ -78,7 +80,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots, root_count = nodes.withColumn("label", F.col("node")).limit(0), 0
     for labels, node_count in reversed(merges):
         later = roots.select(F.col("node").alias("label"), F.col("label").alias("root"))
-        roots = lookup_join(labels, later, ["label"], "left", root_count).select("node", F.coalesce("root", "label").alias("label"))
+        roots = lookup_join(labels, later, ["label"], "left", root_count).select(
+            "node", F.coalesce("root", "label").alias("label")
+        )
         root_count = node_count
     roots = materialize(roots)
     named = roots.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -94,10 +98,14 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     distance = 0
     while frontier_size:
         frontier = reached.where(F.col("distance") == distance).withColumnRenamed("node", "source")
-        onward = lookup_join(edges, frontier, ["source"], table_rows=frontier_size).select("target", F.col("distance") + 1, "origin")
+        onward = lookup_join(edges, frontier, ["source"], table_rows=frontier_size).select(
+            "target", F.col("distance") + 1, "origin"
+        )
         distance += 1
         best = reached.union(onward).groupBy("node").agg(F.min(F.struct("distance", "origin")).alias("best"))
-        reached, frontier_size = materialize_measured(best.select("node", "best.*"), F.count_if(F.col("distance") == distance))
+        reached, frontier_size = materialize_measured(
+            best.select("node", "best.*"), F.count_if(F.col("distance") == distance)
+        )
     return reached
 
 
@@ -176,5 +184,7 @@ def strong_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
         .mapInArrow(partial(label_circles, schema=to_arrow_schema(schema)), schema)
     )
     if large_count:
-        members = members.union(_circles_by_propagation(lookup_join(edges, large, graph, "left_semi", large_count), graph))
+        members = members.union(
+            _circles_by_propagation(lookup_join(edges, large, graph, "left_semi", large_count), graph)
+        )
     return _with_sizes(members, graph)

@@ -18,12 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name it in `spark.checkpoint.dir`. Only a local session may do without the setting.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
             raise Refused("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fwdlake-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="fwdlake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

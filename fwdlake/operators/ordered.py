@@ -77,9 +77,9 @@ def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str], name:
     return with_previous(rows, replace(ordering, descending=not ordering.descending), columns, name)
 
 
-def _totals_before_slices(rows: DataFrame, ordering: Ordering, value: Column) -> DataFrame:
-    totals = with_running_total(ordering.summarize(rows, F.sum(value)), ordering.of_slices, F.col("_summary"), "_sum")
-    return totals.select(*ordering.cell, (F.col("_sum") - F.col("_summary")).alias("_offset"))
+def _totals_before(slice_totals: DataFrame, ordering: Ordering) -> DataFrame:
+    running = with_running_total(slice_totals, ordering.of_slices, F.col("_summary"), "_sum")
+    return running.select(*ordering.cell, (F.col("_sum") - F.col("_summary")).alias("_offset"))
 
 
 def with_running_total(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
@@ -88,7 +88,7 @@ def with_running_total(rows: DataFrame, ordering: Ordering, value: Column, name:
     if not ordering.slices:
         return rows_with_sum
     return (
-        rows_with_sum.join(_totals_before_slices(rows, ordering, value), ordering.cell, "left")
+        rows_with_sum.join(_totals_before(ordering.summarize(rows, F.sum(value)), ordering), ordering.cell, "left")
         .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
         .drop("_offset")
     )
@@ -99,9 +99,9 @@ def number_rows(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
 
     Every row must have its slices set. They are counted first, so the rows themselves are shuffled only once.
     """
-    offsets, slice_count = materialize_counted(_totals_before_slices(rows, ordering, F.lit(1)))
+    sizes, slice_count = materialize_counted(ordering.summarize(rows, F.count("*")))
     return (
-        lookup_join(rows, offsets, ordering.cell, table_rows=slice_count)
+        lookup_join(rows, _totals_before(sizes, ordering), ordering.cell, table_rows=slice_count)
         .repartitionByRange(*ordering.keys, "_offset")
         .withColumn(name, F.col("_offset") + F.row_number().over(replace(ordering, slices=("_offset",)).window) - 1)
         .drop("_offset")

@@ -79,3 +79,16 @@ def adjacent_ttl_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check far replies against the near replies of the same flow one TTL further."""
     archive = Archive(spark, data_dir)
     return probing.adjacent_ttl_agreement(archive.observations(), archive.directives())
+
+
+def missing_directive_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which directive file to load or repair to explain the observations that have no directive."""
+    archive = Archive(spark, data_dir)
+    checked = model.check_lines(archive.table("directive_lines"))
+    return probing.missing_directive_sources(archive.observations(), archive.directives(), checked)
+
+
+def destination_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how far each destination is from each agent, and the probing that is wasted beyond it."""
+    archive = Archive(spark, data_dir)
+    return with_hex_addresses(probing.destination_distances(archive.observations(), archive.directives()))

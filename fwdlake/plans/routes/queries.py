@@ -21,7 +21,9 @@ def load_prefix_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every reply and destination address to its origin AS by longest matching prefix."""
     archive = Archive(spark, data_dir)
-    return with_hex_addresses(interdomain.campaign_origins(archive.observations(), archive.directives(), archive.latest_origins()))
+    return with_hex_addresses(
+        interdomain.campaign_origins(archive.observations(), archive.directives(), archive.latest_origins())
+    )
 
 
 def origin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,9 @@ def _check_count(target: Location, written: int, expected: int) -> None:
         raise CheckFailed(f"{written} rows were written for {target}, but {expected} were expected")
 
 
-def publish_parquet(rows: DataFrame, target: Location, expected_rows: int | None = None, check: Check | None = None) -> int:
+def publish_parquet(
+    rows: DataFrame, target: Location, expected_rows: int | None = None, check: Check | None = None
+) -> int:
     """Write a new Parquet output and return its row count, which must be `expected_rows` or else the rows sent."""
     target.require_new()
     sent = Observation()
@@ -118,7 +120,9 @@ def publish_each(
     return reduce(DataFrame.union, labelled).select(*rows.columns)
 
 
-def publish_parts(write_into: Callable[[Location], DataFrame], schema: str, output: Output, replace: bool = False) -> None:
+def publish_parts(
+    write_into: Callable[[Location], DataFrame], schema: str, output: Output, replace: bool = False
+) -> None:
     """Publish Parquet files that tasks write themselves, each with one stretch of consecutive rows.
 
     `write_into` gives a row (`file_name`, `start`, `rows`) per file. The stretches must follow each other from 0

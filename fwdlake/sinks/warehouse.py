@@ -92,7 +92,12 @@ class Warehouse:
         return self._publish(table, self.location(table), in_order(rows, order), expected_rows)
 
     def create_each(
-        self, tables: Mapping[Hashable, str], rows: DataFrame, by: str, order: Sequence[str], expected_rows: Mapping[Hashable, int]
+        self,
+        tables: Mapping[Hashable, str],
+        rows: DataFrame,
+        by: str,
+        order: Sequence[str],
+        expected_rows: Mapping[Hashable, int],
     ) -> DataFrame:
         """Write a new, ordered and checked table for each value of the column `by`, and read them back as one."""
         self.require_new(*tables.values())
@@ -153,7 +158,14 @@ class Warehouse:
     def _new_part(self, table: str) -> Location:
         return self.location(table) / f"part={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    def _publish(self, table: str, target: Location, rows: DataFrame, expected_rows: int | None = None, check: Check | None = None) -> int:
+    def _publish(
+        self,
+        table: str,
+        target: Location,
+        rows: DataFrame,
+        expected_rows: int | None = None,
+        check: Check | None = None,
+    ) -> int:
         written = publish_parquet(rows, target, expected_rows, check)
         self._schemas[table] = rows.schema
         log.info("wrote %d rows to %s", written, table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from fnmatch import fnmatchcase
 from functools import cached_property
 from os import PathLike
 
@@ -95,8 +96,9 @@ class CaptureFolder(CaptureSource):
     def files(self) -> DataFrame:
         """Footers are read in parallel, and only those of finished captures."""
         self.location.require_existing()
-        finished = self.location.names(FILE_PATTERN)
-        others = sorted(set(self.location.names()) - set(finished))
+        names = self.location.names()
+        finished = [name for name in names if fnmatchcase(name, FILE_PATTERN)]
+        others = sorted(set(names) - set(finished))
         listed = (
             file_list(self.location, finished)
             .withColumn("footer", _footer(F.col("uri"), FOOTER_KEYS))
@@ -119,7 +121,9 @@ class CaptureFolder(CaptureSource):
         paths = [(self.location / file.file_name).escaped for file in files.select("file_name").collect()]
         if paths:
             scan = self.spark.read.schema(schemas.CAPTURE_FILE).parquet(*paths)
-            rows = scan.select(scanned_file_name().alias("file_name"), F.col("_metadata.row_index").alias("row_pos"), "*")
+            rows = scan.select(
+                scanned_file_name().alias("file_name"), F.col("_metadata.row_index").alias("row_pos"), "*"
+            )
         else:
             rows = no_rows(self.spark, f"file_name string, row_pos bigint, {schemas.CAPTURE_FILE}")
         return lookup_join(rows, files, ["file_name"], table_rows=len(paths)).drop("file_name")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fwdlake import schemas
 from fwdlake.locations import Location
+from fwdlake.operators.lineage import materialize
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice
 from fwdlake.session import no_rows
 from fwdlake.sources.listing import file_list, part_no, scanned_file_name
@@ -27,7 +28,9 @@ def _with_splits(scan: DataFrame) -> DataFrame:
 
 
 def _placed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("place", F.monotonically_increasing_id()).withColumn("slice", position_slice("place"))
+    """Lines with their order inside a split. It is fixed at once, since another scan may cut other splits."""
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    return placed.withColumn("slice", position_slice("place"))
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -45,7 +48,9 @@ def read_lines(folder: Location, names: Sequence[str]) -> DataFrame:
     """The `file_name`, `line_no` and `line` of each line in the named files of a folder."""
     if not names:
         return no_rows(folder.spark, schemas.ARCHIVE["event_lines"])
-    return with_line_numbers(_with_splits(folder.spark.read.text([(folder / name).escaped for name in names], lineSep="\n")))
+    return with_line_numbers(
+        _with_splits(folder.spark.read.text([(folder / name).escaped for name in names], lineSep="\n"))
+    )
 
 
 def read_parts(output: Location) -> DataFrame:
@@ -89,7 +94,10 @@ def stream_event_lines(spark: SparkSession, path: str | PathLike, files_per_batc
 
 def read_dump_lines(spark: SparkSession, stored: str | PathLike, http: str | PathLike) -> DataFrame:
     """Two dumps of the same observations, named after the stored one."""
-    sides = [read_file_lines(spark, path).withColumn("side", F.lit(side)) for side, path in (("stored", stored), ("http", http))]
+    sides = [
+        read_file_lines(spark, path).withColumn("side", F.lit(side))
+        for side, path in (("stored", stored), ("http", http))
+    ]
     return reduce(DataFrame.union, sides).withColumn("dump_name", F.lit(Location(spark, stored).name))
 
 
@@ -99,7 +107,9 @@ def read_id_list_lines(spark: SparkSession, paths: Sequence[str | PathLike]) ->
     for file in (Location(spark, path) for path in paths):
         file.require_existing()
         lines = spark.read.text(file.escaped).union(spark.range(1).select(F.lit("")))
-        lists.append(lines.select(F.lit(file.name.removesuffix(".txt")).alias("list_name"), F.col("value").alias("line")))
+        lists.append(
+            lines.select(F.lit(file.name.removesuffix(".txt")).alias("list_name"), F.col("value").alias("line"))
+        )
     return reduce(DataFrame.union, lists)
 
 

@@ -32,7 +32,9 @@ class ConnectionState(StreamJob):
             F.struct("event_time", *LOG_ORDER, "agent_address").alias("newest"),
         )
         merged = self.table.with_stored(news).groupBy("agent_id").agg(
-            F.sum("connects").alias("connects"), F.sum("disconnects").alias("disconnects"), F.max("newest").alias("newest")
+            F.sum("connects").alias("connects"),
+            F.sum("disconnects").alias("disconnects"),
+            F.max("newest").alias("newest"),
         )
         self.table.commit(batch_no, merged)
 

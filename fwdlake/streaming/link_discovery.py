@@ -30,11 +30,20 @@ class LinkDiscovery(StreamJob):
         hour = period_start("capture_time", HOUR).alias("hour_start")
         self.link_hours.add(batch_no, batch.groupBy(*LINK, hour).agg(F.min("capture_time").alias("first_seen")))
         news = self.link_hours.read_batch(batch_no).select(*LINK, F.col("first_seen").alias("discovered"))
-        self.links.commit(batch_no, self.links.with_stored(news).groupBy(*LINK).agg(F.min("discovered").alias("discovered")))
+        self.links.commit(
+            batch_no, self.links.with_stored(news).groupBy(*LINK).agg(F.min("discovered").alias("discovered"))
+        )
 
     def read(self) -> DataFrame:
         """Per hour: the links seen in it, those seen for the first time, and all known by its end."""
         seen = self.link_hours.read().groupBy("hour_start").agg(F.count_distinct(*LINK).alias("seen_links"))
-        new = self.links.read().groupBy(period_start("discovered", HOUR).alias("hour_start")).agg(F.count("*").alias("new_links"))
+        new = (
+            self.links.read()
+            .groupBy(period_start("discovered", HOUR).alias("hour_start"))
+            .agg(F.count("*").alias("new_links"))
+        )
         hours = seen.join(new, "hour_start", "left").fillna(0).withColumn("day", period_no("hour_start", DAY))
-        return with_running_total(hours, Ordering((), ("day",), ("hour_start",)), F.col("new_links"), "total_links").drop("day")
+        return (
+            with_running_total(hours, Ordering((), ("day",), ("hour_start",)), F.col("new_links"), "total_links")
+            .drop("day")
+        )

@@ -17,7 +17,14 @@ _COUNTS = ("observations", "near_replies", "far_replies")
 class ReplyWindows(StreamJob):
     """A row per agent and window. Windows never close, so a late row still counts in its own."""
 
-    def __init__(self, warehouse: Warehouse, name: str, directives: DataFrame, length: str = "15 minutes", slide: str = "5 minutes"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        directives: DataFrame,
+        length: str = "15 minutes",
+        slide: str = "5 minutes",
+    ):
         super().__init__(warehouse, name)
         self.directives = directives
         self.window = F.window("capture_time", length, slide)

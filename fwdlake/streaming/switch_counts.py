@@ -74,7 +74,9 @@ class SwitchCounts(StreamJob):
             F.struct(*HISTORY_ORDER).alias("newest"),
         )
         merged = self.table.with_stored(news).groupBy(*HANDLE).agg(
-            total("switches").alias("switches"), F.max("latest_switch").alias("latest_switch"), F.max("newest").alias("newest")
+            total("switches").alias("switches"),
+            F.max("latest_switch").alias("latest_switch"),
+            F.max("newest").alias("newest"),
         )
         self.table.commit(batch_no, merged)
 

@@ -46,6 +46,8 @@ def write_stretches(stretches: Iterator[pa.RecordBatch], folder: str, row_group_
             pq.ParquetWriter(target, _MERGED, **_LAYOUT) as writer,
         ):
             for rows in pq.ParquetFile(source).iter_batches(row_group_rows, stretch["row_groups"], use_threads=False):
-                writer.write_batch(_merged(rows, stretch["start"] + written, stretch["interval_start_s"]), row_group_rows)
+                writer.write_batch(
+                    _merged(rows, stretch["start"] + written, stretch["interval_start_s"]), row_group_rows
+                )
                 written += rows.num_rows
         yield pa.record_batch({"file_name": [name], "start": [stretch["start"]], "rows": [written]})

@@ -135,7 +135,8 @@ def _legacy_captures(random: Random) -> list[dict]:
 
 
 def _rib_lines(random: Random) -> list[dict]:
-    prefixes = "0.0.0.0/0 10.0.0.0/8 10.1.0.0/16 10.1.0.9/16 10.1.0.2/32 10.0.0.0/33 ::/0 2001:db8::/32 2001:db8::1/127 bad"
+    prefixes = "0.0.0.0/0 10.0.0.0/8 10.1.0.0/16 10.1.0.9/16 10.1.0.2/32 10.0.0.0/33"
+    prefixes += " ::/0 2001:db8::/32 2001:db8::1/127 bad"
     paths = ("1 2", "2 3 ", "3  1", "1 004", "2 {1,2}", "", "1 4294967295", "1 4294967296")
     return [
         {"dump_date": date(2025, 3, day), "line": f"T|0|B|peer|1|{prefix}|{random.choice(paths)}|IGP"}

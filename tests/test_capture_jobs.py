@@ -97,12 +97,16 @@ def test_bad_footers_refuse_the_folder_and_the_run_is_logged(spark, warehouse, f
     write_capture_file(folder / "fies2a-other.parquet", 1200, ROWS, format="2b")
     write_capture_file(folder / "fies2a-timeless.parquet", 1200, ROWS, length_s=0)
     (folder / "fies2a-empty.parquet").write_bytes(b"")
-    statuses = [status for _, status in sorted(rows_of(with_status(CaptureFolder(spark, folder).files), "file_name", "status"))]
+    statuses = [
+        status for _, status in sorted(rows_of(with_status(CaptureFolder(spark, folder).files), "file_name", "status"))
+    ]
     assert statuses == ["ok", "ignored", "ignored", "bad_format", "bad_format", "bad_length", "ok"]
     with pytest.raises(Refused, match="bad_format"):
         captures.load_folder(warehouse, folder, "none")
     assert warehouse.root.names() == ["run_log"]
-    assert rows_of(warehouse.read("run_log"), "operation", "table_name", "status") == [("load-captures", "none", "failed")]
+    assert rows_of(warehouse.read("run_log"), "operation", "table_name", "status") == [
+        ("load-captures", "none", "failed")
+    ]
 
 
 def test_a_folder_without_captures_is_refused(warehouse, tmp_path):

@@ -33,11 +33,15 @@ def test_from_capture_files_to_an_exported_cover(run, warehouse, tmp_path):
     (part,) = (tmp_path / "next").glob("part-*")
     assert run(f"load-exported-directives next --file {part}") == 0
     assert warehouse.read("decided").count() == 3
-    assert sorted(rows_of(warehouse.read("next"), "probing_directive_id", "source_probing_directive_id")) == [(0, 1), (1, 2)]
+    assert sorted(
+        rows_of(warehouse.read("next"), "probing_directive_id", "source_probing_directive_id")
+    ) == [(0, 1), (1, 2)]
 
 
 def test_from_capture_files_to_an_archive_and_a_query(run, spark, tmp_path):
-    write_capture_file(tmp_path / "run" / "fies2a-1.parquet", 0, [capture(0, second, far=f"192.0.2.{second}") for second in (2, 3)])
+    write_capture_file(
+        tmp_path / "run" / "fies2a-1.parquet", 0, [capture(0, second, far=f"192.0.2.{second}") for second in (2, 3)]
+    )
     (tmp_path / "d.jsonl").write_text(directive_line())
     assert run("merge-captures --folder ~/run --output ~/merged --verify") == 0
     assert run("build-campaign c --folder ~/run --file ~/d.jsonl") == 0
@@ -57,7 +61,9 @@ def test_from_older_captures_and_the_event_log_to_full_observations(run, warehou
                 " capture_second USMALLINT, time_deltas UINTEGER)"
             )
             for pd_id, second in ((7, 5), (8, 20), (7, 20)):
-                database.execute("INSERT INTO fies VALUES (?, NULL, ?, ?, ?)", [pd_id, packed("192.0.2.1"), second, deltas])
+                database.execute(
+                    "INSERT INTO fies VALUES (?, NULL, ?, ?, ?)", [pd_id, packed("192.0.2.1"), second, deltas]
+                )
     inserted = json.loads(directive_line(probing_directive_id=7, near_ttl=255))
     log = [
         event_line("PDBulkInsertionEvent", pds=[inserted]),
@@ -79,7 +85,9 @@ def test_from_older_captures_and_the_event_log_to_full_observations(run, warehou
     assert sorted(rows_of(warehouse.read("full_quarantine"), "reason")) == [("agent unknown",), ("no directive",)]
 
     def exported(folder):
-        return [json.loads(line) for part in (tmp_path / folder).glob("part-*") for line in part.read_text().splitlines()]
+        return [
+            json.loads(line) for part in (tmp_path / folder).glob("part-*") for line in part.read_text().splitlines()
+        ]
 
     assert run("load-event-directives inserted --events ~/old --jsonl ~/inserted") == 0
     assert exported("inserted") == [inserted]
@@ -99,8 +107,16 @@ def test_agent_snapshots_are_appended_only_on_request(run, warehouse, tmp_path):
         "accessConfigs": [{"natIP": "198.51.100.4"}],
         "ipv6AccessConfigs": [{"externalIpv6": "2001:db8:0:0:0:5:0:1", "externalIpv6PrefixLength": 96}],
     }
-    vm = {"zone": "x/east1-b", "machineType": "x/small", "status": "RUNNING", "creationTimestamp": "2025-01-01T00:00:00Z"}
-    listing = [{**vm, "name": "a", "networkInterfaces": [interface]}, *({**vm, "name": name} for name in ("b", "c", "hub-server"))]
+    vm = {
+        "zone": "x/east1-b",
+        "machineType": "x/small",
+        "status": "RUNNING",
+        "creationTimestamp": "2025-01-01T00:00:00Z",
+    }
+    listing = [
+        {**vm, "name": "a", "networkInterfaces": [interface]},
+        *({**vm, "name": name} for name in ("b", "c", "hub-server")),
+    ]
     files = {
         "vms.json": json.dumps(listing, indent=1),
         "subnets.json": json.dumps([{"selfLink": "x/subnets/one", "ipCidrRange": "10.4.0.9/24"}]),

@@ -16,7 +16,9 @@ UDP = {"udp_next_header": {"source_port": 24000, "destination_port": 33434}}
 GOOD_LINES = [
     directive_line(probing_directive_id=77, ip_version=6),
     "",
-    directive_line(protocol=58, Agent_ID="B", destination_address="2001:DB8::1", next_header={"icmpv6_next_header": {}}),
+    directive_line(
+        protocol=58, Agent_ID="B", destination_address="2001:DB8::1", next_header={"icmpv6_next_header": {}}
+    ),
     " \t\r",
     directive_line(protocol=17, destination_address="::ffff:198.51.100.7", near_ttl=255, next_header=UDP) + " \r",
 ]
@@ -98,4 +100,6 @@ def test_an_export_loads_back_as_the_same_directives(spark, warehouse, tmp_path)
     assert [json.loads(line)["probing_directive_id"] for line in text.splitlines()] == [7, 5]
     (tmp_path / "whole.jsonl").write_text(text)
     jobs.load_file(warehouse, tmp_path / "whole.jsonl", "again")
-    assert [row[1:] for row in sorted(rows_of(warehouse.read("again")))] == [tuple(row.values())[1:] for row in exportable[::-1]]
+    assert [row[1:] for row in sorted(rows_of(warehouse.read("again")))] == [
+        tuple(row.values())[1:] for row in exportable[::-1]
+    ]

@@ -40,8 +40,20 @@ def test_parse_ip_accepts_exactly_the_valid_forms(spark):
     damaged = []
     for written in valid * 3:
         place = random.randrange(len(written) + 1)
-        damaged.append(written[:place] + random.choice(("", ":", ".", "0", "g")) + written[place + random.randrange(2) :])
-    odd = ["", "1.2.3.04", "1.2.3.256", "1.2.3.4\n", " ::1", "fe80::1%eth0", "1:2:3:4::5:6:7:8", "1:2:3:4:5:6:7::", "١.٢.٣.٤"]
+        damaged.append(
+            written[:place] + random.choice(("", ":", ".", "0", "g")) + written[place + random.randrange(2) :]
+        )
+    odd = [
+        "",
+        "1.2.3.04",
+        "1.2.3.256",
+        "1.2.3.4\n",
+        " ::1",
+        "fe80::1%eth0",
+        "1:2:3:4::5:6:7:8",
+        "1:2:3:4:5:6:7::",
+        "١.٢.٣.٤",
+    ]
     texts = valid + damaged + odd
     assert apply(spark, addresses.parse_ip, [*texts, None]) == [*map(python_parse, texts), None]
 
@@ -100,7 +112,20 @@ def test_parse_uint32_takes_plain_digits_only(spark):
 def test_a_line_must_be_exactly_one_json_object(spark):
     good = ['{"a":1}', ' {"a": [1, {"b": null}]} \r', "{}", '{"a":1,"a":2}']
     # Deliberately broken JSON, made up for the test.
-    bad = ['{"a":1} x', "{}{}", "{},{}", "[{}]", "null", "3", "", "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1}]}', '{"z":"\\q"}']
+    bad = [
+        '{"a":1} x',
+        "{}{}",
+        "{},{}",
+        "[{}]",
+        "null",
+        "3",
+        "",
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":1,}',
+        '{"a":1}]}',
+        '{"z":"\\q"}',
+    ]
     is_object = apply(spark, lambda line: strict_json.parse_fields(line, "a variant").isNotNull(), good + bad)
     assert is_object == [True] * len(good) + [False] * len(bad)
 
@@ -110,7 +135,12 @@ def test_json_values_are_never_converted(spark):
         def field(kind):
             return strict_json.parse_fields(line, f"a {kind}")["a"]
 
-        readings = (strict_json.as_integer(field("variant")), field("bigint"), field("double"), strict_json.as_string(field("variant")))
+        readings = (
+            strict_json.as_integer(field("variant")),
+            field("bigint"),
+            field("double"),
+            strict_json.as_string(field("variant")),
+        )
         return F.array(*(reading.cast("string") for reading in readings))
 
     lines = [f'{{"a":{value}}}' for value in ("7", "7.0", '"7"', '"NaN"', '""', "true", "null")]

@@ -82,7 +82,9 @@ def test_handle_state_ignores_batching_order_and_files_offered_again(spark, ware
     archive = Archive(spark, rough_campaign)
     captures = archive.table("captures")
     later = captures.where(F.col("file_path").startswith("two"))
-    new_files = [HandleState(warehouse, "state").apply(batch, archive.directives()) for batch in (later, captures, later)]
+    new_files = [
+        HandleState(warehouse, "state").apply(batch, archive.directives()) for batch in (later, captures, later)
+    ]
     assert new_files == [3, 6, 0]
     state = with_hex_addresses(HandleState(warehouse, "state").read())
     assert_same_rows(state.toArrow(), stated_rows("upsert_fdh_state", rough_campaign))

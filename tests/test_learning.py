@@ -32,7 +32,9 @@ def test_the_switch_forecast_beats_its_baselines_without_seeing_the_future(archi
     switch_times = stated_rows("fdh_switches", archive.folder.path)["switch_time"].to_pylist()
     assert scored.agg(F.sum("past_switches")).first()[0] == sum(time < FORECAST_CUTOFF for time in switch_times)
 
-    blind, _ = forecast_switches(archive.decisions().where(F.col("capture_time") < instant(FORECAST_CUTOFF)), FORECAST_CUTOFF)
+    blind, _ = forecast_switches(
+        archive.decisions().where(F.col("capture_time") < instant(FORECAST_CUTOFF)), FORECAST_CUTOFF
+    )
     assert scores(blind, *HANDLE) == pytest.approx(scores(scored, *HANDLE), abs=1e-6)
 
 
@@ -41,7 +43,9 @@ def test_the_silence_model_beats_its_baseline_without_seeing_held_out_rows(spark
     assert quality.squared_error < 0.9 * quality.baseline_squared_error
 
     kept = F.when(~in_sample("pd_id", 20, 0), F.col("near_reply_addr"))
-    muted, _ = train_and_validate(warehouse, archive.observations().withColumn("near_reply_addr", kept), archive.directives(), "muted")
+    muted, _ = train_and_validate(
+        warehouse, archive.observations().withColumn("near_reply_addr", kept), archive.directives(), "muted"
+    )
     assert scores(muted, "pd_id") == pytest.approx(scores(scored, "pd_id"), abs=1e-6)
 
     never_issued = table(spark, "directives", [directive(1, "new", ttl=2), directive(2, "new", ttl=14, protocol=17)])
@@ -50,8 +54,13 @@ def test_the_silence_model_beats_its_baseline_without_seeing_held_out_rows(spark
 
 
 def test_traits_count_only_usable_replies(spark):
-    rows = [(1, 0, "10.0.0.1", far) for far in ("10.0.0.2", "::ffff:10.0.0.2", "10.0.0.3", "0.0.0.0")] + [(2, 0, "::", None)]
-    assert sorted(rows_of(traits(observations(spark, rows)))) == [(1, 1.0, 0.75, pytest.approx(1 / 3)), (2, 0.0, 0.0, 0.0)]
+    rows = [
+        (1, 0, "10.0.0.1", far) for far in ("10.0.0.2", "::ffff:10.0.0.2", "10.0.0.3", "0.0.0.0")
+    ] + [(2, 0, "::", None)]
+    assert sorted(rows_of(traits(observations(spark, rows)))) == [
+        (1, 1.0, 0.75, pytest.approx(1 / 3)),
+        (2, 0.0, 0.0, 0.0),
+    ]
 
 
 def test_clusters_are_tight_and_each_directive_is_in_its_nearest(archive):

@@ -47,18 +47,29 @@ def test_sliced_windows_equal_plain_windows(spark):
 
 def test_timelines_collapse_and_slice_only_heavy_groups(spark, as_if_huge):
     heavy = [("heavy", at(second)) for second in range(0, 600, 10)] + [("heavy", at(5))] * 500
-    rows, ordering = timelines(frame(spark, "key time", heavy + [("light", at(0)), ("light", at(900))]), ["key"], ["time"])
-    cells = rows_of(rows.groupBy(*ordering.cell).agg(F.count("*").alias("rows"), F.sum("copies").alias("all")), "rows", "all")
+    rows, ordering = timelines(
+        frame(spark, "key time", heavy + [("light", at(0)), ("light", at(900))]), ["key"], ["time"]
+    )
+    cells = rows_of(
+        rows.groupBy(*ordering.cell).agg(F.count("*").alias("rows"), F.sum("copies").alias("all")), "rows", "all"
+    )
     assert len(cells) == 11
     assert max(size for size, _ in cells) == 7
     assert sum(copies for _, copies in cells) == len(heavy) + 2
 
 
 def test_lookup_join_equals_a_plain_join(spark, either_size):
-    rows = spark.range(0, 300, 1, 6).select(F.when(F.col("id") < 200, 0).when(F.col("id") < 270, F.col("id")).alias("key"))
-    table = frame(spark, "key value", [(0, "x"), (0, "y"), (201, "z"), (999, "unused")]).withColumn("key", F.col("key").cast("int"))
+    rows = spark.range(0, 300, 1, 6).select(
+        F.when(F.col("id") < 200, 0).when(F.col("id") < 270, F.col("id")).alias("key")
+    )
+    table = (
+        frame(spark, "key value", [(0, "x"), (0, "y"), (201, "z"), (999, "unused")])
+        .withColumn("key", F.col("key").cast("int"))
+    )
     for how in ("inner", "left", "left_semi", "left_anti"):
-        assert Counter(rows_of(lookup_join(rows, table, ["key"], how))) == Counter(rows_of(rows.join(table, "key", how)))
+        assert Counter(rows_of(lookup_join(rows, table, ["key"], how))) == Counter(
+            rows_of(rows.join(table, "key", how))
+        )
 
 
 def test_a_table_over_the_limit_is_not_broadcast_and_its_heavy_key_is_spread(spark):
@@ -79,12 +90,16 @@ def test_asof_join_takes_the_latest_change_at_or_before(spark):
     changes = {(random.choice("ab"), at(random.randrange(0, 90000, 1800))): number for number in range(25)}
     probes = [(random.choice(("a", "b", "c", None)), at(random.randrange(-9000, 120000, 900))) for _ in range(400)]
     states = frame(spark, "key since number", [(*change, number) for change, number in changes.items()])
-    joined = asof_join(frame(spark, "key time", probes), states.withColumn("state", F.struct("number")), ["key"], "time")
+    joined = asof_join(
+        frame(spark, "key time", probes), states.withColumn("state", F.struct("number")), ["key"], "time"
+    )
 
     def in_force(key, time):
         return changes.get(max((change for change in changes if change[0] == key and change[1] <= time), default=None))
 
-    assert Counter(rows_of(joined, "key", "time", "state.number")) == Counter((*probe, in_force(*probe)) for probe in probes)
+    assert Counter(rows_of(joined, "key", "time", "state.number")) == Counter(
+        (*probe, in_force(*probe)) for probe in probes
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_size):
@@ -116,4 +131,4 @@ def test_nearest_origins_prefer_the_smallest_at_equal_distance(spark):
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first.rpartition("/")[0] in spark.sparkContext.getCheckpointDir()

@@ -68,7 +68,9 @@ def test_forwarding_loops(spark, data_dir):
 
 
 def test_minimal_cover_is_complete_irredundant_and_no_larger_than_the_picks(spark, data_dir):
-    yields = grouped({(row[0], row[1:]) for row in stated("joined", data_dir, "pd_id", "near_wide", "destination_addr")})
+    yields = grouped(
+        {(row[0], row[1:]) for row in stated("joined", data_dir, "pd_id", "near_wide", "destination_addr")}
+    )
     selected = dict(rows_of(cover.minimal_directive_cover(spark, data_dir), "pd_id", "yielded_handles"))
     ways = Counter(handle for pd_id in selected for handle in yields[pd_id])
     assert set(ways) == {handle for handles in yields.values() for handle in handles}
@@ -88,10 +90,15 @@ def test_approx_handle_rollup(spark, data_dir):
     seen = stated("compute_fdhs", data_dir, "capture_time", *HANDLE)
     hours = [(row[0].replace(minute=0, second=0, microsecond=0), row[1:]) for row in seen]
     periods = grouped(
-        (period, handle) for hour, handle in hours for period in (("hour", hour), ("day", hour.replace(hour=0)), ("all", START))
+        (period, handle)
+        for hour, handle in hours
+        for period in (("hour", hour), ("day", hour.replace(hour=0)), ("all", START))
     )
     expected = {
-        period: (len(rows), *(pytest.approx(len(set(values)), rel=0.03, abs=1) for values in (rows, (row[2] for row in rows))))
+        period: (
+            len(rows),
+            *(pytest.approx(len(set(values)), rel=0.03, abs=1) for values in (rows, (row[2] for row in rows))),
+        )
         for period, rows in periods.items()
     }
     assert {row[:2]: row[2:] for row in rows_of(decisions.approx_handle_rollup(spark, data_dir))} == expected
@@ -115,9 +122,18 @@ def test_approx_run_duration_quantiles(spark, data_dir):
 
 def test_agent_view_overlap(spark, data_dir):
     seen = stated("compute_fdhs", data_dir, "agent_id", "near_addr", "far_addr")
-    views = {agent: set(links) for agent, links in grouped((row[0], row[1:]) for row in seen if row[2] not in (None, row[1])).items()}
+    views = {
+        agent: set(links)
+        for agent, links in grouped((row[0], row[1:]) for row in seen if row[2] not in (None, row[1])).items()
+    }
     expected = [
-        (a, b, len(views[a]), len(views[b]), pytest.approx(len(views[a] & views[b]) / len(views[a] | views[b]), abs=0.005))
+        (
+            a,
+            b,
+            len(views[a]),
+            len(views[b]),
+            pytest.approx(len(views[a] & views[b]) / len(views[a] | views[b]), abs=0.005),
+        )
         for a, b in combinations(sorted(views), 2)
     ]
     assert sorted(rows_of(topology.agent_view_overlap(spark, data_dir))) == expected
@@ -132,7 +148,11 @@ def test_compare_capture_dumps(spark, tmp_path, caplog):
     zoned = record(sent="2025-03-10T01:00:07.5+02:00")
     # Some lines are deliberately damaged.
     dumps = {
-        "equal": ([stored, zoned, '{"far_info":3,"b":[]}'], [http, zoned, '{ "b": [], "far_info": 3 }'], ("match", None, 3, 0)),
+        "equal": (
+            [stored, zoned, '{"far_info":3,"b":[]}'],
+            [http, zoned, '{ "b": [], "far_info": 3 }'],
+            ("match", None, 3, 0),
+        ),
         "unshifted": ([stored, record()], [http, record()], ("mismatch", 2, 1, 1)),
         "null and case": (['{"a":null}', '{"a":1}', '{"a":1}'], ["{}", '{"A":1}', '{"a":"1"}'], ("mismatch", 1, 0, 3)),
         "cut": ([stored, "[]"], [http[:-1], "[]"], ("invalid_json", 1, 0, 2)),
@@ -163,9 +183,14 @@ def test_planted_aliases_are_found_and_look_alikes_are_not(spark, tmp_path):
         ("10.1.0.0",): [behind(4, 1)],
     }
     links = [(near, far) for router, sets in successors.items() for near, fars in zip(router, sets) for far in fars]
-    rows = [capture(0, 0, *link) for link in links] + [capture(0, 0, "10.0.3.1", "10.9.5.1"), capture(1, 0, "10.0.3.2", "10.9.5.1")]
+    rows = [capture(0, 0, *link) for link in links] + [
+        capture(0, 0, "10.0.3.1", "10.9.5.1"),
+        capture(1, 0, "10.0.3.2", "10.9.5.1"),
+    ]
     routes = [{"dump_date": START.date(), "line": f"|||||10.{asn}.0.0/16|{asn + 1}"} for asn in (0, 1)]
-    data_dir = write_archive(tmp_path, captures=archived(rows), directives=[directive(0), directive(1, ttl=9)], rib_lines=routes)
+    data_dir = write_archive(
+        tmp_path, captures=archived(rows), directives=[directive(0), directive(1, ttl=9)], rib_lines=routes
+    )
     routers = grouped(sorted(rows_of(topology.infer_router_aliases(spark, data_dir), "router_id", "address")))
     assert [members for members in routers.values() if len(members) > 1] == [
         [wide(address).hex() for address in router] for router in successors if len(router) > 1
@@ -185,7 +210,9 @@ def test_planted_causes_are_told_apart(spark, tmp_path):
     ]
     data_dir = write_archive(
         tmp_path,
-        directives=[directive(pd_id, agent, ttl=ttl, word=flow) for pd_id, (agent, flow, ttl, _, _) in enumerate(planted)],
+        directives=[
+            directive(pd_id, agent, ttl=ttl, word=flow) for pd_id, (agent, flow, ttl, _, _) in enumerate(planted)
+        ],
         captures=archived(
             [
                 capture(pd_id, step * 100, near, f"192.0.2.{hop}")

@@ -29,7 +29,9 @@ def test_a_wrong_count_or_a_failing_task_leaves_nothing_behind(spark, warehouse)
     with pytest.raises(CheckFailed):
         warehouse.create("short", spark.range(3), expected_rows=4)
     with pytest.raises(CheckFailed):
-        warehouse.create_each({0: "even", 1: "odd"}, spark.range(4).withColumn("by", F.col("id") % 2), "by", ["id"], {0: 2, 1: 3})
+        warehouse.create_each(
+            {0: "even", 1: "odd"}, spark.range(4).withColumn("by", F.col("id") % 2), "by", ["id"], {0: 2, 1: 3}
+        )
     with pytest.raises(Exception, match="broken"):
         warehouse.append("failing", spark.range(3).where(F.assert_true(F.col("id") < 2, "broken").isNull()))
     assert warehouse.root.names() == []
@@ -40,7 +42,9 @@ def test_an_interrupted_run_publishes_none_of_its_tables_but_is_logged(spark, wa
         staged.create("first", spark.range(1))
         raise KeyboardInterrupt
     assert warehouse.root.names() == ["run_log"]
-    assert rows_of(warehouse.read("run_log"), "arguments", "status", "error") == [('{"size": 1}', "failed", "KeyboardInterrupt")]
+    assert rows_of(warehouse.read("run_log"), "arguments", "status", "error") == [
+        ('{"size": 1}', "failed", "KeyboardInterrupt")
+    ]
 
 
 def test_a_failed_append_leaves_the_table_as_it_was(spark, warehouse):
