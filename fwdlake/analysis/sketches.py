@@ -104,12 +104,14 @@ def view_overlap(observations: DataFrame, directives: DataFrame) -> DataFrame:
     ranked = number_rows(views, Ordering((), ("agent_id",), ("agent_id",)), "rank")
     first, second = (ranked.toDF(*(f"{name}_{side}" for name in ranked.columns)) for side in "ab")
     later_ranks = F.explode(F.sequence(F.col("rank_a") + 1, F.lit(agent_count)))
-    either = F.theta_union("sketch_a", "sketch_b", _SET_SKETCH_BITS)
+    either = F.col("either")
     # Intersecting with the union puts both estimates on the same sample of links, so their errors cancel.
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
     return (
         first.withColumn("rank_b", later_ranks)
+        .repartition(views.sparkSession.sparkContext.defaultParallelism, "rank_b")
         .join(second, "rank_b")
+        .withColumn("either", F.theta_union("sketch_a", "sketch_b", _SET_SKETCH_BITS))
         .select(
             F.col("agent_id_a").alias("agent_a"),
             F.col("agent_id_b").alias("agent_b"),

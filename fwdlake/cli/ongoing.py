@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from fwdlake.cli.options import command, option, required, show
 from fwdlake.errors import Refused
@@ -15,6 +15,7 @@ from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources import lines
 from fwdlake.sources.archive import Archive
 from fwdlake.sources.captures import CaptureFolder
+from fwdlake.sources.inventory import read_subnets, read_vm_listing
 from fwdlake.sources.legacy import read_legacy_captures
 from fwdlake.streaming.connection_state import ConnectionState
 from fwdlake.streaming.ingest import DecisionIngest
@@ -53,6 +54,9 @@ def follow(warehouse: Warehouse, args: Namespace) -> None:
     _ARCHIVE,
     option("--captures", nargs="+", help="folders of capture files, with different names"),
     option("--directives", help="directive table"),
+    option("--directive-file", nargs=2, metavar=("PATH", "FIRST_ID"), help="a directive file that is not loaded yet"),
+    option("--id-lists", nargs="+", help="files with one directive id per line"),
+    option("--inventory", nargs=3, metavar=("VMS", "SUBNETS", "LOOKUPS"), help="today's listings and lookup folder"),
     option("--legacy", help="folder of older-format capture files"),
     option("--events", help="folder of event logs"),
     option("--dump", nargs=2, metavar=("DATE", "PATH"), help="a routing-table dump and its day"),
@@ -64,6 +68,15 @@ def gather(warehouse: Warehouse, args: Namespace) -> None:
         tables.update(gathering.capture_tables([CaptureFolder(spark, folder) for folder in args.captures]))
     if args.directives:
         tables["directives"] = warehouse.read(args.directives)
+    if args.directive_file:
+        path, first_id = args.directive_file
+        tables["directive_lines"] = lines.read_directive_lines(spark, path, int(first_id))
+    if args.id_lists:
+        tables["id_list_lines"] = lines.read_id_list_lines(spark, args.id_lists)
+    if args.inventory:
+        vms, subnets, lookups = args.inventory
+        tables["vm_listings"] = read_vm_listing(spark, vms, datetime.now(UTC), lookups)
+        tables["subnets"] = read_subnets(spark, subnets)
     if args.legacy:
         tables["legacy_captures"] = read_legacy_captures(spark, args.legacy)
     if args.events:

@@ -8,40 +8,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fwdlake.functions.times import HOUR, period_no
+from fwdlake.operators.lineage import materialize_counted
+from fwdlake.operators.skew import lookup_join, most_group_rows
 
 
-def asof_join(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, slice_s: int = HOUR, lanes: int = 4
-) -> DataFrame:
+def _with_openings(changes: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a change without a time to each cell, carrying the state that the key's earlier slices left."""
+    cell = [*keys, "_slice"]
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        changes.unionByName(cells.select(*cell), allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(F.max_by("state", "_time").alias("state"))
+        .select(*cell, F.last("state", ignorenulls=True).over(earlier_slices).alias("state"))
+    )
+    return changes.unionByName(openings, allowMissingColumns=True)
+
+
+def asof_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, slice_s: int = HOUR) -> DataFrame:
     """Give each row the `state` of its key's latest change at or before `time`; null if there is none.
 
     `changes` has the keys, a timestamp `since` that is unique within a key, and a non-null struct `state`.
 
     Rows and changes are sorted together, so the cost does not depend on how many changes a row could match.
-    No task sees a whole key: time is cut into slices that each start from the state left by the slices before,
-    and a slice's rows are dealt out over `lanes` tasks that each get a copy of its changes.
+    No task sees a whole key: time is cut into slices, and the rows of one key and slice, a cell, are dealt out over
+    as many lanes as their number calls for. Each lane gets a copy of the cell's changes.
     """
     cell = [*keys, "_slice"]
     probes = rows.withColumns({"_slice": period_no(time, slice_s), "_time": F.col(time), "_is_probe": F.lit(True)})
     changes = changes.select(*keys, period_no("since", slice_s).alias("_slice"), F.col("since").alias("_time"), "state")
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        changes.unionByName(probes.select(*cell).distinct(), allowMissingColumns=True)
-        .groupBy(*cell)
-        .agg(F.max_by("state", "_time").alias("state"))
-        .select(*cell, F.last("state", ignorenulls=True).over(earlier_slices).alias("state"))
-    )
-    states = changes.unionByName(openings, allowMissingColumns=True)
-
-    # Nulls sort first: the opening state has no time, and changes are no probes.
-    so_far = Window.partitionBy("_lane", *cell).orderBy("_time", "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
+    lanes_needed = F.ceil(F.count("*") / most_group_rows(rows.sparkSession))
+    cells, cell_count = materialize_counted(probes.groupBy(*cell).agg(lanes_needed.alias("_lanes")))
+
+    # Rows with a null key find no cell. They can match nothing, so any lane will do for them.
+    draw = F.xxhash64(*rows.columns, F.spark_partition_id())
+    own_lane = F.coalesce(F.pmod("_draw", "_lanes"), "_draw")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    dealt = lookup_join(probes.withColumn("_draw", draw), cells, cell, "left", cell_count)
+    copied = lookup_join(_with_openings(changes, cells, keys), cells, cell, "inner", cell_count)
+
+    # Nulls sort first: an opening has no time, and a change is no probe.
+    in_lane = Window.partitionBy("_group", "_lane", *cell).orderBy("_time", "_is_probe")
+    in_force = F.last("state", ignorenulls=True).over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        probes.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
-        .unionByName(
-            states.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), allowMissingColumns=True
-        )
-        .withColumn("state", F.last("state", ignorenulls=True).over(so_far))
+        dealt.withColumn("_lane", own_lane)
+        .unionByName(copied.withColumn("_lane", every_lane), allowMissingColumns=True)
+        .withColumn("_group", F.xxhash64("_lane", *cell))
+        .withColumn("state", in_force)
         .where("_is_probe")
         .select(*rows.columns, "state")
     )

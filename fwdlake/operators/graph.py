@@ -6,7 +6,7 @@ shuffle, so a node with a large share of all edges never lands in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -19,6 +19,8 @@ from fwdlake.operators.lineage import materialize, materialize_counted, material
 from fwdlake.operators.skew import lookup_join, most_group_rows
 from fwdlake.tasks.cycles import label_circles
 
+_ENDS = ("source", "target")
+
 
 def _both_ways(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
     """Each edge as it is (`forward`) and turned around."""
@@ -31,7 +33,7 @@ def _both_ways(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
 
 def _with_end_labels(edges: DataFrame, labels: DataFrame, label_count: int, graph: Sequence[str] = ()) -> DataFrame:
     """Add `source_label` and `target_label` from a table of (`node`, `label`)."""
-    for end in ("source", "target"):
+    for end in _ENDS:
         table = labels.select(*graph, F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
         edges = lookup_join(edges, table, [*graph, end], table_rows=label_count)
     return edges
@@ -51,42 +53,34 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` with the smallest node of its `component`, ignoring direction, and the component's `size`.
+def _contractions(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Shrink the graph until no edge is left, giving each pass's (`node`, `label`) and its number of nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself,
     with the smallest hash. The graph shrinks by a constant factor per pass, however long its chains are.
     """
-    edges = materialize(edges)
-    nodes = degrees(edges).select("node")
-    merges = []
     for attempt in count():
-        nearby = _both_ways(edges).select(
-            F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("other")
-        )
-        chosen = F.min(F.struct(F.xxhash64(F.lit(attempt), "other"), "other"))["other"]
-        labels, node_count = materialize_counted(nearby.groupBy("node").agg(chosen.alias("label")))
+        own, other = (F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("node")) for end in _ENDS)
+        chosen = F.min(F.least(own, other))["node"]
+        labels, node_count = materialize_counted(_both_ways(edges).groupBy("source").agg(chosen).toDF("node", "label"))
         if node_count == 0:
-            break
-        merges.append((labels, node_count))
+            return
+        yield labels, node_count
         ends = ("source_label", "target_label")
-        edges = rewrite(
-            _with_end_labels(edges, labels, node_count)
-            .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-            .where(F.col("source") != F.col("target"))
-            .distinct()
-        )
+        merged = _with_end_labels(edges, labels, node_count).select(F.least(*ends), F.greatest(*ends)).toDF(*_ENDS)
+        edges = rewrite(merged.where(F.col("source") != F.col("target")).distinct())
 
-    roots, root_count = nodes.withColumn("label", F.col("node")).limit(0), 0
-    for labels, node_count in reversed(merges):
-        later = roots.select(F.col("node").alias("label"), F.col("label").alias("root"))
-        roots = lookup_join(labels, later, ["label"], "left", root_count).select(
-            "node", F.coalesce("root", "label").alias("label")
-        )
-        root_count = node_count
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` with the smallest node of its `component`, ignoring direction, and the component's `size`."""
+    edges = materialize(edges.select(*_ENDS))
+    roots, root_count = edges.toDF("node", "root").limit(0), 0
+    for labels, node_count in reversed(list(_contractions(edges))):
+        traced = lookup_join(labels, roots.toDF("label", "root"), ["label"], "left", root_count)
+        roots, root_count = traced.select("node", F.coalesce("root", "label").alias("root")), node_count
     roots = materialize(roots)
-    named = roots.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(roots, named, ["label"], table_rows=root_count).drop("label")
+    named = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(roots, named, ["root"], table_rows=root_count).drop("root")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 def table_for(base: str, label: object) -> str:
     """The table of a family that belongs to a label such as a folder; different labels get different names."""
-    plain = re.sub(r"[^A-Za-z0-9_]", "_", str(label))
+    plain = re.sub(r"[^A-Za-z0-9_]", "_", str(label))[:100]
     if plain != str(label):
         plain += "_" + hashlib.sha256(str(label).encode()).hexdigest()[:8]
     return f"{base}_{plain}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fwdlake import schemas
 from fwdlake.functions.times import instant
 from fwdlake.locations import Location
+from fwdlake.session import no_rows
 from fwdlake.sources.listing import file_list, scanned_file_name
 
 # The fields of the cloud API's listings that are used, in the order of the archive's columns.
@@ -32,7 +33,9 @@ def _read_array(spark: SparkSession, path: str | PathLike, schema: str) -> DataF
 def _read_texts(folder: Location, extension: str, column: str) -> DataFrame:
     """The whole text of each `<name>.<extension>`. Spark skips empty files, so the listing supplies those."""
     names = folder.names(f"*.{extension}")
-    texts = folder.spark.read.text(folder.escaped, wholetext=True, pathGlobFilter=f"*.{extension}")
+    if not names:
+        return no_rows(folder.spark, f"name string, {column} string")
+    texts = folder.spark.read.text([(folder / name).escaped for name in names], wholetext=True)
     return (
         file_list(folder, names)
         .join(texts.select(scanned_file_name().alias("file_name"), "value"), "file_name", "left")

@@ -46,7 +46,9 @@ def test_from_capture_files_to_an_archive_and_a_query(run, spark, tmp_path):
     assert run("merge-captures --folder ~/run --output ~/merged --verify") == 0
     assert run("build-campaign c --folder ~/run --file ~/d.jsonl") == 0
     assert run("follow decisions live --folder ~/run --directives c_directives") == 0
-    assert run("gather --archive ~/archive --captures ~/run --directives c_directives") == 0
+    assert run(
+        "gather --archive ~/archive --captures ~/run --directives c_directives --directive-file ~/d.jsonl 5"
+    ) == 0
     assert run("query fdh_switches --archive ~/archive --output ~/switches") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "switches")), "previous_time", "switch_time") == [(at(2), at(3))]
 
@@ -137,6 +139,8 @@ def test_agent_snapshots_are_appended_only_on_request(run, warehouse, tmp_path):
     assert run(load) == 1
     assert run(f"{load} --append") == 0
     assert warehouse.read("agents").count() == 6
+    assert run("gather --archive ~/archive --inventory ~/vms.json ~/subnets.json ~") == 0
+    assert run("query fleet_report --archive ~/archive") == 0
 
 
 def test_a_dump_needs_both_address_families(run, warehouse, tmp_path):
@@ -146,6 +150,9 @@ def test_a_dump_needs_both_address_families(run, warehouse, tmp_path):
     assert run("load-prefixes p --dump ~/whole --date 2025-03-10") == 0
     assert run("load-prefixes p --dump ~/whole --date 2025-03-10") == 1
     assert rows_of(warehouse.read("p_20250310_v4"), "cidr", "asn") == [("10.0.0.0/8", 3)]
+    assert run("update-prefixes current --dump ~/half --date 2025-03-10") == 0
+    assert run("update-prefixes current --dump ~/whole --date 2025-03-11") == 0
+    assert rows_of(warehouse.read("current_changes"), "cidr", "kind") == [("2001:db8::/32", "announced")]
 
 
 def test_dumps_that_differ_fail_the_comparison(run, tmp_path):

@@ -85,7 +85,7 @@ def test_an_ordered_write_spreads_exact_copies(spark):
         assert largest_partition_share(in_order(copies, ["key"])) < 0.2
 
 
-def test_asof_join_takes_the_latest_change_at_or_before(spark):
+def test_asof_join_takes_the_latest_change_at_or_before(spark, either_size):
     random = Random(1)
     changes = {(random.choice("ab"), at(random.randrange(0, 90000, 1800))): number for number in range(25)}
     probes = [(random.choice(("a", "b", "c", None)), at(random.randrange(-9000, 120000, 900))) for _ in range(400)]
@@ -102,6 +102,15 @@ def test_asof_join_takes_the_latest_change_at_or_before(spark):
     )
 
 
+def test_asof_join_spreads_copies_of_one_row(spark):
+    copies = spark.range(0, 6400, 1, 64).select(F.lit("a").alias("key"), F.lit(at(5)).alias("time"))
+    change = frame(spark, "key since", [("a", at(-9000))]).withColumn("state", F.struct("since"))
+    with temporarily(spark, {"spark.fwdlake.groupRows": "100", **FIXED_PARTITIONS}):
+        joined = asof_join(copies, change, ["key"], "time").dropna()
+        assert largest_partition_share(joined) < 0.35
+        assert joined.count() == 6400
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_size):
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(900, 960)), (2001, 2000), (2000, 2001)]
     found = graph.connected_components(frame(spark, "source target", edges))

@@ -2,7 +2,8 @@
 
 import json
 from collections import Counter, defaultdict
-from itertools import combinations
+from datetime import datetime, timedelta
+from itertools import combinations, product
 
 import pytest
 
@@ -13,7 +14,7 @@ from fwdlake.plans.topology import queries as topology
 from fwdlake.schemas import HANDLE
 from tests import brute_force
 from tests.builders import START, capture, directive, event_line, numbered, rows_of, wide, write_archive
-from tests.support import sample_archive, stated_rows
+from tests.support import run_sql, sample_archive, stated_rows
 
 
 @pytest.fixture(params=["sample", "rough"])
@@ -139,7 +140,34 @@ def test_agent_view_overlap(spark, data_dir):
     assert sorted(rows_of(topology.agent_view_overlap(spark, data_dir))) == expected
 
 
-def test_compare_capture_dumps(spark, tmp_path, caplog):
+def parsed_dump_line(line: str, side: str) -> dict | None:
+    def to_instant(holder, key, hours_ahead):
+        if key in holder:
+            holder[key] = datetime.fromisoformat(holder[key]).replace(microsecond=0) - timedelta(hours=hours_ahead)
+
+    try:
+        record = {**json.loads(line), "source_address": None}
+    except ValueError:
+        return None
+    to_instant(record, "production_timestamp", 0)
+    for info, key in product(("near_info", "far_info"), ("sent_timestamp", "received_timestamp")):
+        to_instant(record.get(info) or {}, key, 2 if side == "http" else 0)
+    return record
+
+
+def test_compare_capture_dumps_on_the_sample(spark):
+    data_dir = sample_archive("sf0.01")
+    lines = run_sql("SELECT * FROM dump_lines", data_dir).to_pylist()
+    pairs = grouped(((row["dump_name"], row["line_no"]), parsed_dump_line(row["line"], row["side"])) for row in lines)
+    agreeing = {
+        place for place, records in pairs.items() if len(records) == 2 and records[0] and records[0] == records[1]
+    }
+    problems, equal_lines = grouped(set(pairs) - agreeing), Counter(name for name, _ in agreeing)
+    expected = {(name, min(problems[name], default=None), equal_lines[name], len(problems[name])) for name, _ in pairs}
+    assert set(rows_of(captures.compare_capture_dumps(spark, data_dir).drop("status"))) == expected
+
+
+def test_compare_capture_dumps_on_edge_cases(spark, tmp_path, caplog):
     def record(produced="2025-03-10T00:00:09Z", sent="2025-03-09T23:00:07Z", **other):
         return json.dumps({**other, "production_timestamp": produced, "near_info": {"sent_timestamp": sent}})
 
