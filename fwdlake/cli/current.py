@@ -13,7 +13,7 @@ from fwdlake.analysis.sketches import decision_summary
 from fwdlake.cli import options
 from fwdlake.cli.options import command, directive_choice, flag, option, required, show
 from fwdlake.errors import CheckFailed
-from fwdlake.jobs import agents, captures, cover, decisions, directives, merge
+from fwdlake.jobs import agents, captures, cover, decisions, directives, merge, verify
 from fwdlake.jobs.campaign import Campaign
 from fwdlake.locations import Location
 from fwdlake.model import inventory
@@ -63,7 +63,7 @@ def merge_captures(warehouse: Warehouse, args: Namespace) -> None:
     print(*plan.descriptions.values())
     if args.verify and not args.dry_run:
         outputs = dict.fromkeys(plan.descriptions, Location(warehouse.spark, args.output))
-        result = merge.folder_results(merge.check_segments(plan, outputs)).first()
+        result = verify.folder_results(verify.check_segments(plan, outputs)).first()
         if result is None or not result.ok:
             raise CheckFailed("; ".join(result.problems) if result else f"{args.output} cannot be verified")
 

@@ -73,6 +73,7 @@ def load_folder(warehouse: Warehouse, folder: str | PathLike, table: str, select
         warehouse.require_new(table)
         source = CaptureFolder(warehouse.spark, folder)
         require_loadable(source)
+        selection = selection.settled(source)
         plan, planned_rows = materialize_measured(plan_selection(source, selection), total("taken_rows"))
         rows = to_observation_table(selected_rows(source, selection, plan))
         return warehouse.create(table, rows, OBSERVATION_ORDER, planned_rows)
@@ -90,6 +91,7 @@ def load_folders(
         folders, refused = split_verdicts(folder_verdicts(source.files), "folder")
         tables = {folder: table_for(base, folder) for folder in folders}
         warehouse.require_new(*tables.values())
+        selection = selection.settled(source)
         plan = materialize(plan_selection(source, selection))
         planned_rows = dict(plan.groupBy("folder").sum("taken_rows").collect())
         rows = to_observation_table(selected_rows(source, selection, plan, "row_no" in keep), ["folder", *keep])

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import partial, reduce
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,25 +14,19 @@ from pyspark.sql import functions as F
 from fwdlake import schemas
 from fwdlake.errors import Refused
 from fwdlake.functions.columns import quotient
-from fwdlake.functions.times import MICROS, format_utc_seconds
+from fwdlake.functions.times import format_utc_seconds
 from fwdlake.jobs.captures import split_verdicts
 from fwdlake.locations import Location
 from fwdlake.model.manifest import accepted_files, folder_verdicts, in_file_order, layout_breaks
 from fwdlake.model.observations import to_merged
 from fwdlake.operators.lineage import materialize
-from fwdlake.operators.ordered import Ordering, number_rows, position_slice, with_previous
-from fwdlake.session import no_rows
-from fwdlake.sinks.outputs import Output, publish_each, publish_parts, read_parquet
+from fwdlake.operators.ordered import Ordering, number_rows, position_slice
+from fwdlake.sinks.outputs import Output, publish_each, publish_parts
 from fwdlake.sinks.reports import report
 from fwdlake.sources.captures import FILE_PATTERN, CaptureFolder, CaptureSource
-from fwdlake.sources.listing import part_no
 from fwdlake.tasks.merging import write_stretches
 
-log = logging.getLogger(__name__)
-
 MERGED_FORMAT = "2m"
-_STORED_ORDER = "folder string, part int, place bigint, segment bigint, pd_id bigint, capture_time bigint"
-_SHOWN_PROBLEMS = 5
 _MOST_ROWS_PER_PART = 100_000_000
 
 
@@ -137,74 +130,3 @@ def merge_folder(
     if not dry_run:
         _copy_through(source, plan, target, overwrite, row_group_rows)
     return plan
-
-
-def _read_in_stored_order(output: Location, folder: str, origin_s: int, length_s: int) -> DataFrame:
-    """A merged output with each row's `segment`, and the `part` file and `place` in it where the row really lies."""
-    return read_parquet(output, schemas.MERGED).select(
-        F.lit(folder).alias("folder"),
-        part_no("_metadata.file_name").alias("part"),
-        F.col("_metadata.row_index").alias("place"),
-        quotient(F.col("capture_time") - origin_s, length_s).alias("segment"),
-        "pd_id",
-        "capture_time",
-    )
-
-
-def _expected_segments(plan: MergePlan) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
-    """The rows that each file's segment should have, and each verifiable folder's first start and segment length.
-
-    Only folders whose files have one length and lie on one grid have segments; the others are reported.
-    """
-    length, start = F.col("interval_seconds").cast("bigint"), F.col("interval_start")
-    elapsed = F.unix_micros(start) - F.unix_micros(F.min(start).over(Window.partitionBy("folder")))
-    files = plan.files.withColumns(
-        {"segment": quotient(elapsed, length * MICROS), "drift": elapsed % (length * MICROS)}
-    )
-    regular = (F.min(length) == F.max(length)) & (F.max("drift") == 0)
-    layouts = files.groupBy("folder").agg(regular, F.unix_seconds(F.min(start)), F.min(length))
-    grids = {}
-    for folder, is_regular, origin_s, length_s in layouts.collect():
-        if is_regular:
-            grids[folder] = (origin_s, length_s)
-        else:
-            log.warning("folder %s cannot be verified: its files are not equal, aligned intervals", folder)
-    verifiable = files.where(F.col("folder").isin(list(grids)))
-    return verifiable.select("folder", "segment", F.col("row_count").alias("expected_rows")), grids
-
-
-def check_segments(plan: MergePlan, outputs: Mapping[str, Location]) -> DataFrame:
-    """Read merged outputs back and check each segment, the time span of one input file, for its count and order."""
-    expected, grids = _expected_segments(plan)
-    readings = (_read_in_stored_order(outputs[folder], folder, *grid) for folder, grid in grids.items())
-    stored = reduce(DataFrame.union, readings, no_rows(expected.sparkSession, _STORED_ORDER))
-    stored = stored.withColumn("slice", position_slice("place"))
-
-    position = ["segment", "pd_id", "capture_time"]
-    backward = F.col("previous.segment") > F.col("segment")
-    found = (
-        with_previous(stored, Ordering(("folder",), ("part", "slice"), ("place",)), position)
-        .groupBy("folder", "segment")
-        .agg(
-            F.count("*").alias("actual_rows"),
-            F.count_if(backward).alias("backward_steps"),
-            F.count_if(~backward & (F.col("previous") > F.struct(*position))).alias("unsorted_rows"),
-        )
-    )
-    sound = (F.col("expected_rows") == F.col("actual_rows")) & (F.col("backward_steps") + F.col("unsorted_rows") == 0)
-    return materialize(expected.join(found, ["folder", "segment"], "full").fillna(0).withColumn("ok", sound))
-
-
-def folder_results(segments: DataFrame) -> DataFrame:
-    """A verdict per checked folder, with its first five problems in words."""
-    wording = F.format_string(
-        "segment %d has %d of %d rows, %d steps back in time and %d rows out of order",
-        *("segment", "actual_rows", "expected_rows", "backward_steps", "unsorted_rows"),
-    )
-    rank = F.row_number().over(Window.partitionBy("folder").orderBy("ok", "segment"))
-    shown = F.when(~F.col("ok") & (F.col("rank") <= _SHOWN_PROBLEMS), F.struct("rank", wording.alias("text")))
-    return (
-        segments.withColumn("rank", rank)
-        .groupBy("folder")
-        .agg(F.bool_and("ok").alias("ok"), F.sort_array(F.collect_list(shown))["text"].alias("problems"))
-    )

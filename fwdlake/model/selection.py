@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from fractions import Fraction
 
@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fwdlake.errors import Refused
-from fwdlake.functions.columns import quotient
+from fwdlake.functions.columns import computed_once, quotient
 from fwdlake.functions.sampling import bucket_limit, in_sample
 from fwdlake.functions.text import parse_uint32, strip
 from fwdlake.functions.times import instant
 from fwdlake.model.manifest import accepted_files, in_file_order
 from fwdlake.model.observations import with_capture_time
+from fwdlake.operators.lineage import materialize_counted
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice
-from fwdlake.operators.skew import lookup_join
+from fwdlake.operators.skew import lookup_join, may_broadcast
 from fwdlake.sources.captures import CaptureSource
 
 
@@ -43,6 +44,15 @@ class DirectiveChoice:
             return rows.where(F.col(id_column).isin(list(self.ids)))
         return rows if self.percent is None else rows.where(in_sample(id_column, self.percent, self.seed))
 
+    def settled(self, rows: DataFrame) -> DirectiveChoice:
+        """The same choice among these rows, as a list of ids if that is small enough to broadcast.
+
+        Each directive has many rows, and looking an id up costs far less than hashing it again in every pass.
+        """
+        ids = rows.select("pd_id").distinct().select(computed_once(F.col("pd_id")).alias("pd_id"))
+        chosen, chosen_count = materialize_counted(self.apply(ids))
+        return DirectiveChoice(chosen) if may_broadcast(rows.sparkSession, chosen_count) else self
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -78,6 +88,13 @@ class Selection:
             files = files.where(F.col("interval_start") < instant(self.end))
         return files
 
+    def settled(self, source: CaptureSource) -> Selection:
+        """The same selection from this source, with any sample drawn in advance."""
+        if self.directives.percent in (None, 100):
+            return self
+        rows = source.rows_of(self.files_of(source).select("file_path"))
+        return replace(self, directives=self.directives.settled(rows))
+
     def matching(self, captures: DataFrame) -> DataFrame:
         rows = with_capture_time(captures)
         if self.start is not None:

@@ -11,7 +11,7 @@ from fwdlake.analysis import captures as profiles
 from fwdlake.analysis import dumps
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs import captures as loading
-from fwdlake.jobs import merge
+from fwdlake.jobs import merge, verify
 from fwdlake.locations import Location
 from fwdlake.model.manifest import layout_breaks
 from fwdlake.model.selection import DirectiveChoice, Selection
@@ -74,8 +74,8 @@ def verify_merged_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = merge.plan_merge(Archive(spark, data_dir).capture_source())
     outputs = _merge_outputs(spark, plan)
     merge.write_merged(plan, outputs)
-    segments = merge.check_segments(plan, outputs)
-    report("verification", merge.folder_results(segments))
+    segments = verify.check_segments(plan, outputs)
+    report("verification", verify.folder_results(segments))
     return segments
 
 

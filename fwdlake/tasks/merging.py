@@ -1,4 +1,4 @@
-"""Rewriting a stretch of a capture file in the merged form, column by column."""
+"""Writing and checking stretches of a merged output, column by column."""
 
 from __future__ import annotations
 
@@ -51,3 +51,22 @@ def write_stretches(stretches: Iterator[pa.RecordBatch], folder: str, row_group_
                 )
                 written += rows.num_rows
         yield pa.record_batch({"file_name": [name], "start": [stretch["start"]], "rows": [written]})
+
+
+def sorted_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep only the first row of each stretch that is stored without a break, lies in one segment and is sorted.
+
+    It gets the stretch's number of `rows`, its `last_pd_id` and its `last_time`.
+    """
+    for batch in filter(len, batches):
+        step = {name: np.diff(batch[name].to_numpy()) for name in batch.schema.names}
+        is_adjacent = (step["output_no"] == 0) & (step["part"] == 0) & (step["place"] == 1) & (step["segment"] == 0)
+        is_sorted = (step["pd_id"] > 0) | ((step["pd_id"] == 0) & (step["capture_time"] >= 0))
+        firsts = np.flatnonzero(np.append(True, ~(is_adjacent & is_sorted)))
+        lasts = np.append(firsts[1:], len(batch)) - 1
+        yield (
+            batch.take(firsts)
+            .append_column("rows", pa.array(lasts - firsts + 1))
+            .append_column("last_pd_id", batch["pd_id"].take(lasts))
+            .append_column("last_time", batch["capture_time"].take(lasts))
+        )

@@ -1,12 +1,13 @@
 """Loading and merging real capture files."""
 
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from fwdlake.errors import Refused
-from fwdlake.jobs import captures, merge
+from fwdlake.jobs import captures, merge, verify
 from fwdlake.locations import Location
 from fwdlake.model.manifest import with_status
 from fwdlake.model.selection import DirectiveChoice, Selection
@@ -72,6 +73,19 @@ def test_offset_and_limit_count_rows_in_file_order(warehouse, folder, offset, li
     assert sorted(rows_of(warehouse.read("part"), "pd_id", "capture_time")) == sorted(in_file_order[offset:][:limit])
 
 
+def test_a_sample_takes_the_same_directives_from_every_file_and_nests(warehouse, folder, either_size):
+    def sample(percent):
+        captures.load_folder(
+            warehouse, folder, f"sample_{percent}", Selection(DirectiveChoice(percent=percent, seed=7))
+        )
+        return Counter(rows_of(warehouse.read(f"sample_{percent}"), "pd_id"))
+
+    smaller, larger = sample(20), sample(60)
+    assert set(smaller.values()) == set(larger.values()) == {12}
+    assert smaller < larger
+    assert len(larger) < 50
+
+
 def test_files_outside_the_window_are_not_read(warehouse, folder):
     # The rows of this file are deliberately destroyed; only its footer is left intact.
     file = folder / "fies2a-a.parquet"
@@ -140,8 +154,8 @@ def test_a_merge_follows_the_footers_and_verifies(spark, folder, tmp_path):
         "interval_start": "2025-03-10T00:00:00Z",
         "interval_end": "2025-03-10T00:20:00Z",
     }
-    segments = merge.check_segments(plan, {folder.name: Location(spark, output)})
-    assert rows_of(merge.folder_results(segments)) == [(folder.name, True, [])]
+    segments = verify.check_segments(plan, {folder.name: Location(spark, output)})
+    assert rows_of(verify.folder_results(segments)) == [(folder.name, True, [])]
 
 
 def test_merging_files_and_merging_their_rows_give_the_same_output(spark, folder, tmp_path):
@@ -159,7 +173,7 @@ def test_verification_finds_rows_stored_out_of_order(spark, folder, tmp_path):
     backwards = pq.read_table(tmp_path / "merged").sort_by([("row_no", "descending")])
     (tmp_path / "backwards").mkdir()
     pq.write_table(backwards.slice(1), tmp_path / "backwards" / "part-0-rows.parquet")
-    segments = merge.check_segments(plan, {folder.name: Location(spark, tmp_path / "backwards")})
+    segments = verify.check_segments(plan, {folder.name: Location(spark, tmp_path / "backwards")})
     assert sorted(rows_of(segments.drop("folder"))) == [(0, 300, 300, 1, 299, False), (1, 300, 299, 0, 298, False)]
 
 
