@@ -59,7 +59,7 @@ def require_usable_ids(id_list_lines: DataFrame) -> DataFrame:
 def plan_load(source: CaptureSource, selection: Selection = Selection()) -> DataFrame:
     """A dry run: what each file would give, and how many directives match in its folder. Writes no table."""
     files = selection.files_of(source)
-    matching = selection.matching(source.rows_of(files.select("file_path", "folder")))
+    matching = selection.matching(source, files.select("file_path", "folder"))
     counted = materialize(matching.groupBy("folder", "file_path", "pd_id").count())
     per_file = counted.groupBy("file_path").agg(F.sum("count").alias("matching_rows"))
     per_folder = counted.groupBy("folder").agg(F.count_distinct("pd_id").alias("folder_directives"))
@@ -121,7 +121,7 @@ def load_by_lists(
         tables = {name: table_for(base, name) for name in lists}
         warehouse.require_new(*tables.values())
         ids, id_count = materialize_counted(listed_ids(id_list_lines))
-        captures = selection.matching(source.rows_of(selection.files_of(source).select("file_path")))
+        captures = selection.matching(source, selection.files_of(source).select("file_path"))
         listed = lookup_join(captures, ids, ["pd_id"], table_rows=id_count)
         planned_rows = dict(listed.groupBy("list_name").count().collect())
         rows = to_observation_table(listed, ["list_name", *keep])

@@ -44,15 +44,6 @@ class DirectiveChoice:
             return rows.where(F.col(id_column).isin(list(self.ids)))
         return rows if self.percent is None else rows.where(in_sample(id_column, self.percent, self.seed))
 
-    def settled(self, rows: DataFrame) -> DirectiveChoice:
-        """The same choice among these rows, as a list of ids if that is small enough to broadcast.
-
-        Each directive has many rows, and looking an id up costs far less than hashing it again in every pass.
-        """
-        ids = rows.select("pd_id").distinct().select(computed_once(F.col("pd_id")).alias("pd_id"))
-        chosen, chosen_count = materialize_counted(self.apply(ids))
-        return DirectiveChoice(chosen) if may_broadcast(rows.sparkSession, chosen_count) else self
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -89,19 +80,28 @@ class Selection:
         return files
 
     def settled(self, source: CaptureSource) -> Selection:
-        """The same selection from this source, with any sample drawn in advance."""
+        """The same selection from this source, with a sample drawn in advance if its ids can be broadcast.
+
+        Each directive has many rows, and looking an id up costs far less than hashing it again in every pass.
+        """
         if self.directives.percent in (None, 100):
             return self
-        rows = source.rows_of(self.files_of(source).select("file_path"))
-        return replace(self, directives=self.directives.settled(rows))
+        ids = source.rows_of(self.files_of(source).select("file_path")).select("pd_id").distinct()
+        # Hidden behind a column, the condition cannot be inferred for the rows and computed there after all.
+        is_drawn = computed_once(in_sample("pd_id", self.directives.percent, self.directives.seed))
+        drawn, drawn_count = materialize_counted(ids.withColumn("drawn", is_drawn).where("drawn").drop("drawn"))
+        if not may_broadcast(ids.sparkSession, drawn_count):
+            return self
+        return replace(self, directives=DirectiveChoice(drawn))
 
-    def matching(self, captures: DataFrame) -> DataFrame:
-        rows = with_capture_time(captures)
+    def matching(self, source: CaptureSource, files: DataFrame) -> DataFrame:
+        """The rows of these files that have a chosen directive and lie in the window."""
+        rows = with_capture_time(source.rows_of(files, self.directives.apply))
         if self.start is not None:
             rows = rows.where(F.col("capture_time") >= instant(self.start))
         if self.end is not None:
             rows = rows.where(F.col("capture_time") < instant(self.end))
-        return self.directives.apply(rows.drop("capture_time"))
+        return rows.drop("capture_time")
 
 
 def _row_count(amount: int | Fraction, out_of: Column) -> Column:
@@ -136,7 +136,7 @@ def share_out(files: DataFrame, counts: DataFrame, selection: Selection) -> Data
 def plan_selection(source: CaptureSource, selection: Selection) -> DataFrame:
     """Per file: how many rows match, how many of these are skipped and taken, and how many precede the file."""
     files = selection.files_of(source)
-    matching = selection.matching(source.rows_of(files.select("file_path")))
+    matching = selection.matching(source, files.select("file_path"))
     return share_out(files, matching.groupBy("file_path").agg(F.count("*").alias("matching_rows")), selection)
 
 
@@ -149,10 +149,10 @@ def selected_rows(source: CaptureSource, selection: Selection, plan: DataFrame,
     giving = plan.where(F.col("taken_rows") > 0)
 
     def whole(files: DataFrame) -> DataFrame:
-        return selection.matching(source.rows_of(files.select("file_path", "folder")))
+        return selection.matching(source, files.select("file_path", "folder"))
 
     def counted_off(files: DataFrame) -> DataFrame:
-        rows = selection.matching(source.rows_of(files)).withColumn("slice", position_slice("row_pos"))
+        rows = selection.matching(source, files).withColumn("slice", position_slice("row_pos"))
         place, skipped = F.col("place"), F.col("skipped_rows")
         return (
             number_rows(rows, Ordering(("rows_before", "folder"), ("slice",), ("row_pos",)), "place")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from fnmatch import fnmatchcase
 from functools import cached_property
 from os import PathLike
@@ -27,6 +28,12 @@ FOOTER_KEYS = ("fies.format", "fies.interval_start", "fies.interval_seconds")
 
 _MOST_PATHS_IN_A_FILTER = 1000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def _footer(uri: Column, keys: tuple[str, ...]) -> Column:
     @F.arrow_udf("array<string>")
@@ -45,8 +52,11 @@ class CaptureSource(ABC):
         """A row per file, shaped like the archive's `capture_files`."""
 
     @abstractmethod
-    def rows_of(self, files: DataFrame) -> DataFrame:
-        """The rows of the files named by `file_path`, shaped like `captures`, plus the other columns of `files`."""
+    def rows_of(self, files: DataFrame, narrow: Narrowing = _all_rows) -> DataFrame:
+        """The rows of the files named by `file_path`, shaped like `captures`, plus the other columns of `files`.
+
+        `narrow` may drop rows by their stored columns before they are matched with their files.
+        """
 
     def row_counts(self, files: DataFrame) -> DataFrame:
         """The `row_count` of each of these files that has rows."""
@@ -67,13 +77,13 @@ class CaptureTables(CaptureSource):
     def files(self) -> DataFrame:
         return self._files
 
-    def rows_of(self, files: DataFrame) -> DataFrame:
+    def rows_of(self, files: DataFrame, narrow: Narrowing = _all_rows) -> DataFrame:
         files, file_count = materialize_counted(files)
         rows = self._rows
         if file_count <= _MOST_PATHS_IN_A_FILTER:
             # The join alone gives the same rows; the filter lets the scan skip the other files' row groups.
             rows = rows.where(F.col("file_path").isin([file.file_path for file in files.collect()]))
-        return lookup_join(rows, files, ["file_path"], table_rows=file_count)
+        return lookup_join(narrow(rows), files, ["file_path"], table_rows=file_count)
 
 
 class CaptureFolder(CaptureSource):
@@ -116,17 +126,16 @@ class CaptureFolder(CaptureSource):
             )
         )
 
-    def rows_of(self, files: DataFrame) -> DataFrame:
+    def rows_of(self, files: DataFrame, narrow: Narrowing = _all_rows) -> DataFrame:
         files = materialize(files.join(self.files.select("file_path", "file_name", "interval_start"), "file_path"))
-        paths = [(self.location / file.file_name).escaped for file in files.select("file_name").collect()]
-        if paths:
-            scan = self.spark.read.schema(schemas.CAPTURE_FILE).parquet(*paths)
-            rows = scan.select(
-                scanned_file_name().alias("file_name"), F.col("_metadata.row_index").alias("row_pos"), "*"
-            )
+        names = [file.file_name for file in files.select("file_name").collect()]
+        if names:
+            paths = [(self.location / name).escaped for name in names]
+            origin = scanned_file_name(names).alias("file_name"), F.col("_metadata.row_index").alias("row_pos")
+            rows = self.spark.read.schema(schemas.CAPTURE_FILE).parquet(*paths).select(*origin, "*")
         else:
             rows = no_rows(self.spark, f"file_name string, row_pos bigint, {schemas.CAPTURE_FILE}")
-        return lookup_join(rows, files, ["file_name"], table_rows=len(paths)).drop("file_name")
+        return lookup_join(narrow(rows), files, ["file_name"], table_rows=len(names)).drop("file_name")
 
     def row_groups(self, files: DataFrame) -> DataFrame:
         """A row per row group of these files, with the file's columns, its `uri`, `group_no` and `group_rows`."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,14 @@ def file_list(folder: Location, names: Sequence[str]) -> DataFrame:
     return listed.withColumn("uri", F.concat(F.lit(f"{folder.uri}/"), "file_name"))
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a scanned row comes from, as a listing shows it."""
+def scanned_file_name(among: Sequence[str] | None = None) -> Column:
+    """The name of the file that a scanned row comes from, as a listing shows it.
+
+    Spark gives the name URL-encoded. If the possible names are known to need no encoding, no row pays for decoding.
+    """
     encoded = F.col("_metadata.file_name")
+    if among is not None and all(quote(name) == name for name in among):
+        return encoded
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 

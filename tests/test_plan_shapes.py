@@ -50,7 +50,7 @@ def test_a_directive_table_that_may_not_be_broadcast_is_not(archive, plan_of, as
 
 def test_ids_and_files_are_pushed_into_the_scan(archive, plan_of):
     source, selection = archive.capture_source(), Selection(DirectiveChoice(ids=[3, 7]), end=at(7200))
-    plan = plan_of(selection.matching(source.rows_of(selection.files_of(source).select("file_path"))))
+    plan = plan_of(selection.matching(source, selection.files_of(source).select("file_path")))
     pushed = re.search(r"PushedFilters: (.*)", plan)[1]
     assert "In(pd_id, [3,7])" in pushed
     assert "In(file_path" in pushed
