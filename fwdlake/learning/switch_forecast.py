@@ -65,7 +65,7 @@ def forecast_switches(decisions: DataFrame, cutoff: datetime, horizon_s: int = 1
     """Give each handle known before the cutoff the probability (`score`) that it switches within the horizon.
 
     The model learns from the same question asked one horizon earlier, so nothing after the cutoff reaches it.
-    What really happened is returned as `switched` and only serves to judge the model.
+    What really happened is returned as `switched` and only serves to assess the model.
     """
     now = instant(cutoff)
     features = _features()

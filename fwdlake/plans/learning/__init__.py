@@ -1 +1 @@
-"""Queries that train and judge models."""
+"""Queries that train and assess models."""

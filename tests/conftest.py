@@ -3,9 +3,7 @@ import pytest
 from fwdlake.session import open_session, temporarily
 from fwdlake.sinks.warehouse import Warehouse
 from tests.rough_campaign import write_rough_campaign
-
-# With these settings a few dozen rows take the ways that are meant for huge tables and heavy keys.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.fwdlake.groupRows": "20"}
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +11,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

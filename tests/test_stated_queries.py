@@ -1,20 +1,44 @@
-"""Every query that SQL can state returns exactly the rows of its statement."""
+"""Every query that SQL can state returns exactly the rows of its statement.
+
+Each is run on a sample campaign, and on a rough one with heavy keys and without broadcasts.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fwdlake.plans.catalog import all_queries
 from fwdlake.plans.statements import stated_queries
-from tests.support import assert_same_rows, sample_archive, stated_rows
+from fwdlake.session import temporarily
+from tests.support import AS_IF_HUGE, assert_same_rows, sample_archive, stated_rows
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_the_sample_campaign(spark, name):
-    data_dir = sample_archive("sf0.001")
-    assert_same_rows(all_queries()[name](spark, data_dir).toArrow(), stated_rows(name, data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, rough_campaign):
+    """Start all selected cases, each in its own session: on so few rows one query cannot keep the cores busy."""
+
+    def run(name, campaign):
+        data_dir, settings = (rough_campaign, AS_IF_HUGE) if campaign == "rough" else (sample_archive("sf0.001"), {})
+        session = spark.newSession()
+        with temporarily(session, settings):
+            return queries[name](session, data_dir).toArrow(), stated_rows(name, data_dir)
+
+    queries = all_queries()
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # Two streams must not be the first to start at the same time.
+    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    started = {}
+    for case in cases:
+        pool = stream_pool if case["name"].startswith("stream_") else batch_pool
+        started[case["name"], case["campaign"]] = pool.submit(run, **case)
+    yield started
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("campaign", ["sample", "rough"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_rough_data_with_heavy_keys_and_no_broadcasts(spark, rough_campaign, as_if_huge, name):
-    expected = stated_rows(name, rough_campaign)
-    assert expected.num_rows > 0
-    assert_same_rows(all_queries()[name](spark, rough_campaign).toArrow(), expected)
+def test_the_query_returns_what_its_sql_states(results, name, campaign):
+    actual, expected = results[name, campaign].result()
+    assert expected.num_rows > 0 or campaign == "sample"
+    assert_same_rows(actual, expected)
