@@ -111,8 +111,12 @@ def build_campaign(warehouse: Warehouse, args: Namespace) -> None:
     """Build the directive, observation and decision tables; run it again to finish after a stop."""
     spark = warehouse.spark
     known = warehouse.resolve(args.directives or no_rows(spark, schemas.ARCHIVE["directives"]))
+    # With a single file and folder, leaving either out would only finish its stage with an empty table.
+    source = CaptureFolder(spark, args.folder)
+    captures.require_loadable(source)
+    directives.read_sound_file(spark, args.file, args.first_id)
     lines = read_directive_lines(spark, args.file, args.first_id)
-    show(Campaign(warehouse, args.name).build(known, lines, CaptureFolder(spark, args.folder)).orderBy("agent_id"))
+    show(Campaign(warehouse, args.name).build(known, lines, source).orderBy("agent_id"))
 
 
 @command(options.NEW_TABLE, *options.INPUT_TABLES)

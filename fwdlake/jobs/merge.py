@@ -1,4 +1,4 @@
-"""Merging a folder's capture files into one ordered output with absolute times, and verifying the result."""
+"""Merging a folder's capture files into one ordered output with absolute times."""
 
 from __future__ import annotations
 

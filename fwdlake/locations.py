@@ -6,7 +6,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from fnmatch import fnmatchcase
 from functools import cached_property
 from os import PathLike
 
@@ -67,8 +66,10 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a shell pattern; none if the folder does not exist."""
-        entries = self._fs.listStatus(self._hadoop_path) if self.exists() else ()
-        return sorted(name for entry in entries if fnmatchcase(name := entry.getPath().getName(), pattern))
+        if not self.exists():
+            return []
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path, matching))
 
     def starts_with(self, magic: bytes) -> bool:
         with closing(self._fs.open(self._hadoop_path)) as stream:

@@ -76,7 +76,5 @@ def lookup_join(
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small or unsplittable files over the cluster before costly work on each row."""
-    if scan.isStreaming:
-        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

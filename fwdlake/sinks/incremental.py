@@ -10,17 +10,12 @@ from pyspark.sql.types import StructType
 
 from fwdlake.errors import Refused
 from fwdlake.locations import Location
-from fwdlake.sinks.outputs import write_parquet
+from fwdlake.sinks.outputs import read_parquet, write_parquet
 
 # The version before the latest stays for readers that are still at it.
 _KEPT_VERSIONS = 2
 
 
-def _read(location: Location, schema: StructType | None) -> DataFrame:
-    reader = location.spark.read
-    return (reader.schema(schema) if schema else reader).parquet(location.escaped)
-
-
 class BatchTable:
     """An append-only table with a part per batch number."""
 
@@ -38,11 +33,11 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
-        rows = _read(self.location, self._schema)
+        rows = read_parquet(self.location, self._schema)
         return (rows if before is None else rows.where(F.col("part") < before)).drop("part")
 
     def read_batch(self, batch_no: int) -> DataFrame:
-        return _read(self.location / f"part={batch_no}", self._schema)
+        return read_parquet(self.location / f"part={batch_no}", self._schema)
 
 
 class VersionedTable:
@@ -71,13 +66,16 @@ class VersionedTable:
         latest = self.latest()
         if latest is None:
             raise Refused(f"{self.location} has no version yet")
-        return _read(self._version(latest) / dataset, self._schemas.get(dataset))
+        return read_parquet(self._version(latest) / dataset, self._schemas.get(dataset))
 
     def with_stored(self, rows: DataFrame, dataset: str = "rows") -> DataFrame:
         """The given rows together with the stored ones, if there are any yet."""
         return rows if self.latest() is None else rows.unionByName(self.read(dataset))
 
     def commit(self, batch_no: int, rows: DataFrame, **datasets: DataFrame) -> None:
+        """Publish the next version, and remove older ones that this same object wrote."""
+        if self.location.names("part*"):
+            raise Refused(f"{self.location} holds a table without versions")
         with self.location.staging() as stage:
             for name, content in {"rows": rows, **datasets}.items():
                 write_parquet(content, stage / name)

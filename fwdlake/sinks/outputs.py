@@ -54,8 +54,9 @@ def write_parquet(rows: DataFrame, location: Location, partition_by: str | None
         rows.write.parquet(location.path, partitionBy=partition_by, compression="zstd")
 
 
-def read_parquet(location: Location, schema: StructType | str) -> DataFrame:
-    return location.spark.read.schema(schema).parquet(location.escaped)
+def read_parquet(location: Location, schema: StructType | str | None) -> DataFrame:
+    reader = location.spark.read
+    return (reader if schema is None else reader.schema(schema)).parquet(location.escaped)
 
 
 def _check_count(target: Location, written: int, expected: int) -> None:

@@ -23,7 +23,17 @@ from fwdlake.errors import Refused
 from fwdlake.functions.times import instant
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import scratch_folder
-from fwdlake.sinks.outputs import Check, Output, in_order, in_ranges, publish_each, publish_parquet, write_parquet
+from fwdlake.sinks.incremental import VersionedTable
+from fwdlake.sinks.outputs import (
+    Check,
+    Output,
+    in_order,
+    in_ranges,
+    publish_each,
+    publish_parquet,
+    read_parquet,
+    write_parquet,
+)
 
 log = logging.getLogger(__name__)
 
@@ -75,12 +85,15 @@ class Warehouse:
             if table == RUN_LOG or self.exists(table):
                 raise Refused(f"table {table} already exists")
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        if not self.exists(table):
+    def read(self, table: str) -> DataFrame:
+        """A table's rows: all its parts if it was appended to, its latest version if it is kept up to date."""
+        location = self.location(table)
+        if not location.exists():
             raise Refused(f"table {table} does not exist")
-        schema = schema or self._schemas.get(table)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.location(table).escaped).drop("part")
+        if VersionedTable(location).latest() is not None:
+            return VersionedTable(location).read()
+        rows = read_parquet(location, self._schemas.get(table))
+        return rows.drop("part") if location.names("part=*") else rows
 
     def resolve(self, table: str | DataFrame) -> DataFrame:
         """An input that may be given by the name of a table or as its rows."""

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fwdlake.errors import Refused
 from fwdlake.sinks.warehouse import Warehouse
 
 
@@ -31,6 +32,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream with a batch `every` interval, such as "1 minute", or else until it has caught up."""
+        if self.location.exists() and not self._progress.exists():
+            # Batch numbers would start again, and new rows would be taken for ones already applied.
+            raise Refused(f"{self.location} exists, but not the record of the stream that made it")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

@@ -44,6 +44,7 @@ def test_from_capture_files_to_an_archive_and_a_query(run, spark, tmp_path):
     )
     (tmp_path / "d.jsonl").write_text(directive_line())
     assert run("merge-captures --folder ~/run --output ~/merged --verify") == 0
+    assert run("build-campaign c --folder ~ --file ~/d.jsonl") == 1
     assert run("build-campaign c --folder ~/run --file ~/d.jsonl") == 0
     assert run("follow decisions live --folder ~/run --directives c_directives") == 0
     assert run(

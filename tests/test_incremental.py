@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from fwdlake.errors import Refused
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs.handle_state import HandleState
 from fwdlake.jobs.prefixes import CurrentOrigins
@@ -59,6 +60,15 @@ def test_a_stream_of_real_files_resumes_without_loss_or_repeats(spark, warehouse
         assert rows_of(warehouse.read("kept_quarantine"), "pd_id") == [(2,)]
 
 
+def test_incremental_jobs_refuse_a_table_that_they_did_not_make(spark, warehouse, tmp_path):
+    warehouse.create("taken", spark.range(1))
+    with pytest.raises(Refused):
+        LinkDiscovery(warehouse, "taken").start(CaptureFolder(spark, tmp_path).stream())
+    with pytest.raises(Refused):
+        HandleState(warehouse, "taken").apply(table(spark, "captures", []), table(spark, "directives", []))
+    assert warehouse.read("taken").count() == 1
+
+
 def test_switch_counts_are_right_when_rows_arrive_in_any_order(spark, warehouse, rough_campaign):
     archive = Archive(spark, rough_campaign)
     job, scattered = SwitchCounts(warehouse, "switches", archive.directives()), F.hash("file_path", "row_pos")

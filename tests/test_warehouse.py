@@ -78,7 +78,7 @@ def test_a_run_only_prunes_the_versions_that_it_wrote_itself(spark, warehouse):
     for number in (1, 2, 3):
         later_run.commit(number, later_run.with_stored(spark.range(1)))
     assert [int(name[-1]) for name in warehouse.location("state").names()] == [0, 2, 3]
-    assert later_run.read().count() == 4
+    assert warehouse.read("state").count() == later_run.read().count() == 4
 
 
 def test_decisions_need_fitting_inputs_and_a_new_name(spark, warehouse):
