@@ -58,6 +58,7 @@ def picks(occurring: DataFrame) -> DataFrame:
 
 
 def to_cover_table(picked: DataFrame, directives: DataFrame) -> DataFrame:
+    """The picks with all columns of their directives, so that the result can serve as a directive table."""
     described = join_directives(picked, directives, DIRECTIVE_COLUMNS[1:])
     return described.select(*DIRECTIVE_COLUMNS, "covered_fdhs", "likely_null_near")
 

@@ -36,6 +36,7 @@ def is_switch() -> Column:
 
 
 def switch_steps(decisions: DataFrame) -> tuple[DataFrame, Ordering]:
+    """The steps that are switches, with the ordering in which further windows need no new shuffle."""
     rows, ordering = steps(answered(decisions))
     return rows.where(is_switch()), ordering
 

@@ -54,18 +54,22 @@ def parse_members(line: Column | str) -> Column:
 
 
 def as_fields(value: Column, names: Iterable[str]) -> Column:
+    """A struct of the named members of an object, as variants; null for any other value."""
     return value.try_cast(f"struct<{', '.join(f'{name} variant' for name in names)}>")
 
 
 def as_members(value: Column) -> Column:
+    """A map of the members of an object; null for any other value."""
     return value.try_cast(_MEMBERS)
 
 
 def as_items(value: Column) -> Column:
+    """The elements of an array; null for any other value."""
     return value.try_cast("array<variant>")
 
 
 def as_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 

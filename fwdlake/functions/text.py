@@ -16,6 +16,7 @@ def strip(text: Column | str) -> Column:
 
 
 def has_content(text: Column | str) -> Column:
+    """Whether the text holds anything but white space."""
     return as_column(text).rlike(r"(?U)\S")
 
 

@@ -39,6 +39,7 @@ def period_no(time: Column | str, seconds: int) -> Column:
 
 
 def period_start(time: Column | str, seconds: int) -> Column:
+    """The start of the period of this length, counted from the Unix epoch, that holds the time."""
     micros = F.unix_micros(time)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS)))
 

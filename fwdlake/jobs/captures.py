@@ -43,6 +43,7 @@ def split_verdicts(verdicts: DataFrame, kind: str) -> tuple[list[str], dict[str,
 
 
 def require_loadable(source: CaptureSource) -> None:
+    """Refuse a source in which no folder can be loaded."""
     accepted, refused = split_verdicts(folder_verdicts(source.files), "folder")
     if not accepted:
         raise Refused(f"{source} cannot be loaded: {'; '.join(refused.values()) or 'no capture files'}")
@@ -129,6 +130,7 @@ def load_by_lists(
 
 
 def observation_summary(observations: DataFrame) -> DataFrame:
+    """One row with the size, the number of directives and the time range of an observation table."""
     return observations.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("pd_id").alias("directives"),

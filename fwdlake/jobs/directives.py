@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Export:
+    """How many lines were written, and how many directives of each unsupported protocol were not."""
+
     lines: int
     unsupported: dict[int, int]
 

@@ -61,6 +61,7 @@ class HandleState:
         return self.table.read("files")
 
     def read(self) -> DataFrame:
+        """Each handle's number of observations, lifetime and latest known next hop."""
         reply = F.col("latest_reply")
         current = {"current_far_addr": reply["far_addr"], "current_far_time": reply["capture_time"]}
         return self.table.read().withColumns(current).drop("latest_reply")

@@ -87,6 +87,7 @@ class CurrentOrigins:
             self._merge(day, origins.where(F.col("dump_date") == day).select("cidr", "asn"))
 
     def read_changes(self) -> DataFrame:
+        """What each dump after the first announced, withdrew or moved."""
         if self.table.latest() is None:
             return no_rows(self.table.location.spark, _CHANGES)
         return self.changes.read()

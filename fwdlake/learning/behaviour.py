@@ -34,6 +34,7 @@ def traits(observations: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
+    """Each cluster's size and mean traits."""
     return clustered.groupBy("cluster_id").agg(
         F.count("*").alias("directives"), *(F.avg(name).alias(name) for name in TRAITS)
     )

@@ -17,6 +17,8 @@ from fwdlake.operators.lineage import materialize_measured
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """An intercept and a weight for each feature column."""
+
     intercept: float
     weights: Mapping[str, float]
 

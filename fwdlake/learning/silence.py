@@ -79,6 +79,7 @@ class SilenceModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> SilenceModel:
+        """Learn from directives that have the label `silent`."""
         labelled, silent_share = materialize_measured(labelled, (F.count_if("silent") + 0.5) / (F.count("*") + 1))
         records = materialize(
             _memberships(labelled)

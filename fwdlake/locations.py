@@ -83,6 +83,7 @@ class Location:
         self._fs.mkdirs(self._hadoop_path)
 
     def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a target that must not exist yet."""
         target.require_new()
         self._fs.mkdirs(target._hadoop_path.getParent())
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):

@@ -110,6 +110,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejects(checked: DataFrame) -> DataFrame:
+    """The refused lines, each with its place, the id it would take and the reason."""
     return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "pd_id", "reason")
 
 
@@ -126,6 +127,7 @@ def of_sound_files(checked: DataFrame) -> DataFrame:
 
 
 def loadable_directives(checked: DataFrame) -> DataFrame:
+    """The directive rows of the sound files, each with its `file_name`."""
     return of_sound_files(checked).select("file_name", *DIRECTIVE_COLUMNS)
 
 

@@ -92,10 +92,12 @@ def refused_snapshots(agents: DataFrame) -> DataFrame:
 
 
 def of_sound_snapshots(agents: DataFrame) -> DataFrame:
+    """The listings outside the `refused_snapshots`."""
     return lookup_join(agents, refused_snapshots(agents), ["snapshot_time"], "left_anti")
 
 
 def latest_listings(agents: DataFrame) -> DataFrame:
+    """Each agent's most recent listing."""
     return agents.groupBy("agent_id").agg(F.max_by(F.struct("*"), "snapshot_time").alias("latest")).select("latest.*")
 
 

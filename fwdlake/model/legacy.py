@@ -31,6 +31,7 @@ def delta(field: str) -> Column:
 
 
 def replied(side: str) -> Column:
+    """Whether anything is stored as the reply on this side, even bytes that are no address. Never null."""
     return F.coalesce(F.length(f"{side}_reply_address"), F.lit(0)) > 0
 
 
@@ -68,6 +69,7 @@ def in_nested_samples(captures: DataFrame, percents: Sequence[int], seed: int) -
 
 
 def to_lite(sequenced: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The five columns of the compact export: 16-byte addresses and the capture time in Unix seconds."""
     return sequenced.select(
         *keep,
         "sequence_number",

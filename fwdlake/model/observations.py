@@ -25,6 +25,7 @@ LINK = ("near_addr", "far_addr")
 
 
 def with_capture_time(captures: DataFrame) -> DataFrame:
+    """Add the absolute `capture_time`, which for late rows lies beyond their file's interval."""
     return captures.withColumn("capture_time", add_seconds("interval_start", F.col("capture_second")))
 
 
@@ -71,6 +72,7 @@ def with_replies(observations: DataFrame) -> DataFrame:
 
 
 def fully_answered(observations: DataFrame) -> DataFrame:
+    """The observations in which a router replied on both sides, with `near_addr` and `far_addr`."""
     return with_replies(observations.where(is_usable("near_reply_addr") & is_usable("far_reply_addr")))
 
 

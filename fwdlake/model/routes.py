@@ -31,6 +31,7 @@ def dump_dates(rib_lines: DataFrame) -> list:
 
 
 def latest_dump(rib_lines: DataFrame) -> DataFrame:
+    """The lines of the most recent day. The day is looked up first, so that the scan can skip the others."""
     return rib_lines.where(F.col("dump_date") == F.lit(rib_lines.agg(F.max("dump_date")).first()[0]))
 
 

@@ -46,6 +46,7 @@ def _with_sizes(members: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `in_degree` and `out_degree`."""
     return (
         _both_ways(edges)
         .groupBy(F.col("source").alias("node"))

@@ -47,6 +47,7 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, also giving the number of rows."""
     return materialize_measured(rows, F.count("*"))
 
 

@@ -38,6 +38,7 @@ class Ordering:
 
     @property
     def window(self) -> WindowSpec:
+        """The window over the rows of one slice."""
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*self.cell).orderBy(*map(direction, self.order))
 
@@ -47,6 +48,7 @@ class Ordering:
         return replace(self, slices=self.slices[:-1], order=self.slices[-1:])
 
     def summarize(self, rows: DataFrame, summary: Column) -> DataFrame:
+        """A row per slice with the aggregate as `_summary`. Groups that are left whole need none."""
         sliced = rows.where(F.col(self.slices[-1]).isNotNull())
         return sliced.groupBy(*self.cell).agg(summary.alias("_summary"))
 

@@ -18,6 +18,7 @@ _MOST_SALTS = 1024
 
 
 def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a table of this size is within the limit, in a session that has not switched broadcasts off."""
     allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return allowed and row_count <= int(spark.conf.get(*BROADCAST_ROWS))
 

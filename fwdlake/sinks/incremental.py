@@ -24,6 +24,7 @@ class BatchTable:
         self._schema: StructType | None = None
 
     def add(self, batch_no: int, rows: DataFrame) -> None:
+        """Publish the batch's rows, unless an earlier attempt already has."""
         self._schema = rows.schema
         part = self.location / f"part={batch_no}"
         if not part.exists():
@@ -55,6 +56,7 @@ class VersionedTable:
         return self.location / f"version-{number:012d}"
 
     def latest(self) -> int | None:
+        """The number of the newest version; None before the first."""
         names = self.location.names("version-*")
         return int(names[-1].removeprefix("version-")) if names else None
 

@@ -73,6 +73,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def location(self, table: str) -> Location:
+        """Where the table lies or would lie. Invalid names are refused."""
         if not _TABLE_NAME.fullmatch(table):
             raise Refused(f"{table!r} is no valid table name: use letters, digits and _, and no digit first")
         return self.root / table

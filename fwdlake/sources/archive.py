@@ -42,7 +42,9 @@ class Archive:
         return self.table("directives")
 
     def decisions(self) -> DataFrame:
+        """The forwarding decisions of all observations, derived on the fly."""
         return to_decisions(self.observations(), self.directives())
 
     def latest_origins(self) -> DataFrame:
+        """The prefix origins of the most recent routing-table dump."""
         return prefix_origins(latest_dump(self.table("rib_lines")))

@@ -47,6 +47,7 @@ def _read_texts(folder: Location, extension: str, column: str) -> DataFrame:
 
 
 def read_subnets(spark: SparkSession, path: str | PathLike) -> DataFrame:
+    """A JSON listing of subnets, shaped like the archive's `subnets`."""
     columns = ("self_link", "ip_cidr_range", "external_ipv6_prefix", "internal_ipv6_prefix")
     return _read_array(spark, path, _SUBNETS).toDF(*columns)
 

@@ -76,6 +76,7 @@ def read_file_lines(spark: SparkSession, path: str | PathLike) -> DataFrame:
 
 
 def read_directive_lines(spark: SparkSession, path: str | PathLike, first_id: int = 0) -> DataFrame:
+    """One directive file, with the columns of the archive's `directive_lines`."""
     return read_file_lines(spark, path).withColumn("first_id", F.lit(first_id).cast("bigint"))
 
 
