@@ -6,8 +6,11 @@ import duckdb
 import pytest
 
 from fwdlake.cli.main import main
+from fwdlake.sources.archive import Archive
 from tests.builders import at, capture, directive_line, event_line, packed, rows_of, wide, write_capture_file
 
+INSERTED = json.loads(directive_line(probing_directive_id=7, near_ttl=255))
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -54,7 +57,9 @@ def test_from_capture_files_to_an_archive_and_a_query(run, spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "switches")), "previous_time", "switch_time") == [(at(2), at(3))]
 
 
-def test_from_older_captures_and_the_event_log_to_full_observations(run, warehouse, tmp_path):
+@pytest.fixture
+def older_run(tmp_path):
+    """The folder ~/old, with two capture databases, one of them badly named, and an event log."""
     (tmp_path / "old").mkdir()
     deltas = 1 | 4 << 6 | 63 << 12 | 3 << 18 | 2 << 24
     for name in ("fies-20250310T000000Z.duckdb", "fies-copy.duckdb"):
@@ -67,19 +72,25 @@ def test_from_older_captures_and_the_event_log_to_full_observations(run, warehou
                 database.execute(
                     "INSERT INTO fies VALUES (?, NULL, ?, ?, ?)", [pd_id, packed("192.0.2.1"), second, deltas]
                 )
-    inserted = json.loads(directive_line(probing_directive_id=7, near_ttl=255))
     log = [
-        event_line("PDBulkInsertionEvent", pds=[inserted]),
+        event_line("PDBulkInsertionEvent", pds=[INSERTED]),
         "deliberately broken",
         event_line("AgentConnectedEvent", 10, agent_id="a", remote_address="[2001:db8::1]:9"),
         event_line("CurrentStatusEvent", timestamp="2025-03-10T02:00:00.123456789+02:00", current_pd_count=1),
     ]
     (tmp_path / "old" / "events-1.jsonl").write_text("\r\n".join(log))
 
+
+def test_older_captures_are_exported_and_imported(run, spark, warehouse, older_run, tmp_path):
     assert run("export-legacy --folder ~/old --output ~/lite --ids 7") == 0
     assert run("import-legacy lite --export ~/lite") == 0
     assert sorted(rows_of(warehouse.read("lite"), "sequence_number", "capture_timestamp")) == [(0, at(5)), (1, at(20))]
 
+    assert run("export-legacy-samples --folder ~/old --output ~/samples --percents 1 100") == 0
+    assert [spark.read.parquet(f"{tmp_path}/samples/sample_{percent}").count() for percent in (1, 100)] == [0, 3]
+
+
+def test_older_captures_are_completed_from_the_event_log(run, warehouse, older_run):
     assert run("expand-legacy full --folder ~/old --events ~/old") == 0
     far = {"probe_ttl": 0, "reply_address": wide("192.0.2.1"), "sent_timestamp": at(17), "received_timestamp": at(18)}
     assert rows_of(warehouse.read("full"), "sequence_number", "source_address", "near_info", "far_info") == [
@@ -87,16 +98,44 @@ def test_from_older_captures_and_the_event_log_to_full_observations(run, warehou
     ]
     assert sorted(rows_of(warehouse.read("full_quarantine"), "reason")) == [("agent unknown",), ("no directive",)]
 
+    assert run("expand-legacy slim --slim --folder ~/old --events ~/old") == 0
+    assert rows_of(warehouse.read("slim"), "sequence_number", "near_probe_ttl") == [(2, 255)]
+    assert run("compute-legacy-decisions no_near_replies --folder ~/old --events ~/old") == 0
+    assert warehouse.read("no_near_replies").count() == 0
+
+
+def test_older_inputs_are_gathered_into_an_archive(run, spark, older_run, tmp_path):
+    (tmp_path / "ids.txt").write_text("7\n")
+    (tmp_path / "dump").write_text("|||||10.0.0.0/8|1\n")
+    inputs = "--legacy ~/old --events ~/old --id-lists ~/ids.txt --dump 2025-03-10 ~/dump"
+    assert run(f"gather --archive ~/archive {inputs}") == 0
+    archive = Archive(spark, tmp_path / "archive")
+    assert [len(rows_of(archive.table(name))) for name in ("legacy_captures", "event_lines", "rib_lines")] == [6, 4, 1]
+    assert ("ids", "7") in rows_of(archive.table("id_list_lines"))
+
+
+def test_the_event_log_is_loaded_and_followed(run, warehouse, older_run, tmp_path):
     def exported(folder):
         return [
             json.loads(line) for part in (tmp_path / folder).glob("part-*") for line in part.read_text().splitlines()
         ]
 
     assert run("load-event-directives inserted --events ~/old --jsonl ~/inserted") == 0
-    assert exported("inserted") == [inserted]
+    assert exported("inserted") == [INSERTED]
     assert rows_of(warehouse.read("inserted_quarantine"), "file_name", "line_no") == [("events-1.jsonl", 2)]
     assert run("load-statuses statuses --events ~/old --jsonl ~/statuses") == 0
     assert [status["timestamp"] for status in exported("statuses")] == ["2025-03-10T00:00:00.123456789Z"]
+    assert run("load-connections history --events ~/old") == 0
+    assert rows_of(warehouse.read("history")) == [("a", 1, at(10), None, wide("2001:db8::1"))]
+    assert run("follow connections live --folder ~/old") == 0
+    assert rows_of(warehouse.read("live"), "agent_id", "connects") == [("a", 1)]
+
+
+def test_every_query_is_listed_with_its_purpose(run, capsys):
+    assert run("list-queries") == 0
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert listed["fdh_switches"] == "List every change of next hop."
+    assert all(purpose.endswith(".") for purpose in listed.values())
 
 
 def test_an_event_folder_may_be_empty(run, warehouse):
