@@ -13,7 +13,7 @@ from fwdlake.functions.addresses import format_ip, ip_version, parse_ip, to_hex
 from fwdlake.functions.columns import computed_once
 from fwdlake.functions.text import UINT32_MAX, has_content, strip
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice
-from fwdlake.operators.skew import has_heavy_key, lookup_join
+from fwdlake.operators.skew import HeavyKeys, lookup_join
 from fwdlake.schemas import DIRECTIVE_COLUMNS
 
 ICMP, UDP, ICMPV6 = 1, 17, 58
@@ -194,7 +194,8 @@ def export_lines(directives: DataFrame) -> DataFrame:
         .withColumn("band", F.substring("shuffle", 1, 2))
     )
     # Crowded bands, such as those with very many directives for one probe, are sliced further.
-    crowded = has_heavy_key(exportable, ["near_ttl", "band"])
+    exportable = HeavyKeys(exportable, ["near_ttl", "band"]).with_tasks(exportable)
+    crowded = F.col("_tasks").isNotNull()
     finer = F.struct(F.when(crowded, F.col("shuffle")), F.when(crowded, position_slice("pd_id")))
     ordering = Ordering((), ("near_ttl", "band", "slice"), ("shuffle", "pd_id"))
     numbered = number_rows(exportable.withColumn("slice", finer), ordering, "line_no")

@@ -90,7 +90,7 @@ class Selection:
         # Hidden behind a column, the condition cannot be inferred for the rows and computed there after all.
         is_drawn = computed_once(in_sample("pd_id", self.directives.percent, self.directives.seed))
         drawn, drawn_count = materialize_counted(ids.withColumn("drawn", is_drawn).where("drawn").drop("drawn"))
-        if not may_broadcast(ids.sparkSession, drawn_count):
+        if not may_broadcast(drawn, drawn_count):
             return self
         return replace(self, directives=DirectiveChoice(drawn))
 

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable
+from itertools import count
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fwdlake.errors import Refused
+from fwdlake.locations import Location
+from fwdlake.session import temporarily
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
-    A cluster must name it in `spark.checkpoint.dir`. Only a local session may do without the setting.
+    A cluster must name it in `spark.checkpoint.dir`. Only a local session may do without the setting; it gets a
+    temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise Refused("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fwdlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -39,23 +47,55 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, also giving an aggregate of the rows without a second job."""
+def _measured(keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     seen = Observation()
-    kept = materialize(rows.observe(seen, measure.alias("value")))
+    kept = keep(rows.observe(seen, measure.alias("value")))
     return kept, seen.get["value"]
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, also giving an aggregate of the rows without a second job."""
+    return _measured(materialize, rows, measure)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, also giving the number of rows."""
     return materialize_measured(rows, F.count("*"))
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    # Once the table is committed nothing can need the shuffle files that led to it.
+    with temporarily(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def rewrite(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a written table, whose size Spark measures instead of estimating it.
+    """Like `materialize`, but as a Parquet table: compact, read by column, and of a size that Spark knows."""
+    return _written(rows, scratch_folder(rows.sparkSession))
 
-    Loops that join a result with itself need this, because their estimates grow without bound.
+
+class Scratch:
+    """Intermediate tables in a new part of the shared folder, which is removed when the `with` block ends.
+
+    What has to outlive the block must be kept with `rewrite` or `materialize` inside it.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Location(spark, scratch_folder(spark))
+        self._numbers = count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove_own()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        return _measured(self.store, rows, measure)
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        return self.store_measured(rows, F.count("*"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fwdlake.functions.times import MINUTE, period_no
 from fwdlake.operators.lineage import materialize, materialize_counted
-from fwdlake.operators.skew import heavy_key_hashes, lookup_join
+from fwdlake.operators.skew import HeavyKeys, lookup_join
 
 
 @dataclass(frozen=True)
@@ -119,12 +119,12 @@ def timelines(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tup
     # Sorting on a hash first settles nearly all comparisons without looking at the wide keys.
     ordering = Ordering(("_group", *keys), (), tuple(order))
     hashed = rows.withColumn("_group", F.xxhash64(*keys))
-    single = hashed.withColumn("copies", F.lit(1).cast("bigint"))
-    heavy_hashes = heavy_key_hashes(rows, keys)
-    if not heavy_hashes:
-        return single, ordering
-    is_heavy = F.col("_group").isin(heavy_hashes)
-    collapsed = materialize(hashed.where(is_heavy).groupBy(*hashed.columns).agg(F.count("*").alias("copies")))
-    whole = single.where(~is_heavy).withColumn("_slice", F.lit(None).cast("bigint"))
+    one = F.lit(1).cast("bigint")
+    heavy = HeavyKeys(rows, keys)
+    if not heavy:
+        return hashed.withColumn("copies", one), ordering
+    marked, is_heavy = heavy.with_tasks(hashed), F.col("_tasks").isNotNull()
+    collapsed = materialize(marked.where(is_heavy).groupBy(*hashed.columns).agg(F.count("*").alias("copies")))
+    whole = marked.where(~is_heavy).drop("_tasks").withColumns({"copies": one, "_slice": F.lit(None).cast("bigint")})
     sliced = collapsed.withColumn("_slice", period_no(order[0], MINUTE))
     return whole.unionByName(sliced), replace(ordering, slices=("_slice",))

@@ -4,51 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# Session settings, with their defaults: the most rows that may be broadcast, and the most rows of one key
-# that a single task should take.
-BROADCAST_ROWS = ("spark.fwdlake.broadcastRows", "1000000")
+from fwdlake.operators.lineage import materialize_counted
+
+# A session setting with its default: the most rows of one key that a single task should take.
 GROUP_ROWS = ("spark.fwdlake.groupRows", "200000")
 
 _HITS_OF_A_HEAVY_KEY = 100
-_MOST_HEAVY_KEYS = 10_000
-_MOST_SALTS = 1024
+_BROADCAST_HEAVY_KEYS = 1_000_000
+
 
+def _value_bytes(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return 8 + sum(_value_bytes(field.dataType) for field in kind)
+    return 32 if isinstance(kind, StringType | BinaryType | ArrayType) else 8
 
-def may_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether a table of this size is within the limit, in a session that has not switched broadcasts off."""
-    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return allowed and row_count <= int(spark.conf.get(*BROADCAST_ROWS))
+
+def may_broadcast(table: DataFrame, row_count: int) -> bool:
+    """Whether so many rows of this narrow table are within the session's broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return row_count * _value_bytes(table.schema) <= threshold
 
 
 def most_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(*GROUP_ROWS))
 
 
-def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` values of the keys with more rows than one task should take.
+class HeavyKeys:
+    """The keys with more rows than one task should take, as a table of any size. It is false if there are none.
 
-    Sizes are estimated in one pass. The estimate only decides how work is divided and never what a result
-    holds. Beyond the 10,000 heaviest keys, no key can have more than a ten-thousandth of the rows.
+    Sizes are estimated in one pass. The estimate only decides how work is divided and never what a result holds.
     """
-    group_rows = most_group_rows(rows.sparkSession)
-    hits = min(_HITS_OF_A_HEAVY_KEY, group_rows)
-    heavy = (
-        rows.select(*keys)
-        .sample(hits / group_rows, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= hits)
-        .orderBy(F.desc("count"))
-    )
-    return [row.key_hash for row in heavy.take(_MOST_HEAVY_KEYS)]
-
 
-def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the heavy keys of these rows."""
-    return F.xxhash64(*keys).isin(heavy_key_hashes(rows, keys))
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._types = {key: rows.schema[key].dataType for key in keys}
+        group_rows = most_group_rows(rows.sparkSession)
+        hits = min(_HITS_OF_A_HEAVY_KEY, group_rows)
+        self._table, self._count = materialize_counted(
+            rows.select(*keys)
+            .sample(hits / group_rows, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .count()
+            .where(F.col("count") >= hits)
+            .select("_key_hash", F.ceil(F.col("count") / hits).alias("_tasks"))
+        )
+
+    def __bool__(self) -> bool:
+        return self._count > 0
+
+    def with_tasks(self, rows: DataFrame) -> DataFrame:
+        """Add `_tasks`: how many tasks the row's key needs, or null if it is light."""
+        key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._types.items()))
+        table = F.broadcast(self._table) if self._count <= _BROADCAST_HEAVY_KEYS else self._table
+        return rows.withColumn("_key_hash", key_hash).join(table, "_key_hash", "left").drop("_key_hash")
 
 
 def lookup_join(
@@ -57,22 +68,20 @@ def lookup_join(
     """Join many rows to a narrow table with few rows per key, however unevenly the rows use the keys.
 
     The table is counted, unless `table_rows` already bounds its size, and broadcast only if it is small.
-    Otherwise both sides are shuffled, with the rows of heavy keys dealt out over many tasks that each get a
-    copy of the key's table rows. `how` is "inner", "left", "left_semi" or "left_anti".
+    Otherwise both sides are shuffled, with the rows of each heavy key dealt out over as many tasks as their number
+    calls for, which each get a copy of the key's table rows. `how` is "inner", "left", "left_semi" or "left_anti".
     """
-    if may_broadcast(rows.sparkSession, table.count() if table_rows is None else table_rows):
+    if may_broadcast(table, table.count() if table_rows is None else table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
-    heavy_hashes = heavy_key_hashes(rows, keys)
-    if not heavy_hashes:
+    heavy = HeavyKeys(rows, keys)
+    if not heavy:
         return rows.join(table, list(keys), how)
-    types = dict(rows.dtypes)
-    heavy = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).isin(heavy_hashes)
-    salts = min(_MOST_SALTS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    salts = F.coalesce("_tasks", F.lit(1))
     # The salt is the row's input partition: it separates even exact copies and is the same on a retry.
-    salt = F.when(heavy, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return salted.drop("_salt")
+    dealt = heavy.with_tasks(rows.withColumn("_salt", F.spark_partition_id()))
+    dealt = dealt.withColumn("_salt", F.col("_salt") % salts).drop("_tasks")
+    copied = heavy.with_tasks(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_tasks")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fwdlake.locations import Location
 from fwdlake.operators import graph
 from fwdlake.operators.asof import asof_join
-from fwdlake.operators.lineage import scratch_folder
+from fwdlake.operators.lineage import Scratch, rewrite, scratch_folder
 from fwdlake.operators.ordered import Ordering, number_rows, timelines, with_next, with_previous, with_running_total
-from fwdlake.operators.skew import lookup_join
+from fwdlake.operators.skew import HeavyKeys, lookup_join
 from fwdlake.session import temporarily
 from fwdlake.sinks.outputs import in_order
 from tests import brute_force
@@ -74,11 +75,18 @@ def test_lookup_join_equals_a_plain_join(spark, either_size):
 
 def test_a_table_over_the_limit_is_not_broadcast_and_its_heavy_key_is_spread(spark):
     rows = spark.range(0, 6400, 1, 64).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key"))
-    limits = {"spark.fwdlake.broadcastRows": "100", "spark.fwdlake.groupRows": "200", **FIXED_PARTITIONS}
-    with temporarily(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "1"}):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.fwdlake.groupRows": "200"}
+    with temporarily(spark, {**limits, **FIXED_PARTITIONS}):
         assert largest_partition_share(lookup_join(rows, spark.range(6400).toDF("key"), ["key"])) < 0.35
 
 
+def test_every_heavy_key_is_found_and_gets_tasks_for_its_size(spark):
+    rows = spark.range(0, 70000, 1, 8).select(F.least(F.floor(F.col("id") / 5), F.lit(12000)).alias("key"))
+    with temporarily(spark, {"spark.fwdlake.groupRows": "4"}):
+        tasks = HeavyKeys(rows, ["key"]).with_tasks(rows.distinct())
+        assert Counter(rows_of(tasks, "_tasks")) == {(2,): 12000, (2500,): 1}
+
+
 def test_an_ordered_write_spreads_exact_copies(spark):
     with temporarily(spark, FIXED_PARTITIONS):
         copies = spark.range(0, 6400, 1, 64).select((F.col("id") < 0).alias("key"))
@@ -141,3 +149,11 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
     assert first.rpartition("/")[0] in spark.sparkContext.getCheckpointDir()
+
+
+def test_scratch_tables_go_with_their_block_and_a_rewritten_result_stays(spark):
+    with Scratch(spark) as scratch:
+        step, step_count = scratch.store_counted(spark.range(5))
+        file, result = step.inputFiles()[0], rewrite(step)
+    assert not Location(spark, file).exists()
+    assert result.count() == step_count == 5
