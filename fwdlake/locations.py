@@ -75,9 +75,18 @@ class Location:
         with closing(self._fs.open(self._hadoop_path)) as stream:
             return all(stream.read() == byte for byte in magic)
 
-    def write_text(self, text: str) -> None:
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        self.require_existing()
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._fs.create(self._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
