@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.functions import strict_json as J
-from fwdlake.functions.columns import computed_once, quotient
+from fwdlake.functions.columns import quotient
 from fwdlake.functions.times import DAY, HOUR, MICROS, parse_rfc3339, period_start
-from fwdlake.model.events import LOG_ORDER, is_blank
+from fwdlake.model.events import LOG_ORDER, is_blank, with_envelope
 from fwdlake.operators.lineage import materialize_measured
 from fwdlake.operators.ordered import Ordering, with_previous
 
@@ -26,7 +26,7 @@ def audit(event_lines: DataFrame) -> DataFrame:
         .otherwise("typed")
     )
     return (
-        event_lines.withColumn("event", computed_once(J.parse_fields("line", "type variant, timestamp string")))
+        with_envelope(event_lines)
         .select(
             "file_name",
             "line_no",

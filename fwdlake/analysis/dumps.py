@@ -20,10 +20,7 @@ def _plain_time(value: Column, ahead_s: Column) -> Column:
 
 
 def normalized_record(http_ahead_s: int = 2 * HOUR) -> Column:
-    """A dump line without the known differences of the two routes; null if it is no JSON object.
-
-    Variants keep their keys sorted, so equal values give equal text.
-    """
+    """A dump line in canonical form without the known differences of the two routes; null if it is no JSON object."""
     ahead_s = F.when(F.col("side") == "http", http_ahead_s).otherwise(0)
 
     def probe_field(key: Column, value: Column) -> Column:
@@ -38,7 +35,7 @@ def normalized_record(http_ahead_s: int = 2 * HOUR) -> Column:
         )
 
     compared = F.map_filter(J.parse_members("line"), lambda key, _: key != "source_address")
-    return F.to_json(F.to_variant_object(F.transform_values(compared, field)))
+    return J.canonical_text(F.to_variant_object(F.transform_values(compared, field)))
 
 
 def compare(dump_lines: DataFrame, http_ahead_s: int = 2 * HOUR) -> DataFrame:
@@ -75,7 +72,8 @@ def first_mismatches(dump_lines: DataFrame, verdicts: DataFrame, http_ahead_s: i
 
 def _side_by_side(dump_lines: DataFrame, record: Column) -> DataFrame:
     return (
-        dump_lines.where(F.col("side").isin(*SIDES))
+        J.prepared(dump_lines)
+        .where(F.col("side").isin(*SIDES))
         .select("dump_name", "line_no", "side", record.alias("record"))
         .groupBy("dump_name", "line_no")
         .agg(*(F.max(F.when(F.col("side") == side, F.col("record"))).alias(side) for side in SIDES))

@@ -1,15 +1,16 @@
 """JSON parsing that neither repairs nor converts.
 
 Spark's parser ignores text after the first value and turns 7 into "7". Here a line must be exactly one object, and
-a field that may have any type stays a variant until it is asked for with the type that it really has. A variant
-that holds an object with a repeated key is ambiguous and makes its line unreadable.
+a field that may have any type stays a variant until it is asked for with the type that it really has. Of a
+repeated key the last counts, at any depth, in lines that have been through `prepared`.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.functions.columns import as_column, let
@@ -17,17 +18,28 @@ from fwdlake.functions.columns import as_column, let
 _MEMBERS = "map<string, variant>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# A key that no line can know, and so cannot forge.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
+_STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
+
+
+def prepared(lines: DataFrame) -> DataFrame:
+    """The same lines, in a session whose variants accept repeated keys. Spark has no parser option for that."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lines
+
 
 def _only_object(line: Column | str, shape: str) -> Column:
-    # Anything before or after the object breaks the wrapper or adds a second item to it.
-    wrapped = F.concat(F.lit('{"line_items":['), as_column(line), F.lit('],"line_closed":true}'))
-    return let(
-        F.from_json(wrapped, f"line_items array<{shape}>, line_closed boolean, corrupt string", _STRICT),
-        lambda parsed: F.when(
-            parsed["corrupt"].isNull() & parsed["line_closed"] & (F.size(parsed["line_items"]) == 1),
-            F.get(parsed["line_items"], 0),
-        ),
-    )
+    # Only if the line is exactly one value does the seal come right after it, as the second and last item.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(line), F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def first_if_sealed(parsed: Column) -> Column:
+        items = parsed[_SEAL]
+        is_sealed = (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+        return F.when(parsed["corrupt"].isNull() & is_sealed, F.get(items, 0))
+
+    return let(F.from_json(wrapped, f"{_SEAL} array<{shape}>, corrupt string", _STRICT), first_if_sealed)
 
 
 def parse_fields(line: Column | str, fields: str) -> Column:
@@ -35,7 +47,7 @@ def parse_fields(line: Column | str, fields: str) -> Column:
 
     Numbers and structs take only values of their own type. A string field takes any value, as its JSON text.
     """
-    return _only_object(line, f"struct<{fields}>")
+    return _only_object(line, f"struct<{fields}, {_SEAL} boolean>")
 
 
 def parse_members(line: Column | str) -> Column:
@@ -87,3 +99,19 @@ def member_ignoring_case(members: Column, name: str) -> Column:
     """The last member that has this lower-case name, however it is capitalised."""
     named = F.filter(F.map_entries(members), lambda member: F.lower(member["key"]) == name)
     return F.try_element_at(named, F.lit(-1))["value"]
+
+
+def canonical_text(value: Column) -> Column:
+    """A variant as JSON text in which equal values are equal texts: keys are sorted, and 1e2 is 100."""
+
+    def plain(token: Column) -> Column:
+        decimals = (token.try_cast(f"decimal(38, {scale})") for scale in (0, 19, 37))
+        exact = (F.when(d.cast("double") == token.try_cast("double"), F.to_json(d.cast("variant"))) for d in decimals)
+        return F.when(token.rlike(r"\A-?\d.*(E|\.0\z)"), F.coalesce(*exact, token)).otherwise(token)
+
+    def with_plain_numbers(text: Column) -> Column:
+        # Only numbers that were read as doubles stand out: they come back with an exponent or end in ".0".
+        tokens = F.regexp_extract_all(text, F.lit(_STRING_NUMBER_OR_REST), 0)
+        return F.when(text.rlike(r"\dE|\.0[,}\]]"), F.array_join(F.transform(tokens, plain), "")).otherwise(text)
+
+    return let(F.to_json(value), with_plain_numbers)

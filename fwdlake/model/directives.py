@@ -59,6 +59,13 @@ def _half_words(fields: Column) -> Column:
     return F.coalesce(*choices)
 
 
+def _lowered(text: Column) -> Column:
+    """JSON text in lower case, including the capitals A to Z that are written as escapes."""
+    up_to_o = F.regexp_replace(F.lower(text), r"(\\u00)4(?=[1-9a-f])", r"$1\6")
+    up_to_z = F.regexp_replace(up_to_o, r"(\\u00)5(?=[0-9a])", r"$1\7")
+    return F.when(text.contains("\\u00"), up_to_z).otherwise(F.lower(text))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace `line` by the directive it describes and by the `reason` to refuse it, null for a good line.
 
@@ -76,8 +83,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("half_words").isNull(), "protocol")
     )
     return (
-        lines.withColumn("text", strip("line"))
-        .withColumn("lowered", F.lower("text"))
+        J.prepared(lines)
+        .withColumn("text", strip("line"))
+        .withColumn("lowered", _lowered(F.col("text")))
         .withColumn("fields", computed_once(J.parse_fields("lowered", _FIELDS)))
         .withColumn("members", computed_once(F.when(has_capitals, J.parse_members("text"))))
         .withColumn("agent_id", J.as_string(agent))

@@ -54,10 +54,16 @@ def is_blank() -> Column:
     return F.btrim("line", F.lit(" \t\r")) == ""
 
 
+def with_envelope(lines: DataFrame) -> DataFrame:
+    """Add the struct `event` with any line's `type` and `timestamp`; it is null unless the line is one JSON object."""
+    envelope = J.parse_fields("line", "type variant, timestamp string")
+    return J.prepared(lines).withColumn("event", computed_once(envelope))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor exactly one readable JSON object."""
-    parsed = lines.where(~is_blank()).withColumn("event", computed_once(J.parse_fields("line", "pds variant")))
-    return parsed.where(F.col("event").isNull()).select(*LOG_ORDER, F.lit("malformed").alias("reason"), "line")
+    """The lines that are neither blank nor exactly one JSON object."""
+    malformed = with_envelope(lines.where(~is_blank())).where(F.col("event").isNull())
+    return malformed.select(*LOG_ORDER, F.lit("malformed").alias("reason"), "line")
 
 
 def events_of(lines: DataFrame, types: Sequence[str], fields: str) -> DataFrame:
@@ -65,7 +71,8 @@ def events_of(lines: DataFrame, types: Sequence[str], fields: str) -> DataFrame:
     # A line can only have a type that it spells out or writes with escapes, so most need no parsing.
     worth_parsing = reduce(or_, (F.col("line").contains(text) for text in (*types, "\\u")))
     return (
-        lines.where(worth_parsing)
+        J.prepared(lines)
+        .where(worth_parsing)
         .withColumn("event", computed_once(J.parse_fields("line", f"type string, {fields}")))
         .where(F.col("event.type").isin(*types))
     )
