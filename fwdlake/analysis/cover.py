@@ -17,7 +17,7 @@ from fwdlake.functions.addresses import widen
 from fwdlake.functions.columns import total
 from fwdlake.functions.times import DAY, HOUR, period_no, period_start
 from fwdlake.model.observations import join_directives
-from fwdlake.operators.lineage import materialize, materialize_counted, materialize_measured, rewrite
+from fwdlake.operators.lineage import Scratch, materialize, materialize_counted, materialize_measured
 from fwdlake.operators.skew import lookup_join
 from fwdlake.operators.totals import per_group_and_total
 from fwdlake.schemas import DIRECTIVE_COLUMNS
@@ -141,7 +141,7 @@ def decay(observations: DataFrame, directives: DataFrame, window_s: int = 6 * HO
     )
 
 
-def _without_redundancy(options: DataFrame) -> tuple[DataFrame, int]:
+def _without_redundancy(options: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Thin out a cover, given as (`handle`, `pd_id`), until each member is the only way to some handle.
 
     In each pass every open handle names its option with the most open handles, and directives that nobody names
@@ -165,17 +165,18 @@ def _without_redundancy(options: DataFrame) -> tuple[DataFrame, int]:
         needed, needed_count = materialize_counted(sole.where(F.col("ways") == 1).select("pd_id").distinct())
         kept, kept_count = kept.union(needed), kept_count + needed_count
         closed = _of_directives(options, needed, needed_count).select("handle").distinct()
-        options = rewrite(lookup_join(options, closed, ["handle"], "left_anti", option_count))
+        options = scratch.store(lookup_join(options, closed, ["handle"], "left_anti", option_count))
 
 
 def minimal_cover(occurring: DataFrame, directives: DataFrame) -> DataFrame:
     """A cover without redundant members that is never larger than the `picks`, with each member's handle count."""
     occurring = materialize(occurring)
     options = occurring.select("handle", "pd_id")
-    selected, size = _without_redundancy(options)
     picked, pick_count = materialize_counted(picks(occurring))
-    if size > pick_count:
-        selected, size = _without_redundancy(_of_directives(options, picked, pick_count))
+    with Scratch(occurring.sparkSession) as scratch:
+        selected, size = _without_redundancy(options, scratch)
+        if size > pick_count:
+            selected, size = _without_redundancy(_of_directives(options, picked, pick_count), scratch)
     require_complete(occurring, selected)
     yields = _of_directives(options, selected, size).groupBy("pd_id").agg(F.count("*").alias("yielded_handles"))
     return join_directives(yields, directives, ["agent_id"]).select("pd_id", "agent_id", "yielded_handles")

@@ -7,17 +7,15 @@ shuffle, so a node with a large share of all edges never lands in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from fwdlake.functions.columns import total
-from fwdlake.operators.lineage import materialize, materialize_counted, materialize_measured, rewrite
-from fwdlake.operators.skew import lookup_join, most_group_rows
-from fwdlake.tasks.cycles import label_circles
+from fwdlake.operators.lineage import Scratch, materialize, materialize_counted, materialize_measured
+from fwdlake.operators.skew import lookup_join
 
 _ENDS = ("source", "target")
 
@@ -54,7 +52,7 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contractions(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+def _contractions(edges: DataFrame, scratch: Scratch) -> Iterator[tuple[DataFrame, int]]:
     """Shrink the graph until no edge is left, giving each pass's (`node`, `label`) and its number of nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself,
@@ -69,14 +67,16 @@ def _contractions(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         yield labels, node_count
         ends = ("source_label", "target_label")
         merged = _with_end_labels(edges, labels, node_count).select(F.least(*ends), F.greatest(*ends)).toDF(*_ENDS)
-        edges = rewrite(merged.where(F.col("source") != F.col("target")).distinct())
+        edges = scratch.store(merged.where(F.col("source") != F.col("target")).distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its `component`, ignoring direction, and the component's `size`."""
     edges = materialize(edges.select(*_ENDS))
     roots, root_count = edges.toDF("node", "root").limit(0), 0
-    for labels, node_count in reversed(list(_contractions(edges))):
+    with Scratch(edges.sparkSession) as scratch:
+        passes = list(_contractions(edges, scratch))
+    for labels, node_count in reversed(passes):
         traced = lookup_join(labels, roots.toDF("label", "root"), ["label"], "left", root_count)
         roots, root_count = traced.select("node", F.coalesce("root", "label").alias("root")), node_count
     roots = materialize(roots)
@@ -87,21 +87,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that some origin reaches, with the `distance` in edges and the smallest `origin` that close."""
     edges = materialize(edges)
-    reached, frontier_size = materialize_counted(
-        origins.select("node").distinct().select("node", F.lit(0).alias("distance"), F.col("node").alias("origin"))
-    )
-    distance = 0
+    frontier, frontier_size = materialize_counted(origins.select("node", F.col("node").alias("origin")).distinct())
+    rings = [frontier.withColumn("distance", F.lit(0))]
     while frontier_size:
-        frontier = reached.where(F.col("distance") == distance).withColumnRenamed("node", "source")
-        onward = lookup_join(edges, frontier, ["source"], table_rows=frontier_size).select(
-            "target", F.col("distance") + 1, "origin"
-        )
-        distance += 1
-        best = reached.union(onward).groupBy("node").agg(F.min(F.struct("distance", "origin")).alias("best"))
-        reached, frontier_size = materialize_measured(
-            best.select("node", "best.*"), F.count_if(F.col("distance") == distance)
+        stepped, step_count = materialize_counted(
+            lookup_join(edges, frontier.withColumnRenamed("node", "source"), ["source"], table_rows=frontier_size)
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.min("origin").alias("origin"))
         )
-    return reached
+        # Only the new ring is stored. The earlier ones are just scanned for the nodes that it has to leave out.
+        known = lookup_join(reduce(DataFrame.union, rings).select("node"), stepped, ["node"], "left_semi", step_count)
+        frontier, frontier_size = materialize_counted(lookup_join(stepped, known, ["node"], "left_anti", step_count))
+        rings.append(frontier.withColumn("distance", F.lit(len(rings))))
+    return reduce(DataFrame.union, rings).select("node", "distance", "origin")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -149,37 +147,38 @@ def _smallest_either_way(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     return known.groupBy(*graph, F.col("source").alias("node")).agg(F.struct(upstream, downstream).alias("label"))
 
 
-def _circles_by_propagation(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """A node whose two labels agree shares a component with that label. Edges between nodes with different
-    labels lie on no circle, so each pass settles some components and cuts the rest of the graph apart."""
-    members = edges.toDF(*graph, "node", "component").limit(0)
-    while not edges.isEmpty():
-        labels, node_count = materialize_counted(_smallest_either_way(edges, graph))
-        alike = _with_end_labels(edges, labels, node_count, graph).where(F.col("source_label") == F.col("target_label"))
-        settled = F.col("source_label.upstream") == F.col("source_label.downstream")
-        members = members.union(alike.where(settled).select(*graph, "source", "source_label.upstream").distinct())
-        edges = rewrite(alike.where(~settled).select(*edges.columns))
-    return members
+def _trimmed(edges: DataFrame, graph: Sequence[str], scratch: Scratch) -> tuple[DataFrame, int]:
+    """Peel off nodes that lack in-edges or out-edges, and so lie on no circle, for as long as that pays."""
+    edges, edge_count = scratch.store_counted(edges)
+    while edges_before := edge_count:
+        is_passed_through = F.bool_or("forward") & ~F.bool_and("forward")
+        nodes = _both_ways(edges, graph).groupBy(*graph, "source").agg(is_passed_through.alias("inner"))
+        inner, inner_count = materialize_counted(nodes.where("inner").drop("inner"))
+        for end in _ENDS:
+            edges = lookup_join(edges, inner.toDF(*graph, end), [*graph, end], "left_semi", inner_count)
+        edges, edge_count = scratch.store_counted(edges.select(*graph, *_ENDS))
+        if edge_count > 0.9 * edges_before:
+            break
+    return edges, edge_count
 
 
 def strong_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """In each of many graphs: every `node` on a circle, with its strongly connected `component` and its `size`.
 
-    Graphs with few enough edges are solved whole inside a task, the others by passes over the whole cluster.
+    Labels are propagated both ways over what trimming leaves. A node whose two labels agree shares a component with
+    that label. Edges between nodes with different labels lie on no circle, so each pass settles some components and
+    cuts the rest of the graph apart.
     """
-    edges = materialize(edges.select(*graph, "source", "target"))
-    large, large_count = materialize_counted(
-        edges.groupBy(*graph).count().where(F.col("count") > most_group_rows(edges.sparkSession)).drop("count")
-    )
-    schema = edges.toDF(*graph, "node", "component").schema
-    members = (
-        lookup_join(edges, large, graph, "left_anti", large_count)
-        .repartition(*graph)
-        .sortWithinPartitions(*graph)
-        .mapInArrow(partial(label_circles, schema=to_arrow_schema(schema)), schema)
-    )
-    if large_count:
-        members = members.union(
-            _circles_by_propagation(lookup_join(edges, large, graph, "left_semi", large_count), graph)
-        )
-    return _with_sizes(members, graph)
+    columns = [*graph, *_ENDS]
+    members = edges.select(*columns).toDF(*graph, "node", "component").limit(0)
+    is_alike = F.col("source_label") == F.col("target_label")
+    is_settled = F.col("source_label.upstream") == F.col("source_label.downstream")
+    with Scratch(edges.sparkSession) as scratch:
+        edges, edge_count = _trimmed(edges.select(*columns), graph, scratch)
+        while edge_count:
+            labels, node_count = materialize_counted(_smallest_either_way(edges, graph))
+            alike = _with_end_labels(edges, labels, node_count, graph).where(is_alike)
+            settled = alike.where(is_settled).select(*graph, "source", "source_label.upstream").distinct()
+            members = members.union(settled)
+            edges, edge_count = _trimmed(alike.where(~is_settled).select(*columns), graph, scratch)
+        return _with_sizes(members, graph)
