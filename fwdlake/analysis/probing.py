@@ -13,7 +13,7 @@ from fwdlake.model.events import insertion_items
 from fwdlake.model.observations import join_directives, with_replies
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.ordered import timelines, with_previous
-from fwdlake.operators.skew import lookup_join
+from fwdlake.operators.skew import grid_join, lookup_join
 from fwdlake.operators.totals import per_group_and_total
 from fwdlake.schemas import FLOW
 
@@ -136,7 +136,7 @@ def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
         "last_shared": F.max("capture_time"),
     }
     pairs = (
-        lower.join(upper, ["probe", "capture_time"])
+        grid_join(lower, upper, ["probe", "capture_time"])
         .groupBy("pd_id", "upper_pd_id")
         .agg(*(measure.alias(name) for name, measure in shared.items()))
     )
@@ -148,27 +148,23 @@ def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
 def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, within_s: int = 300) -> DataFrame:
     """How often a far reply equals the closest near reply of the same flow one TTL further.
 
-    Both kinds of reply to a probe are sorted together in slices of time. Near replies close to a slice's edge are
-    copied into the neighbouring slice, so no task needs a whole flow.
+    Replies are counted per probe, time and address, however many directives sent that probe, and then sorted in slices
+    of time. Near replies close to a slice's edge are copied into the neighbouring slice, so no task needs a whole flow.
     """
     sharing, directive_count = materialize_counted(_with_shared_probes(directives, FLOW))
     reach = within_s * MICROS
     width = max(12 * reach, MICROS)
-    time, is_far = F.col("time"), F.col("asker").isNotNull()
+    time, is_far = F.col("time"), F.col("is_far")
     sides = F.array(
-        F.struct(
-            F.col("near_probe").alias("probe"),
-            F.lit(None).cast("bigint").alias("asker"),
-            F.col("near_addr").alias("address"),
-        ),
-        F.struct(F.col("far_probe").alias("probe"), F.col("pd_id").alias("asker"), F.col("far_addr").alias("address")),
+        F.struct(F.lit(False).alias("is_far"), F.col("near_probe").alias("probe"), F.col("near_addr").alias("address")),
+        F.struct(F.lit(True).alias("is_far"), F.col("far_probe").alias("probe"), F.col("far_addr").alias("address")),
     )
     margin = F.when(is_far, 0).otherwise(reach)
     replies = (
         lookup_join(with_replies(observations), sharing, ["pd_id"], table_rows=directive_count)
         .select(F.unix_micros("capture_time").alias("time"), F.inline(sides))
         .dropna(subset=["probe", "address"])
-        .groupBy("probe", "time", "asker", "address")
+        .groupBy("probe", "time", is_far, "address")
         .agg(F.count("*").alias("rows"))
         .withColumn("slice", F.explode(F.sequence(quotient(time - margin, width), quotient(time + margin, width))))
     )
@@ -186,7 +182,7 @@ def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, withi
         replies.withColumn("earlier", closest_near_reply(time.asc(), is_far, F.desc("address")))
         .withColumn("later", closest_near_reply(time.desc(), is_far, F.desc("address")))
         .where(is_far & partner.isNotNull())
-        .groupBy(F.col("asker").alias("pd_id"))
+        .groupBy(F.col("probe").alias("far_probe"))
         .agg(
             F.sum("rows").alias("paired_rows"),
             total("rows", partner["address"] == F.col("address")).alias("agreeing_rows"),
@@ -195,8 +191,10 @@ def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, withi
     far_rows = (
         with_replies(observations).dropna(subset=["far_addr"]).groupBy("pd_id").agg(F.count("*").alias("far_rows"))
     )
+    askers = sharing.select("far_probe", "agent_id", "near_ttl").dropna().distinct()
     return (
-        lookup_join(far_rows.join(paired, "pd_id", "left"), sharing, ["pd_id"], table_rows=directive_count)
+        lookup_join(far_rows, sharing, ["pd_id"], table_rows=directive_count)
+        .unionByName(paired.join(askers, "far_probe"), allowMissingColumns=True)
         .groupBy("agent_id", "near_ttl")
         .agg(*(total(name).alias(name) for name in ("far_rows", "paired_rows", "agreeing_rows")))
     )

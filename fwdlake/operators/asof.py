@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fwdlake.functions.times import HOUR, period_no
-from fwdlake.operators.lineage import materialize_counted
+from fwdlake.operators.lineage import materialize_counted, reusable
 from fwdlake.operators.skew import lookup_join, most_group_rows
 
 
@@ -34,7 +34,7 @@ def asof_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: st
     No task sees a whole key: time is cut into slices, and the rows of one key and slice, a cell, are dealt out over
     as many lanes as their number calls for. Each lane gets a copy of the cell's changes.
     """
-    cell = [*keys, "_slice"]
+    rows, cell = reusable(rows), [*keys, "_slice"]
     probes = rows.withColumns({"_slice": period_no(time, slice_s), "_time": F.col(time), "_is_probe": F.lit(True)})
     changes = changes.select(*keys, period_no("since", slice_s).alias("_slice"), F.col("since").alias("_time"), "state")
     lanes_needed = F.ceil(F.count("*") / most_group_rows(rows.sparkSession))

@@ -47,6 +47,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to pass over several times: materialized if making them takes a shuffled join."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return materialize(rows) if "SortMergeJoin" in plan or "ShuffledHashJoin" in plan else rows
+
+
 def _measured(keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     seen = Observation()
     kept = keep(rows.observe(seen, measure.alias("value")))
@@ -63,10 +69,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     # Once the table is committed nothing can need the shuffle files that led to it.
     with temporarily(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -91,8 +97,8 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         self._folder.remove_own()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        return _written(rows, f"{self._folder}/{next(self._numbers)}", partition_by)
 
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         return _measured(self.store, rows, measure)

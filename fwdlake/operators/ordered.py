@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fwdlake.functions.times import MINUTE, period_no
-from fwdlake.operators.lineage import materialize, materialize_counted
+from fwdlake.operators.lineage import materialize, materialize_counted, reusable
 from fwdlake.operators.skew import HeavyKeys, lookup_join
 
 
@@ -116,6 +116,7 @@ def timelines(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tup
     Light groups stay whole. In heavy groups equal rows collapse into one, and the rest is sliced by the
     minute. The column `copies` tells how many rows each one stands for.
     """
+    rows = reusable(rows)
     # Sorting on a hash first settles nearly all comparisons without looking at the wide keys.
     ordering = Ordering(("_group", *keys), (), tuple(order))
     hashed = rows.withColumn("_group", F.xxhash64(*keys))

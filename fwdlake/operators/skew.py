@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ def most_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(*GROUP_ROWS))
 
 
+def _broadcast_if_few(heavy_keys: DataFrame, key_count: int) -> DataFrame:
+    """Shuffling rows to their heavy key is what has to be avoided, so these tables have a limit of their own."""
+    return F.broadcast(heavy_keys) if key_count <= _BROADCAST_HEAVY_KEYS else heavy_keys
+
+
 class HeavyKeys:
     """The keys with more rows than one task should take, as a table of any size. It is false if there are none.
 
@@ -58,7 +64,7 @@ class HeavyKeys:
     def with_tasks(self, rows: DataFrame) -> DataFrame:
         """Add `_tasks`: how many tasks the row's key needs, or null if it is light."""
         key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._types.items()))
-        table = F.broadcast(self._table) if self._count <= _BROADCAST_HEAVY_KEYS else self._table
+        table = _broadcast_if_few(self._table, self._count)
         return rows.withColumn("_key_hash", key_hash).join(table, "_key_hash", "left").drop("_key_hash")
 
 
@@ -84,6 +90,30 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many on both sides.
+
+    The pairs of such a key form a grid. Its rows and columns are cut into bands, and each task gets one crossing.
+    """
+    band_rows = math.isqrt(most_group_rows(left.sparkSession))
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    bands = F.array(*(F.ceil(F.count_if(F.col("_is_left") == side) / band_rows) for side in (True, False)))
+    grids = sides.groupBy(*keys).agg(bands.alias("_bands"))
+    grids, grid_count = materialize_counted(grids.where(F.col("_bands")[0] * F.col("_bands")[1] > 1))
+
+    def crossings(rows: DataFrame, own: int, other: int) -> DataFrame:
+        own_bands, other_bands = (F.coalesce(F.col("_bands")[side], F.lit(1)) for side in (own, other))
+        return (
+            rows.join(_broadcast_if_few(grids, grid_count), list(keys), "left")
+            .withColumn(f"_band_{own}", F.pmod(F.xxhash64(*rows.columns), own_bands))
+            .withColumn(f"_band_{other}", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+            .drop("_bands")
+        )
+
+    crossing = ["_band_0", "_band_1"]
+    return crossings(left, 0, 1).join(crossings(right, 1, 0), [*keys, *crossing]).drop(*crossing)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small or unsplittable files over the cluster before costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

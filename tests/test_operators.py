@@ -13,7 +13,7 @@ from fwdlake.operators import graph
 from fwdlake.operators.asof import asof_join
 from fwdlake.operators.lineage import Scratch, rewrite, scratch_folder
 from fwdlake.operators.ordered import Ordering, number_rows, timelines, with_next, with_previous, with_running_total
-from fwdlake.operators.skew import HeavyKeys, lookup_join
+from fwdlake.operators.skew import HeavyKeys, grid_join, lookup_join
 from fwdlake.session import temporarily
 from fwdlake.sinks.outputs import in_order
 from tests import brute_force
@@ -87,6 +87,15 @@ def test_every_heavy_key_is_found_and_gets_tasks_for_its_size(spark):
         assert Counter(rows_of(tasks, "_tasks")) == {(2,): 12000, (2500,): 1}
 
 
+def test_grid_join_equals_a_plain_join_and_spreads_the_pairs_of_one_key(spark):
+    left = frame(spark, "key a", [(0 if a < 90 else a, a) for a in range(100)])
+    right = frame(spark, "key b", [(0 if b < 50 else b, b) for b in range(95)])
+    with temporarily(spark, {"spark.fwdlake.groupRows": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with temporarily(spark, FIXED_PARTITIONS):
+            assert largest_partition_share(grid_join(left, right, ["key"])) < 0.35
+        assert Counter(rows_of(grid_join(left, right, ["key"]))) == Counter(rows_of(left.join(right, "key")))
+
+
 def test_an_ordered_write_spreads_exact_copies(spark):
     with temporarily(spark, FIXED_PARTITIONS):
         copies = spark.range(0, 6400, 1, 64).select((F.col("id") < 0).alias("key"))
@@ -125,7 +134,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_size):
     assert set(rows_of(found, "node", "component", "size")) == brute_force.components(edges)
 
 
-def test_strong_components_of_small_and_large_graphs(spark, either_size):
+def test_strong_components_equal_brute_force(spark, either_size):
     random = Random(3)
     graphs = {
         "joined circles": [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 6), (6, 4), (6, 0)],

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fwdlake.analysis import sequences
-from fwdlake.model.events import inserted_directives
+from fwdlake.model.events import connection_events, inserted_directives, with_source_address
 from fwdlake.model.selection import DirectiveChoice, Selection
 from fwdlake.sources.archive import Archive
 from tests.builders import at
@@ -62,6 +63,20 @@ def test_switches_of_a_stored_table_take_one_shuffle_and_one_sort(archive, wareh
     assert (used.count("Exchange"), used.count("Sort")) == (1, 1)
 
 
+@pytest.mark.parametrize("work", ["sequences", "as-of join"])
+def test_a_shuffled_join_with_the_directives_runs_once_under(spark, archive, as_if_huge, work):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(agent_id):
+        passes.add(1)
+        return agent_id
+
+    decisions = archive.decisions().withColumn("agent_id", F.udf(counted, "string")("agent_id"))
+    connections = connection_events(archive.table("event_lines"))
+    (sequences.switches(decisions) if work == "sequences" else with_source_address(decisions, connections)).toArrow()
+    assert 0 < passes.value <= archive.decisions().count()
+
+
 def test_a_line_is_parsed_once_and_without_python(archive, plan_of):
     plan = plan_of(inserted_directives(archive.table("event_lines")).where("near_ttl > 3"))
     assert plan.count("from_json(") == 1
