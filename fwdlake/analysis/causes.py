@@ -1,10 +1,12 @@
 """Tracing changes of next hop back to what caused them.
 
 A change is a directive getting another far address behind the same near address, so load balancing by flow never
-shows as one. Within a window of time, each change gets the first explanation that fits:
+shows as one. The changes of one flow that follow each other without a long pause form an episode, wherever the clock
+stands. An episode is reported in the window of time in which it begins. Each change gets the first explanation that
+fits:
 
 * `load_balancer`: its router changes next hop on a third or more of all steps anyway;
-* otherwise it is traced up its flow to the change with the lowest TTL, its root, and blamed on
+* otherwise it is traced up its flow to the change of its episode with the lowest TTL, its root, and blamed on
 * `agent`: the agent connected anew and saw roots at far more routers than it does in other windows;
 * `network`: several agents saw roots at far more routers of one AS than in other windows;
 * `router`: the router at the root.
@@ -19,7 +21,7 @@ from fwdlake.analysis.interdomain import with_origins
 from fwdlake.analysis.sequences import is_switch, steps
 from fwdlake.functions.addresses import format_ip
 from fwdlake.functions.columns import total
-from fwdlake.functions.times import HOUR, period_start
+from fwdlake.functions.times import HOUR, add_seconds, period_no, period_start
 from fwdlake.model.observations import fully_answered, join_directives
 from fwdlake.model.routes import UNROUTED
 from fwdlake.operators.lineage import materialize, materialize_counted
@@ -27,12 +29,12 @@ from fwdlake.operators.skew import lookup_join
 from fwdlake.schemas import FLOW
 
 
-def _changes(observations: DataFrame, directives: DataFrame, window_s: int) -> DataFrame:
-    """The changes per directive, near address and window, and whether that router is `balancing` by packet."""
+def _changes(observations: DataFrame, directives: DataFrame, pause_s: int) -> DataFrame:
+    """The changes per directive, near address and period of `pause_s`, and whether that router is `balancing`."""
     rows, _ = steps(fully_answered(observations), ["near_addr", "pd_id"])
-    window_of_change = F.when(is_switch(), period_start("capture_time", window_s))
+    period_of_change = F.when(is_switch(), period_no("capture_time", pause_s))
     tallies, tally_count = materialize_counted(
-        rows.groupBy("near_addr", "pd_id", window_of_change.alias("window_start")).agg(
+        rows.groupBy("near_addr", "pd_id", period_of_change.alias("period")).agg(
             (F.sum("copies") - F.count_if(F.col("previous").isNull())).alias("steps"),
             F.count_if(is_switch()).alias("switches"),
             F.min("capture_time").alias("first_switch"),
@@ -45,13 +47,26 @@ def _changes(observations: DataFrame, directives: DataFrame, window_s: int) -> D
     return join_directives(changes, directives, [*FLOW, "near_ttl"])
 
 
-def _with_roots(changes: DataFrame) -> DataFrame:
+def _with_roots(changes: DataFrame, pause_s: int, window_s: int) -> DataFrame:
+    """Add the `root` and `window_start` of each change's episode.
+
+    Changes in one period of the pause's length always share an episode, so only periods have to be put in order.
+    """
     changes, change_count = materialize_counted(changes)
-    flow_window = [*FLOW, "window_start"]
-    nearest = F.min(F.struct("near_ttl", "near_addr"))["near_addr"]
-    roots = changes.where(~F.col("balancing")).groupBy(*flow_window).agg(nearest.alias("root"))
-    rooted = lookup_join(changes, roots, flow_window, "left", change_count)
-    return rooted.withColumn("root", F.when(F.col("balancing"), F.col("near_addr")).otherwise(F.col("root")))
+    in_time, of_episode = Window.partitionBy(*FLOW).orderBy("period"), Window.partitionBy(*FLOW, "episode")
+    nearest = F.min(F.struct("near_ttl", "near_addr")).alias("nearest")
+    periods = (
+        changes.where(~F.col("balancing"))
+        .groupBy(*FLOW, "period")
+        .agg(nearest, F.min("first_switch").alias("begin"), F.max("last_switch").alias("end"))
+        .withColumn("after_pause", F.col("begin") > add_seconds(F.lag("end").over(in_time), pause_s))
+        .withColumn("episode", F.count_if("after_pause").over(in_time))
+        .select(*FLOW, "period", *(F.min(name).over(of_episode).alias(name) for name in ("nearest", "begin")))
+    )
+    root = F.when(F.col("balancing"), F.col("near_addr")).otherwise(F.col("nearest.near_addr"))
+    begin = F.when(F.col("balancing"), F.col("first_switch")).otherwise(F.col("begin"))
+    rooted = lookup_join(changes, periods, [*FLOW, "period"], "left", change_count)
+    return rooted.withColumns({"root": root, "window_start": period_start(begin, window_s)}).drop("nearest", "begin")
 
 
 def _surges(changes: DataFrame, suspect: str, least_routers: int, factor: float) -> DataFrame:
@@ -76,16 +91,15 @@ def locate_causes(
     origins: DataFrame,
     connections: DataFrame,
     window_s: int = HOUR,
+    pause_s: int = HOUR // 2,
     least_routers: int = 3,
     surge_factor: float = 2.5,
 ) -> DataFrame:
     """A row per window and cause, with how far its effects reached. Every change counts under exactly one cause."""
-    changes = materialize(
-        with_origins(_with_roots(_changes(observations, directives, window_s)), origins, {"root": "asn"})
-    )
-    reconnects = connections.where("connected").select(
-        "agent_id", period_start("event_time", window_s).alias("window_start")
-    )
+    rooted = _with_roots(_changes(observations, directives, pause_s), pause_s, window_s)
+    changes = materialize(with_origins(rooted, origins, {"root": "asn"}))
+    windows = (period_start(add_seconds("event_time", shift), window_s) for shift in (-pause_s, 0, pause_s))
+    reconnects = connections.where("connected").select("agent_id", F.explode(F.array(*windows)).alias("window_start"))
     agent_faults = (
         _surges(changes, "agent_id", least_routers, surge_factor)
         .select(*reconnects.columns)

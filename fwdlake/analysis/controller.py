@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fwdlake.functions import strict_json as J
 from fwdlake.functions.columns import quotient
-from fwdlake.functions.times import DAY, HOUR, MICROS, parse_rfc3339, period_start
-from fwdlake.model.events import LOG_ORDER, is_blank, with_envelope
-from fwdlake.operators.lineage import materialize_measured
+from fwdlake.functions.times import DAY, HOUR, MICROS, parse_rfc3339, period_no, period_start
+from fwdlake.model.events import LOG_ORDER, connection_events, connection_history, is_blank, with_envelope
+from fwdlake.operators.lineage import materialize
 from fwdlake.operators.ordered import Ordering, with_previous
 
 _COUNTERS = ("issuances", "updates", "late_occurrences")
@@ -73,18 +73,27 @@ def counter_rates(statuses: DataFrame) -> DataFrame:
     )
 
 
-def daily_uptime(history: DataFrame) -> DataFrame:
-    """How long each agent was connected on each UTC day, from a connection history.
+def daily_uptime(event_lines: DataFrame) -> DataFrame:
+    """How long each agent was connected on each UTC day, from the day of its first event to the end of the log.
 
-    A connection that is still open counts up to the history's last event.
+    The log ends with the latest time of any event, and a connection that is still open counts up to then.
     """
-    history, log_end = materialize_measured(history, F.max(F.unix_micros("valid_from")))
-    start, end = F.unix_micros("valid_from"), F.coalesce(F.unix_micros("valid_to"), F.lit(log_end))
+    log_end = with_envelope(event_lines).agg(F.max(F.unix_micros(parse_rfc3339("event.timestamp")))).first()[0]
+    log_end, history = F.lit(log_end).cast("bigint"), materialize(connection_history(connection_events(event_lines)))
+    start, end = F.unix_micros("valid_from"), F.coalesce(F.unix_micros("valid_to"), log_end)
     day_length, day = DAY * MICROS, F.col("day")
     within_day = F.least(end, (day + 1) * day_length) - F.greatest(start, day * day_length)
-    return (
+    connected = (
         history.where(F.col("agent_address").isNotNull() & (end > start))
         .withColumn("day", F.explode(F.sequence(quotient(start, day_length), quotient(end - 1, day_length))))
-        .groupBy("agent_id", F.date_from_unix_date(day.cast("int")).alias("uptime_date"))
+        .groupBy("agent_id", day)
         .agg((F.sum(within_day) / MICROS).alias("connected_s"), F.count_distinct("agent_address").alias("addresses"))
     )
+    return (
+        history.groupBy("agent_id")
+        .agg(period_no(F.min("valid_from"), DAY).alias("first_day"))
+        .withColumn("day", F.explode(F.sequence("first_day", quotient(log_end, day_length))))
+        .join(connected, ["agent_id", "day"], "left")
+        .select("agent_id", F.date_from_unix_date(day.cast("int")).alias("uptime_date"), "connected_s", "addresses")
+        .fillna(0)
+    )

@@ -65,6 +65,6 @@ def assess(scored: DataFrame, label: str, constant: float | None = None, ranking
         if column is None or positives in (0, cases):
             return None
         pairs = scored.select(F.col(column).cast("double").alias("rawPrediction"), outcome.alias("label"))
-        return BinaryClassificationEvaluator().evaluate(pairs)
+        return BinaryClassificationEvaluator(numBins=0).evaluate(pairs)
 
     return Quality(cases, positives, error, baseline_error, roc_area("score"), roc_area(ranking))

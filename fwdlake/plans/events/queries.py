@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fwdlake.analysis import controller
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs import events as jobs
-from fwdlake.model.events import connection_events, connection_history, status_series, with_source_address
+from fwdlake.model.events import connection_events, status_series, with_source_address
 from fwdlake.model.observations import join_directives
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.archive import Archive
@@ -54,4 +54,4 @@ def agent_address_at_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up how long each agent was connected to the controller on each day."""
-    return controller.daily_uptime(connection_history(connection_events(Archive(spark, data_dir).table("event_lines"))))
+    return controller.daily_uptime(Archive(spark, data_dir).table("event_lines"))
