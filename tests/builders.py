@@ -9,9 +9,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fwdlake import schemas
-from tests.support import sample_archive
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
@@ -94,7 +95,7 @@ def write_capture_file(path: Path, start_s: int, rows: list[dict], length_s: int
 
 
 def _arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pq.read_schema(f"{sample_archive('sf0.001')}/{name}.parquet"))
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schemas.ARCHIVE[name])))
 
 
 def write_archive(folder: Path, **tables: list[dict]) -> str:

@@ -38,5 +38,5 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def rough_campaign(tmp_path_factory):
+def rough_campaign(spark, tmp_path_factory):
     return write_rough_campaign(tmp_path_factory.mktemp("rough"))

@@ -17,6 +17,8 @@ AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.fwdlake.group
 
 
 def sample_archive(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample archives")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
