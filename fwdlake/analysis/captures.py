@@ -80,13 +80,22 @@ def summary(captures: DataFrame) -> DataFrame:
     )
 
 
-def source_counts(observations: DataFrame, directives: DataFrame) -> DataFrame:
-    """One row that reconciles observations with directives: how many decisions to expect and what has no match."""
+def id_counts(observations: DataFrame, directives: DataFrame) -> DataFrame:
+    """Per `pd_id` of either table: its `rows`, those `answered` by a near reply and its `definitions`, if any."""
     observed = observations.groupBy("pd_id").agg(
         F.count("*").alias("rows"), F.count_if(is_usable("near_reply_addr")).alias("answered")
     )
+    return observed.join(directives.groupBy("pd_id").agg(F.count("*").alias("definitions")), "pd_id", "full")
+
+
+def source_counts(observations: DataFrame, directives: DataFrame) -> DataFrame:
+    """One row that reconciles observations with directives: how many decisions to expect and what has no match."""
+    return sum_of_id_counts(id_counts(observations, directives))
+
+
+def sum_of_id_counts(per_id: DataFrame) -> DataFrame:
     unknown = F.col("definitions").isNull()
-    return observed.join(directives.groupBy("pd_id").agg(F.count("*").alias("definitions")), "pd_id", "full").agg(
+    return per_id.agg(
         total("rows").alias("observations"),
         total("answered").alias("near_rows"),
         total("answered", unknown).alias("missing_pd_rows"),

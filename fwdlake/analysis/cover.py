@@ -43,20 +43,30 @@ def occurrences(observations: DataFrame, directives: DataFrame, by: Sequence[str
     )
 
 
+def _best_per_handle(occurring: DataFrame) -> DataFrame:
+    merit = F.struct("rows", "has_far", F.md5(F.col("pd_id").cast("string")))
+    return occurring.groupBy("handle").agg(F.max_by("pd_id", merit).alias("pd_id"))
+
+
 def picks(occurring: DataFrame) -> DataFrame:
     """The directives that are the most reliable way to some handle, with the number of handles that picked them.
 
     Ties prefer a directive that saw a far reply, then follow a hash so that no agent or id range is favoured.
     """
-    merit = F.struct("rows", "has_far", F.md5(F.col("pd_id").cast("string")))
     return (
-        occurring.groupBy("handle")
-        .agg(F.max_by("pd_id", merit).alias("pd_id"))
+        _best_per_handle(occurring)
         .groupBy("pd_id")
         .agg(F.count("*").alias("covered_fdhs"), F.bool_or(_is_silent()).alias("likely_null_near"))
     )
 
 
+def lost_handles(occurring: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Per `pd_id`, as `lost_fdhs`: how many handles picked it that none of the remaining directives yields."""
+    yielded = _of_directives(occurring, remaining).select("handle").distinct()
+    lost = _best_per_handle(occurring).join(yielded, "handle", "left_anti")
+    return lost.groupBy("pd_id").agg(F.count("*").alias("lost_fdhs"))
+
+
 def to_cover_table(picked: DataFrame, directives: DataFrame) -> DataFrame:
     """The picks with all columns of their directives, so that the result can serve as a directive table."""
     described = join_directives(picked, directives, DIRECTIVE_COLUMNS[1:])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fwdlake.analysis.sequences import switch_steps
 from fwdlake.analysis.topology import single_replies
 from fwdlake.functions.prefixes import prefix_length
-from fwdlake.model.observations import LINK, link_sightings
+from fwdlake.model.observations import LINK, fully_answered, join_directives, link_sightings
 from fwdlake.model.routes import UNROUTED, address_origins, as_neighbours, as_routes, prefix_origins
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.prefix_match import longest_match
@@ -86,3 +86,35 @@ def as_switches(decisions: DataFrame, origins: DataFrame) -> DataFrame:
             F.max("last").alias("last_switch"),
         )
     )
+
+
+def forwarding_tables(observations: DataFrame, directives: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each near address's next hops per routed prefix, and how many different sets of them its destinations use.
+
+    Observations are counted before they meet their directives, and each destination is matched with a prefix once.
+    """
+    entry = ["near_addr", "cidr", "asn"]
+    destinations = address_origins(directives.select(F.col("destination_addr").alias("address")), origins)
+    routed, routed_count = materialize_counted(destinations.dropna().withColumnRenamed("address", "destination_addr"))
+    counted = fully_answered(observations).groupBy("pd_id", *LINK).count()
+    hops = join_directives(counted, directives, ["destination_addr"])
+    hops = materialize(lookup_join(hops, routed, ["destination_addr"], table_rows=routed_count))
+    by_next_hop = (
+        hops.groupBy(*entry, "far_addr")
+        .agg(F.sum("count").alias("rows"))
+        .groupBy(*entry)
+        .agg(
+            F.sum("rows").alias("observations"),
+            F.sort_array(F.collect_list("far_addr")).alias("next_hops"),
+            F.min(F.struct(-F.col("rows"), "far_addr"))["far_addr"].alias("main_next_hop"),
+        )
+    )
+    by_destination = (
+        hops.groupBy(*entry, "destination_addr")
+        .agg(F.sort_array(F.collect_set("far_addr")).alias("used"))
+        .groupBy(*entry)
+        .agg(F.count("*").alias("destinations"), F.count_distinct("used").alias("next_hop_sets"))
+    )
+    return by_next_hop.join(by_destination, entry).select(
+        *entry, "observations", "destinations", "next_hops", "main_next_hop", "next_hop_sets"
+    )

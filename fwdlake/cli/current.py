@@ -19,6 +19,7 @@ from fwdlake.locations import Location
 from fwdlake.model import inventory
 from fwdlake.model.selection import Selection
 from fwdlake.session import no_rows
+from fwdlake.sinks.outputs import publish_parquet
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.captures import CaptureFolder
 from fwdlake.sources.inventory import read_subnets, read_vm_listing
@@ -33,7 +34,9 @@ from fwdlake.sources.lines import read_directive_lines, read_file_lines
     option("--end", type=datetime.fromisoformat, help="only rows captured before this time"),
     option("--offset", type=int, default=0, help="skip this many matching rows"),
     option("--limit", type=int, help="load at most this many rows"),
+    options.KEEP_FAILED,
     options.DRY_RUN,
+    option("--plan", help="with --dry-run, write what each file would give as Parquet into this new folder"),
 )
 def load_captures(warehouse: Warehouse, args: Namespace) -> None:
     """Load a folder of capture files into an observation table."""
@@ -41,9 +44,13 @@ def load_captures(warehouse: Warehouse, args: Namespace) -> None:
     if args.dry_run:
         source = CaptureFolder(warehouse.spark, args.folder)
         captures.require_loadable(source)
-        show(captures.plan_load(source, selection).orderBy("file_path"))
+        plan = captures.plan_load(source, selection).orderBy("file_path")
+        if args.plan:
+            publish_parquet(plan, Location(warehouse.spark, args.plan))
+        show(plan)
+        show(captures.load_totals(source, plan))
     else:
-        captures.load_folder(warehouse, args.folder, args.table, selection)
+        captures.load_folder(warehouse, args.folder, args.table, selection, args.keep_failed)
         show(captures.observation_summary(warehouse.read(args.table)))
 
 
@@ -51,7 +58,7 @@ def load_captures(warehouse: Warehouse, args: Namespace) -> None:
     options.CAPTURE_FOLDER,
     options.OUTPUT,
     flag("--overwrite", "set an existing output aside"),
-    option("--row-group-rows", type=int, default=1_000_000, help="rows per Parquet row group"),
+    option("--row-group-rows", type=int, default=merge.ROW_GROUP_ROWS, help="rows per Parquet row group"),
     flag("--verify", "read the output back and check each segment's count and order"),
     options.DRY_RUN,
 )
@@ -68,13 +75,13 @@ def merge_captures(warehouse: Warehouse, args: Namespace) -> None:
             raise CheckFailed("; ".join(result.problems) if result else f"{args.output} cannot be verified")
 
 
-@command(options.NEW_TABLE, *options.DIRECTIVE_FILE, options.DRY_RUN)
+@command(options.NEW_TABLE, *options.DIRECTIVE_FILE, options.KEEP_FAILED, options.DRY_RUN)
 def load_directives(warehouse: Warehouse, args: Namespace) -> None:
     """Load a directive file, giving ids by line position."""
     if args.dry_run:
         loaded, _ = directives.read_sound_file(warehouse.spark, args.file, args.first_id)
     else:
-        directives.load_file(warehouse, args.file, args.table, args.first_id)
+        directives.load_file(warehouse, args.file, args.table, args.first_id, args.keep_failed)
         loaded = warehouse.read(args.table)
     show(per_agent(loaded).orderBy("scope", "agent_id"))
 
@@ -91,13 +98,13 @@ def export_directives(warehouse: Warehouse, args: Namespace) -> None:
     print(directives.export(warehouse.read(args.table), args.output))
 
 
-@command(options.NEW_TABLE, *options.INPUT_TABLES, options.DRY_RUN)
+@command(options.NEW_TABLE, *options.INPUT_TABLES, options.KEEP_FAILED, options.DRY_RUN)
 def compute_decisions(warehouse: Warehouse, args: Namespace) -> None:
     """Join observations with their directives into a forwarding-decision table."""
     if args.dry_run:
         show(source_counts(warehouse.read(args.observations), warehouse.read(args.directives)))
     else:
-        decisions.build_decisions(warehouse, args.observations, args.directives, args.table)
+        decisions.build_decisions(warehouse, args.observations, args.directives, args.table, args.keep_failed)
         show(decision_summary(warehouse.read(args.table)))
 
 
@@ -122,7 +129,15 @@ def build_campaign(warehouse: Warehouse, args: Namespace) -> None:
 @command(options.NEW_TABLE, *options.INPUT_TABLES)
 def select_cover(warehouse: Warehouse, args: Namespace) -> None:
     """Choose directives that together yield every handle."""
-    cover.select_cover(warehouse, args.observations, args.directives, args.table)
+    show(cover.select_cover(warehouse, args.observations, args.directives, args.table).orderBy("agent_id"))
+
+
+@command(options.NEW_TABLE, *options.INPUT_TABLES, required("--cover", "new table for the selection"), options.OUTPUT)
+def prepare_next_campaign(warehouse: Warehouse, args: Namespace) -> None:
+    """Select a cover, export it for the controller, and load the export as the next directive table."""
+    inputs = args.observations, args.directives
+    traced = cover.prepare_next_campaign(warehouse, *inputs, args.cover, args.output, args.table)
+    show(traced.selectExpr("count(*) AS selected", "count(next_pd_id) AS loaded", "sum(lost_fdhs) AS lost_handles"))
 
 
 @command(
@@ -133,6 +148,7 @@ def select_cover(warehouse: Warehouse, args: Namespace) -> None:
     option("--time", type=datetime.fromisoformat, help="when the listing was taken; by default now"),
     option("--exclude", nargs="*", default=inventory.NOT_AGENTS, help="names of VMs that are no agents"),
     flag("--append", "add the snapshot to the table if it exists"),
+    options.KEEP_FAILED,
     options.DRY_RUN,
 )
 def load_agents(warehouse: Warehouse, args: Namespace) -> None:
@@ -141,5 +157,6 @@ def load_agents(warehouse: Warehouse, args: Namespace) -> None:
     listing = read_vm_listing(warehouse.spark, args.instances, taken, args.lookups)
     if not args.dry_run:
         subnets = read_subnets(warehouse.spark, args.subnets)
-        agents.load_snapshots(warehouse, listing, subnets, args.table, args.append, args.exclude, strict=True)
+        settings = {"append": args.append, "exclude": args.exclude, "keep_failed": args.keep_failed}
+        agents.load_snapshots(warehouse, listing, subnets, args.table, strict=True, **settings)
     show(fleet_report(inventory.with_lookups(inventory.agent_listings(listing, args.exclude))))

@@ -11,6 +11,7 @@ from fwdlake.cli.options import command, directive_choice, flag, option, require
 from fwdlake.errors import CheckFailed
 from fwdlake.functions.sampling import NESTED_PERCENTS, NESTED_SEED
 from fwdlake.jobs import events, legacy, prefixes
+from fwdlake.jobs.migrate import CampaignTables, migrate
 from fwdlake.operators.lineage import materialize
 from fwdlake.sinks.reports import report
 from fwdlake.sinks.warehouse import Warehouse
@@ -63,6 +64,18 @@ def expand_legacy(warehouse: Warehouse, args: Namespace) -> None:
     load(warehouse, captures, read_event_lines(warehouse.spark, args.events), args.table)
 
 
+@command(
+    *(option(name, help=f"new table of {name}") for name in ("directives", "observations", "decisions")),
+    options.LEGACY_FOLDER,
+    options.EVENT_FOLDER,
+)
+def migrate_legacy(warehouse: Warehouse, args: Namespace) -> None:
+    """Move an older campaign into the three current tables."""
+    inputs = read_legacy_captures(warehouse.spark, args.folder), read_event_lines(warehouse.spark, args.events)
+    per_id = migrate(warehouse, *inputs, CampaignTables(args.directives, args.observations, args.decisions))
+    show(per_id.selectExpr("count(agent_id) AS directives", "sum(observations) AS seen", "sum(fdh_rows) AS decided"))
+
+
 @command(options.NEW_TABLE, options.EVENT_FOLDER, _JSONL)
 def load_event_directives(warehouse: Warehouse, args: Namespace) -> None:
     """Recover the directives from the event log."""
@@ -101,6 +114,6 @@ def compare_dumps(warehouse: Warehouse, args: Namespace) -> None:
     lines = read_dump_lines(warehouse.spark, args.stored, args.http)
     verdicts = materialize(dumps.compare(lines))
     show(verdicts)
-    report("first mismatch", dumps.first_mismatches(lines, verdicts))
+    report("first_mismatches", dumps.first_mismatches(lines, verdicts))
     if problem := verdicts.dropna(subset=["first_problem_line"]).first():
         raise CheckFailed(f"{problem.status} at line {problem.first_problem_line}")

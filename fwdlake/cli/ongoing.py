@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 from datetime import UTC, date, datetime
 
-from fwdlake.cli.options import command, option, required, show
+from fwdlake.cli.options import command, flag, option, required, show
 from fwdlake.errors import Refused
 from fwdlake.jobs import gather as gathering
 from fwdlake.locations import Location
@@ -60,10 +60,16 @@ def follow(warehouse: Warehouse, args: Namespace) -> None:
     option("--legacy", help="folder of older-format capture files"),
     option("--events", help="folder of event logs"),
     option("--dump", nargs=2, metavar=("DATE", "PATH"), help="a routing-table dump and its day"),
+    option("--snapshots", nargs="+", default=(), help="folders of VM snapshots named like 20250310T120000Z"),
+    option("--dumps", nargs="+", default=(), help="folders of routing-table dumps named like 2025-03-10.txt"),
+    flag("--append", "add new snapshots and dumps to those that the archive already has"),
 )
 def gather(warehouse: Warehouse, args: Namespace) -> None:
     """Gather raw inputs into an archive for the ready-made queries."""
-    spark, tables = warehouse.spark, {}
+    if (args.inventory and args.snapshots) or (args.dump and args.dumps):
+        raise Refused("snapshots and dumps are given either singly or as folders, not both ways")
+    spark, archive = warehouse.spark, Archive(warehouse.spark, args.archive)
+    tables = gathering.history_tables(archive, args.snapshots, args.dumps)
     if args.captures:
         tables.update(gathering.capture_tables([CaptureFolder(spark, folder) for folder in args.captures]))
     if args.directives:
@@ -83,7 +89,7 @@ def gather(warehouse: Warehouse, args: Namespace) -> None:
         tables["event_lines"] = lines.read_event_lines(spark, args.events)
     if args.dump:
         tables["rib_lines"] = lines.read_rib_lines(spark, args.dump[1], date.fromisoformat(args.dump[0]))
-    print(gathering.gather(Archive(spark, args.archive), tables))
+    print(gathering.gather(archive, tables, args.append))
 
 
 @command()

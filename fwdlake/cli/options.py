@@ -51,10 +51,11 @@ def id_list(text: str) -> list[int]:
 
 NEW_TABLE = option("table", help="name of the table to create")
 CAPTURE_FOLDER = required("--folder", "folder of fies2a-*.parquet files")
-LEGACY_FOLDER = required("--folder", "folder of fies-*.duckdb files")
+LEGACY_FOLDER = required("--folder", "folder of older captures, exported as fies-<time>.parquet")
 EVENT_FOLDER = required("--events", "folder of events-*.jsonl files")
 OUTPUT = required("--output", "folder to create")
 DRY_RUN = flag("--dry-run", "check and count, but write nothing")
+KEEP_FAILED = flag("--keep-failed", "if the load fails, keep the new table with what was written, for inspection")
 INPUT_TABLES = (required("--observations", "observation table"), required("--directives", "directive table"))
 DIRECTIVE_FILE = (
     required("--file", "JSON Lines file of directives, plain or gzip"),

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fwdlake.errors import CheckFailed, Refused
+from fwdlake.errors import Refused
 from fwdlake.model import inventory
-from fwdlake.operators.lineage import materialize, materialize_counted
+from fwdlake.operators.lineage import materialize
 from fwdlake.operators.skew import lookup_join
-from fwdlake.sinks.reports import report
+from fwdlake.sinks.outputs import same_counts
 from fwdlake.sinks.warehouse import Warehouse
 
 
@@ -22,6 +22,7 @@ def load_snapshots(
     append: bool = False,
     exclude: Sequence[str] = inventory.NOT_AGENTS,
     strict: bool = False,
+    keep_failed: bool = False,
 ) -> int:
     """Add snapshots to the agent table, which must be new unless `append` is set.
 
@@ -31,18 +32,9 @@ def load_snapshots(
         if not append:
             warehouse.require_new(table)
         agents = inventory.agent_listings(listings, exclude)
-        refused, refused_count = materialize_counted(inventory.refused_snapshots(agents))
-        report("snapshot refused for a VM without a valid creation time", refused)
-        if strict and refused_count:
+        refused = warehouse.report(table, "refused_snapshots", inventory.refused_snapshots(agents))
+        if strict and not refused.isEmpty():
             raise Refused("a listed VM has no valid creation time")
-        sound = lookup_join(agents, refused, ["snapshot_time"], "left_anti", refused_count)
-
-        def check_each_snapshot(written: DataFrame) -> None:
-            listed, stored = (rows.groupBy("snapshot_time").count() for rows in (sound, written))
-            if short := listed.subtract(stored).first():
-                raise CheckFailed(
-                    f"the snapshot of {short.snapshot_time} was not written with its {short['count']} rows"
-                )
-
-        rows = materialize(inventory.flatten(sound, subnets))
-        return warehouse.append(table, rows, ["agent_id", "snapshot_time"], check=check_each_snapshot)
+        sound = lookup_join(agents, refused, ["snapshot_time"], "left_anti")
+        rows, check = materialize(inventory.flatten(sound, subnets)), same_counts(sound, "snapshot_time")
+        return warehouse.append(table, rows, ["agent_id", "snapshot_time"], check, keep_failed)

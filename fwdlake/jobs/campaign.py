@@ -11,7 +11,7 @@ from fwdlake.analysis.captures import source_counts
 from fwdlake.jobs.captures import split_verdicts
 from fwdlake.jobs.directives import sound_directives
 from fwdlake.model.manifest import accepted_files, folder_verdicts
-from fwdlake.model.observations import to_decisions, to_observation_table
+from fwdlake.model.observations import to_decisions, to_observation_table, with_capture_time
 from fwdlake.schemas import DECISION_ORDER, DIRECTIVE_COLUMNS, HANDLE, OBSERVATION_ORDER
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.captures import CaptureSource
@@ -48,7 +48,8 @@ class Campaign:
 
     def _merge_directives(self, known: DataFrame, lines: DataFrame) -> None:
         """An id keeps the definition it has; a new one takes that of the first file by name."""
-        offered = known.select(*DIRECTIVE_COLUMNS).unionByName(sound_directives(lines), allowMissingColumns=True)
+        sound = sound_directives(self.warehouse, lines, self.directives)
+        offered = known.select(*DIRECTIVE_COLUMNS).unionByName(sound, allowMissingColumns=True)
         # Known directives have no file name, and null sorts first.
         first = F.min(F.struct("file_name", *DIRECTIVE_COLUMNS[1:])).alias("first")
         merged = offered.groupBy("pd_id").agg(first).select("pd_id", "first.*").drop("file_name")
@@ -56,8 +57,8 @@ class Campaign:
 
     def _load_observations(self, source: CaptureSource) -> None:
         split_verdicts(folder_verdicts(source.files), "folder")
-        captures = source.rows_of(accepted_files(source.files).select("file_path"))
-        self.warehouse.create(self.observations, to_observation_table(captures), OBSERVATION_ORDER, captures.count())
+        captures = with_capture_time(source.rows_of(accepted_files(source.files).select("file_path")))
+        self.warehouse.create(self.observations, captures, OBSERVATION_ORDER, captures.count(), to_observation_table)
 
     def _compute_decisions(self) -> None:
         inputs = self.warehouse.read(self.observations), self.warehouse.read(self.directives)

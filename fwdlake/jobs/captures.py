@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from fwdlake.errors import Refused
 from fwdlake.functions.columns import total
-from fwdlake.model.manifest import folder_verdicts
+from fwdlake.model.manifest import folder_statuses, folder_verdicts
 from fwdlake.model.observations import to_observation_table
 from fwdlake.model.selection import Selection, id_list_verdicts, listed_ids, plan_selection, selected_rows, share_out
 from fwdlake.operators.lineage import materialize, materialize_counted, materialize_measured
 from fwdlake.operators.skew import lookup_join
 from fwdlake.schemas import OBSERVATION_ORDER
+from fwdlake.sinks.outputs import with_output_no
 from fwdlake.sinks.warehouse import Warehouse, table_for
 from fwdlake.sources.captures import CaptureFolder, CaptureSource
 
@@ -68,7 +70,47 @@ def plan_load(source: CaptureSource, selection: Selection = Selection()) -> Data
     return shares.join(per_folder, "folder", "left").select(*shares.columns, "folder_directives").fillna(0)
 
 
-def load_folder(warehouse: Warehouse, folder: str | PathLike, table: str, selection: Selection = Selection()) -> int:
+def load_totals(source: CaptureSource, plan: DataFrame) -> DataFrame:
+    """Sum up a dry run: each folder's `status` and, if it is sound, what matches and what would be loaded."""
+    totals = {
+        "window_files": F.count("file_path"),
+        "matching_rows": total("matching_rows"),
+        "directives": F.coalesce(F.max("folder_directives"), F.lit(0)),
+        "rows_to_load": total("taken_rows"),
+        "files_to_load": F.count_if(F.col("taken_rows") > 0),
+    }
+    return (
+        folder_statuses(source.files)
+        .join(plan, "folder", "left")
+        .groupBy("folder", "status")
+        .agg(*(F.when(F.col("status") == "ok", value).alias(name) for name, value in totals.items()))
+    )
+
+
+def _write_each(
+    warehouse: Warehouse,
+    tables: Mapping[str, str],
+    captures: DataFrame,
+    by: str,
+    planned_rows: Mapping[str, int],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Write the observation tables and return their rows. The columns `keep` are returned too, but are not stored."""
+    if keep:
+        captures = materialize(to_observation_table(captures, [by, "output_no", *keep]))
+        warehouse.create_each(tables, captures.drop(*keep), by, OBSERVATION_ORDER, planned_rows)
+        return captures.drop("output_no")
+    shape = partial(to_observation_table, keep=[by, "output_no"])
+    return warehouse.create_each(tables, captures, by, OBSERVATION_ORDER, planned_rows, shape)
+
+
+def load_folder(
+    warehouse: Warehouse,
+    folder: str | PathLike,
+    table: str,
+    selection: Selection = Selection(),
+    keep_failed: bool = False,
+) -> int:
     """Load the selected rows of one capture folder into a new table and return how many there are."""
     with warehouse.run("load-captures", table, folder=folder, selection=selection):
         warehouse.require_new(table)
@@ -76,8 +118,8 @@ def load_folder(warehouse: Warehouse, folder: str | PathLike, table: str, select
         require_loadable(source)
         selection = selection.settled(source)
         plan, planned_rows = materialize_measured(plan_selection(source, selection), total("taken_rows"))
-        rows = to_observation_table(selected_rows(source, selection, plan))
-        return warehouse.create(table, rows, OBSERVATION_ORDER, planned_rows)
+        rows = selected_rows(source, selection, plan)
+        return warehouse.create(table, rows, OBSERVATION_ORDER, planned_rows, to_observation_table, keep_failed)
 
 
 def load_folders(
@@ -85,7 +127,7 @@ def load_folders(
 ) -> Load:
     """Load every sound folder of the source into its own new table `<base>_<folder>`, all in one pass.
 
-    `keep` adds columns that trace a row back: `file_path`, `row_pos`, or `row_no` among its folder's matches.
+    `keep` adds columns that trace a returned row back: `file_path`, `row_pos`, or `row_no` among its folder's matches.
     """
     with warehouse.run("load-captures", base, source=source, selection=selection):
         warehouse.location(base)
@@ -93,10 +135,10 @@ def load_folders(
         tables = {folder: table_for(base, folder) for folder in folders}
         warehouse.require_new(*tables.values())
         selection = selection.settled(source)
-        plan = materialize(plan_selection(source, selection))
+        plan = materialize(with_output_no(plan_selection(source, selection), "folder", tables))
         planned_rows = dict(plan.groupBy("folder").sum("taken_rows").collect())
-        rows = to_observation_table(selected_rows(source, selection, plan, "row_no" in keep), ["folder", *keep])
-        return Load(tables, refused, warehouse.create_each(tables, rows, "folder", OBSERVATION_ORDER, planned_rows))
+        rows = selected_rows(source, selection, plan, "row_no" in keep)
+        return Load(tables, refused, _write_each(warehouse, tables, rows, "folder", planned_rows, keep))
 
 
 def load_by_lists(
@@ -109,7 +151,7 @@ def load_by_lists(
 ) -> Load:
     """Load the rows of each usable list's directives into its own new table `<base>_<list>`, all in one pass.
 
-    The selection may narrow the time. `keep` adds `file_path` or `row_pos` to trace a row back.
+    The selection may narrow the time. `keep` adds `file_path` or `row_pos` to trace a returned row back.
     """
     with warehouse.run("load-captures", base, source=source, selection=selection):
         warehouse.location(base)
@@ -121,12 +163,11 @@ def load_by_lists(
         lists, refused = split_verdicts(id_list_verdicts(id_list_lines), "list")
         tables = {name: table_for(base, name) for name in lists}
         warehouse.require_new(*tables.values())
-        ids, id_count = materialize_counted(listed_ids(id_list_lines))
+        ids, id_count = materialize_counted(with_output_no(listed_ids(id_list_lines), "list_name", tables))
         captures = selection.matching(source, selection.files_of(source).select("file_path"))
         listed = lookup_join(captures, ids, ["pd_id"], table_rows=id_count)
         planned_rows = dict(listed.groupBy("list_name").count().collect())
-        rows = to_observation_table(listed, ["list_name", *keep])
-        return Load(tables, refused, warehouse.create_each(tables, rows, "list_name", OBSERVATION_ORDER, planned_rows))
+        return Load(tables, refused, _write_each(warehouse, tables, listed, "list_name", planned_rows, keep))
 
 
 def observation_summary(observations: DataFrame) -> DataFrame:

@@ -1,16 +1,36 @@
-"""Writing the covering selection of directives."""
+"""Writing the covering selection of directives, and preparing the next campaign from it."""
 
 from __future__ import annotations
 
 import logging
+from os import PathLike
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fwdlake.analysis import cover
+from fwdlake.errors import CheckFailed, Refused
+from fwdlake.jobs.directives import export, load_with_source_ids
+from fwdlake.locations import Location
+from fwdlake.model.directives import EXPORTABLE_PROTOCOLS
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.schemas import DIRECTIVE_COLUMNS
-from fwdlake.sinks.reports import report
 from fwdlake.sinks.warehouse import Warehouse, require_columns
+from fwdlake.sources.lines import read_parts
+
+
+def _write_cover(
+    warehouse: Warehouse, observations: str | DataFrame, directives: str | DataFrame, table: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write, check and report the selection. Returns the report and the occurrences that it was chosen from."""
+    observations, directives = warehouse.resolve(observations), warehouse.resolve(directives)
+    require_columns(observations, ("pd_id", "near_reply_addr", "far_reply_addr"), "observation")
+    require_columns(directives, DIRECTIVE_COLUMNS, "directive")
+    occurring = materialize(cover.occurrences(observations, directives))
+    picked, pick_count = materialize_counted(cover.picks(occurring))
+    cover.require_complete(occurring, picked)
+    warehouse.create(table, cover.to_cover_table(picked, directives), ["pd_id"], pick_count)
+    return warehouse.report(table, "selection", cover.selection_report(picked, directives), logging.INFO), occurring
 
 
 def select_cover(
@@ -19,11 +39,41 @@ def select_cover(
     """Write a new table of directives that is checked to yield every handle, and return the report on it."""
     with warehouse.run("select-cover", table, observations=observations, directives=directives):
         warehouse.require_new(table)
-        observations, directives = warehouse.resolve(observations), warehouse.resolve(directives)
-        require_columns(observations, ("pd_id", "near_reply_addr", "far_reply_addr"), "observation")
-        require_columns(directives, DIRECTIVE_COLUMNS, "directive")
-        occurring = materialize(cover.occurrences(observations, directives))
-        picked, pick_count = materialize_counted(cover.picks(occurring))
-        cover.require_complete(occurring, picked)
-        warehouse.create(table, cover.to_cover_table(picked, directives), ["pd_id"], pick_count)
-        return report("cover", cover.selection_report(picked, directives), logging.INFO)
+        return _write_cover(warehouse, observations, directives, table)[0]
+
+
+def prepare_next_campaign(
+    warehouse: Warehouse,
+    observations: str | DataFrame,
+    directives: str | DataFrame,
+    cover_table: str,
+    output: str | PathLike,
+    next_table: str,
+) -> DataFrame:
+    """Select a cover, export it for the controller, and load that export as the next campaign's directive table.
+
+    Returns each selected directive with its old and new id. One that cannot be exported has no new id, and
+    `lost_fdhs` counts the handles that picked it and that no exported directive yields.
+    """
+    with warehouse.run("prepare-next-campaign", next_table, observations=observations, directives=directives):
+        if cover_table == next_table:
+            raise Refused("the two tables need different names")
+        warehouse.require_new(cover_table, next_table)
+        target = Location(warehouse.spark, output)
+        target.require_new()
+        _, occurring = _write_cover(warehouse, observations, directives, cover_table)
+        selected = warehouse.read(cover_table)
+        written = export(selected, output).lines
+        lines = read_parts(target).withColumns({"file_name": F.lit(target.name), "line_no": F.col("line_no") + 1})
+        # A refused export is reported by the load, and gives no directive at all.
+        if (loaded := load_with_source_ids(warehouse, lines, next_table)) not in (0, written):
+            raise CheckFailed(f"{written} directives were exported, but {loaded} were loaded")
+    new_ids = warehouse.read(next_table).select("source_probing_directive_id", "probing_directive_id")
+    described = ["agent_id", "protocol", "destination_addr", "near_ttl", "covered_fdhs", "likely_null_near"]
+    lost = cover.lost_handles(occurring, selected.where(F.col("protocol").isin(*EXPORTABLE_PROTOCOLS)))
+    return (
+        selected.join(new_ids.toDF("pd_id", "next_pd_id"), "pd_id", "left")
+        .join(lost, "pd_id", "left")
+        .fillna({"lost_fdhs": 0})
+        .select(F.col("pd_id").alias("source_pd_id"), "next_pd_id", *described, "lost_fdhs")
+    )

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Row
 
-from fwdlake.analysis.captures import source_counts
+from fwdlake.analysis.captures import id_counts, sum_of_id_counts
 from fwdlake.analysis.sketches import hourly_summaries
 from fwdlake.errors import Refused
 from fwdlake.model.observations import to_decisions
+from fwdlake.operators.lineage import materialize
 from fwdlake.schemas import DECISION_ORDER
 from fwdlake.sinks.warehouse import Warehouse, require_columns
 
-log = logging.getLogger(__name__)
-
 OBSERVATION_INPUT = ("pd_id", "capture_time", "near_reply_addr", "far_reply_addr")
 DIRECTIVE_INPUT = ("pd_id", "agent_id", "ip_version", "destination_addr", "near_ttl")
 
 
 def build_decisions(
-    warehouse: Warehouse, observations: str | DataFrame, directives: str | DataFrame, table: str
+    warehouse: Warehouse,
+    observations: str | DataFrame,
+    directives: str | DataFrame,
+    table: str,
+    keep_failed: bool = False,
 ) -> Row:
     """Join two tables, given by name or as DataFrames, into a new table stored by handle and time.
 
@@ -31,16 +32,14 @@ def build_decisions(
         observations, directives = warehouse.resolve(observations), warehouse.resolve(directives)
         require_columns(observations, OBSERVATION_INPUT, "observation")
         require_columns(directives, DIRECTIVE_INPUT, "directive")
-        counts = source_counts(observations, directives).first()
-        if counts.missing_pd_rows:
-            log.warning(
-                "%d observations of %d unknown directives are left out", counts.missing_pd_rows, counts.missing_pd_ids
-            )
-        if counts.repeated_pd_ids:
-            log.warning("%d directive ids are defined more than once", counts.repeated_pd_ids)
+        per_id = materialize(id_counts(observations, directives))
+        counts = sum_of_id_counts(per_id).first()
+        warehouse.report(table, "unknown_ids", per_id.where("definitions IS NULL").drop("definitions"))
+        warehouse.report(table, "repeated_ids", per_id.where("definitions > 1").select("pd_id", "definitions"))
         if counts.expected_fdh_rows == 0:
             raise Refused("no observation has both a near reply and a directive")
-        warehouse.create(table, to_decisions(observations, directives), DECISION_ORDER, counts.expected_fdh_rows)
+        rows = to_decisions(observations, directives)
+        warehouse.create(table, rows, DECISION_ORDER, counts.expected_fdh_rows, keep_failed=keep_failed)
         return counts
 
 

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fwdlake.errors import Refused
@@ -15,9 +15,8 @@ from fwdlake.model import directives as model
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.skew import lookup_join
 from fwdlake.schemas import DIRECTIVE_COLUMNS
-from fwdlake.sinks.outputs import publish_lines
-from fwdlake.sinks.reports import report
-from fwdlake.sinks.warehouse import Warehouse, require_columns
+from fwdlake.sinks.outputs import publish_lines, with_output_no
+from fwdlake.sinks.warehouse import Warehouse, require_columns, table_for
 from fwdlake.sources.lines import read_directive_lines
 
 log = logging.getLogger(__name__)
@@ -31,37 +30,78 @@ class Export:
     unsupported: dict[int, int]
 
 
-def _require_no_reject(first_rejects: DataFrame) -> None:
-    if bad := first_rejects.first():
-        raise Refused(f"{bad.file_name}, line {bad.line_no} (directive {bad.pd_id}): invalid {bad.reason}")
+def _refusal(bad: Row) -> str:
+    return f"{bad.file_name}, line {bad.line_no} (directive {bad.pd_id}): invalid {bad.reason}"
 
 
-def read_sound_file(spark: SparkSession, path: str | PathLike, first_id: int = 0) -> tuple[DataFrame, int]:
-    """The directives of one file, plain or gzip, and their number. One bad line, or no line at all, refuses it."""
+def _read_until_fault(spark: SparkSession, path: str | PathLike, first_id: int) -> tuple[DataFrame, int, str | None]:
+    """The directives before the first bad line of one file, their number, and what is wrong with the file, if any."""
     if first_id < 0:
         raise Refused("the first id cannot be negative")
     checked, line_count = materialize_counted(model.check_lines(read_directive_lines(spark, path, first_id)))
-    if line_count == 0:
-        raise Refused(f"{path} holds no directives")
-    _require_no_reject(model.first_rejects(checked))
-    return checked.select(*DIRECTIVE_COLUMNS), line_count
+    directives = checked.select(*DIRECTIVE_COLUMNS)
+    if bad := model.first_rejects(checked).first():
+        return directives.where(F.col("pd_id") < bad.pd_id), bad.pd_id - first_id, _refusal(bad)
+    return directives, line_count, None if line_count else f"{path} holds no directives"
+
+
+def read_sound_file(spark: SparkSession, path: str | PathLike, first_id: int = 0) -> tuple[DataFrame, int]:
+    """The directives of one file, plain or gzip, and their number. One bad line, or no line at all, refuses it."""
+    directives, directive_count, fault = _read_until_fault(spark, path, first_id)
+    if fault:
+        raise Refused(fault)
+    return directives, directive_count
+
 
+def load_file(
+    warehouse: Warehouse, path: str | PathLike, table: str, first_id: int = 0, keep_failed: bool = False
+) -> int:
+    """Load one directive file into a new table and return the number of directives.
 
-def load_file(warehouse: Warehouse, path: str | PathLike, table: str, first_id: int = 0) -> int:
-    """Load one directive file into a new table and return the number of directives."""
+    With `keep_failed` a bad file is refused all the same, but leaves a table of what comes before its first bad line.
+    """
     with warehouse.run("load-directives", table, file=path, first_id=first_id):
         warehouse.require_new(table)
-        directives, directive_count = read_sound_file(warehouse.spark, path, first_id)
-        return warehouse.create(table, directives, ["pd_id"], directive_count)
+        directives, directive_count, fault = _read_until_fault(warehouse.spark, path, first_id)
+        if keep_failed or not fault:
+            warehouse.create(table, directives, ["pd_id"], directive_count, keep_failed=keep_failed)
+        if fault:
+            raise Refused(fault)
+        return directive_count
 
 
-def sound_directives(lines: DataFrame) -> DataFrame:
+def load_each_file(
+    warehouse: Warehouse, lines: DataFrame, base: str, keep_failed: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Do what `load_file` does for many files in one pass, each into its own new table `<base>_<file name>`.
+
+    A bad file affects no other, and the run log gets a row per file. Returns the rows of all tables with their
+    `file_name`, and each failed file's first bad line.
+    """
+    with warehouse.run("load-directives", base, keep_failed=keep_failed) as errors:
+        tables = {name: table_for(base, name) for (name,) in sorted(lines.select("file_name").distinct().collect())}
+        warehouse.require_new(*tables.values())
+        checked = materialize(model.check_lines(lines))
+        first_bad = warehouse.report(base, "refused_files", model.first_rejects(checked))
+        stops = first_bad.select("file_name", F.col("line_no").alias("stop"))
+        is_in_time = F.col("stop").isNull() | (F.col("line_no") < F.col("stop"))
+        good = lookup_join(checked, stops, ["file_name"], "left", len(tables)).where(is_in_time)
+        sizes = dict(good.groupBy("file_name").count().collect())
+        faults = {name: f"{name} holds no directives" for name in tables if name not in sizes}
+        faults.update((bad.file_name, _refusal(bad)) for bad in first_bad.collect())
+        written = {name: table for name, table in tables.items() if keep_failed or name not in faults}
+        rows = with_output_no(good.select("file_name", *DIRECTIVE_COLUMNS), "file_name", written)
+        loaded = warehouse.create_each(written, rows, "file_name", ["pd_id"], sizes)
+        errors.update((table, faults.get(name)) for name, table in tables.items())
+        return loaded, first_bad
+
+
+def sound_directives(warehouse: Warehouse, lines: DataFrame, table: str) -> DataFrame:
     """The directives of the sound files among many, each with its `file_name`. The other files are reported."""
     checked = materialize(model.check_lines(lines))
-    report("refused directive file", model.first_rejects(checked))
-    report(
-        "empty directive file", lines.select("file_name").distinct().subtract(checked.select("file_name").distinct())
-    )
+    warehouse.report(table, "refused_files", model.first_rejects(checked))
+    offered, filled = (rows.select("file_name").distinct() for rows in (lines, checked))
+    warehouse.report(table, "empty_files", offered.subtract(filled))
     return model.loadable_directives(checked)
 
 
@@ -69,7 +109,7 @@ def load_files(warehouse: Warehouse, lines: DataFrame, table: str) -> int:
     """Load the sound files among many, each with its own `first_id`, into one new table."""
     with warehouse.run("load-directives", table):
         warehouse.require_new(table)
-        rows = sound_directives(lines)
+        rows = sound_directives(warehouse, lines, table)
         return warehouse.create(table, rows, ["pd_id", "file_name"], rows.count())
 
 
@@ -83,9 +123,9 @@ def load_with_source_ids(warehouse: Warehouse, lines: DataFrame, table: str, str
         warehouse.require_new(table)
         parsed = materialize(model.parse_lines(lines).withColumn("pd_id", F.col("line_no") - 1))
         refused, refused_count = materialize_counted(model.first_rejects(parsed))
-        if strict:
-            _require_no_reject(refused)
-        report("refused directive file", refused)
+        if strict and refused_count:
+            raise Refused(_refusal(refused.first()))
+        warehouse.report(table, "refused_files", refused)
         sound_lines, sound = (
             lookup_join(rows, refused, ["file_name"], "left_anti", refused_count) for rows in (lines, parsed)
         )

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+import re
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from functools import reduce
+from os import PathLike
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fwdlake import schemas
+from fwdlake.errors import Refused
+from fwdlake.locations import Location
 from fwdlake.model.observations import CAPTURE_FORMAT
-from fwdlake.sinks.outputs import publish_parquet
+from fwdlake.operators.skew import lookup_join
+from fwdlake.sinks.outputs import new_part, publish_parquet, same_counts
 from fwdlake.sources.archive import Archive
 from fwdlake.sources.captures import CaptureSource
+from fwdlake.sources.inventory import SNAPSHOT_NAME, read_snapshots
+from fwdlake.sources.lines import DUMP_NAME, read_dated_dumps
+
+log = logging.getLogger(__name__)
+
+# The tables that can grow, each with the column that tells what is already archived.
+_GROWING = {"subnets": "self_link", "vm_listings": "snapshot_time", "rib_lines": "dump_date"}
 
 
 def capture_tables(sources: Sequence[CaptureSource]) -> dict[str, DataFrame]:
@@ -26,11 +40,66 @@ def capture_tables(sources: Sequence[CaptureSource]) -> dict[str, DataFrame]:
     }
 
 
-def gather(archive: Archive, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Add new tables to an archive and return their row counts."""
-    for name in tables:
+def _require_room(archive: Archive, name: str, append: bool) -> None:
+    if not append:
         archive.location(name).require_new()
-    return {
-        name: publish_parquet(rows.select(StructType.fromDDL(schemas.ARCHIVE[name]).names), archive.location(name))
-        for name, rows in tables.items()
-    }
+    elif archive.location(name).exists() and not (name in _GROWING and archive.location(name).names("part=*")):
+        raise Refused(f"{archive.location(name)} cannot be appended to")
+
+
+def _archived(archive: Archive, name: str) -> DataFrame:
+    return archive.table(name).select(_GROWING[name]).distinct()
+
+
+def gather(archive: Archive, tables: Mapping[str, DataFrame], append: bool = False) -> dict[str, int]:
+    """Add tables to an archive, all or none, and return how many rows each one gained.
+
+    With `append`, snapshots, subnets and dumps join those that are there, and what is already archived is skipped.
+    """
+    for name in tables:
+        _require_room(archive, name, append)
+    counts = {}
+    with archive.folder.staging() as stage:
+        for name, rows in tables.items():
+            if archive.location(name).exists():
+                rows = lookup_join(rows, _archived(archive, name), [_GROWING[name]], "left_anti")
+            rows = rows.select(StructType.fromDDL(schemas.ARCHIVE[name]).names)
+            check = same_counts(rows, _GROWING[name]) if name in _GROWING else None
+            counts[name] = publish_parquet(rows, stage / name, check=check)
+        for name in tables:
+            if counts[name] or not archive.location(name).exists():
+                (stage / name).move_to(new_part(archive.location(name)) if name in _GROWING else archive.location(name))
+    return counts
+
+
+def _news(
+    archive: Archive, name: str, folders: Sequence[str | PathLike], pattern: str, time_of: Callable[[str], date]
+) -> list[Location]:
+    """The entries of the folders whose names give a time that the table lacks; of several with one time, the first."""
+    offered = {}
+    for folder in (Location(archive.spark, path) for path in folders):
+        folder.require_existing()
+        for entry in folder.names():
+            try:
+                offered.setdefault(time_of(named[1] if (named := re.fullmatch(pattern, entry)) else ""), folder / entry)
+            except ValueError:
+                if not entry.startswith((".", "_")):
+                    log.warning("%s is left out, as its name gives no time", folder / entry)
+    known = set(_archived(archive, name).toArrow()[0].to_pylist()) if archive.location(name).exists() else set()
+    return [entry for time, entry in offered.items() if time not in known]
+
+
+def history_tables(
+    archive: Archive, snapshot_folders: Sequence[str | PathLike], dump_folders: Sequence[str | PathLike]
+) -> dict[str, DataFrame]:
+    """What folders of snapshots and of dumps have that is not archived yet. The rest is not even read."""
+    tables = {}
+    if snapshot_folders:
+        snapshots = _news(archive, "vm_listings", snapshot_folders, SNAPSHOT_NAME, datetime.fromisoformat)
+        listings, subnets = read_snapshots(archive.spark, snapshots)
+        # Subnets come first, since a snapshot that has been archived is never read again.
+        tables.update(subnets=subnets, vm_listings=listings)
+    if dump_folders:
+        dumps = _news(archive, "rib_lines", dump_folders, DUMP_NAME, date.fromisoformat)
+        tables["rib_lines"] = read_dated_dumps(archive.spark, dumps)
+    return tables

@@ -9,10 +9,19 @@ from fwdlake.model.observations import to_decisions, with_capture_time
 from fwdlake.operators.lineage import materialize_counted
 from fwdlake.operators.skew import lookup_join
 from fwdlake.schemas import HANDLE
-from fwdlake.sinks.incremental import VersionedTable
+from fwdlake.sinks.incremental import VersionedTable, hash_shard
 from fwdlake.sinks.warehouse import Warehouse
 
 
+def _per_handle(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*HANDLE).agg(
+        F.sum("observations").alias("observations"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("latest_reply").alias("latest_reply"),
+    )
+
+
 class HandleState:
     """A table with a row per handle, stored together with the list of the files that it includes.
 
@@ -46,15 +55,8 @@ class HandleState:
             )
             .drop("pd_id", "far_addr")
         )
-        merged = self.table.with_stored(news).groupBy(*HANDLE).agg(
-            F.sum("observations").alias("observations"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.max("latest_reply").alias("latest_reply"),
-        )
-        self.table.commit(
-            0 if version is None else version + 1, merged, files=self.table.with_stored(new_files, "files")
-        )
+        files = self.table.with_stored(new_files, "files")
+        self.table.upsert(0 if version is None else version + 1, news, _per_handle, hash_shard("agent_id"), files=files)
         return new_count
 
     def applied_files(self) -> DataFrame:

@@ -16,8 +16,7 @@ from fwdlake.locations import Location
 from fwdlake.model import events, legacy
 from fwdlake.model.selection import DirectiveChoice
 from fwdlake.operators.lineage import materialize, materialize_measured
-from fwdlake.operators.skew import lookup_join
-from fwdlake.sinks.outputs import Output, publish_each, publish_parquet, read_parquet
+from fwdlake.sinks.outputs import Output, publish_each, publish_parquet, read_parquet, with_output_no
 from fwdlake.sinks.reports import report
 from fwdlake.sinks.warehouse import Warehouse, quarantine_of
 
@@ -33,25 +32,19 @@ _DECISION_ORDER = (
 )
 
 
-def _timed_files(captures: DataFrame) -> tuple[DataFrame, int]:
-    """The files whose names give a time, and their total row count. The others are reported."""
+def timed_slices(captures: DataFrame, about: Location, within: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """The slices of the files whose names give a time, and their total row count. The other files are reported."""
     is_timed = F.col("base_time").isNotNull()
-    files, row_count = materialize_measured(legacy.capture_files(captures), total("row_count", is_timed))
-    report("left out, as its name gives no time", files.where(~is_timed).drop("base_time"))
-    return files.where(is_timed), row_count
+    slices, row_count = materialize_measured(legacy.capture_slices(captures, within), total("slice_rows", is_timed))
+    untimed = slices.where(~is_timed).groupBy(*within, "file_name").agg(F.sum("slice_rows").alias("row_count"))
+    report("files_without_a_time", untimed, about)
+    return slices.where(is_timed), row_count
 
 
-def _definitions(event_lines: DataFrame) -> DataFrame:
+def _definitions(event_lines: DataFrame, about: Location) -> DataFrame:
     """The first definition of each directive in the event log. Ids inserted again are reported."""
-    repeated = F.when(F.col("insertions") > 1, F.col("probing_directive_id"))
-    definitions, (count, lowest, highest) = materialize_measured(
-        events.first_definitions(events.inserted_directives(event_lines)),
-        F.array(F.count(repeated), F.min(repeated), F.max(repeated)),
-    )
-    if count:
-        log.warning(
-            "%d ids from %d to %d were inserted more than once; the first insertion counts", count, lowest, highest
-        )
+    definitions = materialize(events.first_definitions(events.inserted_directives(event_lines)))
+    report("repeated_ids", definitions.select("probing_directive_id", "insertions").where("insertions > 1"), about)
     return definitions
 
 
@@ -60,10 +53,8 @@ def export_lite(captures: DataFrame, output: str | PathLike, choice: DirectiveCh
     target = Location(captures.sparkSession, output)
     target.require_new()
     chosen = choice.apply(captures, "probing_directive_id")
-    files, row_count = _timed_files(chosen)
-    publish_parquet(
-        legacy.to_lite(legacy.in_sequence(chosen, files)).sortWithinPartitions("sequence_number"), target, row_count
-    )
+    slices, row_count = timed_slices(chosen, target)
+    publish_parquet(legacy.to_lite(legacy.in_sequence(chosen, slices)), target, row_count)
     log.info("exported %d rows to %s", row_count, target)
     return row_count
 
@@ -72,13 +63,13 @@ def export_samples(
     captures: DataFrame, folder: str | PathLike, percents: Sequence[int] = NESTED_PERCENTS, seed: int = NESTED_SEED
 ) -> DataFrame:
     """Write nested samples as `<folder>/sample_<percent>`, all in one pass, and read them back as one."""
-    files, _ = _timed_files(captures)
+    parent, by = Location(captures.sparkSession, folder), "sample_percent"
     sampled = legacy.in_nested_samples(captures, sorted(set(percents)), seed)
-    sizes = dict(lookup_join(sampled, files, ["file_name"], "left_semi").groupBy("sample_percent").count().collect())
-    parent = Location(captures.sparkSession, folder)
+    slices, _ = timed_slices(sampled, parent, [by])
+    sizes = dict(slices.groupBy(by).sum("slice_rows").collect())
     outputs = {percent: Output(parent / f"sample_{percent}", sizes.get(percent, 0)) for percent in percents}
-    rows = legacy.to_lite(legacy.in_sequence(sampled, files, ["sample_percent"]), ["sample_percent"])
-    written = publish_each(rows, "sample_percent", outputs, ["sequence_number"])
+    sequenced = legacy.in_sequence(sampled, with_output_no(slices, by, outputs), [by])
+    written = publish_each(legacy.to_lite(sequenced, [by, "output_no"]), by, outputs)
     for output in outputs.values():
         log.info("exported %d rows to %s", output.expected_rows, output.location)
     return written
@@ -100,8 +91,9 @@ def build_decisions(warehouse: Warehouse, captures: DataFrame, event_lines: Data
     """Write the older forwarding-decision table, with the directives that the event log defines."""
     with warehouse.run("compute-legacy-decisions", table):
         warehouse.require_new(table)
-        lite = legacy.to_lite(legacy.in_sequence(captures, _timed_files(captures)[0]))
-        return warehouse.create(table, legacy.to_decisions(lite, _definitions(event_lines)), _DECISION_ORDER)
+        target = warehouse.location(table)
+        lite = legacy.to_lite(legacy.in_sequence(captures, timed_slices(captures, target)[0]))
+        return warehouse.create(table, legacy.to_decisions(lite, _definitions(event_lines, target)), _DECISION_ORDER)
 
 
 def _load_expanded(
@@ -112,9 +104,9 @@ def _load_expanded(
     shape: Callable[[DataFrame], DataFrame],
 ) -> int:
     warehouse.require_new(table, quarantine_of(table))
-    files, row_count = _timed_files(captures)
-    sequenced = legacy.in_sequence(captures, files)
-    expanded = materialize(legacy.expand(sequenced, _definitions(event_lines), events.connection_events(event_lines)))
+    slices, row_count = timed_slices(captures, warehouse.location(table))
+    sequenced, definitions = legacy.in_sequence(captures, slices), _definitions(event_lines, warehouse.location(table))
+    expanded = materialize(legacy.expand(sequenced, definitions, events.connection_events(event_lines)))
     is_complete = F.col("reason").isNull()
     with warehouse.together() as staged:
         set_aside = staged.quarantine(table, expanded.where(~is_complete))

@@ -5,43 +5,46 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import partial
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fwdlake import schemas
 from fwdlake.errors import Refused
-from fwdlake.functions.columns import quotient
 from fwdlake.functions.times import format_utc_seconds
 from fwdlake.jobs.captures import split_verdicts
 from fwdlake.locations import Location
 from fwdlake.model.manifest import accepted_files, folder_verdicts, in_file_order, layout_breaks
 from fwdlake.model.observations import to_merged
 from fwdlake.operators.lineage import materialize
-from fwdlake.operators.ordered import Ordering, number_rows, position_slice
-from fwdlake.sinks.outputs import Output, publish_each, publish_parts
+from fwdlake.operators.ordered import Ordering, number_rows, position_slice, slice_sizes
+from fwdlake.session import temporarily
+from fwdlake.sinks.outputs import Output, publish_each, with_output_no
 from fwdlake.sinks.reports import report
 from fwdlake.sources.captures import FILE_PATTERN, CaptureFolder, CaptureSource
-from fwdlake.tasks.merging import write_stretches
 
 MERGED_FORMAT = "2m"
-_MOST_ROWS_PER_PART = 100_000_000
+ROW_GROUP_ROWS = 1_000_000
+
+_STORED_ORDER = Ordering(("output_no",), ("file_no", "slice"), ("row_pos",))
 
 
 @dataclass(frozen=True)
 class MergePlan:
-    """What a merge would do: the `files` it takes with their `row_count`, and each folder's description or refusal."""
+    """What a merge would do: the `files` it takes with their `row_count`, and each folder's description or refusal.
+
+    `sizes` holds the counts of the `rows`, so that writing them takes only one more pass.
+    """
 
-    source: CaptureSource
     files: DataFrame
+    rows: DataFrame
+    sizes: DataFrame
     descriptions: dict[str, dict]
     refused: dict[str, str]
 
 
-def plan_merge(source: CaptureSource) -> MergePlan:
-    """Check and count the files without writing. Folders with overlapping files are refused; gaps only warn."""
+def plan_merge(source: CaptureSource, about: Location | None = None) -> MergePlan:
+    """Check and count the files. Folders with overlapping files are refused; gaps are reported `about` the output."""
     breaks = layout_breaks(source.files)
     overlaps = (
         breaks.where(F.col("kind") == "overlap")
@@ -50,14 +53,15 @@ def plan_merge(source: CaptureSource) -> MergePlan:
     )
     verdicts = folder_verdicts(source.files).join(overlaps, "folder", "left")
     folders, refused = split_verdicts(verdicts.select("folder", F.coalesce("problem", "overlap")), "folder")
-    report("no data between two files", breaks.where(F.col("folder").isin(folders)).drop("folder", "kind"))
-
-    files = accepted_files(source.files).where(F.col("folder").isin(folders))
-    files = materialize(
-        files.join(source.row_counts(files), "file_path", "left")
-        .fillna({"row_count": 0})
-        .withColumn("rows_before", F.sum("row_count").over(in_file_order()) - F.col("row_count"))
-    )
+    report("no_data_between_files", breaks.where(F.col("folder").isin(folders)).drop("folder", "kind"), about)
+
+    files = with_output_no(accepted_files(source.files), "folder", folders)
+    files = files.withColumn("file_no", F.row_number().over(in_file_order()))
+    rows = source.rows_of(files.select("file_path", "folder", "output_no", "file_no"))
+    rows = rows.withColumn("slice", position_slice("row_pos"))
+    sizes = materialize(slice_sizes(rows, _STORED_ORDER.cell))
+    row_counts = sizes.groupBy("output_no", "file_no").agg(F.sum("slice_rows").alias("row_count"))
+    files = materialize(files.join(row_counts, ["output_no", "file_no"], "left").fillna({"row_count": 0}))
     description = F.struct(
         F.lit(MERGED_FORMAT).alias("format"),
         F.sum("row_count").alias("rows"),
@@ -66,44 +70,17 @@ def plan_merge(source: CaptureSource) -> MergePlan:
         format_utc_seconds(F.max("interval_end")).alias("interval_end"),
     )
     described = sorted(files.groupBy("folder").agg(description).collect())
-    return MergePlan(source, files, {folder: entries.asDict() for folder, entries in described}, refused)
+    return MergePlan(files, rows, sizes, {folder: entries.asDict() for folder, entries in described}, refused)
 
 
-def write_merged(plan: MergePlan, outputs: Mapping[str, Location], overwrite: bool = False) -> DataFrame:
+def write_merged(
+    plan: MergePlan, outputs: Mapping[str, Location], overwrite: bool = False, row_group_rows: int = ROW_GROUP_ROWS
+) -> DataFrame:
     """Write each planned folder's rows, file after file in stored order, and read them back with their `folder`."""
-    captures = plan.source.rows_of(plan.files.select("file_path", "folder", "rows_before"))
-    ordering = Ordering(("folder", "rows_before"), ("slice",), ("row_pos",))
-    placed = number_rows(captures.withColumn("slice", position_slice("row_pos")), ordering, "place")
-    merged = to_merged(placed.withColumn("row_no", F.col("rows_before") + F.col("place")), ["folder", "row_no"])
+    merged = to_merged(number_rows(plan.rows, _STORED_ORDER, "row_no", plan.sizes), ["folder", "output_no", "row_no"])
     described = {folder: Output(outputs[folder], about["rows"], about) for folder, about in plan.descriptions.items()}
-    return publish_each(merged, "folder", described, ["row_no"], replace=overwrite)
-
-
-def _copy_through(
-    source: CaptureFolder, plan: MergePlan, target: Location, overwrite: bool, row_group_rows: int
-) -> None:
-    """Merge real files without a shuffle. Footers tell where each row group goes, so tasks need not meet."""
-    (about,) = plan.descriptions.values()
-    cores = source.spark.sparkContext.defaultParallelism
-    task_count = max(2 * cores, about["rows"] // _MOST_ROWS_PER_PART)
-    rows_per_part = max(about["rows"] // task_count, row_group_rows)
-    group_rows = F.col("group_rows")
-    in_file = Window.partitionBy("uri").orderBy("group_no")
-    stretches = (
-        source.row_groups(plan.files)
-        .where(group_rows > 0)
-        .withColumn("start", F.col("rows_before") + F.sum(group_rows).over(in_file) - group_rows)
-        .withColumns({"interval_start_s": F.unix_seconds("interval_start"), "part": quotient("start", rows_per_part)})
-        .groupBy("uri", "interval_start_s", "part")
-        .agg(F.min("start").alias("start"), F.sort_array(F.collect_list("group_no")).alias("row_groups"))
-        .repartitionByRange(task_count, "part")
-    )
-
-    def write_into(folder: Location) -> DataFrame:
-        write = partial(write_stretches, folder=folder.uri, row_group_rows=row_group_rows)
-        return stretches.mapInArrow(write, "file_name string, start bigint, rows bigint")
-
-    publish_parts(write_into, schemas.MERGED, Output(target, about["rows"], about), overwrite)
+    with temporarily(merged.sparkSession, {"parquet.block.row.count.limit": str(row_group_rows)}):
+        return publish_each(merged, "folder", described, replace=overwrite)
 
 
 def merge_folder(
@@ -112,7 +89,7 @@ def merge_folder(
     output: str | PathLike,
     overwrite: bool = False,
     dry_run: bool = False,
-    row_group_rows: int = 1_000_000,
+    row_group_rows: int = ROW_GROUP_ROWS,
 ) -> MergePlan:
     """Merge one capture folder into the Parquet output at `output`, or only check and count with `dry_run`."""
     source, target = CaptureFolder(spark, folder), Location(spark, output)
@@ -124,9 +101,9 @@ def merge_folder(
         raise Refused("a row group must hold at least one row")
     if not overwrite:
         target.require_new()
-    plan = plan_merge(source)
+    plan = plan_merge(source, None if dry_run else target)
     if not plan.descriptions:
         raise Refused(f"{source} cannot be merged: {'; '.join(plan.refused.values()) or 'no capture files'}")
     if not dry_run:
-        _copy_through(source, plan, target, overwrite, row_group_rows)
+        write_merged(plan, dict.fromkeys(plan.descriptions, target), overwrite, row_group_rows)
     return plan

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from fwdlake.errors import Refused
 from fwdlake.model.routes import dump_dates, prefix_origins
-from fwdlake.operators.lineage import materialize
+from fwdlake.operators.lineage import Scratch, materialize
 from fwdlake.session import no_rows
 from fwdlake.sinks.incremental import BatchTable, VersionedTable
+from fwdlake.sinks.outputs import with_output_no
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.lines import read_rib_lines
 
@@ -53,7 +54,7 @@ def _load(warehouse: Warehouse, rib_lines: DataFrame, dates: Sequence[date], bas
         log.warning("the dump of %s lacks an address family and is not loaded", day)
     tables = {table: table for day in dates if day not in failed for table in tables_of[day]}
     has_failed = F.col("dump_date").isin(failed)
-    loaded = warehouse.create_each(tables, origins.where(~has_failed), "table", ["cidr"], sizes)
+    loaded = warehouse.create_each(tables, with_output_no(origins, "table", tables), "table", ["cidr"], sizes)
     return PrefixLoad(loaded.drop("table"), failed, origins.where(has_failed).drop("table"))
 
 
@@ -82,9 +83,10 @@ class CurrentOrigins:
     def apply(self, rib_lines: DataFrame) -> None:
         """Merge the dumps in date order. Those that are not newer than the table change nothing."""
         dates = [day for day in dump_dates(rib_lines) if not self.table.has_applied(day.toordinal())]
-        origins = materialize(prefix_origins(rib_lines.where(F.col("dump_date").isin(dates))))
-        for day in dates:
-            self._merge(day, origins.where(F.col("dump_date") == day).select("cidr", "asn"))
+        with Scratch(rib_lines.sparkSession) as scratch:
+            origins = scratch.store(prefix_origins(rib_lines.where(F.col("dump_date").isin(dates))), "dump_date")
+            for day in dates:
+                self._merge(day, origins.where(F.col("dump_date") == day).select("cidr", "asn"))
 
     def read_changes(self) -> DataFrame:
         """What each dump after the first announced, withdrew or moved."""

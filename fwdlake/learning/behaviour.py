@@ -48,5 +48,5 @@ def cluster_directives(observations: DataFrame, clusters: int = 5, seed: int = 0
     points = described.withColumn("features", array_to_vector(F.array(*TRAITS)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
     clustered = model.transform(points).drop("features")
-    report("cluster", cluster_profiles(clustered), logging.INFO)
+    report("clusters", cluster_profiles(clustered), level=logging.INFO)
     return clustered

@@ -108,6 +108,17 @@ def inserted_directives(lines: DataFrame) -> DataFrame:
     )
 
 
+def insertions_as_lines(lines: DataFrame) -> DataFrame:
+    """Each object in a bulk insertion with its place, its own `pd_id`, and as the `line` of a directive file.
+
+    The text is taken as it was written, since a variant would turn 5.0 into 5.
+    """
+    place = [*LOG_ORDER, "item_no"]
+    ids = insertion_items(lines).select(*place, J.as_integer(F.col("fields")["probing_directive_id"]).alias("pd_id"))
+    written = events_of(lines, [INSERTION], "pds array<string>")
+    return ids.join(written.select(*LOG_ORDER, F.posexplode("event.pds").alias("item_no", "line")), place)
+
+
 def first_definitions(inserted: DataFrame) -> DataFrame:
     """Each directive id as it was first inserted, with the number of its `insertions`."""
     definition = F.struct("agent_id", "ip_version", "protocol", "destination_address", "near_ttl")

@@ -11,7 +11,7 @@ from fwdlake.functions.addresses import widen
 from fwdlake.functions.sampling import bucket_limit, sample_bucket
 from fwdlake.functions.times import add_seconds, parse_rfc3339
 from fwdlake.model.events import with_source_address
-from fwdlake.operators.ordered import Ordering, number_rows, position_slice
+from fwdlake.operators.ordered import Ordering, number_rows, position_slice, slice_sizes
 from fwdlake.operators.skew import lookup_join
 
 # The 6-bit fields of `time_deltas`, lowest first. Each is seconds before the capture; 63 means unknown.
@@ -22,6 +22,7 @@ _UNKNOWN_DELTA = 63
 _FILE_NAME = r"\Afies-(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\.duckdb\z"
 
 SIDES = ("near", "far")
+LEGACY_FORMAT = "1"
 
 
 def delta(field: str) -> Column:
@@ -35,23 +36,31 @@ def replied(side: str) -> Column:
     return F.coalesce(F.length(f"{side}_reply_address"), F.lit(0)) > 0
 
 
-def capture_files(captures: DataFrame) -> DataFrame:
-    """Each `file_name` with its `row_count` and the `base_time` that the name gives, if any."""
+def _sliced(captures: DataFrame) -> DataFrame:
+    return captures.withColumn("slice", position_slice("row_pos"))
+
+
+def capture_slices(captures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The `slice_rows` in each slice of each `file_name`, with the `base_time` that the name gives, if any."""
     name = F.col("file_name")
     written = F.when(name.rlike(_FILE_NAME), F.regexp_replace(name, _FILE_NAME, "$1-$2-$3T$4:$5:$6Z"))
-    return captures.groupBy(name).agg(F.count("*").alias("row_count")).withColumn("base_time", parse_rfc3339(written))
+    sizes = slice_sizes(_sliced(captures), [*within, "file_name", "slice"])
+    return sizes.withColumn("base_time", parse_rfc3339(written))
+
+
+def _capture_time() -> Column:
+    return add_seconds("base_time", F.col("capture_second"))
 
 
-def in_sequence(captures: DataFrame, files: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The rows of the files with a base time, in stored order, with `capture_time` and a gapless `sequence_number`.
+def in_sequence(captures: DataFrame, slices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of these `capture_slices`, in stored order, with `capture_time` and a gapless `sequence_number`.
 
     Numbers start anew for each value of the columns `within`.
     """
-    timed = lookup_join(captures, files.select("file_name", "base_time").dropna(), ["file_name"])
-    ordering = Ordering(tuple(within), ("base_time", "slice"), ("row_pos",))
+    ordering = Ordering(tuple(within), ("file_name", "slice"), ("row_pos",))
     return (
-        number_rows(timed.withColumn("slice", position_slice("row_pos")), ordering, "sequence_number")
-        .withColumn("capture_time", add_seconds("base_time", F.col("capture_second")))
+        number_rows(_sliced(captures), ordering, "sequence_number", slices)
+        .withColumn("capture_time", _capture_time())
         .drop("file_name", "row_pos", "slice", "base_time", "capture_second")
     )
 
@@ -100,6 +109,23 @@ def _time_of(field: str) -> Column:
     return add_seconds("capture_time", -delta(field))
 
 
+def to_observations(captures: DataFrame, slices: DataFrame) -> DataFrame:
+    """The rows of these `capture_slices` in the form of a current observation table. This format has send times."""
+    timed = lookup_join(_sliced(captures), slices, ["file_name", "slice"]).withColumn("capture_time", _capture_time())
+    return timed.select(
+        F.lit(LEGACY_FORMAT).alias("source_format"),
+        F.col("probing_directive_id").alias("pd_id"),
+        "capture_time",
+        delta("production").cast("smallint").alias("fie_transit_s"),
+        *(widen(f"{side}_reply_address").alias(f"{side}_reply_addr") for side in SIDES),
+        *(
+            F.when(replied(side), _time_of(f"{side}_{field}")).alias(f"{side}_{name}")
+            for side in SIDES
+            for field, name in (("sent", "probe_sent_time"), ("received", "reply_recv_time"))
+        ),
+    )
+
+
 def _side_info(side: str, ttl: Column) -> Column:
     info = F.struct(
         ttl.cast("smallint").alias("probe_ttl"),

@@ -46,6 +46,12 @@ def folder_verdicts(files: DataFrame) -> DataFrame:
     return with_status(files).groupBy("folder").agg(F.coalesce(first_bad, nothing).alias("problem"))
 
 
+def folder_statuses(files: DataFrame) -> DataFrame:
+    """Each `folder` with its `status`: "ok", "refused" for bad metadata, or "empty" without a finished capture."""
+    status = F.when(F.bool_or(_is_bad()), "refused").when(F.bool_or(F.col("status") == "ok"), "ok").otherwise("empty")
+    return with_status(files).groupBy("folder").agg(status.alias("status"))
+
+
 def layout_breaks(files: DataFrame) -> DataFrame:
     """The sound files that do not start exactly where the one before them in the folder ends."""
     start, previous_end = F.col("interval_start"), F.col("previous_end")

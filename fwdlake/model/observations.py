@@ -30,14 +30,14 @@ def with_capture_time(captures: DataFrame) -> DataFrame:
 
 
 def to_observation_table(captures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Capture rows in the stored form: absolute times and 16-byte addresses. This format has no send times."""
+    """Timed capture rows in the stored form: absolute times and 16-byte addresses. The format has no send times."""
 
     def times_of(side: str) -> tuple[Column, Column]:
         delay = F.col("fie_transit_s").cast("int") + F.col(f"{side}_reply_age_s")
         received = F.when(F.length(f"{side}_reply_addr") > 0, add_seconds("capture_time", -delay))
         return F.lit(None).cast("timestamp").alias(f"{side}_probe_sent_time"), received.alias(f"{side}_reply_recv_time")
 
-    return with_capture_time(captures).select(
+    return captures.select(
         *keep,
         F.lit(CAPTURE_FORMAT).alias("source_format"),
         "pd_id",

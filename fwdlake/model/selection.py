@@ -95,13 +95,13 @@ class Selection:
         return replace(self, directives=DirectiveChoice(drawn))
 
     def matching(self, source: CaptureSource, files: DataFrame) -> DataFrame:
-        """The rows of these files that have a chosen directive and lie in the window."""
+        """The rows of these files that have a chosen directive and lie in the window, with their `capture_time`."""
         rows = with_capture_time(source.rows_of(files, self.directives.apply))
         if self.start is not None:
             rows = rows.where(F.col("capture_time") >= instant(self.start))
         if self.end is not None:
             rows = rows.where(F.col("capture_time") < instant(self.end))
-        return rows.drop("capture_time")
+        return rows
 
 
 def _row_count(amount: int | Fraction, out_of: Column) -> Column:
@@ -141,16 +141,13 @@ def plan_selection(source: CaptureSource, selection: Selection) -> DataFrame:
 
 
 def selected_rows(source: CaptureSource, selection: Selection, plan: DataFrame, numbered: bool = False) -> DataFrame:
-    """The rows that the plan takes, with their `folder` and, if `numbered`, their `row_no` among its matches.
+    """The rows that the plan takes, with its columns and, if `numbered`, their `row_no` among the folder's matches.
 
     Files that give nothing are not read. Unless numbers are wanted, only the files in which the offset or the
     limit falls have their rows counted off.
     """
     giving = plan.where(F.col("taken_rows") > 0)
 
-    def whole(files: DataFrame) -> DataFrame:
-        return selection.matching(source, files.select("file_path", "folder"))
-
     def counted_off(files: DataFrame) -> DataFrame:
         rows = selection.matching(source, files).withColumn("slice", position_slice("row_pos"))
         place, skipped = F.col("place"), F.col("skipped_rows")
@@ -163,9 +160,9 @@ def selected_rows(source: CaptureSource, selection: Selection, plan: DataFrame,
     if numbered:
         return counted_off(giving)
     if not selection.is_sliced:
-        return whole(giving)
+        return selection.matching(source, giving)
     is_cut = F.col("taken_rows") < F.col("matching_rows")
-    uncut = whole(giving.where(~is_cut))
+    uncut = selection.matching(source, giving.where(~is_cut))
     return uncut.union(counted_off(giving.where(is_cut)).select(*uncut.columns))
 
 

@@ -7,15 +7,21 @@ is worked out on one summary row per slice and joined back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fwdlake.functions.columns import quotient, total
 from fwdlake.functions.times import MINUTE, period_no
-from fwdlake.operators.lineage import materialize, materialize_counted, reusable
-from fwdlake.operators.skew import HeavyKeys, lookup_join
+from fwdlake.operators.lineage import materialize, materialize_measured, reusable
+from fwdlake.operators.skew import HeavyKeys, lookup_join, most_group_rows
+
+_LEAST_PARTITION_ROWS = 8192
+# The bits of `monotonically_increasing_id` that count the rows of a partition.
+_PLACE_IN_PARTITION = 2**33 - 1
 
 
 @dataclass(frozen=True)
@@ -96,17 +102,38 @@ def with_running_total(rows: DataFrame, ordering: Ordering, value: Column, name:
     )
 
 
-def number_rows(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Number each group's rows from 0 and deliver all rows in order, ready to be written.
+def slice_sizes(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The number of `slice_rows` in each slice."""
+    return rows.groupBy(*cell).agg(F.count("*").alias("slice_rows"))
+
+
+def number_rows(rows: DataFrame, ordering: Ordering, name: str, sizes: DataFrame | None = None) -> DataFrame:
+    """Number each group's rows from 0 and deliver all rows in ascending order, ready to be written.
 
-    Every row must have its slices set. They are counted first, so the rows themselves are shuffled only once.
+    Every row must have its slices set. Their sizes tell each slice's first number and its partition, so the rows are
+    shuffled and sorted once and never sampled. A caller that has the `slice_sizes` can pass them to save the counting
+    pass; their other columns are added to the rows, and rows of slices that are not among them are left out.
     """
-    sizes, slice_count = materialize_counted(ordering.summarize(rows, F.count("*")))
+    spark, cell = rows.sparkSession, tuple(ordering.cell)
+    sizes, (slice_count, row_count) = materialize_measured(
+        slice_sizes(rows, cell) if sizes is None else sizes, F.array(F.count("*"), total("slice_rows"))
+    )
+    share = max(_LEAST_PARTITION_ROWS, math.ceil(row_count / int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    overall = Ordering((), (), cell) if slice_count <= most_group_rows(spark) else Ordering((), cell[:-1], cell[-1:])
+    start = F.min("_start")
+    places = (
+        with_running_total(sizes, overall, F.col("slice_rows"), "_start")
+        .withColumn("_start", F.col("_start") - F.col("slice_rows"))
+        .withColumn("_part", quotient("_start", share).cast("int"))
+        .withColumn("_shift", start.over(Window.partitionBy("_part")) - start.over(Window.partitionBy(*ordering.keys)))
+        .drop("slice_rows")
+    )
     return (
-        lookup_join(rows, _totals_before(sizes, ordering), ordering.cell, table_rows=slice_count)
-        .repartitionByRange(*ordering.keys, "_offset")
-        .withColumn(name, F.col("_offset") + F.row_number().over(replace(ordering, slices=("_offset",)).window) - 1)
-        .drop("_offset")
+        lookup_join(rows, places, cell, table_rows=slice_count)
+        .repartitionById(max(1, math.ceil(row_count / share)), "_part")
+        .sortWithinPartitions("_start", *ordering.order)
+        .withColumn(name, F.col("_shift") + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION))
+        .drop("_start", "_part", "_shift")
     )
 
 

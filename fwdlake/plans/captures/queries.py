@@ -58,6 +58,12 @@ def plan_capture_load(spark: SparkSession, data_dir: str, selection: Selection =
     return loading.plan_load(Archive(spark, data_dir).capture_source(), selection)
 
 
+def capture_load_totals(spark: SparkSession, data_dir: str, selection: Selection = CORE_SELECTION) -> DataFrame:
+    """Give a dry run's verdict and totals for each capture folder."""
+    source = Archive(spark, data_dir).capture_source()
+    return loading.load_totals(source, loading.plan_load(source, selection))
+
+
 def _merge_outputs(spark: SparkSession, plan: merge.MergePlan) -> dict[str, Location]:
     warehouse = Warehouse.scratch(spark)
     return {folder: warehouse.location(table_for("merged", folder)) for folder in plan.descriptions}
@@ -104,5 +110,5 @@ def compare_capture_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two sides of each dump line by line and name the first difference."""
     lines = Archive(spark, data_dir).table("dump_lines")
     verdicts = materialize(dumps.compare(lines))
-    report("first mismatch", dumps.first_mismatches(lines, verdicts))
+    report("first_mismatches", dumps.first_mismatches(lines, verdicts))
     return verdicts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fwdlake.analysis import cover
 from fwdlake.functions.addresses import with_hex_addresses
-from fwdlake.jobs.cover import select_cover
+from fwdlake.jobs import cover as jobs
 from fwdlake.model.selection import listed_ids
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.archive import Archive
@@ -19,10 +19,17 @@ def _occurrences(archive: Archive) -> DataFrame:
 def select_cover_directives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each handle's most reliable directive, so that the next campaign probes less."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
-    select_cover(warehouse, archive.observations(), archive.directives(), "cover")
+    jobs.select_cover(warehouse, archive.observations(), archive.directives(), "cover")
     return with_hex_addresses(warehouse.read("cover"))
 
 
+def prepare_next_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select a cover, export it, load it again, and trace the new ids to the old ones."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    inputs, export = (archive.observations(), archive.directives()), warehouse.location("export").path
+    return with_hex_addresses(jobs.prepare_next_campaign(warehouse, *inputs, "cover", export, "next_directives"))
+
+
 def cover_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far the covering selection shrinks the directive set."""
     archive = Archive(spark, data_dir)

@@ -9,6 +9,7 @@ from fwdlake.analysis import probing
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs import directives as jobs
 from fwdlake.model import directives as model
+from fwdlake.operators.skew import lookup_join
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.archive import Archive
 from fwdlake.sources.lines import read_parts
@@ -28,6 +29,14 @@ def load_directives_with_source_ids(spark: SparkSession, data_dir: str) -> DataF
     return with_hex_addresses(warehouse.read("directives"))
 
 
+def keep_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each directive file into its own table, and list what the failed loads had written when they stopped."""
+    lines = Archive(spark, data_dir).table("directive_lines")
+    loaded, first_bad = jobs.load_each_file(Warehouse.scratch(spark), lines, "directives", keep_failed=True)
+    failures = first_bad.select("file_name", F.col("line_no").alias("failed_line_no"), "reason")
+    return with_hex_addresses(lookup_join(loaded, failures, ["file_name"]))
+
+
 def check_directive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each directive file would load, where it first fails, and what it holds."""
     return model.file_verdicts(Archive(spark, data_dir).table("directive_lines"))

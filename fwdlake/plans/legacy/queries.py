@@ -8,6 +8,7 @@ from fwdlake import schemas
 from fwdlake.analysis.captures import round_trip_times
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs import legacy as jobs
+from fwdlake.jobs.migrate import CampaignTables, migrate
 from fwdlake.model.legacy import flatten_sides
 from fwdlake.sinks.outputs import read_parquet
 from fwdlake.sinks.warehouse import Warehouse
@@ -57,6 +58,13 @@ def load_legacy_with_destination(spark: SparkSession, data_dir: str) -> DataFram
     return with_hex_addresses(warehouse.read("observations"))
 
 
+def migrate_legacy_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the older campaign into the current tables and reconcile them per directive."""
+    archive, tables = Archive(spark, data_dir), CampaignTables("directives", "observations", "decisions")
+    inputs = archive.table("legacy_captures"), archive.table("event_lines")
+    return with_hex_addresses(migrate(Warehouse.scratch(spark), *inputs, tables))
+
+
 def legacy_round_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive whole-second round-trip times from the packed times, per directive and side."""
     return round_trip_times(Archive(spark, data_dir).table("legacy_captures"))

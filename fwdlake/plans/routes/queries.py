@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fwdlake.analysis import interdomain
+from fwdlake.analysis import history, interdomain
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs.prefixes import CurrentOrigins, load_dumps
 from fwdlake.model.routes import latest_dump, prefix_origins
@@ -48,3 +48,17 @@ def interdomain_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the switches that moved traffic from one AS to another."""
     archive = Archive(spark, data_dir)
     return interdomain.as_switches(archive.decisions(), archive.latest_origins())
+
+
+def prefix_forwarding_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct each near address's forwarding table by routed prefix."""
+    archive = Archive(spark, data_dir)
+    return with_hex_addresses(
+        interdomain.forwarding_tables(archive.observations(), archive.directives(), archive.latest_origins())
+    )
+
+
+def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what changed from each archived routing-table dump or VM snapshot to the next."""
+    archive = Archive(spark, data_dir)
+    return history.archive_history(archive.table("vm_listings"), archive.table("rib_lines"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.jobs.handle_state import HandleState
@@ -13,23 +12,20 @@ from fwdlake.streaming.base import StreamJob
 from fwdlake.streaming.connection_state import ConnectionState
 from fwdlake.streaming.ingest import DecisionIngest
 from fwdlake.streaming.link_discovery import LinkDiscovery
-from fwdlake.streaming.replay import DELIVERIES, delivery_no, replay
+from fwdlake.streaming.replay import deliveries, replay
 from fwdlake.streaming.reply_windows import ReplyWindows
 from fwdlake.streaming.switch_counts import SwitchCounts
 
 
 def _replay_captures(job: StreamJob, archive: Archive) -> DataFrame:
-    return replay(job, archive.table("captures").drop("row_pos"), F.unix_seconds("interval_start"))
+    return replay(job, archive.table("captures").drop("row_pos"), "interval_start")
 
 
 def upsert_fdh_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each handle's current next hop up to date as batches of capture files arrive."""
     archive, state = Archive(spark, data_dir), HandleState(Warehouse.scratch(spark), "handles")
-    captures = archive.table("captures")
-    # Batches must hold whole files; their order does not matter.
-    batch_of_file = delivery_no(captures, F.hash("file_path"))
-    for batch_no in range(DELIVERIES):
-        state.apply(captures.where(batch_of_file == batch_no), archive.directives())
+    for whole_files in deliveries(archive.table("captures"), "file_path"):
+        state.apply(whole_files, archive.directives())
     return with_hex_addresses(state.read())
 
 
@@ -61,4 +57,4 @@ def stream_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_agent_connection_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the event log, whose files may come in any order, and keep each agent's connection state."""
     job = ConnectionState(Warehouse.scratch(spark), "connections")
-    return with_hex_addresses(replay(job, Archive(spark, data_dir).table("event_lines"), F.hash("file_name")))
+    return with_hex_addresses(replay(job, Archive(spark, data_dir).table("event_lines"), "file_name"))

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections import deque
+import json
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fwdlake.errors import Refused
 from fwdlake.locations import Location
+from fwdlake.operators.lineage import materialize_measured
 from fwdlake.sinks.outputs import read_parquet, write_parquet
 
 # The version before the latest stays for readers that are still at it.
 _KEPT_VERSIONS = 2
 
 
+def hash_shard(*keys: str, shards: int = 16) -> Column:
+    """A shard for rows that have no better one, such as a day. The number of shards is fixed for a table's life."""
+    return F.pmod(F.xxhash64(*keys), F.lit(shards))
+
+
 class BatchTable:
     """An append-only table with a part per batch number."""
 
@@ -42,15 +49,16 @@ class BatchTable:
 
 
 class VersionedTable:
-    """A table that each batch replaces by a new version, which appears in one rename.
+    """A table of which each batch makes a new version, which appears in one rename.
 
-    Besides its `rows`, a version may hold further datasets that must change together with them.
+    Its rows lie in shards. A version holds the shards that its batch changed, and a list of the versions that hold
+    the others. It may also hold further datasets that must change together with the rows.
     """
 
     def __init__(self, location: Location):
         self.location = location
         self._schemas: dict[str, StructType] = {}
-        self._written_by_this_run: deque[Location] = deque()
+        self._written_by_this_run: list[int] = []
 
     def _version(self, number: int) -> Location:
         return self.location / f"version-{number:012d}"
@@ -64,25 +72,78 @@ class VersionedTable:
         latest = self.latest()
         return latest is not None and latest >= batch_no
 
+    def _holders(self, version: int | None) -> dict[str, int]:
+        """The version that holds each shard, as of the given one."""
+        return {} if version is None else json.loads((self._version(version) / "_shards.json").read_bytes())
+
+    def _read_shards(self, shards: Iterable[str], holders: Mapping[str, int]) -> DataFrame:
+        reader, schema = self.location.spark.read, self._schemas.get("rows")
+        paths = ((self._version(holders[shard]) / "rows" / shard).escaped for shard in shards)
+        return (reader if schema is None else reader.schema(schema)).parquet(*paths)
+
     def read(self, dataset: str = "rows") -> DataFrame:
         latest = self.latest()
         if latest is None:
             raise Refused(f"{self.location} has no version yet")
-        return read_parquet(self._version(latest) / dataset, self._schemas.get(dataset))
+        if dataset != "rows":
+            return read_parquet(self._version(latest) / dataset, self._schemas.get(dataset))
+        holders = self._holders(latest)
+        return self._read_shards(holders, holders)
 
     def with_stored(self, rows: DataFrame, dataset: str = "rows") -> DataFrame:
         """The given rows together with the stored ones, if there are any yet."""
         return rows if self.latest() is None else rows.unionByName(self.read(dataset))
 
     def commit(self, batch_no: int, rows: DataFrame, **datasets: DataFrame) -> None:
-        """Publish the next version, and remove older ones that this same object wrote."""
+        """Publish a version that replaces all rows."""
+        self._publish(batch_no, rows.withColumn("shard", F.lit(0)), {}, datasets)
+
+    def upsert(
+        self,
+        batch_no: int,
+        news: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        shard: Column,
+        **datasets: DataFrame,
+    ) -> None:
+        """Publish a version in which `merge` has made one row of all old and new rows of each key.
+
+        `shard` is an integer that depends on the key alone. Only shards with news are read and written.
+        """
+        news, touched = materialize_measured(merge(news), F.collect_set(shard))
+        holders = self._holders(self.latest())
+        if stored := holders.keys() & {f"shard={number}" for number in touched}:
+            news = merge(news.unionByName(self._read_shards(stored, holders)))
+        self._publish(batch_no, news.withColumn("shard", shard).hint("rebalance", "shard"), holders, datasets)
+
+    def _publish(
+        self, batch_no: int, sharded: DataFrame, holders: Mapping[str, int], datasets: Mapping[str, DataFrame]
+    ) -> None:
         if self.location.names("part*"):
             raise Refused(f"{self.location} holds a table without versions")
+        rows = sharded.drop("shard")
         with self.location.staging() as stage:
-            for name, content in {"rows": rows, **datasets}.items():
+            write_parquet(sharded, stage / "rows", partition_by="shard")
+            if not holders and not (stage / "rows").names("shard=*"):
+                write_parquet(rows.limit(0), stage / "rows" / "shard=0")
+            written = dict.fromkeys((stage / "rows").names("shard=*"), batch_no)
+            (stage / "_shards.json").write_text(json.dumps({**holders, **written}))
+            for name, content in datasets.items():
                 write_parquet(content, stage / name)
-                self._schemas[name] = content.schema
             stage.move_to(self._version(batch_no))
-        self._written_by_this_run.append(self._version(batch_no))
-        if len(self._written_by_this_run) > _KEPT_VERSIONS:
-            self._written_by_this_run.popleft().remove_own()
+        self._schemas.update((name, content.schema) for name, content in {"rows": rows, **datasets}.items())
+        self._written_by_this_run.append(batch_no)
+        self._prune()
+
+    def _prune(self) -> None:
+        """Remove what this same object wrote and its latest versions no longer use."""
+        own = self._written_by_this_run
+        in_use = {holding for version in own[-_KEPT_VERSIONS:] for holding in self._holders(version).items()}
+        for version in own[:-_KEPT_VERSIONS]:
+            rows = self._version(version) / "rows"
+            for shard in rows.names("shard=*"):
+                if (shard, version) not in in_use:
+                    (rows / shard).remove_own()
+            if not rows.names("shard=*"):
+                self._version(version).remove_own()
+                own.remove(version)

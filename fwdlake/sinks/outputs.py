@@ -9,16 +9,19 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fwdlake.errors import CheckFailed
 from fwdlake.locations import Location
+from fwdlake.operators.skew import lookup_join
 from fwdlake.session import no_rows, temporarily
 
 log = logging.getLogger(__name__)
@@ -48,6 +51,11 @@ def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return in_ranges(rows, order).sortWithinPartitions(*order) if order else rows
 
 
+def new_part(table: Location) -> Location:
+    """A place that is free in a table that consists of appended parts."""
+    return table / f"part={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def write_parquet(rows: DataFrame, location: Location, partition_by: str | None = None) -> None:
     # Spark's default Parquet timestamps carry no statistics, so time filters could not skip row groups.
     with temporarily(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
@@ -64,23 +72,55 @@ def _check_count(target: Location, written: int, expected: int) -> None:
         raise CheckFailed(f"{written} rows were written for {target}, but {expected} were expected")
 
 
+def _keep_failed(stage: Location, schema: StructType, target: Location) -> None:
+    if not stage.names("part-*"):
+        stage = stage.parent / "nothing"
+        write_parquet(no_rows(stage.spark, schema), stage)
+    stage.move_to(target)
+    log.warning("what the failed run wrote is kept in %s", target)
+
+
 def publish_parquet(
-    rows: DataFrame, target: Location, expected_rows: int | None = None, check: Check | None = None
+    rows: DataFrame,
+    target: Location,
+    expected_rows: int | None = None,
+    check: Check | None = None,
+    keep_failed: bool = False,
+    stage_in: Location | None = None,
 ) -> int:
-    """Write a new Parquet output and return its row count, which must be `expected_rows` or else the rows sent."""
+    """Write a new Parquet output and return its row count, which must be `expected_rows` or else the rows sent.
+
+    With `keep_failed` a failure still raises, but what was written stays at the target for inspection, even if that
+    is nothing.
+    """
     target.require_new()
     sent = Observation()
-    with target.parent.staging() as stage:
-        write_parquet(rows.observe(sent, F.count("*").alias("rows")) if expected_rows is None else rows, stage)
-        written = read_parquet(stage, rows.schema)
-        row_count = written.count()
-        _check_count(target, row_count, sent.get["rows"] if expected_rows is None else expected_rows)
-        if check is not None:
-            check(written)
+    with (stage_in or target.parent).staging() as stage:
+        try:
+            write_parquet(rows.observe(sent, F.count("*").alias("rows")) if expected_rows is None else rows, stage)
+            written = read_parquet(stage, rows.schema)
+            row_count = written.count()
+            _check_count(target, row_count, sent.get["rows"] if expected_rows is None else expected_rows)
+            if check is not None:
+                check(written)
+        except BaseException:
+            if keep_failed:
+                _keep_failed(stage, rows.schema, target)
+            raise
         stage.move_to(target)
     return row_count
 
 
+def same_counts(expected: DataFrame, by: str) -> Check:
+    """The check that each value of a column was written with as many rows as it has in `expected`."""
+
+    def check(written: DataFrame) -> None:
+        if short := expected.groupBy(by).count().subtract(written.groupBy(by).count()).first():
+            raise CheckFailed(f"{by} {short[by]} was not written with its {short['count']} rows")
+
+    return check
+
+
 def publish_lines(lines: DataFrame, target: Location, expected_rows: int) -> int:
     """Write one string column as a new folder of text files and return the number of lines."""
     target.require_new()
@@ -92,54 +132,39 @@ def publish_lines(lines: DataFrame, target: Location, expected_rows: int) -> int
     return written
 
 
-def publish_each(
-    rows: DataFrame, by: str, outputs: Mapping[Hashable, Output], order: Sequence[str], replace: bool = False
-) -> DataFrame:
-    """Write one Parquet output per value of the column `by`, all in one pass, and read them back as one.
+def with_output_no(rows: DataFrame, by: str, labels: Iterable[Hashable]) -> DataFrame:
+    """Add `output_no`, the place of the row's value of `by` among the labels. Rows with other values are left out."""
+    labels = list(labels)
+    numbers = pa.table({by: labels, "output_no": range(len(labels))})
+    schema = rows.select(by, F.lit(0).alias("output_no")).schema
+    return lookup_join(rows, rows.sparkSession.createDataFrame(numbers, schema), [by], table_rows=len(labels))
+
+
+def publish_each(rows: DataFrame, by: str, outputs: Mapping[Hashable, Output], replace: bool = False) -> DataFrame:
+    """Write one Parquet output per label, all in one pass, and read them back as one with the label as `by`.
 
-    The rows must already be partitioned in the wanted order; they are only sorted within their partitions.
-    Nothing is published unless every count is right. With `replace`, an existing output is set aside under
-    another name, never deleted.
+    The rows must have their `output_no` and already be partitioned and sorted in the wanted order. Nothing is
+    published unless every count is right. With `replace`, an existing output is set aside under another name, never
+    deleted.
     """
+    tagged, stored = rows.drop(by), rows.drop(by, "output_no").schema
     if not outputs:
-        return rows.limit(0)
+        return rows.select(by, *stored.names).limit(0)
     if not replace:
         for output in outputs.values():
             output.location.require_new()
-    stored = rows.drop(by).schema
-    tagged = rows.withColumn("output_no", F.array_position(F.lit(list(outputs)), F.col(by))).drop(by)
-    first = next(iter(outputs.values())).location
-    with first.parent.staging() as stage:
-        write_parquet(tagged.sortWithinPartitions("output_no", *order), stage, partition_by="output_no")
+    numbered = list(enumerate(outputs.values()))
+    with numbered[0][1].location.parent.staging() as stage:
+        # With a writer open for each output that a task meets, Spark does not sort the rows again.
+        with temporarily(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(outputs) + 1)}):
+            write_parquet(tagged, stage, partition_by="output_no")
         written = dict(read_parquet(stage, tagged.schema).groupBy("output_no").count().collect())
-        numbered = list(enumerate(outputs.values(), start=1))
         for number, output in numbered:
             _complete(stage / f"output_no={number}", written.get(number, 0), stored, output)
         for number, output in numbered:
             _put_in_place(stage / f"output_no={number}", output.location, replace)
-    labelled = (read_parquet(output.location, stored).withColumn(by, F.lit(label)) for label, output in outputs.items())
-    return reduce(DataFrame.union, labelled).select(*rows.columns)
-
-
-def publish_parts(
-    write_into: Callable[[Location], DataFrame], schema: str, output: Output, replace: bool = False
-) -> None:
-    """Publish Parquet files that tasks write themselves, each with one stretch of consecutive rows.
-
-    `write_into` gives a row (`file_name`, `start`, `rows`) per file. The stretches must follow each other from 0
-    without a break. The files are numbered in that order, so ordering the output moves no row.
-    """
-    with output.location.parent.staging() as stage:
-        loose, ordered, reached = stage / "loose", stage / "ordered", 0
-        loose.make_folder()
-        for number, part in enumerate(sorted(write_into(loose).collect(), key=lambda part: part.start)):
-            if part.start != reached:
-                raise CheckFailed(f"the rows written for {output.location} break off after {reached}")
-            (loose / part.file_name).move_to(ordered / f"part-{number:08d}-{part.file_name}")
-            reached += part.rows
-        written = read_parquet(ordered, schema).count() if reached else 0
-        _complete(ordered, written, schema, output)
-        _put_in_place(ordered, output.location, replace)
+    labelled = (read_parquet(outputs[label].location, stored).select(F.lit(label).alias(by), "*") for label in outputs)
+    return reduce(DataFrame.union, labelled)
 
 
 def _complete(staged: Location, written: int, schema: StructType | str, output: Output) -> None:

@@ -1,4 +1,4 @@
-"""Telling the operator what a job found."""
+"""Keeping what a job found, and telling the operator where it is."""
 
 from __future__ import annotations
 
@@ -6,17 +6,31 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from fwdlake.locations import Location
+from fwdlake.operators.lineage import materialize_counted, scratch_folder
+from fwdlake.sinks.outputs import new_part, write_parquet
+
 log = logging.getLogger("fwdlake")
 
-_SHOWN_ROWS = 50
+_EXAMPLES = 5
+
+
+def report_folder(about: Location, topic: str) -> Location:
+    """The table of findings on a table or output. Every run that has some adds a part."""
+    return about.parent / "_reports" / about.name / topic
+
 
+def report(topic: str, findings: DataFrame, about: Location | None = None, level: int = logging.WARNING) -> DataFrame:
+    """Store all findings, if there are any, log their number, their place and a few examples, and return them.
 
-def report(title: str, findings: DataFrame, level: int = logging.WARNING) -> DataFrame:
-    """Log the first findings, if there are any, and hand all of them back for the job's result."""
-    if log.isEnabledFor(level):
-        rows = findings.take(_SHOWN_ROWS + 1)
-        for row in rows[:_SHOWN_ROWS]:
-            log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-        if len(rows) > _SHOWN_ROWS:
-            log.log(level, "%s: more are not shown", title)
+    They go to the `report_folder` of the output that they are `about`, or else to the session's shared folder.
+    """
+    findings, count = materialize_counted(findings)
+    if count:
+        spark = findings.sparkSession
+        folder = report_folder(about, topic) if about else Location(spark, scratch_folder(spark)) / topic
+        write_parquet(findings, new_part(folder))
+        log.log(level, "%s: %d rows, all in %s", topic.replace("_", " "), count, folder)
+        for row in findings.take(_EXAMPLES):
+            log.log(level, "  %s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     return findings

@@ -8,12 +8,12 @@ import logging
 import re
 import socket
 import time
-import uuid
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from os import PathLike
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,17 +29,26 @@ from fwdlake.sinks.outputs import (
     Output,
     in_order,
     in_ranges,
+    new_part,
     publish_each,
     publish_parquet,
     read_parquet,
     write_parquet,
 )
+from fwdlake.sinks.reports import report, report_folder
 
 log = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
+# Turns sorted rows into their stored form, one by one. What it adds need not be shuffled and sorted.
+Shape = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def table_for(base: str, label: object) -> str:
     """The table of a family that belongs to a label such as a folder; different labels get different names."""
@@ -100,10 +109,22 @@ class Warehouse:
         """An input that may be given by the name of a table or as its rows."""
         return self.read(table) if isinstance(table, str) else table
 
-    def create(self, table: str, rows: DataFrame, order: Sequence[str] = (), expected_rows: int | None = None) -> int:
-        """Write a new table in the given order, check its row count and return it."""
+    def create(
+        self,
+        table: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        expected_rows: int | None = None,
+        shape: Shape = _unchanged,
+        keep_failed: bool = False,
+    ) -> int:
+        """Write a new table in the given order, check its row count and return it.
+
+        With `keep_failed`, a table that fails stays readable under its name, with whatever was written.
+        """
         self.require_new(table)
-        return self._publish(table, self.location(table), in_order(rows, order), expected_rows)
+        rows = shape(in_order(rows, order))
+        return self._publish(table, self.location(table), rows, expected_rows=expected_rows, keep_failed=keep_failed)
 
     def create_each(
         self,
@@ -112,11 +133,25 @@ class Warehouse:
         by: str,
         order: Sequence[str],
         expected_rows: Mapping[Hashable, int],
+        shape: Shape = _unchanged,
     ) -> DataFrame:
-        """Write a new, ordered and checked table for each value of the column `by`, and read them back as one."""
+        """Write a new, ordered and checked table for each label, and read them back as one with the label as `by`.
+
+        The rows come `with_output_no` for these labels.
+        """
         self.require_new(*tables.values())
         outputs = {label: Output(self.location(table), expected_rows.get(label, 0)) for label, table in tables.items()}
-        return publish_each(in_ranges(rows, [by, *order]), by, outputs, order)
+        return publish_each(shape(in_ranges(rows, ["output_no", *order]).sortWithinPartitions(*order)), by, outputs)
+
+    def report(self, table: str, topic: str, findings: DataFrame, level: int = logging.WARNING) -> DataFrame:
+        """Store and announce what was found while making a table."""
+        return report(topic, findings, self.location(table), level)
+
+    def findings(self, table: str, topic: str) -> DataFrame:
+        """All that runs have reported on a topic while making a table; `part` tells the runs apart."""
+        folder = report_folder(self.location(table), topic)
+        folder.require_existing()
+        return read_parquet(folder, None)
 
     def quarantine(self, table: str, rows: DataFrame) -> int:
         """Keep what could not go into a table in `<table>_quarantine`, and return how much that is."""
@@ -125,14 +160,26 @@ class Warehouse:
             log.warning("%d rows are set aside in %s", count, quarantine_of(table))
         return count
 
-    def append(self, table: str, rows: DataFrame, order: Sequence[str] = (), check: Check | None = None) -> int:
-        """Add the rows, all or none, to a table that consists of appended parts; the first part creates it."""
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        check: Check | None = None,
+        keep_failed: bool = False,
+    ) -> int:
+        """Add the rows, all or none, to a table that consists of appended parts; the first part creates it.
+
+        `keep_failed` keeps a first part that fails. A table that was there before is never spoiled.
+        """
         if not self.exists(table):
-            with self.together() as staged:
-                return staged._publish(table, staged._new_part(table), in_order(rows, order), check=check)
-        if not self.location(table).names("part=*") or self.read(table).dtypes != rows.dtypes:
+            self.require_new(table)
+        elif not self.location(table).names("part=*") or self.read(table).dtypes != rows.dtypes:
             raise Refused(f"table {table} holds something else and cannot be appended to")
-        return self._publish(table, self._new_part(table), in_order(rows, order), check=check)
+        else:
+            keep_failed = False
+        part = new_part(self.location(table))
+        return self._publish(table, part, in_order(rows, order), check=check, keep_failed=keep_failed)
 
     @contextmanager
     def together(self) -> Iterator[Warehouse]:
@@ -147,50 +194,45 @@ class Warehouse:
             self._schemas.update(staged._schemas)
 
     @contextmanager
-    def run(self, operation: str, table: str, **arguments: object) -> Iterator[None]:
-        """Record the enclosed work in the run log, whether it succeeds, fails or is interrupted."""
-        started, clock, error = datetime.now(UTC), time.monotonic(), None
+    def run(self, operation: str, table: str, **arguments: object) -> Iterator[dict[str, str | None]]:
+        """Record the enclosed work in the run log, whether it succeeds, fails or is interrupted.
+
+        Work on several tables that fare differently can put each one's error, or None, into the dictionary it gets.
+        """
+        started, clock, errors = datetime.now(UTC), time.monotonic(), {}
         try:
-            yield
+            yield errors
         except BaseException as failure:
-            error = str(failure) or type(failure).__name__
+            errors[table] = str(failure) or type(failure).__name__
             raise
         finally:
             self._log_run(
+                errors or {table: None},
                 time=instant(started),
                 operation=operation,
-                table_name=table,
+                table_name=F.col("table_name"),
                 arguments=json.dumps(arguments, default=str, sort_keys=True),
-                status="ok" if error is None else "failed",
-                error=F.lit(error).cast("string"),
+                status=F.when(F.col("error").isNull(), "ok").otherwise("failed"),
+                error=F.col("error"),
                 duration_s=time.monotonic() - clock,
                 version=__version__,
                 os_user=F.current_user(),
                 host=socket.gethostname(),
             )
 
-    def _new_part(self, table: str) -> Location:
-        return self.location(table) / f"part={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-    def _publish(
-        self,
-        table: str,
-        target: Location,
-        rows: DataFrame,
-        expected_rows: int | None = None,
-        check: Check | None = None,
-    ) -> int:
-        written = publish_parquet(rows, target, expected_rows, check)
+    def _publish(self, table: str, target: Location, rows: DataFrame, **options: object) -> int:
+        written = publish_parquet(rows, target, stage_in=self.root, **options)
         self._schemas[table] = rows.schema
         log.info("wrote %d rows to %s", written, table)
         return written
 
-    def _log_run(self, **entry: object) -> None:
+    def _log_run(self, errors: Mapping[str, str | None], **entry: object) -> None:
         try:
-            row = self.spark.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in entry.items()))
+            outcomes = pa.table({"table_name": list(errors), "error": pa.array(errors.values(), pa.string())})
+            rows = self.spark.createDataFrame(outcomes).select(*(F.lit(entry[name]).alias(name) for name in entry))
             with self.root.staging() as stage:
-                write_parquet(row, stage)
-                stage.move_to(self._new_part(RUN_LOG))
+                write_parquet(rows.coalesce(1), stage)
+                stage.move_to(new_part(self.location(RUN_LOG)))
         except Exception:
             # The job's own outcome matters more than its log entry.
             log.warning("the run could not be recorded in %s", RUN_LOG, exc_info=True)

@@ -18,7 +18,7 @@ _COSTLY_TABLES = {"event_lines", "dump_lines", "vm_listings"}
 
 
 class Archive:
-    """Reads `<folder>/<table>.parquet` with the schemas of `schemas.ARCHIVE`."""
+    """Reads `<folder>/<table>.parquet` with the schemas of `schemas.ARCHIVE`; a table may have appended parts."""
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         self.spark = spark
@@ -28,7 +28,7 @@ class Archive:
         return self.folder / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        scan = self.spark.read.schema(schemas.ARCHIVE[name]).parquet(self.location(name).escaped)
+        scan = self.spark.read.schema(schemas.ARCHIVE[name]).parquet(self.location(name).escaped).drop("part")
         return use_all_cores(scan) if name in _COSTLY_TABLES else scan
 
     def capture_source(self) -> CaptureTables:

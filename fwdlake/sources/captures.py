@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 from functools import cached_property
 from os import PathLike
@@ -13,21 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwdlake import schemas
+from fwdlake.errors import Refused
 from fwdlake.functions.times import parse_rfc3339
 from fwdlake.locations import Location
-from fwdlake.operators.lineage import materialize, materialize_counted
+from fwdlake.model.manifest import folder_verdicts
+from fwdlake.operators.lineage import materialize
 from fwdlake.operators.skew import lookup_join
 from fwdlake.session import no_rows
+from fwdlake.sources.feeds import Feed
 from fwdlake.sources.listing import file_list, scanned_file_name
-from fwdlake.tasks.files import footer_values, row_group_sizes
+from fwdlake.tasks.files import footer_values
 
 FILE_PATTERN = "fies2a-*.parquet"
 
 # Footer keys of a capture file. The writer puts its own namespace and a dot in front of them.
 FOOTER_KEYS = ("fies.format", "fies.interval_start", "fies.interval_seconds")
 
-_MOST_PATHS_IN_A_FILTER = 1000
-
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -35,10 +36,10 @@ def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _footer(uri: Column, keys: tuple[str, ...]) -> Column:
+def _footer(uri: Column) -> Column:
     @F.arrow_udf("array<string>")
     def read_footer(uris: pa.Array) -> pa.Array:
-        return footer_values(uris, keys)
+        return footer_values(uris, FOOTER_KEYS)
 
     return read_footer(uri)
 
@@ -58,10 +59,6 @@ class CaptureSource(ABC):
         `narrow` may drop rows by their stored columns before they are matched with their files.
         """
 
-    def row_counts(self, files: DataFrame) -> DataFrame:
-        """The `row_count` of each of these files that has rows."""
-        return self.rows_of(files.select("file_path")).groupBy("file_path").agg(F.count("*").alias("row_count"))
-
 
 class CaptureTables(CaptureSource):
     """Captures that have been gathered into one table of rows and one of files."""
@@ -78,20 +75,20 @@ class CaptureTables(CaptureSource):
         return self._files
 
     def rows_of(self, files: DataFrame, narrow: Narrowing = _all_rows) -> DataFrame:
-        files, file_count = materialize_counted(files)
-        rows = self._rows
-        if file_count <= _MOST_PATHS_IN_A_FILTER:
-            # The join alone gives the same rows; the filter lets the scan skip the other files' row groups.
-            rows = rows.where(F.col("file_path").isin([file.file_path for file in files.collect()]))
-        return lookup_join(narrow(rows), files, ["file_path"], table_rows=file_count)
+        listing = files.toArrow()
+        # The join alone gives the same rows; the filter lets the scan skip the other files' row groups.
+        rows = self._rows.where(F.col("file_path").isin(listing["file_path"].to_pylist()))
+        files = files.sparkSession.createDataFrame(listing, files.schema)
+        return lookup_join(narrow(rows), files, ["file_path"], table_rows=listing.num_rows)
 
 
 class CaptureFolder(CaptureSource):
-    """One run's folder of capture files, as the controller wrote them."""
+    """One run's folder of capture files, as the controller wrote them, or only the files with the given names."""
 
-    def __init__(self, spark: SparkSession, path: str | PathLike):
+    def __init__(self, spark: SparkSession, path: str | PathLike, names: Sequence[str] | None = None):
         self.spark = spark
         self.location = Location(spark, path)
+        self._names = names
 
     def __str__(self) -> str:
         return str(self.location)
@@ -106,12 +103,12 @@ class CaptureFolder(CaptureSource):
     def files(self) -> DataFrame:
         """Footers are read in parallel, and only those of finished captures."""
         self.location.require_existing()
-        names = self.location.names()
+        names = self.location.names() if self._names is None else self._names
         finished = [name for name in names if fnmatchcase(name, FILE_PATTERN)]
         others = sorted(set(names) - set(finished))
         listed = (
             file_list(self.location, finished)
-            .withColumn("footer", _footer(F.col("uri"), FOOTER_KEYS))
+            .withColumn("footer", _footer(F.col("uri")))
             .unionByName(file_list(self.location, others), allowMissingColumns=True)
         )
         footer = F.col("footer")
@@ -137,34 +134,23 @@ class CaptureFolder(CaptureSource):
             rows = no_rows(self.spark, f"file_name string, row_pos bigint, {schemas.CAPTURE_FILE}")
         return lookup_join(narrow(rows), files, ["file_name"], table_rows=len(names)).drop("file_name")
 
-    def row_groups(self, files: DataFrame) -> DataFrame:
-        """A row per row group of these files, with the file's columns, its `uri`, `group_no` and `group_rows`."""
-
-        @F.arrow_udf("array<bigint>")
-        def sizes(uris: pa.Array) -> pa.Array:
-            return row_group_sizes(uris)
-
-        located = files.withColumn("uri", self._uri(F.col("file_name")))
-        return located.select("*", F.posexplode(sizes("uri")).alias("group_no", "group_rows"))
-
-    def row_counts(self, files: DataFrame) -> DataFrame:
-        return self.row_groups(files).groupBy("file_path").agg(F.sum("group_rows").alias("row_count"))
-
-    def stream(self, files_per_batch: int = 24) -> DataFrame:
+    def stream(self, files_per_batch: int = 24) -> Feed:
         """The rows of finished captures as they arrive, oldest file first. A file is never split over batches.
 
-        A file without a readable interval start stops the stream, since its rows cannot be given a time.
+        The stream itself carries only names. Each batch reads its files' footers once, and a file that a load would
+        refuse stops the stream.
         """
-        scan = (
-            self.spark.readStream.schema(schemas.CAPTURE_FILE)
+        names = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(pathGlobFilter=FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
-            .parquet(self.location.escaped)
-        )
-        uri = self._uri(scanned_file_name())
-        start = _footer(uri, FOOTER_KEYS[1:2])[0].try_cast("timestamp")
-        return scan.select(
-            self._file_path(scanned_file_name()),
-            F.col("_metadata.row_index").alias("row_pos"),
-            F.coalesce(start, F.raise_error(F.concat(uri, F.lit(" has no interval start")))).alias("interval_start"),
-            "*",
+            .load(self.location.escaped)
+            .select(F.substring_index("path", "/", -1))
         )
+        return Feed(names, self._arrived_rows)
+
+    def _arrived_rows(self, names: DataFrame) -> DataFrame:
+        arrived = CaptureFolder(self.spark, self.location.path, [name for (name,) in names.collect()])
+        if refusal := folder_verdicts(arrived.files).dropna().first():
+            raise Refused(f"{self} cannot be followed: {refusal.problem}")
+        return arrived.rows_of(arrived.files.select("file_path"))

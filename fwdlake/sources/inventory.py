@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwdlake import schemas
-from fwdlake.functions.times import instant
+from fwdlake.functions.times import instant, parse_rfc3339
 from fwdlake.locations import Location
 from fwdlake.session import no_rows
 from fwdlake.sources.listing import file_list, scanned_file_name
 
 # The fields of the cloud API's listings that are used, in the order of the archive's columns.
-_INSTANCES = (
+INSTANCE_FIELDS = (
     "name string, zone string, machineType string, status string, creationTimestamp string, "
     "lastStartTimestamp string, networkInterfaces array<struct<network: string, subnetwork: string, "
     "networkIP: string, ipv6Address: string, accessConfigs: array<struct<natIP: string>>, "
     "ipv6AccessConfigs: array<struct<externalIpv6: string, externalIpv6PrefixLength: int>>>>"
 )
-_SUBNETS = "selfLink string, ipCidrRange string, externalIpv6Prefix string, internalIpv6Prefix string"
+SUBNET_FIELDS = "selfLink string, ipCidrRange string, externalIpv6Prefix string, internalIpv6Prefix string"
+_SUBNET_COLUMNS = ("self_link", "ip_cidr_range", "external_ipv6_prefix", "internal_ipv6_prefix")
+_LOOKUPS = "name string, output string, error string"
+
+SNAPSHOT_NAME = r"(\d{8}T\d{6}(?:\.\d{1,6})?Z)"
 
 
 def _read_array(spark: SparkSession, path: str | PathLike, schema: str) -> DataFrame:
@@ -48,20 +53,12 @@ def _read_texts(folder: Location, extension: str, column: str) -> DataFrame:
 
 def read_subnets(spark: SparkSession, path: str | PathLike) -> DataFrame:
     """A JSON listing of subnets, shaped like the archive's `subnets`."""
-    columns = ("self_link", "ip_cidr_range", "external_ipv6_prefix", "internal_ipv6_prefix")
-    return _read_array(spark, path, _SUBNETS).toDF(*columns)
-
+    return _read_array(spark, path, SUBNET_FIELDS).toDF(*_SUBNET_COLUMNS)
 
-def read_vm_listing(
-    spark: SparkSession, path: str | PathLike, snapshot_time: datetime, lookups: str | PathLike | None = None
-) -> DataFrame:
-    """One snapshot, shaped like the archive's `vm_listings`.
 
-    The folder `lookups` holds `<vm name>.txt` with the text read from a VM, or `<vm name>.err` with the reason
-    why it could not be reached.
-    """
-    listing = _read_array(spark, path, _INSTANCES).select(
-        instant(snapshot_time).alias("snapshot_time"),
+def _as_listing(instances: DataFrame) -> DataFrame:
+    return instances.select(
+        "snapshot_time",
         "name",
         "zone",
         F.col("machineType").alias("machine_type"),
@@ -70,9 +67,52 @@ def read_vm_listing(
         F.col("lastStartTimestamp").alias("last_start_timestamp"),
         F.col("networkInterfaces").cast(schemas.NETWORK_INTERFACES).alias("network_interfaces"),
     )
+
+
+def read_vm_listing(
+    spark: SparkSession, path: str | PathLike, snapshot_time: datetime, lookups: str | PathLike | None = None
+) -> DataFrame:
+    """One snapshot, shaped like the archive's `vm_listings`.
+
+    The folder `lookups` holds `<vm name>.txt` with the text read from a VM, or `<vm name>.err` with the reason
+    why it could not be reached.
+    """
+    listing = _as_listing(_read_array(spark, path, INSTANCE_FIELDS).withColumn("snapshot_time", instant(snapshot_time)))
     if lookups is None:
         return listing.withColumns({name: F.lit(None).cast("string") for name in ("lookup_output", "lookup_error")})
     folder = Location(spark, lookups)
     folder.require_existing()
     outputs, errors = _read_texts(folder, "txt", "lookup_output"), _read_texts(folder, "err", "lookup_error")
     return listing.join(outputs, "name", "left").join(errors, "name", "left")
+
+
+def _time_of_folder() -> Column:
+    name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    return parse_rfc3339(F.regexp_replace(name, r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3T$4:$5:"))
+
+
+def read_snapshots(spark: SparkSession, folders: Sequence[Location]) -> tuple[DataFrame, DataFrame]:
+    """Any number of snapshots, each kind of file in one scan, as the archive's `vm_listings` and `subnets`.
+
+    A snapshot is a folder named after its UTC time, such as 20250310T120000Z. It holds `instances.json` and may hold
+    `subnets.json` and `lookups.json`, an array of {"name", "output", "error"}. Of a subnet the latest listing counts.
+    """
+
+    def arrays(files: Sequence[Location], schema: str) -> DataFrame:
+        if not files:
+            return no_rows(spark, f"snapshot_time timestamp, {schema}")
+        rows = spark.read.json([file.escaped for file in files], schema=schema, multiLine=True, mode="FAILFAST")
+        return rows.select(_time_of_folder().alias("snapshot_time"), "*")
+
+    def present(name: str) -> list[Location]:
+        return [folder / name for folder in folders if (folder / name).exists()]
+
+    vms = _as_listing(arrays([folder / "instances.json" for folder in folders], INSTANCE_FIELDS))
+    lookups = arrays(present("lookups.json"), _LOOKUPS).toDF("snapshot_time", "name", "lookup_output", "lookup_error")
+    subnets = (
+        arrays(present("subnets.json"), SUBNET_FIELDS)
+        .toDF("snapshot_time", *_SUBNET_COLUMNS)
+        .groupBy("self_link")
+        .agg(F.max_by(F.struct(*_SUBNET_COLUMNS), "snapshot_time").alias("latest"))
+    )
+    return vms.join(lookups, ["snapshot_time", "name"], "left"), subnets.select("latest.*")

@@ -1,39 +1,32 @@
-"""Older-format captures: one DuckDB database file per interval, with the base time in its name."""
+"""Older-format captures: one database file per interval with the base time in its name, exported as Parquet."""
 
 from __future__ import annotations
 
 from os import PathLike
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwdlake import schemas
+from fwdlake.errors import Refused
 from fwdlake.locations import Location
-from fwdlake.operators.lineage import materialize
-from fwdlake.sources.listing import file_list
-from fwdlake.tasks.files import legacy_row_ends, legacy_rows
+from fwdlake.sources.listing import scanned_file_name
 
-FILE_PATTERN = "fies-*.duckdb"
 
+def read_legacy_captures(spark: SparkSession, path: str | PathLike) -> DataFrame:
+    """The rows of a folder's `fies-<time>.parquet` files, shaped like the archive's `legacy_captures`.
 
-def read_legacy_captures(spark: SparkSession, path: str | PathLike, rows_per_range: int = 4_000_000) -> DataFrame:
-    """The rows of a folder's capture databases, shaped like the archive's `legacy_captures`.
-
-    Each file is cut into ranges of rows that tasks read independently. Executors need the `duckdb` package and
-    the folder mounted under the same path.
+    Each file holds the rows of the database `fies-<time>.duckdb` in stored order, and goes by that name. A database
+    that lies in the folder without its export is refused rather than passed over.
     """
-
-    @F.arrow_udf("bigint")
-    def row_end(uris: pa.Array) -> pa.Array:
-        return legacy_row_ends(uris)
-
     folder = Location(spark, path)
     folder.require_existing()
-    ranges = (
-        file_list(folder, folder.names(FILE_PATTERN))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), row_end("uri"), F.lit(rows_per_range))))
-        .withColumn("last", F.col("first") + (rows_per_range - 1))
-        .repartition(spark.sparkContext.defaultParallelism, "uri", "first")
-    )
-    return materialize(ranges).mapInArrow(legacy_rows, schemas.ARCHIVE["legacy_captures"])
+    names = folder.names("fies-*.parquet")
+    wanted = {f"{name.removesuffix('.duckdb')}.parquet" for name in folder.names("fies-*.duckdb")}
+    if missing := wanted.difference(names):
+        raise Refused(f"{len(missing)} databases in {folder} are not exported yet; the first lacks {min(missing)}")
+    if not names:
+        raise Refused(f"{folder} holds no older-format captures")
+    file_name = F.replace(scanned_file_name(names), F.lit(".parquet"), F.lit(".duckdb")).alias("file_name")
+    rows = spark.read.schema(schemas.LEGACY_FILE).parquet(*((folder / name).escaped for name in names))
+    return rows.select(file_name, F.col("_metadata.row_index").alias("row_pos"), "*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 from os import PathLike
@@ -15,10 +15,12 @@ from fwdlake.locations import Location
 from fwdlake.operators.lineage import materialize
 from fwdlake.operators.ordered import Ordering, number_rows, position_slice
 from fwdlake.session import no_rows
+from fwdlake.sources.feeds import Feed
 from fwdlake.sources.listing import file_list, part_no, scanned_file_name
 from fwdlake.tasks.files import numbered_lines
 
 EVENT_FILE_PATTERN = "events-*.jsonl"
+DUMP_NAME = r"(\d{4}-\d\d-\d\d)(?:\.[^/]*)?"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -34,12 +36,10 @@ def _placed(lines: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their `line_no`, from 1, unless they have one.
+    """Give freshly scanned lines their `line_no`, from 1.
 
     Large plain files are read in parallel splits, which are put back in order by their byte offsets.
     """
-    if "line_no" in lines.columns:
-        return lines
     numbered = number_rows(_placed(lines), Ordering(("file_name",), ("split", "slice"), ("place",)), "lines_before")
     return numbered.select("file_name", (F.col("lines_before") + 1).alias("line_no"), "line")
 
@@ -66,8 +66,8 @@ def read_file_lines(spark: SparkSession, path: str | PathLike) -> DataFrame:
     gzipped = file.starts_with(_GZIP_MAGIC)
     if gzipped == file.name.endswith(".gz"):
         return read_lines(file.parent, [file.name])
-    # Spark's text source would trust the misleading name.
-    return (
+    # Spark's text source would trust the misleading name. One task has to read the file, so it does so only once.
+    return materialize(
         file_list(file.parent, [file.name])
         .withColumn("gzipped", F.lit(gzipped))
         .mapInArrow(numbered_lines, "line_no bigint, line binary")
@@ -87,10 +87,11 @@ def read_event_lines(spark: SparkSession, path: str | PathLike) -> DataFrame:
     return read_lines(folder, folder.names(EVENT_FILE_PATTERN))
 
 
-def stream_event_lines(spark: SparkSession, path: str | PathLike, files_per_batch: int = 24) -> DataFrame:
-    """The lines of event logs as the finished files arrive. Each batch is numbered with `with_line_numbers`."""
+def stream_event_lines(spark: SparkSession, path: str | PathLike, files_per_batch: int = 24) -> Feed:
+    """The numbered lines of event logs as the finished files arrive."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_splits(reader.text(Location(spark, path).escaped, lineSep="\n", pathGlobFilter=EVENT_FILE_PATTERN))
+    lines = reader.text(Location(spark, path).escaped, lineSep="\n", pathGlobFilter=EVENT_FILE_PATTERN)
+    return Feed(_with_splits(lines), with_line_numbers)
 
 
 def read_dump_lines(spark: SparkSession, stored: str | PathLike, http: str | PathLike) -> DataFrame:
@@ -119,3 +120,12 @@ def read_rib_lines(spark: SparkSession, path: str | PathLike, dump_date: date) -
     dump = Location(spark, path)
     dump.require_existing()
     return spark.read.text(dump.escaped).select(F.lit(dump_date).alias("dump_date"), F.col("value").alias("line"))
+
+
+def read_dated_dumps(spark: SparkSession, dumps: Iterable[Location]) -> DataFrame:
+    """Any number of dumps in one scan. Each is a file or folder named after its day, such as 2025-03-10.txt.gz."""
+    if not (paths := [dump.escaped for dump in dumps]):
+        return no_rows(spark, schemas.ARCHIVE["rib_lines"])
+    last_names = F.substring_index("_metadata.file_path", "/", -2)
+    day = F.regexp_extract(last_names, rf"\A(?:.*/)?{DUMP_NAME}(?:/.*)?\z", 1).cast("date")
+    return spark.read.text(paths).select(day.alias("dump_date"), F.col("value").alias("line"))

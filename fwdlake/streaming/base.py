@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fwdlake.errors import Refused
 from fwdlake.sinks.warehouse import Warehouse
+from fwdlake.sources.feeds import Feed
 
 
 class StreamJob(ABC):
@@ -18,33 +19,28 @@ class StreamJob(ABC):
         self.location = warehouse.location(name)
         self._progress = warehouse.root / "_progress" / name
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs as a streaming plan."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Bring the tables up to date with one batch of the prepared stream, unless they already are."""
+        """Bring the tables up to date with one batch of rows, unless they already are."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream with a batch `every` interval, such as "1 minute", or else until it has caught up."""
+    def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
+        """Follow the feed with a batch `every` interval, such as "1 minute", or else until it has caught up."""
         if self.location.exists() and not self._progress.exists():
             # Batch numbers would start again, and new rows would be taken for ones already applied.
             raise Refused(f"{self.location} exists, but not the record of the stream that made it")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.option("checkpointLocation", self._progress.path)
+            feed.arrivals.writeStream.option("checkpointLocation", self._progress.path)
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(lambda arrivals, batch_no: self.apply(feed.rows_of(arrivals), batch_no))
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, feed: Feed) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(feed).awaitTermination()
         return self.read()

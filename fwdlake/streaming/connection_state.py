@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.model.events import LOG_ORDER, connection_events, unusable_connection_lines
-from fwdlake.sinks.incremental import BatchTable, VersionedTable
+from fwdlake.sinks.incremental import BatchTable, VersionedTable, hash_shard
 from fwdlake.sinks.warehouse import Warehouse, quarantine_of
-from fwdlake.sources.lines import with_line_numbers
 from fwdlake.streaming.base import StreamJob
 
 
+def _per_agent(rows: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("connects", "disconnects"))
+    return rows.groupBy("agent_id").agg(*counts, F.max("newest").alias("newest"))
+
+
 class ConnectionState(StreamJob):
     """A row per agent. The table keeps the newest event by its own time, so a late line overrides nothing."""
 
@@ -23,20 +27,14 @@ class ConnectionState(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if self.table.has_applied(batch_no):
             return
-        lines = with_line_numbers(batch)
-        self.quarantine.add(batch_no, unusable_connection_lines(lines))
-        news = connection_events(lines).select(
+        self.quarantine.add(batch_no, unusable_connection_lines(batch))
+        news = connection_events(batch).select(
             "agent_id",
             F.col("connected").cast("int").alias("connects"),
             (~F.col("connected")).cast("int").alias("disconnects"),
             F.struct("event_time", *LOG_ORDER, "agent_address").alias("newest"),
         )
-        merged = self.table.with_stored(news).groupBy("agent_id").agg(
-            F.sum("connects").alias("connects"),
-            F.sum("disconnects").alias("disconnects"),
-            F.max("newest").alias("newest"),
-        )
-        self.table.commit(batch_no, merged)
+        self.table.upsert(batch_no, news, _per_agent, hash_shard("agent_id"))
 
     def read(self) -> DataFrame:
         newest = F.col("newest")

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from fwdlake.functions.times import DAY, HOUR, period_no, period_start
 from fwdlake.model.observations import LINK, link_sightings, with_capture_time
 from fwdlake.operators.ordered import Ordering, with_running_total
-from fwdlake.sinks.incremental import BatchTable, VersionedTable
+from fwdlake.sinks.incremental import BatchTable, VersionedTable, hash_shard
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.streaming.base import StreamJob
 
 
+def _per_link(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LINK).agg(F.min("discovered").alias("discovered"))
+
+
 class LinkDiscovery(StreamJob):
     """Keeps each link's `discovered` time in the table, and the hours in which it occurred in `<name>_hours`."""
 
@@ -21,18 +25,14 @@ class LinkDiscovery(StreamJob):
         self.links = VersionedTable(self.location)
         self.link_hours = BatchTable(warehouse.location(f"{name}_hours"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return link_sightings(with_capture_time(stream)).select(*LINK, "capture_time")
-
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if self.links.has_applied(batch_no):
             return
         hour = period_start("capture_time", HOUR).alias("hour_start")
-        self.link_hours.add(batch_no, batch.groupBy(*LINK, hour).agg(F.min("capture_time").alias("first_seen")))
+        seen = link_sightings(with_capture_time(batch))
+        self.link_hours.add(batch_no, seen.groupBy(*LINK, hour).agg(F.min("capture_time").alias("first_seen")))
         news = self.link_hours.read_batch(batch_no).select(*LINK, F.col("first_seen").alias("discovered"))
-        self.links.commit(
-            batch_no, self.links.with_stored(news).groupBy(*LINK).agg(F.min("discovered").alias("discovered"))
-        )
+        self.links.upsert(batch_no, news, _per_link, hash_shard("near_addr"))
 
     def read(self) -> DataFrame:
         """Per hour: the links seen in it, those seen for the first time, and all known by its end."""

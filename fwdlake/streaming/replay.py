@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import batched
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import scratch_folder
-from fwdlake.session import temporarily
-from fwdlake.sinks.outputs import write_parquet
+from fwdlake.sources.feeds import Feed
 from fwdlake.streaming.base import StreamJob
 
-DELIVERIES = 3
-
-
-def delivery_no(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> Column:
-    """Cut the range of the number `arrival` in these rows into equal parts, and tell each row's part, from 0."""
-    arrival = arrival.cast("bigint")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    return F.lit(0) if first is None else F.floor((arrival - first) * count / (last - first + 1))
-
-
-def replay(job: StreamJob, rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> DataFrame:
-    """Deliver the rows, unchanged, part by part to a folder that the job follows as a stream; return its result."""
-    spark = rows.sparkSession
-    with Location(spark, scratch_folder(spark)).staging() as folder:
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        # With a writer open for each part, the rows need not be sorted by it.
-        with temporarily(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(count + 1)}):
-            write_parquet(rows.withColumn("delivery", delivery_no(rows, arrival, count)), waiting, "delivery")
-        if not waiting.names("delivery=*"):
-            write_parquet(rows, waiting / "delivery=0")
-        for name in sorted(waiting.names("delivery=*"), key=lambda name: int(name.partition("=")[2])):
-            (waiting / name).move_to(inbox / name)
-            stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.escaped)
-            job.start(stream).awaitTermination()
-    return job.read()
+ARRIVALS_PER_BATCH = 48
+
+
+def deliveries(rows: DataFrame, arrival: str, per_batch: int = ARRIVALS_PER_BATCH) -> list[DataFrame]:
+    """The rows in batches of so many values of `arrival`, a column that is the same throughout a file.
+
+    Nothing is copied: a batch is a range filter that reaches the scan. Even an empty table gives one batch.
+    """
+    arrivals = rows.select(arrival).distinct().toArrow().sort_by(arrival)[arrival].to_pylist()
+    return [rows.where(F.col(arrival).between(some[0], some[-1])) for some in batched(arrivals, per_batch)] or [rows]
+
+
+def replay(job: StreamJob, rows: DataFrame, arrival: str, per_batch: int = ARRIVALS_PER_BATCH) -> DataFrame:
+    """Let the job follow a stream that announces the `deliveries` one by one, and return its result."""
+    spark, batches = rows.sparkSession, deliveries(rows, arrival, per_batch)
+    with Location(spark, scratch_folder(spark)).staging() as inbox:
+        for number in range(len(batches)):
+            (inbox / f"{number:012d}").write_text(str(number))
+        notices = spark.readStream.option("maxFilesPerTrigger", 1).text(inbox.escaped)
+        return job.catch_up(Feed(notices, lambda notice: batches[int(notice.first().value)]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.functions.addresses import is_usable
+from fwdlake.functions.times import DAY, period_no
 from fwdlake.model.observations import join_directives, with_capture_time
 from fwdlake.sinks.incremental import VersionedTable
 from fwdlake.sinks.warehouse import Warehouse
@@ -14,6 +15,11 @@ from fwdlake.streaming.base import StreamJob
 _COUNTS = ("observations", "near_replies", "far_replies")
 
 
+def _per_window(rows: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    return rows.groupBy("agent_id", "window_start").agg(*counts, F.max("max_transit_s").alias("max_transit_s"))
+
+
 class ReplyWindows(StreamJob):
     """A row per agent and window. Windows never close, so a late row still counts in its own."""
 
@@ -30,26 +36,18 @@ class ReplyWindows(StreamJob):
         self.window = F.window("capture_time", length, slide)
         self.table = VersionedTable(self.location)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_capture_time(stream).select(
-            "pd_id",
-            "capture_time",
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        if self.table.has_applied(batch_no):
+            return
+        news = join_directives(with_capture_time(batch), self.directives, ["agent_id"]).select(
+            "agent_id",
+            self.window["start"].alias("window_start"),
             F.lit(1).alias("observations"),
             is_usable("near_reply_addr").cast("int").alias("near_replies"),
             is_usable("far_reply_addr").cast("int").alias("far_replies"),
             F.col("fie_transit_s").alias("max_transit_s"),
         )
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        if self.table.has_applied(batch_no):
-            return
-        news = join_directives(batch, self.directives, ["agent_id"]).select(
-            "agent_id", self.window["start"].alias("window_start"), *_COUNTS, "max_transit_s"
-        )
-        merged = self.table.with_stored(news).groupBy("agent_id", "window_start").agg(
-            *(F.sum(name).alias(name) for name in _COUNTS), F.max("max_transit_s").alias("max_transit_s")
-        )
-        self.table.commit(batch_no, merged)
+        self.table.upsert(batch_no, news, _per_window, period_no("window_start", DAY))
 
     def read(self) -> DataFrame:
         return self.table.read()

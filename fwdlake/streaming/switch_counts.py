@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fwdlake.analysis.sequences import HISTORY_ORDER, answered, is_switch, steps
@@ -11,18 +11,28 @@ from fwdlake.model.observations import to_decisions, with_capture_time
 from fwdlake.operators.lineage import materialize, materialize_measured
 from fwdlake.operators.skew import lookup_join
 from fwdlake.schemas import HANDLE
-from fwdlake.sinks.incremental import BatchTable, VersionedTable
+from fwdlake.sinks.incremental import BatchTable, VersionedTable, hash_shard
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.streaming.base import StreamJob
 
 
+def _section() -> Column:
+    """The ledger's files are sorted by section, so that a scan for a few handles skips nearly all of their pages."""
+    return hash_shard(*HANDLE, shards=1024)
+
+
+def _per_handle(rows: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("latest_switch", "newest"))
+    return rows.groupBy(*HANDLE).agg(total("switches").alias("switches"), *latest)
+
+
 class SwitchCounts(StreamJob):
     """A row per handle in the table, and in `<name>_steps` a ledger of the steps between consecutive replies.
 
     A late reply lands between two known ones and can add switches or move one. So each batch takes back the known
     steps from its earliest reply on (`sign` -1) and enters them again with the new replies in place (+1). For a
     handle whose replies come in order that is just its last reply, which the table holds; only for the others is
-    the ledger read, and only as far back as the late replies reach.
+    the ledger read: only their sections of it, and only as far back as the late replies reach.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, directives: DataFrame):
@@ -31,20 +41,17 @@ class SwitchCounts(StreamJob):
         self.table = VersionedTable(self.location)
         self.ledger = BatchTable(warehouse.location(f"{name}_steps"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_capture_time(stream).select("pd_id", "capture_time", "near_reply_addr", "far_reply_addr")
-
     def _known_tails(self, replies: DataFrame, batch_no: int) -> DataFrame:
         """The known replies from each handle's earliest new one on, and the last known reply before that."""
         arrivals = replies.groupBy(*HANDLE).agg(F.min("capture_time").alias("since"))
         is_late = F.col("since") <= F.col("newest.capture_time")
-        touched, reach_back = materialize_measured(
-            arrivals.join(self.table.read(), list(HANDLE)), F.min(F.when(is_late, F.unix_micros("since")))
-        )
+        late = F.struct(F.min(F.when(is_late, F.unix_micros("since"))), F.collect_set(F.when(is_late, _section())))
+        touched, (reach_back, sections) = materialize_measured(arrivals.join(self.table.read(), list(HANDLE)), late)
         in_order = touched.where(~is_late).select(*HANDLE, "newest.*")
         if reach_back is None:
             return in_order
-        recent = self.ledger.read(before=batch_no).where(F.col("capture_time") >= F.timestamp_micros(F.lit(reach_back)))
+        is_recent = F.col("capture_time") >= F.timestamp_micros(F.lit(reach_back))
+        recent = self.ledger.read(before=batch_no).where(F.col("section").isin(sections) & is_recent)
         reply = F.col("reply")
         disturbed = (
             lookup_join(recent, touched.where(is_late).select(*HANDLE, "since"), HANDLE)
@@ -59,12 +66,14 @@ class SwitchCounts(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if self.table.has_applied(batch_no):
             return
-        replies = materialize(answered(to_decisions(batch, self.directives)).select(*HANDLE, *HISTORY_ORDER))
+        decisions = to_decisions(with_capture_time(batch), self.directives)
+        replies = materialize(answered(decisions).select(*HANDLE, *HISTORY_ORDER))
         entries = replies.withColumn("sign", F.lit(1))
         if self.table.latest() is not None:
             tails = materialize(self._known_tails(replies, batch_no))
             entries = entries.union(tails.withColumn("sign", F.explode(F.lit([-1, 1]))))
-        self.ledger.add(batch_no, steps(entries, [*HANDLE, "sign"])[0].select(*entries.columns, "previous"))
+        stepped = steps(entries, [*HANDLE, "sign"])[0].select(*entries.columns, "previous", _section().alias("section"))
+        self.ledger.add(batch_no, stepped.sortWithinPartitions("section"))
 
         sign, time = F.col("sign"), F.col("capture_time")
         news = self.ledger.read_batch(batch_no).select(
@@ -73,12 +82,7 @@ class SwitchCounts(StreamJob):
             F.when(is_switch() & (sign > 0), F.struct(F.lit(batch_no).alias("batch_no"), time)).alias("latest_switch"),
             F.struct(*HISTORY_ORDER).alias("newest"),
         )
-        merged = self.table.with_stored(news).groupBy(*HANDLE).agg(
-            total("switches").alias("switches"),
-            F.max("latest_switch").alias("latest_switch"),
-            F.max("newest").alias("newest"),
-        )
-        self.table.commit(batch_no, merged)
+        self.table.upsert(batch_no, news, _per_handle, hash_shard("agent_id"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -15,30 +15,16 @@ from pyarrow.fs import FileSystem
 _BATCH_ROWS = 65_536
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
+def resolve(uri: str) -> tuple[FileSystem, str]:
+    """The pyarrow file system and path for a URI as Hadoop writes it."""
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    file_system, path = _resolve(uri)
+    file_system, path = resolve(uri)
     return file_system.open_input_file(path)
 
 
-def create_file(uri: str) -> pa.NativeFile:
-    file_system, path = _resolve(uri)
-    return file_system.open_output_stream(path)
-
-
-def row_group_sizes(uris: pa.Array) -> pa.Array:
-    """For each Parquet file, the number of rows in each of its row groups."""
-    sizes = []
-    for uri in uris.to_pylist():
-        with open_file(uri) as file:
-            footer = pq.read_metadata(file)
-        sizes.append([footer.row_group(number).num_rows for number in range(footer.num_row_groups)])
-    return pa.array(sizes, pa.list_(pa.int64()))
-
-
 def footer_entries(uri: str) -> dict[str, str]:
     """The key-value metadata of a Parquet file; empty if the file has no readable footer."""
     with open_file(uri) as file:
@@ -51,12 +37,11 @@ def footer_entries(uri: str) -> dict[str, str]:
 
 def footer_values(uris: pa.Array, keys: tuple[str, ...]) -> pa.Array:
     """For each file, the footer's values under these keys, whatever namespace the writer put before them."""
-    files = uris.dictionary_encode()
     found = []
-    for uri in files.dictionary.to_pylist():
+    for uri in uris.to_pylist():
         entries = footer_entries(uri).items()
         found.append([next((value for name, value in entries if f".{name}".endswith(f".{key}")), None) for key in keys])
-    return pa.array(found, pa.list_(pa.string())).take(files.indices)
+    return pa.array(found, pa.list_(pa.string()))
 
 
 def numbered_lines(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,32 +54,3 @@ def numbered_lines(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.record_batch(
                         {"line_no": [no for no, _ in chunk], "line": [line.removesuffix(b"\n") for _, line in chunk]}
                     )
-
-
-def _connect(uri: str):
-    import duckdb
-
-    return duckdb.connect(uri.removeprefix("file:"), read_only=True)
-
-
-def legacy_row_ends(uris: pa.Array) -> pa.Array:
-    """For each older-format capture database, one more than its last row position."""
-    ends = []
-    for uri in uris.to_pylist():
-        with _connect(uri) as database:
-            ends.append(database.execute("SELECT coalesce(max(rowid) + 1, 0) FROM fies").fetchall()[0][0])
-    return pa.array(ends, pa.int64())
-
-
-def legacy_rows(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the rows from position `first` to `last` of the database at `uri`, for each given range."""
-    query = """
-        SELECT $file_name AS file_name, rowid AS row_pos, probing_directive_id::BIGINT AS probing_directive_id,
-               near_reply_address, far_reply_address, capture_second::INTEGER AS capture_second,
-               time_deltas::BIGINT AS time_deltas
-        FROM fies WHERE rowid BETWEEN $first AND $last
-    """
-    for batch in ranges:
-        for wanted in batch.to_pylist():
-            with _connect(wanted.pop("uri")) as database:
-                yield from database.execute(query, wanted).to_arrow_reader(_BATCH_ROWS)

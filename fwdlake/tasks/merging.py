@@ -1,56 +1,11 @@
-"""Writing and checking stretches of a merged output, column by column."""
+"""Checking stretches of a merged output, column by column."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-
-from fwdlake.tasks.files import create_file, open_file
-
-_NUMBERS = ("row_no", "pd_id", "capture_time", "fie_build_time", "near_reply_time", "far_reply_time")
-_ADDRESSES = ("near_reply_addr", "far_reply_addr")
-_MERGED = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), **dict.fromkeys(_ADDRESSES, pa.binary())})
-
-# Neighbouring rows have close numbers, so storing differences is both smaller and faster than dictionaries.
-_LAYOUT = {
-    "compression": "zstd",
-    "use_dictionary": False,
-    "column_encoding": dict.fromkeys(_NUMBERS, "DELTA_BINARY_PACKED"),
-}
-
-
-def _merged(rows: pa.RecordBatch, first_row_no: int, interval_start_s: int) -> pa.RecordBatch:
-    captured = pc.add(rows["capture_second"].cast(pa.int64()), interval_start_s)
-    built = pc.subtract(captured, rows["fie_transit_s"])
-    replied = [pc.subtract(built, rows[f"{side}_reply_age_s"]) for side in ("near", "far")]
-    row_no = np.arange(first_row_no, first_row_no + rows.num_rows)
-    addresses = [rows[name] for name in _ADDRESSES]
-    return pa.record_batch([row_no, rows["pd_id"], captured, built, *replied, *addresses], schema=_MERGED)
-
-
-def write_stretches(stretches: Iterator[pa.RecordBatch], folder: str, row_group_rows: int) -> Iterator[pa.RecordBatch]:
-    """Write the `row_groups` of the file at `uri` as one part each time, and report (file_name, start, rows).
-
-    Every attempt writes under a name of its own, so what a lost task leaves behind is never reported.
-    """
-    for stretch in (stretch for batch in stretches for stretch in batch.to_pylist()):
-        name, written = f"{uuid.uuid4().hex}.parquet", 0
-        with (
-            open_file(stretch["uri"]) as source,
-            create_file(f"{folder}/{name}") as target,
-            pq.ParquetWriter(target, _MERGED, **_LAYOUT) as writer,
-        ):
-            for rows in pq.ParquetFile(source).iter_batches(row_group_rows, stretch["row_groups"], use_threads=False):
-                writer.write_batch(
-                    _merged(rows, stretch["start"] + written, stretch["interval_start_s"]), row_group_rows
-                )
-                written += rows.num_rows
-        yield pa.record_batch({"file_name": [name], "start": [stretch["start"]], "rows": [written]})
 
 
 def sorted_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

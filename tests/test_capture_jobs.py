@@ -158,14 +158,23 @@ def test_a_merge_follows_the_footers_and_verifies(spark, folder, tmp_path):
     assert rows_of(verify.folder_results(segments)) == [(folder.name, True, [])]
 
 
-def test_merging_files_and_merging_their_rows_give_the_same_output(spark, folder, tmp_path):
+def test_a_merge_keeps_odd_values_and_its_order_over_many_parts(spark, folder, tmp_path):
     odd = [capture(2**32 - 1, 65535, None, "::", far_reply_age_s=255, fie_transit_s=transit) for transit in (255, None)]
     write_capture_file(folder / "fies2a-odd.parquet", 1200, [*odd, capture(0, 0, far_reply_addr=b"")])
     write_capture_file(folder / "fies2a-none.parquet", 1800, [])
-    plan = merge.merge_folder(spark, folder, tmp_path / "from_files", row_group_rows=70)
-    merge.write_merged(plan, {folder.name: Location(spark, tmp_path / "from_rows")})
-    assert len(list((tmp_path / "from_files").glob("part-*"))) > 3
-    assert stored_rows(tmp_path / "from_files") == stored_rows(tmp_path / "from_rows")
+    for number in range(3):
+        write_capture_file(folder / f"fies2a-{9 - number}.parquet", 2400 + 600 * number, ROWS[::-1] * 30)
+    merge.merge_folder(spark, folder, tmp_path / "merged", row_group_rows=1000)
+    rows, parts = stored_rows(tmp_path / "merged"), sorted((tmp_path / "merged").glob("part-*"))
+    assert len(parts) == 3 and pq.read_metadata(parts[0]).row_group(0).num_rows == 1000
+    assert [row["row_no"] for row in rows] == list(range(27_603))
+    assert [row["pd_id"] for row in rows[603:]] == [row["pd_id"] for row in ROWS[::-1] * 90]
+    start = int(at(1200).timestamp())
+    assert [list(row.values())[1:] for row in rows[600:603]] == [
+        [2**32 - 1, start + 65535, start + 65280, start + 65280, start + 65025, None, bytes(16)],
+        [2**32 - 1, start + 65535, None, None, None, None, bytes(16)],
+        [0, start, start - 1, start - 1, None, bytes([192, 0, 2, 1]), b""],
+    ]
 
 
 def test_verification_finds_rows_stored_out_of_order(spark, folder, tmp_path):

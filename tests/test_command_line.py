@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from fwdlake.cli.main import main
+from fwdlake.plans.routes.queries import archive_history
 from fwdlake.sources.archive import Archive
 from tests.builders import at, capture, directive_line, event_line, packed, rows_of, wide, write_capture_file
 
@@ -18,12 +19,14 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("~", str(tmp_path)) for word in f"--warehouse ~/warehouse {line}".split()])
 
 
-def test_from_capture_files_to_an_exported_cover(run, warehouse, tmp_path):
+def test_from_capture_files_to_an_exported_cover(run, warehouse, tmp_path, capsys):
     rows = [capture(0, 1, far="192.0.2.2"), capture(1, 2, far="192.0.2.3"), capture(1, 3), capture(2, 3, near=None)]
     write_capture_file(tmp_path / "run" / "fies2a-1.parquet", 0, rows)
     (tmp_path / "d.jsonl").write_text("\n".join([directive_line()] * 3))
     (tmp_path / "ids.txt").write_text("0\n1\n")
-    assert run("load-captures seen --folder ~/run --dry-run") == 0
+    assert run("load-captures seen --folder ~/run --offset 1 --dry-run --plan ~/plan") == 0
+    assert "|run|ok|1|4|3|3|1|" in capsys.readouterr().out.replace(" ", "")
+    assert rows_of(warehouse.spark.read.parquet(str(tmp_path / "plan")), "taken_rows") == [(3,)]
     assert run("load-directives asked --file ~/d.jsonl --dry-run") == 0
     assert not warehouse.root.exists()
 
@@ -39,6 +42,10 @@ def test_from_capture_files_to_an_exported_cover(run, warehouse, tmp_path):
     assert sorted(
         rows_of(warehouse.read("next"), "probing_directive_id", "source_probing_directive_id")
     ) == [(0, 1), (1, 2)]
+    assert run("prepare-next-campaign again --observations seen --directives asked --cover chosen --output ~/o") == 0
+    assert sorted(rows_of(warehouse.read("again").drop("file_name"))) == sorted(
+        rows_of(warehouse.read("next").drop("file_name"))
+    )
 
 
 def test_from_capture_files_to_an_archive_and_a_query(run, spark, tmp_path):
@@ -59,7 +66,7 @@ def test_from_capture_files_to_an_archive_and_a_query(run, spark, tmp_path):
 
 @pytest.fixture
 def older_run(tmp_path):
-    """The folder ~/old, with two capture databases, one of them badly named, and an event log."""
+    """The folder ~/old, with two capture databases and their exports, one of them badly named, and an event log."""
     (tmp_path / "old").mkdir()
     deltas = 1 | 4 << 6 | 63 << 12 | 3 << 18 | 2 << 24
     for name in ("fies-20250310T000000Z.duckdb", "fies-copy.duckdb"):
@@ -72,6 +79,7 @@ def older_run(tmp_path):
                 database.execute(
                     "INSERT INTO fies VALUES (?, NULL, ?, ?, ?)", [pd_id, packed("192.0.2.1"), second, deltas]
                 )
+            database.execute(f"COPY fies TO '{(tmp_path / 'old' / name).with_suffix('.parquet')}'")
     log = [
         event_line("PDBulkInsertionEvent", pds=[INSERTED]),
         "deliberately broken",
@@ -104,6 +112,63 @@ def test_older_captures_are_completed_from_the_event_log(run, warehouse, older_r
     assert warehouse.read("no_near_replies").count() == 0
 
 
+def test_a_database_without_its_export_is_refused(run, older_run, tmp_path):
+    (tmp_path / "old" / "fies-20250310T010000Z.duckdb").touch()
+    assert run("export-legacy --folder ~/old --output ~/lite") == 1
+
+
+def test_a_migrated_campaign_is_accepted_by_the_current_jobs(run, warehouse, older_run, tmp_path):
+    unusable = [{**INSERTED, "near_ttl": 1}, {**INSERTED, "probing_directive_id": 8, "near_ttl": 5.0}, {}]
+    (tmp_path / "old" / "events-2.jsonl").write_text(event_line("PDBulkInsertionEvent", pds=unusable))
+    assert run("migrate-legacy same same decided --folder ~/old --events ~/old") == 1
+    assert run("migrate-legacy asked seen decided --folder ~/old --events ~/old") == 0
+    assert rows_of(warehouse.read("asked")) == [(7, "a", 4, 1, wide("203.0.113.9"), 255, 7, 0)]
+    first = ("1", 7, at(5), 1, None, wide("192.0.2.1"), None, None, at(2), at(3))
+    assert min(rows_of(warehouse.read("seen"))) == first
+    assert sorted(rows_of(warehouse.findings("asked", "unused_insertions"), "item_no", "reason")) == list(
+        enumerate(["inserted again", "json", "no id"])
+    )
+    assert rows_of(warehouse.findings("asked", "malformed_lines"), "line_no") == [(2,)]
+    assert rows_of(warehouse.findings("seen", "files_without_a_time"), "file_name") == [("fies-copy.duckdb",)]
+    assert run("select-cover cover --observations seen --directives asked") == 0
+
+
+def test_an_archive_grows_by_each_snapshot_and_dump_once(run, spark, tmp_path):
+    files = {
+        "late/vms/20250311T000000.5Z/instances.json": '[{"name":"a","status":"OFF"},{"name":"c","status":"ON"}]',
+        "late/vms/20250311T000000.5Z/lookups.json": '[{"name":"a","error":"timed out"}]',
+        "late/vms/20250311T000000.5Z/subnets.json": '[{"selfLink":"one"}]',
+        "late/2025-01-01/2025-03-12/peers.txt": "|||||10.0.0.0/8|2\n\n|||||::/0|1\n",
+        "early/vms/20250310T000000Z/instances.json": '[{"name":"a","status":"ON"},{"name":"b","status":"ON"}]',
+        "early/vms/20250310T000000Z/subnets.json": '[{"selfLink":"one"},{"selfLink":"two"}]',
+        "early/vms/20250399T000000Z/instances.json": "[]",
+        "early/2025-01-01/2025-03-10.txt": "|||||10.0.0.0/8|1\n",
+        "broken/vms/20250312T000000Z/instances.json": "deliberately broken",
+        "broken/2025-01-01/2025-03-13.txt": "|||||10.0.0.0/8|1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    def gather(*deliveries: str) -> str:
+        snapshots, dumps = (" ".join(f"~/{name}/{kind}" for name in deliveries) for kind in ("vms", "2025-01-01"))
+        return f"gather --archive ~/archive --snapshots {snapshots} --dumps {dumps}"
+
+    assert [run(gather("late")), run(gather("early"))] == [0, 1]
+    assert [run(gather("early", "late", "early") + " --append") for _ in range(2)] == [0, 0]
+    with pytest.raises(Exception, match="instances.json"):
+        run(gather("broken") + " --append")
+    assert sorted(rows_of(archive_history(spark, str(tmp_path / "archive")))) == [
+        ("dump", at(0), 1, 1, None, None, None),
+        ("dump", at(2 * 86400), 3, 2, 1, 0, 1),
+        ("snapshot", at(0), 2, 2, None, None, None),
+        ("snapshot", at(86400.5), 2, 2, 1, 1, 1),
+    ]
+    archive = Archive(spark, tmp_path / "archive")
+    assert sorted(rows_of(archive.table("subnets"), "self_link")) == [("one",), ("two",)]
+    assert rows_of(archive.table("vm_listings").dropna(subset="lookup_error"), "name", "status") == [("a", "OFF")]
+
+
 def test_older_inputs_are_gathered_into_an_archive(run, spark, older_run, tmp_path):
     (tmp_path / "ids.txt").write_text("7\n")
     (tmp_path / "dump").write_text("|||||10.0.0.0/8|1\n")

@@ -81,6 +81,38 @@ def test_a_refused_file_leaves_no_table(warehouse, tmp_path, lines, first_id, me
     assert not warehouse.exists("loaded")
 
 
+def test_a_failed_load_keeps_what_came_before_the_bad_line_on_request(warehouse, tmp_path):
+    (tmp_path / "d.jsonl").write_text("\n".join([*GOOD_LINES[:3], "{", *GOOD_LINES]))
+    for message in (r"line 4 \(directive 12\)", "already exists"):
+        with pytest.raises(Refused, match=message):
+            jobs.load_file(warehouse, tmp_path / "d.jsonl", "kept", first_id=10, keep_failed=True)
+    assert sorted(rows_of(warehouse.read("kept"), "pd_id")) == [(10,), (11,)]
+    assert rows_of(warehouse.read("run_log"), "status") == [("failed",)] * 2
+
+
+@pytest.mark.parametrize(
+    ("keep_failed", "sizes"), [(False, {"t_good": 3}), (True, {"t_good": 3, "t_late": 1, "t_early": 0, "t_blank": 0})]
+)
+def test_each_of_many_files_succeeds_or_fails_on_its_own(spark, warehouse, keep_failed, sizes):
+    files = {"good": GOOD_LINES, "late": [GOOD_LINES[0], "{", *GOOD_LINES], "early": ["{", *GOOD_LINES], "blank": [""]}
+    lines = [row for name, its_lines in files.items() for row in numbered(its_lines, file_name=name, first_id=0)]
+    jobs.load_each_file(warehouse, table(spark, "directive_lines", lines), "t", keep_failed)
+    assert {name: warehouse.read(name).count() for name in warehouse.root.names("t_*")} == sizes
+    assert dict(rows_of(warehouse.read("run_log"), "table_name", "error")) == {
+        "t_good": None,
+        "t_late": "late, line 2 (directive 1): invalid json",
+        "t_early": "early, line 1 (directive 0): invalid json",
+        "t_blank": "blank holds no directives",
+    }
+
+
+def test_every_refused_file_is_stored_in_the_report(spark, warehouse):
+    lines = [row for number in range(80) for row in numbered(["{"], file_name=f"f{number}", first_id=number)]
+    assert jobs.load_files(warehouse, table(spark, "directive_lines", lines), "none") == 0
+    found = rows_of(warehouse.findings("none", "refused_files"), "file_name", "line_no", "pd_id")
+    assert set(found) == {(f"f{number}", 1, number) for number in range(80)}
+
+
 def test_line_numbers_run_through_the_splits_of_a_large_file(spark, tmp_path):
     lines = ["" if number % 7 == 0 else f"line\r{number}" for number in range(2000)]
     (tmp_path / "lines").write_text("\n".join(lines))

@@ -60,6 +60,13 @@ def test_a_stream_of_real_files_resumes_without_loss_or_repeats(spark, warehouse
         assert rows_of(warehouse.read("kept_quarantine"), "pd_id") == [(2,)]
 
 
+def test_a_file_that_a_load_would_refuse_stops_the_stream(spark, warehouse, tmp_path):
+    write_capture_file(tmp_path / "run 1" / "fies2a-50%+.parquet", 0, [capture(1, 0, far=A)], format="2b")
+    with pytest.raises(StreamingQueryException, match=r"fies2a-50%\+.parquet: bad_format"):
+        LinkDiscovery(warehouse, "links").catch_up(CaptureFolder(spark, tmp_path / "run 1").stream())
+    assert not warehouse.exists("links")
+
+
 def test_incremental_jobs_refuse_a_table_that_they_did_not_make(spark, warehouse, tmp_path):
     warehouse.create("taken", spark.range(1))
     with pytest.raises(Refused):
@@ -71,8 +78,8 @@ def test_incremental_jobs_refuse_a_table_that_they_did_not_make(spark, warehouse
 
 def test_switch_counts_are_right_when_rows_arrive_in_any_order(spark, warehouse, rough_campaign):
     archive = Archive(spark, rough_campaign)
-    job, scattered = SwitchCounts(warehouse, "switches", archive.directives()), F.hash("file_path", "row_pos")
-    counts = replay(job, archive.table("captures"), scattered, count=4)
+    scattered = archive.table("captures").withColumn("arrival", F.pmod(F.hash("file_path", "row_pos"), F.lit(4)))
+    counts = replay(SwitchCounts(warehouse, "switches", archive.directives()), scattered, "arrival", per_batch=1)
     assert_same_rows(with_hex_addresses(counts).toArrow(), stated_rows("stream_fdh_switch_counts", rough_campaign))
 
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fwdlake.analysis import sequences
+from fwdlake.model import legacy
 from fwdlake.model.events import connection_events, inserted_directives, with_source_address
 from fwdlake.model.selection import DirectiveChoice, Selection
 from fwdlake.sources.archive import Archive
+from fwdlake.streaming.replay import deliveries
 from tests.builders import at
 from tests.support import sample_archive
 
@@ -46,7 +48,10 @@ def test_decisions_read_only_five_capture_columns_and_do_not_shuffle_them(archiv
 
 
 def test_a_directive_table_that_may_not_be_broadcast_is_not(archive, plan_of, as_if_huge):
-    assert "BroadcastExchange" not in operators(plan_of(archive.decisions()))
+    plan = plan_of(archive.decisions())
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    assert "SortMergeJoin" in operators(plan)
+    assert set(re.findall(r"(\w+)#", " ".join(broadcast))) == {"_key_hash", "_tasks"}
 
 
 def test_ids_and_files_are_pushed_into_the_scan(archive, plan_of):
@@ -57,6 +62,24 @@ def test_ids_and_files_are_pushed_into_the_scan(archive, plan_of):
     assert "In(file_path" in pushed
 
 
+def test_thousands_of_selected_files_are_still_pushed_into_the_scan(spark, archive, plan_of):
+    files = spark.range(2000).select(F.format_string("run/fies2a-%d.parquet", "id").alias("file_path"))
+    assert "In(file_path" in re.search(r"PushedFilters: (.*)", plan_of(archive.capture_source().rows_of(files)))[1]
+
+
+def test_a_legacy_export_takes_one_shuffle_and_one_sort_without_sampling(archive, plan_of):
+    captures = archive.table("legacy_captures")
+    plan = plan_of(legacy.in_sequence(captures, legacy.capture_slices(captures)))
+    assert (plan.count("legacy_captures.parquet"), plan.count("REPARTITION_BY_NUM")) == (1, 1)
+    assert "rangepartitioning" not in plan
+
+
+def test_a_replayed_batch_is_read_in_place(archive, plan_of):
+    batches = deliveries(archive.table("captures"), "interval_start")
+    assert len(batches) > 1
+    assert "GreaterThanOrEqual(interval_start" in plan_of(batches[1])
+
+
 def test_switches_of_a_stored_table_take_one_shuffle_and_one_sort(archive, warehouse, plan_of):
     warehouse.create("decisions", archive.decisions())
     used = operators(plan_of(sequences.switches(warehouse.read("decisions"))))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from fwdlake.analysis import cover
 from fwdlake.errors import CheckFailed, Refused
 from fwdlake.jobs.campaign import Campaign
+from fwdlake.jobs.cover import select_cover
 from fwdlake.jobs.decisions import build_decisions
 from fwdlake.sinks.incremental import VersionedTable
-from fwdlake.sinks.outputs import Output, publish_parts
-from fwdlake.sinks.warehouse import table_for
+from fwdlake.sinks.outputs import with_output_no
+from fwdlake.sinks.warehouse import Warehouse, table_for
 from fwdlake.sources.archive import Archive
 from tests.builders import directive, observations, rows_of, table
 from tests.support import assert_same_rows, stated_rows
@@ -29,9 +30,8 @@ def test_a_wrong_count_or_a_failing_task_leaves_nothing_behind(spark, warehouse)
     with pytest.raises(CheckFailed):
         warehouse.create("short", spark.range(3), expected_rows=4)
     with pytest.raises(CheckFailed):
-        warehouse.create_each(
-            {0: "even", 1: "odd"}, spark.range(4).withColumn("by", F.col("id") % 2), "by", ["id"], {0: 2, 1: 3}
-        )
+        rows = with_output_no(spark.range(4).withColumn("by", F.col("id") % 2), "by", [0, 1])
+        warehouse.create_each({0: "even", 1: "odd"}, rows, "by", ["id"], {0: 2, 1: 3})
     with pytest.raises(Exception, match="broken"):
         warehouse.append("failing", spark.range(3).where(F.assert_true(F.col("id") < 2, "broken").isNull()))
     assert warehouse.root.names() == []
@@ -62,14 +62,32 @@ def test_a_failed_append_leaves_the_table_as_it_was(spark, warehouse):
     assert sorted(rows_of(warehouse.read("parts"))) == [(0,), (1,), (2,)]
 
 
-def test_parts_that_are_no_unbroken_stretches_are_not_published(spark, warehouse):
-    def write_into(folder):
-        (folder / "late").write_text("")
-        return spark.sql("SELECT 'late' AS file_name, 2 AS start, 2 AS rows")
+def test_a_failed_table_is_kept_on_request_but_a_table_appended_to_is_never_spoiled(spark, warehouse):
+    failing = spark.range(3).where(F.assert_true(F.col("id") < 2, "broken").isNull())
+    with pytest.raises(CheckFailed):
+        warehouse.create("short", spark.range(3), expected_rows=4, keep_failed=True)
+    warehouse.append("earlier", spark.range(1))
+    for name in ("unwritten", "earlier"):
+        with pytest.raises(Exception, match="broken"):
+            warehouse.append(name, failing, keep_failed=True)
+    later_session = Warehouse(spark, warehouse.root.path)
+    assert [later_session.read(name).count() for name in ("short", "unwritten", "earlier")] == [3, 0, 1]
+    with pytest.raises(Refused, match="already exists"):
+        warehouse.create("short", spark.range(4))
 
-    with pytest.raises(CheckFailed, match="break off"):
-        publish_parts(write_into, "id bigint", Output(warehouse.location("out"), 2))
-    assert warehouse.root.names() == []
+
+def test_an_upsert_rewrites_only_the_shards_with_news(spark, warehouse):
+    state, files = VersionedTable(warehouse.location("state")), []
+
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
+
+    for number, ids in enumerate([range(0), range(6), range(1), range(0), range(1), range(1)]):
+        state.upsert(number, spark.range(ids.stop).withColumn("seen", F.lit(1)), summed, F.col("id") % 3)
+        files.append(set(state.read().inputFiles()))
+    assert len(files[1]) == 3 and len(files[1] & files[-1]) == 2
+    assert warehouse.location("state").names() == [f"version-{number:012d}" for number in (1, 4, 5)]
+    assert sorted(rows_of(warehouse.read("state"))) == [(0, 4), *((number, 1) for number in range(1, 6))]
 
 
 def test_a_run_only_prunes_the_versions_that_it_wrote_itself(spark, warehouse):
@@ -95,6 +113,19 @@ def test_decisions_need_fitting_inputs_and_a_new_name(spark, warehouse):
         build_decisions(warehouse, "seen", table(spark, "directives", [directive(1), directive(1, "rival")]), "out")
     counts = build_decisions(warehouse, "seen", known, "out")
     assert (counts.expected_fdh_rows, counts.missing_pd_rows, counts.repeated_pd_ids) == (1, 1, 1)
+    build_decisions(warehouse, "seen", known, "again")
+    assert sorted(rows_of(warehouse.findings("again", "unknown_ids"), "pd_id", "answered")) == [(2, 1), (3, 0)]
+    assert rows_of(warehouse.findings("again", "repeated_ids"), "pd_id", "definitions") == [(1, 2)]
+
+
+def test_the_cover_report_is_stored_whatever_the_log_level(spark, warehouse, caplog):
+    caplog.set_level("CRITICAL")
+    seen = observations(spark, [(1, 0, "192.0.2.1", None)])
+    select_cover(warehouse, seen, table(spark, "directives", [directive(1), directive(2)]), "cover")
+    assert sorted(rows_of(warehouse.findings("cover", "selection"), "scope", "selected_pct")) == [
+        ("agent", 50),
+        ("total", 50),
+    ]
 
 
 def test_an_incomplete_cover_fails(spark):
