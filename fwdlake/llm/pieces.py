@@ -42,6 +42,13 @@ _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _TRIE_BYTES = 16 << 20
 
 
+def _as_text(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return content.decode(errors="surrogateescape").translate(_BROKEN_BYTES)
+
+
 class PieceModel:
     """The vocabulary of a unigram or BPE model with byte fallback, whose pieces do not reach across words."""
 
@@ -55,6 +62,7 @@ class PieceModel:
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._unknown_score = min(self._scores.values()) - 10
         self._surfaces = pa.array(map(self._surface, range(len(library))), pa.binary())
+        self._is_control = np.array([library.is_control(number) for number in range(len(library))])
         self._adds_mark = library.normalize("a").startswith(_MARK)
         scores_are_ranks = all(score.is_integer() for score in self._scores.values())
         self._advance = self._advance_by_merges if scores_are_ranks else self._advance_by_scores
@@ -64,7 +72,7 @@ class PieceModel:
         piece = self._library.id_to_piece(number)
         if self._library.is_byte(number):
             return bytes.fromhex(piece[3:5])
-        return (piece if piece in self._ids else self._library.decode([number])).encode()
+        return (piece.replace(_MARK, " ") if piece in self._ids else self._library.decode([number])).encode()
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether BPE, given the characters of two pieces, arrives at these two. `left` is empty at a word's start."""
@@ -134,12 +142,12 @@ class PieceModel:
         numbers = ids.to_numpy()
         if not ((numbers >= 0) & (numbers < len(self._surfaces))).all():
             return None
-        joined = pc.binary_join(list_column(self._surfaces.take(ids), [len(ids)]), b"")[0].as_py()
-        spaced = joined.removeprefix(_MARK.encode() * self._adds_mark).replace(_MARK.encode(), b" ")
-        try:
-            return spaced.decode()
-        except UnicodeDecodeError:
-            return spaced.decode(errors="surrogateescape").translate(_BROKEN_BYTES)
+        is_control = self._is_control[numbers]
+        # Bytes on either side of a control id do not combine into a character.
+        lengths = np.diff([0, *np.flatnonzero(is_control), len(ids)])
+        text = "".join(map(_as_text, pc.binary_join(list_column(self._surfaces.take(ids), lengths), b"").to_pylist()))
+        is_marked = text and self._library.id_to_piece(int(numbers[is_control.argmin()])).startswith(_MARK)
+        return text[1:] if is_marked and self._adds_mark else text
 
     def agrees_with_library(self) -> bool:
         """False for a model without byte fallback, with pieces across words, or with symbols defined by hand."""
