@@ -65,19 +65,26 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     )
 
 
+def _effective_pages(correlation: float) -> Column:
+    """Pages of one unit are not independent, so even a huge host has only a bounded say among its siblings."""
+    return F.col("labelled") / (1 + (F.col("labelled") - 1) * correlation)
+
+
 def _correlation(units: DataFrame, parent: Sequence[str]) -> float:
-    """Method of moments: how much more the shares of sibling units scatter than binomial chance explains."""
-    pages, bad = F.col("labelled"), F.col("bad")
-    all_pages, share, freedom = F.sum(pages), F.sum(bad) / F.sum(pages), F.count("*") - 1
-    variance = share * (1 - share)
-    scatter = F.sum(bad * bad / pages) - all_pages * share * share
+    """How much more the shares of sibling units scatter than chance explains, by weighted moments (Kleinman, 1973)."""
+    pages, weight = F.col("labelled"), _effective_pages(_USUAL_CORRELATION)
+    share = F.col("bad") / pages
+    mean = F.sum(weight * share) / F.sum(weight)
+
+    def expected_scatter(relative_variance: Column | int) -> Column:
+        spread = F.sum(weight * relative_variance) - F.sum(weight**2 * relative_variance) / F.sum(weight)
+        return mean * (1 - mean) * spread
+
+    scatter, by_chance = F.sum(weight * share**2) - F.sum(weight) * mean**2, expected_scatter(1 / pages)
     families = (
         units.where(pages > 0)
         .groupBy(*parent)
-        .agg(
-            (scatter - variance * freedom).alias("excess"),
-            (variance * (all_pages - F.sum(pages * pages) / all_pages - freedom)).alias("most_excess"),
-        )
+        .agg((scatter - by_chance).alias("excess"), (expected_scatter(1) - by_chance).alias("most_excess"))
     )
     excess, most_excess = families.agg(total("excess"), total("most_excess")).first()
     estimate = excess / most_excess if most_excess > 1e-6 else _USUAL_CORRELATION
@@ -90,9 +97,9 @@ def _posteriors(units: DataFrame, levels: Sequence[str], scratch: Scratch) -> Da
     units, unit_count = scratch.store_counted(units)
     parent = levels[:-1]
     correlation = _correlation(units, parent)
-    # Pages of one unit are not independent, so even a huge host has only a bounded say in its domain.
-    weight = 1 / (1 + (pages - 1) * correlation)
-    parents = units.groupBy(*parent).agg(total(pages * weight).alias("labelled"), total(bad * weight).alias("bad"))
+    effective = _effective_pages(correlation)
+    effective_bad = total(effective * F.try_divide(bad, pages))
+    parents = units.groupBy(*parent).agg(total(effective).alias("labelled"), effective_bad.alias("bad"))
     if parent:
         priors = _posteriors(parents, parent, scratch).select(*parent, "bad_share", "strength")
         units = lookup_join(units, priors, parent, table_rows=unit_count)
