@@ -30,7 +30,7 @@ from fwdlake.errors import Refused
 from fwdlake.functions.columns import total
 from fwdlake.llm import minhash
 from fwdlake.llm.components import component_roots, smallest_connected
-from fwdlake.llm.corpus import keep_one_per_group, or_empty, row_key
+from fwdlake.llm.corpus import join_on_row, keep_one_per_group, or_empty, row_key
 from fwdlake.llm.workers import Batches, each_row, list_column, map_batches, slices
 from fwdlake.operators.lineage import Scratch, rewrite
 from fwdlake.operators.skew import lookup_join
@@ -150,16 +150,20 @@ def _with_shareable(nodes: DataFrame, shingle_count: int, texts: DataFrame, rule
     return nodes.join(confined, "node", "left").select(*nodes.columns, shareable.alias("shareable"))
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str, scratch: Scratch, how: str = "inner") -> DataFrame:
+    """Join rows to a summary of their groups, any of which may be huge."""
+    summary, group_count = scratch.store_counted(summary)
+    return lookup_join(rows, summary, [key], how, group_count)
+
+
 def _cell_members(nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """Each `cell` with every `node` in it and the number of `blocks` that it needs."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     leaders = entries.groupBy("bucket").agg(F.min("node").alias("cell"), F.count("*").alias("size"))
-    shared, shared_count = scratch.store_counted(leaders.where(F.col("size") > 1).drop("size"))
-    members, member_count = scratch.store_counted(
-        lookup_join(entries, shared, ["bucket"], table_rows=shared_count).drop("bucket").distinct()
-    )
+    shared = leaders.where(F.col("size") > 1).drop("size")
+    members = scratch.store(_with_summary(entries, shared, "bucket", scratch).drop("bucket").distinct())
     cells = members.groupBy("cell").agg(F.ceil(F.sum(rule.share_of_a_block())).alias("blocks"))
-    return scratch.store(lookup_join(members, cells, ["cell"], table_rows=member_count // 2))
+    return scratch.store(_with_summary(members, cells, "cell", scratch))
 
 
 def _blocks_with_leader(members: DataFrame) -> DataFrame:
@@ -174,7 +178,7 @@ def _still_open(split: DataFrame, roots: DataFrame, texts: DataFrame, rule: Simi
     rooted = split.select("node", size).distinct().join(roots, "node", "left")
     rooted, shingle_count = scratch.store_measured(rooted.withColumn("root", F.coalesce("root", "node")), total(size))
     able = _with_shareable(rooted, shingle_count, texts, rule).where(rule.is_reached(shareable, size, shareable))
-    members, member_count = scratch.store_counted(split.select("cell", "node").join(able, "node"))
+    members = scratch.store(split.select("cell", "node").join(able, "node"))
     cells = (
         members.groupBy("cell", "root")
         .agg(F.count("*").alias("nodes"), F.min(size).alias("smallest"))
@@ -182,13 +186,13 @@ def _still_open(split: DataFrame, roots: DataFrame, texts: DataFrame, rule: Simi
         .agg(F.max(F.struct("nodes", "root"))["root"].alias("main"), F.min("smallest").alias("smallest"))
     )
     return (
-        lookup_join(members, cells, ["cell"], table_rows=member_count)
+        _with_summary(members, cells, "cell", scratch)
         .where(rule.is_reached(shareable, size, F.greatest(shareable, "smallest")))
         .select("cell", "node", size, (F.col("root") == F.col("main")).alias("is_main"))
     )
 
 
-def _block_pairs(members: DataFrame, member_count: int, rule: Similarity) -> DataFrame:
+def _block_pairs(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """Tiles in which each block outside its cell's main component meets every block of the cell once."""
     is_main, outer, inner = F.col("is_main"), F.col("outer"), F.col("inner")
     share, draw = rule.share_of_a_block(), F.xxhash64("cell", "node")
@@ -196,7 +200,7 @@ def _block_pairs(members: DataFrame, member_count: int, rule: Similarity) -> Dat
         F.ceil(total(share, ~is_main)).alias("outer"), F.ceil(total(share, is_main)).alias("inner")
     )
     return (
-        lookup_join(members, cells.where(outer > 0), ["cell"], table_rows=member_count)
+        _with_summary(members, cells.where(outer > 0), "cell", scratch)
         .withColumn("block", F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), outer + F.when(is_main, 0).otherwise(inner) - 1)))
         .select(F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "node")
@@ -207,13 +211,13 @@ def _roots(nodes: DataFrame, rows: DataFrame, rule: Similarity, scratch: Scratch
     """The `root` of each `node` that has a link."""
     members = _cell_members(nodes, rule, scratch)
     candidates = scratch.store(nodes.join(members, "node", "left_semi").select("row", "node"))
-    texts = scratch.store(rows.join(candidates, "row").select("node", "text").distinct())
+    texts = scratch.store(join_on_row(rows, candidates, "inner").select("node", "text").distinct())
     links, link_count = scratch.store_counted(_links_within(_blocks_with_leader(members), texts, rule))
     roots, root_count = component_roots(links, link_count, scratch)
     split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
         return roots
-    tiles = _block_pairs(*scratch.store_counted(_still_open(split, roots, texts, rule, scratch)), rule)
+    tiles = _block_pairs(scratch.store(_still_open(split, roots, texts, rule, scratch)), rule, scratch)
     more, more_count = scratch.store_counted(_links_within(tiles, texts, rule))
     return component_roots(more.union(roots), more_count + root_count, scratch)[0] if more_count else roots
 
