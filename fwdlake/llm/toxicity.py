@@ -21,9 +21,12 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from fwdlake.functions.columns import total
 from fwdlake.llm.corpus import bounded_sample, or_empty
@@ -221,11 +224,13 @@ def fit_toxicity(
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    shape = to_arrow_type(DataType.fromDDL(VERDICT))
 
-    def judge(text: str) -> tuple:
-        return shared.value.judge(text)
+    @F.arrow_udf(VERDICT)
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.judge(text.as_py()) for text in texts], shape)
 
-    return F.udf(judge, VERDICT, useArrow=True)(or_empty())
+    return judge(or_empty())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
