@@ -8,7 +8,8 @@ Two addresses are taken for aliases if
 
 and they belong to one AS, neither follows the other, and no flow meets them at clearly different TTLs.
 Addresses are never compared in all pairs: each is tried against its numeric neighbours and against the first
-address with its set of successors.
+address with its set of successors. Two parallel routers with the same successors look exactly like one here;
+`probed_aliases` tells them apart where follow-up probes were sent.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fwdlake.analysis import sketches, topology
 from fwdlake.analysis.aliases import infer_routers
+from fwdlake.analysis.probed_aliases import resolve_routers
 from fwdlake.functions.addresses import with_hex_addresses
 from fwdlake.sources.archive import Archive
 
@@ -64,3 +65,8 @@ def infer_router_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group reply addresses into routers."""
     archive = Archive(spark, data_dir)
     return with_hex_addresses(infer_routers(archive.observations(), archive.directives(), archive.latest_origins()))
+
+
+def probed_router_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group addresses into routers by how they answer follow-up probes: from one source, or from one counter."""
+    return with_hex_addresses(resolve_routers(Archive(spark, data_dir).table("alias_probes")))

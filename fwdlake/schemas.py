@@ -51,6 +51,9 @@ ARCHIVE = {
         "lookup_output string, lookup_error string"
     ),
     "subnets": "self_link string, ip_cidr_range string, external_ipv6_prefix string, internal_ipv6_prefix string",
+    "alias_probes": (
+        "probe_id bigint, batch_id bigint, sent_time timestamp, target_addr binary, reply_addr binary, ip_id int"
+    ),
 }
 
 DIRECTIVE_COLUMNS = (

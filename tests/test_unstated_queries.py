@@ -225,6 +225,38 @@ def test_planted_aliases_are_found_and_look_alikes_are_not(spark, tmp_path):
     ]
 
 
+def test_probes_join_addresses_by_source_or_counter_and_keep_look_alikes_apart(spark, tmp_path):
+    def wrapping(probe_id):
+        return (65_400 + 5 * probe_id) % 65_536
+
+    # Each probed host's identification by probe, and the host that it answers from.
+    hosts = {
+        1: (wrapping, 1),
+        2: (lambda probe_id: {31: 20_000, 51: None}.get(probe_id, wrapping(probe_id)), 2),
+        3: (wrapping, None),
+        4: (lambda probe_id: wrapping(probe_id + 25) + 1, 4),
+        5: (lambda probe_id: 0, 5),
+        6: (lambda probe_id: 0, 6),
+        7: (lambda probe_id: probe_id * 2000 % 65_536, 7),
+        8: (lambda probe_id: probe_id * 2000 % 65_536, 8),
+        9: (lambda probe_id: probe_id**7 % 65_536, 11),
+        10: (lambda probe_id: None, 11),
+    }
+    probes = [
+        {
+            "probe_id": probe_id,
+            "batch_id": 1,
+            "target_addr": wide(f"10.0.0.{host}"),
+            "reply_addr": hosts[host][1] and bytes([10, 0, 0, hosts[host][1]]),
+            "ip_id": hosts[host][0](probe_id),
+        }
+        for probe_id, host in enumerate([*hosts] * 8)
+    ]
+    found = topology.probed_router_aliases(spark, write_archive(tmp_path, alias_probes=probes + probes[:15]))
+    routers = grouped((router, int(address[-2:], 16)) for address, router, _ in sorted(rows_of(found)))
+    assert list(routers.values()) == [[1, 2, 3], [4], [5], [6], [7], [8], [9, 10, 11]]
+
+
 def test_planted_causes_are_told_apart(spark, tmp_path):
     once, always = [1, 1, 1, 2, 2, 2], [1, 2, 1, 2, 1, 2]
     # (agent, flow, TTL, near address, next hops in time order)
