@@ -16,32 +16,30 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 from os import PathLike
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fwdlake.errors import CheckFailed
+from fwdlake.functions.columns import total
 from fwdlake.llm.corpus import or_empty
 from fwdlake.llm.warc_records import Record, pack, target_uri, unpack
 from fwdlake.llm.workers import Batches, each_row, map_batches
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import Scratch
 from fwdlake.operators.skew import lookup_join
+from fwdlake.tasks.files import resolve
 
 _RECORD = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 INDEX = f"{_RECORD}, url string, file string, offset bigint, length bigint"
 RECORDS = f"{_RECORD}, target_uri string, payload binary"
 
 _LONGEST_READ = 4 << 20
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.removeprefix("file:"))
+_READS_PER_TASK = 16
 
 
 def _write_files(batches: Batches, uri: str, date: str, file_bytes: int, level: int) -> Iterator[tuple]:
     """Every attempt at a task makes files with new names, so it cannot disturb another attempt."""
-    system, folder = _open_folder(uri)
+    system, folder = resolve(uri)
     pages = each_row(batches, "payload")
 
     def index_rows() -> Iterator[tuple]:
@@ -64,7 +62,7 @@ def _write_files(batches: Batches, uri: str, date: str, file_bytes: int, level:
 
 def _adopt_files(batches: Batches, source_uri: str, target_uri: str) -> Iterator[tuple]:
     """Move files into the archive. A file that an earlier attempt has moved is already there."""
-    (system, source), (_, target) = _open_folder(source_uri), _open_folder(target_uri)
+    (system, source), (_, target) = resolve(source_uri), resolve(target_uri)
     for name, size in each_row(batches, "file"):
         with suppress(FileNotFoundError):
             system.move(f"{source}/{name}", f"{target}/{name}")
@@ -84,7 +82,7 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]], gap_bytes: int) -> Iterat
 
 
 def _read_ranges(batches: Batches, uri: str, gap_bytes: int) -> Iterator[tuple]:
-    system, folder = _open_folder(uri)
+    system, folder = resolve(uri)
     records, held_bytes = [], 0
     for name, rows in groupby(each_row(batches, "file"), itemgetter(0)):
         with system.open_input_file(f"{folder}/{name}") as file:
@@ -143,8 +141,8 @@ class WebArchive:
             attempts = staged.parent / "attempts"
             attempts.make_folder()
             rows = _with_references(pages, revisit_bytes, scratch)
-            index = map_batches(rows, _write_files, INDEX, uri=attempts.uri, date=date, file_bytes=file_bytes, level=level)
-            index.write.parquet(str(staged / "index"))
+            settings = {"uri": attempts.uri, "date": date, "file_bytes": file_bytes, "level": level}
+            map_batches(rows, _write_files, INDEX, **settings).write.parquet(str(staged / "index"))
             # Spark commits the index rows of one attempt per task. Only the files named there join the archive.
             files = WebArchive(self.spark, staged.path).index().groupBy("file").agg(F.sum("length"))
             moved = map_batches(files, _adopt_files, "whole boolean", source_uri=attempts.uri, target_uri=staged.uri)
@@ -162,11 +160,13 @@ class WebArchive:
         Each response is checked against its length and digest, and a damaged record fails the job. A revisit's
         `payload` is null; `responses_of` finds where it is.
         """
-        offset = F.col("offset")
+        selection, offset = self.index() if selection is None else selection, F.col("offset")
+        # Spark would size the tasks by the tiny index rows rather than by the bytes that they stand for.
+        reads = selection.agg(total("length")).first()[0] // _LONGEST_READ + 1
+        tasks = max(reads // _READS_PER_TASK, min(reads, self.spark.sparkContext.defaultParallelism))
         ranges = (
-            (self.index() if selection is None else selection)
-            .select("file", offset, (offset + F.col("length")).alias("stop"))
-            .repartition("file", F.floor(offset / _LONGEST_READ))
+            selection.select("file", offset, (offset + F.col("length")).alias("stop"))
+            .repartition(tasks, "file", F.floor(offset / _LONGEST_READ))
             .sortWithinPartitions("file", offset)
         )
         return map_batches(ranges, _read_ranges, RECORDS, uri=self.folder.uri, gap_bytes=gap_bytes)
