@@ -24,7 +24,7 @@ from fwdlake.operators.skew import lookup_join
 LEAF = ("domain", "lang", "source")
 
 # Each pass looks at more leading bits of the documents' 64-bit places in their epoch.
-_HIDDEN_BITS = (52, 40, 0)
+_HIDDEN_BITS = (56, 44, 0)
 
 
 @dataclass(frozen=True)
