@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 DESCRIPTION_FILE = "_description.json"
 
+# Neighbouring rows of an ordered output are alike, so storing their differences is faster than using dictionaries.
+_LAYOUT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 # A further test of written rows, which raises to keep them from being published.
 Check = Callable[[DataFrame], None]
 
@@ -59,7 +62,7 @@ def new_part(table: Location) -> Location:
 def write_parquet(rows: DataFrame, location: Location, partition_by: str | None = None) -> None:
     # Spark's default Parquet timestamps carry no statistics, so time filters could not skip row groups.
     with temporarily(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-        rows.write.parquet(location.path, partitionBy=partition_by, compression="zstd")
+        rows.write.options(**_LAYOUT).parquet(location.path, partitionBy=partition_by)
 
 
 def read_parquet(location: Location, schema: StructType | str | None) -> DataFrame:
