@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count, pairwise
+from itertools import compress, count, islice, pairwise
+from operator import ne
 from os import PathLike
 
 import numpy as np
@@ -40,6 +42,7 @@ _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 # So much text shares one trie. More would share more prefixes, but the distinct words have to fit in memory.
 _TRIE_BYTES = 16 << 20
+_REMEMBERED_TRANSITIONS = 1_000_000
 
 
 def _as_text(content: bytes) -> str:
@@ -56,7 +59,7 @@ class PieceModel:
         self._library = library = SentencePieceProcessor(model_proto=definition)
         special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
         ordinary = (number for number in range(len(library)) if not any(test(number) for test in special))
-        self._ids = {library.id_to_piece(number): number for number in ordinary}
+        self._ids = {sys.intern(library.id_to_piece(number)): number for number in ordinary}
         self._scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         self._endings = {piece[start:] for piece in self._ids for start in range(len(piece))}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -66,7 +69,7 @@ class PieceModel:
         self._adds_mark = library.normalize("a").startswith(_MARK)
         scores_are_ranks = all(score.is_integer() for score in self._scores.values())
         self._advance = self._advance_by_merges if scores_are_ranks else self._advance_by_scores
-        self._may_follow = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
 
     def _surface(self, number: int) -> bytes:
         piece = self._library.id_to_piece(number)
@@ -88,8 +91,12 @@ class PieceModel:
     def _advance_by_merges(self, word: str, end: int, states: list) -> tuple[str, float]:
         for start in range(end - 1, -1, -1):
             piece = word[start:end]
-            if (piece in self._scores or start == end - 1) and self._may_follow(states[start][0], piece):
-                return piece, 0.0
+            if start == end - 1 or piece in self._scores:
+                known = self._may_follow[states[start][0]]
+                if (may_follow := known.get(piece)) is None:
+                    may_follow = known[sys.intern(piece)] = self._stay_apart(states[start][0], piece)
+                if may_follow:
+                    return piece, 0.0
         raise AssertionError(f"no BPE path leads to {word[:end]!r}")
 
     def _advance_by_scores(self, word: str, end: int, states: list) -> tuple[str, float]:
@@ -106,35 +113,33 @@ class PieceModel:
         """The ids of each word. `states[n]` holds the last piece and the score of the best path over n characters."""
         states, previous = [("", 0.0)], ""
         for word in sorted_words:
-            shared = min(len(word), len(previous))
-            for place, (own, other) in enumerate(zip(word, previous)):
-                if own != other:
-                    shared = place
-                    break
+            shared = next(compress(count(), map(ne, word, previous)), len(previous))
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 states.append(self._advance(word, end, states))
             backwards, end, previous = [], len(word), word
             while end:
                 piece = states[end][0]
-                if piece in self._ids:
+                try:
                     backwards.append(self._ids[piece])
-                else:
+                except KeyError:
                     backwards.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
                 end -= len(piece)
             yield backwards[::-1]
 
-    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+    def encode(self, texts: pa.StringArray) -> Iterator[pa.Array]:
+        """The ids of each text, put together on demand from those of its words."""
         numbers = defaultdict(count().__next__)
         words_of_texts = [
             np.fromiter(map(numbers.__getitem__, _WORD.findall(self._library.normalize(text.as_py()))), np.int32)
             for text in texts
         ]
+        if sum(map(len, self._may_follow.values())) > _REMEMBERED_TRANSITIONS:
+            self._may_follow.clear()
         words = sorted(numbers)
         in_trie_order = pa.array(self._walk_trie(words), pa.list_(pa.int32()), size=len(words))
         of_words = in_trie_order.take(np.argsort(np.fromiter(map(numbers.get, words), np.int32)))
-        ids = [of_words.take(its_words).values for its_words in words_of_texts]
-        return list_column(pa.concat_arrays(ids), map(len, ids))
+        return (of_words.take(its_words).values for its_words in words_of_texts)
 
     def decode(self, ids: pa.Array | None) -> str | None:
         if ids is None or ids.null_count:
@@ -153,7 +158,7 @@ class PieceModel:
         """False for a model without byte fallback, with pieces across words, or with symbols defined by hand."""
         probe = _PROBE + " ".join(f"a{piece}b" for piece, score in self._scores.items() if score == 0)
         within_words = all(_WORD.fullmatch(piece) for piece in self._ids)
-        return within_words and self.encode(pa.array([probe]))[0].as_py() == self._library.encode(probe)
+        return within_words and next(self.encode(pa.array([probe]))).to_pylist() == self._library.encode(probe)
 
 
 _model = lru_cache(maxsize=1)(PieceModel)
@@ -169,10 +174,12 @@ def _shared_model(rows: DataFrame, model_file: str | PathLike) -> Broadcast:
 def _encode_texts(batches: Batches, definition: Broadcast, verify: bool) -> Iterator[tuple]:
     model = _model(definition.value)
     for batch in slices(batches, "text", _TRIE_BYTES):
-        texts = batch["text"]
-        ids = model.encode(texts)
-        restored = [model.decode(its.values) == text.as_py() if verify else None for its, text in zip(ids, texts)]
-        yield batch["doc_id"], ids, ids.value_lengths().cast(pa.int64()), restored
+        encodings = model.encode(batch["text"])
+        for part in slices([batch], "text"):
+            texts, ids = part["text"], list(islice(encodings, part.num_rows))
+            restored = [model.decode(its) == text.as_py() if verify else None for its, text in zip(ids, texts)]
+            lengths = list(map(len, ids))
+            yield part["doc_id"], list_column(pa.concat_arrays(ids), lengths), lengths, restored
 
 
 def _decode_ids(batches: Batches, definition: Broadcast) -> Iterator[tuple]:

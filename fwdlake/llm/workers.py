@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import scratch_folder
 
-Batches = Iterator[pa.RecordBatch]
+Batches = Iterable[pa.RecordBatch]
 
 _equipped: WeakSet[SparkContext] = WeakSet()
 

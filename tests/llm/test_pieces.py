@@ -81,7 +81,8 @@ def test_a_unigram_model_takes_the_path_with_the_best_score():
     texts = [" ".join(words(random, 8, "aabbccdé", 12)) for _ in range(500)]
     model = PieceModel(definition)
     assert model.agrees_with_library()
-    assert model.encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(model_proto=definition).encode(texts)
+    found = [ids.to_pylist() for ids in model.encode(pa.array(texts))]
+    assert found == SentencePieceProcessor(model_proto=definition).encode(texts)
 
 
 def test_each_trie_node_is_scored_once(library, monkeypatch):
