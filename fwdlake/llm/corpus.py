@@ -44,13 +44,13 @@ def bounded_sample(rows: DataFrame, size: int, *identity: Column | str) -> DataF
     return rows.where(draw * rows.count() <= 1.1 * size + 100).orderBy(draw).limit(size)
 
 
-def join_on_row(texts: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join rows that carry texts with a narrow table of `row` keys.
+def join_texts(texts: DataFrame, keys: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows that carry texts with a narrow table of their keys.
 
     The keys grow with the corpus, so they are never broadcast. Each task hashes its share of them and lets the texts
     stream past, which spares sorting the texts.
     """
-    return texts.join(keys.hint("shuffle_hash"), "row", how)
+    return texts.join(keys.hint("shuffle_hash"), on, how)
 
 
 def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
         .where(~F.col("stays") | (F.col("count") > 1))
     )
     packed = docs.select(F.struct("*").alias("doc"), row_key().alias("row"))
-    kept, repeated = join_on_row(packed, surplus, "left_anti"), surplus.where("stays")
+    kept, repeated = join_texts(packed, surplus, "row", "left_anti"), surplus.where("stays")
     if not repeated.isEmpty():
-        kept = kept.unionByName(join_on_row(packed, repeated, "left_semi").dropDuplicates(["row"]))
+        kept = kept.unionByName(join_texts(packed, repeated, "row", "left_semi").dropDuplicates(["row"]))
     return kept.select("doc.*")

@@ -1,8 +1,8 @@
 """Near duplicates: circulant MinHash proposes, exact Jaccard similarity decides, and links form components.
 
 1. Documents with the same shingle set become one *node*, so that copies cost nothing further.
-2. Nodes that agree in a band share a bucket. The buckets with the same smallest node, their leader, form a *cell*.
-3. A cell is cut into blocks of bounded size. A task compares the full sets within a block, the leader included, and
+2. Nodes that agree in a band share a bucket. The buckets with the same smallest node form a *cell*.
+3. A cell is cut into blocks of bounded size that overlap a little. A task compares the full sets within a block and
    returns only a spanning forest of the links. That settles small cells, and connects most of any large group.
 4. In cells of several blocks, links between different components may remain. A node can have one only if enough of its
    shingles occur in other components. That exact bound clears pages that merely share boilerplate, and copies edited
@@ -30,7 +30,7 @@ from fwdlake.errors import Refused
 from fwdlake.functions.columns import total
 from fwdlake.llm import minhash
 from fwdlake.llm.components import component_roots, smallest_connected
-from fwdlake.llm.corpus import join_on_row, keep_one_per_group, or_empty, row_key
+from fwdlake.llm.corpus import join_texts, keep_one_per_group, or_empty, row_key
 from fwdlake.llm.workers import Batches, each_row, list_column, map_batches, slices
 from fwdlake.operators.lineage import Scratch, rewrite
 from fwdlake.operators.skew import lookup_join
@@ -40,6 +40,8 @@ _SHINGLES_PER_SHARD = 1_000_000
 # A shingle that more nodes of a slice hold is taken to be widespread, so that it cannot crowd its shard.
 _CROWD = 16
 _NOBODY = -1
+# One node in so many also joins a second block, which ties the blocks of a large group together.
+_BRIDGE_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -99,9 +101,9 @@ def _confirm_links(batches: Batches, rule: Similarity) -> Iterator[tuple]:
         yield zip(*links)
 
 
-def _links_within(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+def _links_within(tiles: DataFrame, rule: Similarity) -> DataFrame:
     """A spanning forest of the links among the nodes of each `tile`."""
-    rows = tiles.join(texts, "node").select("tile", "node", "text").repartition("tile").sortWithinPartitions("tile")
+    rows = tiles.select("tile", "node", "text").repartition("tile").sortWithinPartitions("tile")
     return map_batches(rows, _confirm_links, "source bigint, target bigint", rule=rule)
 
 
@@ -138,7 +140,7 @@ def _with_shareable(nodes: DataFrame, shingle_count: int, texts: DataFrame, rule
     """Add `shareable`: an upper bound on the shingles that a node has in common with one of another `root`."""
     shard_count = max(nodes.sparkSession.sparkContext.defaultParallelism, shingle_count // _SHINGLES_PER_SHARD)
     dealt = map_batches(
-        nodes.join(texts, "node").select("node", "root", "text"),
+        join_texts(texts, nodes, "node").select("node", "root", "text"),
         _deal_shingles,
         "shard int, shingles array<bigint>, nodes array<bigint>, roots array<bigint>",
         rule=rule,
@@ -166,10 +168,13 @@ def _cell_members(nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataF
     return scratch.store(_with_summary(members, cells, "cell", scratch))
 
 
-def _blocks_with_leader(members: DataFrame) -> DataFrame:
-    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.pmod(F.xxhash64("cell", "node"), "blocks")
-    blocks = F.when(F.col("node") == F.col("cell"), every_block).otherwise(F.array(own_block))
-    return members.withColumn("block", F.explode(blocks)).select(F.xxhash64("cell", "block").alias("tile"), "node")
+def _single_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Tiles that each hold one block of a cell."""
+    own, second, bridge = (F.xxhash64(F.lit(draw), "cell", "node") for draw in range(3))
+    also = F.when(bridge % _BRIDGE_EVERY == 0, second).otherwise(own)
+    blocks = F.array(F.pmod(own, "blocks"), F.pmod(also, "blocks"))
+    placed = join_texts(texts, members, "node").withColumn("block", F.explode(F.array_distinct(blocks)))
+    return placed.withColumn("tile", F.xxhash64("cell", "block"))
 
 
 def _still_open(split: DataFrame, roots: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
@@ -192,7 +197,7 @@ def _still_open(split: DataFrame, roots: DataFrame, texts: DataFrame, rule: Simi
     )
 
 
-def _block_pairs(members: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
+def _block_pairs(members: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """Tiles in which each block outside its cell's main component meets every block of the cell once."""
     is_main, outer, inner = F.col("is_main"), F.col("outer"), F.col("inner")
     share, draw = rule.share_of_a_block(), F.xxhash64("cell", "node")
@@ -200,10 +205,10 @@ def _block_pairs(members: DataFrame, rule: Similarity, scratch: Scratch) -> Data
         F.ceil(total(share, ~is_main)).alias("outer"), F.ceil(total(share, is_main)).alias("inner")
     )
     return (
-        _with_summary(members, cells.where(outer > 0), "cell", scratch)
+        join_texts(texts, _with_summary(members, cells.where(outer > 0), "cell", scratch), "node")
         .withColumn("block", F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), outer + F.when(is_main, 0).otherwise(inner) - 1)))
-        .select(F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "node")
+        .withColumn("tile", F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")))
     )
 
 
@@ -211,14 +216,14 @@ def _roots(nodes: DataFrame, rows: DataFrame, rule: Similarity, scratch: Scratch
     """The `root` of each `node` that has a link."""
     members = _cell_members(nodes, rule, scratch)
     candidates = scratch.store(nodes.join(members, "node", "left_semi").select("row", "node"))
-    texts = scratch.store(join_on_row(rows, candidates, "inner").select("node", "text").distinct())
-    links, link_count = scratch.store_counted(_links_within(_blocks_with_leader(members), texts, rule))
+    texts = scratch.store(join_texts(rows, candidates, "row").select("node", "text").distinct())
+    links, link_count = scratch.store_counted(_links_within(_single_blocks(members, texts), rule))
     roots, root_count = component_roots(links, link_count, scratch)
     split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
         return roots
-    tiles = _block_pairs(scratch.store(_still_open(split, roots, texts, rule, scratch)), rule, scratch)
-    more, more_count = scratch.store_counted(_links_within(tiles, texts, rule))
+    tiles = _block_pairs(scratch.store(_still_open(split, roots, texts, rule, scratch)), texts, rule, scratch)
+    more, more_count = scratch.store_counted(_links_within(tiles, rule))
     return component_roots(more.union(roots), more_count + root_count, scratch)[0] if more_count else roots
 
 
