@@ -10,16 +10,9 @@ from pyspark.sql import functions as F
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import rewrite
 
-TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str | PathLike, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which has at least the columns given in `TABLES`."""
+    """The table `<data_dir>/<name>.parquet` with all its columns."""
     return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").escaped)
 
 

@@ -152,10 +152,10 @@ def _with_shareable(nodes: DataFrame, shingle_count: int, texts: DataFrame, rule
     return nodes.join(confined, "node", "left").select(*nodes.columns, shareable.alias("shareable"))
 
 
-def _with_summary(rows: DataFrame, summary: DataFrame, key: str, scratch: Scratch, how: str = "inner") -> DataFrame:
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Join rows to a summary of their groups, any of which may be huge."""
     summary, group_count = scratch.store_counted(summary)
-    return lookup_join(rows, summary, [key], how, group_count)
+    return lookup_join(rows, summary, [key], table_rows=group_count)
 
 
 def _cell_members(nodes: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:

@@ -32,11 +32,11 @@ URL_RULES = (
 # Curated sources and the smaller languages get more than their natural share; the crawl makes up the rest.
 RECIPE = mixing.Recipe(
     domain_of_source={
-        **dict.fromkeys(("src1", "src2", "src3", "src4"), "reference"),
+        **dict.fromkeys(("src1", "src2", "src3", "src4"), "encyclopedias"),
         **dict.fromkeys(("src5", "src6", "src7", "src8"), "books"),
     },
     unlisted_domain="web",
-    domain_weights={"web": 55, "reference": 25, "books": 20},
+    domain_weights={"web": 55, "encyclopedias": 25, "books": 20},
     lang_weights={"en": 52, "de": 16, "es": 16, "fr": 16},
     share_of_corpus=0.8,
     most_epochs=2,
@@ -56,9 +56,10 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out")
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """A model from those labels of these documents that are not held out."""
-    return toxicity.fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model from the folder's labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +117,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic, and how many passages suggest it."""
-    docs = _spread_documents(spark, data_dir)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    scored = toxicity.score_toxicity(_spread_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out(), "score", predicted, F.size("passages").alias("n_passages"))
 
 

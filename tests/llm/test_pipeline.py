@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from fwdlake.llm.__main__ import main
 from tests.builders import rows_of
 from tests.llm.corpora import documents, frame, words
 
@@ -43,3 +44,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
 def test_a_stage_without_documents_gives_no_rows(spark, planted, stage):
     assert rows_of(stage(spark, documents(spark, []), planted)) == []
+
+
+def test_a_query_runs_from_the_command_line(spark, planted, tmp_path):
+    main(["document_token_counts", planted, str(tmp_path / "counts")])
+    assert (1006, 900_000, 300_001, True) in rows_of(spark.read.parquet(str(tmp_path / "counts")))
