@@ -19,9 +19,8 @@ from fwdlake.session import open_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and drop the documents that reach the threshold."""
-    docs = use_all_cores(docs)
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
+    """Learn toxicity from the folder's labelled documents, and drop the rows that reach the threshold."""
+    return toxicity.drop_toxic(use_all_cores(docs), queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
