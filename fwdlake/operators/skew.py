@@ -116,5 +116,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small or unsplittable files over the cluster before costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # Spark cuts even a small file into a split per core, although it may be one row group that falls into just one.
+    is_narrow = splits <= cores and min(splits, len(scan.inputFiles()) or splits) * 2 <= cores
+    return scan.repartition(cores) if is_narrow else scan
