@@ -4,12 +4,14 @@ A long document is cut into chunks that different tasks encode, each with an ove
 chunk's ends may be wrong, so neighbours are spliced at a stable boundary in their overlap: a letter or digit followed
 by a character of another kind, where the offsets of both encodings show that a new word begins. The tokenizer merges
 only within words and finds words from left to right, so nothing on one side of such a place can change a token on the
-other. A document with a seam that does not align is encoded again with wider overlaps, in the end as one chunk.
+other. Where seams do not align, only the span between the nearest ones that do is encoded again, with wider overlaps
+and in the end as one chunk.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -18,17 +20,20 @@ from itertools import chain
 from os import PathLike
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from fwdlake.errors import Refused
-from fwdlake.llm.corpus import or_empty
+from fwdlake.functions.columns import total
+from fwdlake.llm.corpus import join_texts, or_empty
 from fwdlake.llm.workers import Batches, each_row, map_batches, slices
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import Scratch, rewrite
 from fwdlake.operators.skew import lookup_join
 
+log = logging.getLogger(__name__)
+
 # Text up to the next space that follows something other than white space. Such a space always begins a new word.
 _STRETCH = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*+|\s+")
 _PROBE = "It's one of the  2 best,\n \nin the U.S.A.  - or\tso é 日本 "
@@ -99,66 +104,69 @@ def _count_single_chunks(batches: Batches, definition: Broadcast, chunk_chars: i
 
 
 def _cut_into_chunks(batches: Batches, chunk_chars: int, overlap: int) -> Iterator[tuple]:
-    """Each chunk shares its last `overlap` characters with the next."""
-    for digest, text in each_row(batches, "text"):
-        starts = range(0, max(1, len(text) - overlap), chunk_chars)
-        for start in starts:
-            yield [digest], [start], [start == starts[-1]], [text[start : start + chunk_chars + overlap]]
+    """Each chunk of a span shares its last `overlap` characters with the next."""
+    for digest, text, spans in each_row(batches, "text"):
+        for span in spans:
+            starts = range(span["start"], max(span["start"] + 1, span["stop"] - overlap), chunk_chars)
+            for start in starts:
+                chunk = text[start : min(start + chunk_chars + overlap, span["stop"])]
+                yield [digest], [start], [start == starts[0]], [start == starts[-1]], [chunk]
 
 
 def _encode_chunks(batches: Batches, definition: Broadcast, overlap: int) -> Iterator[tuple]:
-    """Per chunk: where in the document it would take over and hand on, and how many tokens lie between."""
+    """Per chunk: its tokens, and where it would take over and hand on, each with the tokens that lie beyond."""
     encoder = _encoder(definition.value)
 
-    def between_seams(start: int, is_last: bool, text: str) -> tuple:
+    def describe(start: int, is_first: bool, is_last: bool, text: str) -> tuple:
         encoding = encoder.encode(text)
-        head = encoder.splice_point(text, encoding, 0, overlap) if start else (0, 0)
-        end = len(text), len(encoding)
-        tail = end if is_last else encoder.splice_point(text, encoding, len(text) - overlap, len(text))
-        return (start + head[0], start + tail[0], tail[1] - head[1]) if head and tail else (None, None, None)
+        length, tokens = len(text), len(encoding)
+        head = (0, 0) if is_first else encoder.splice_point(text, encoding, 0, overlap)
+        tail = (length, tokens) if is_last else encoder.splice_point(text, encoding, length - overlap, length)
+        return start + length, tokens, head and (start + head[0], head[1]), tail and (start + tail[0], tokens - tail[1])
 
     for batch in slices(batches, "text"):
-        found = map(between_seams, *(batch[name].to_pylist() for name in ("start", "is_last", "text")))
-        yield batch["digest"], batch["start"], batch["is_last"], *zip(*found)
+        found = map(describe, *(batch[name].to_pylist() for name in ("start", "is_first", "is_last", "text")))
+        yield batch["digest"], batch["start"], batch["is_first"], *zip(*found)
+
 
+def _spliced_runs(texts: DataFrame, definition: Broadcast, chunk_chars: int, overlap: int) -> DataFrame:
+    """A row per run of chunks from one aligned seam to the next, with the `tokens` that it adds to its document.
 
-def _spliced_counts(texts: DataFrame, definition: Broadcast, chunk_chars: int, overlap: int) -> DataFrame:
-    """`n_tokens` per `digest`, or null unless the two chunks at every seam name the same boundary."""
-    chunk = "digest binary, start bigint, is_last boolean"
-    chunks = map_batches(texts, _cut_into_chunks, f"{chunk}, text string", chunk_chars=chunk_chars, overlap=overlap)
+    A seam is aligned if both its chunks name the same boundary. A run of one chunk is settled. A longer one gives the
+    `span` of its chunks to be counted again, and only deducts what they hold beyond its two outer seams.
+    """
+    chunk, seam = "digest binary, start bigint, is_first boolean", "struct<place bigint, beyond bigint>"
+    cut = f"{chunk}, is_last boolean, text string"
+    described = f"{chunk}, stop bigint, tokens bigint, head {seam}, tail {seam}"
     # This one shuffle both folds the copies of a document and deals its chunks out over the cluster.
-    encoded = map_batches(
-        chunks.distinct(),
-        _encode_chunks,
-        f"{chunk}, head bigint, tail bigint, tokens bigint",
-        definition=definition,
-        overlap=overlap,
-    )
-    start = F.col("start")
-    sides = F.array(
-        F.struct(start.alias("seam"), F.col("head").alias("place"), F.col("tokens")),
-        F.struct((start + chunk_chars).alias("seam"), F.col("tail").alias("place"), F.lit(0).alias("tokens")),
-    )
-    aligned = (F.count("place") == F.count("*")) & (F.min("place") == F.max("place"))
+    chunks = map_batches(texts, _cut_into_chunks, cut, chunk_chars=chunk_chars, overlap=overlap).distinct()
+    in_document = Window.partitionBy("digest").orderBy("start")
+    begins_run = F.col("is_first") | (F.lag("tail.place").over(in_document) == F.col("head.place"))
+    is_settled, beyond = F.count("*") == 1, F.min_by("head.beyond", "start") + F.max_by("tail.beyond", "start")
     return (
-        encoded.select("digest", F.inline(sides))
-        .groupBy("digest", "seam")
-        .agg(aligned.alias("aligned"), F.sum("tokens").alias("tokens"))
-        .groupBy("digest")
-        .agg(F.when(F.bool_and("aligned"), F.sum("tokens")).alias("n_tokens"))
+        map_batches(chunks, _encode_chunks, described, definition=definition, overlap=overlap)
+        .withColumn("begins_run", begins_run)
+        .withColumn("run", F.count_if("begins_run").over(in_document))
+        .groupBy("digest", "run")
+        .agg(
+            (F.when(is_settled, F.sum("tokens")).otherwise(0) - beyond).alias("tokens"),
+            F.when(~is_settled, F.struct(F.min("start").alias("start"), F.max("stop").alias("stop"))).alias("span"),
+        )
     )
 
 
-def _long_counts(
+def _token_shares(
     texts: DataFrame, definition: Broadcast, chunk_chars: int, overlap: int, scratch: Scratch
 ) -> DataFrame:
-    failed = F.col("n_tokens").isNull()
-    attempt = _spliced_counts(texts, definition, max(chunk_chars, 2 * overlap), overlap)
-    counts, failures = scratch.store_measured(attempt, F.count_if(failed))
-    if not failures:
-        return counts
-    again = scratch.store(texts.join(counts.where(failed), "digest", "left_semi").distinct())
-    return counts.where(~failed).union(_long_counts(again, definition, chunk_chars, overlap * _WIDENING, scratch))
+    """Rows whose `tokens` add up, for each (`digest`, `text`, `spans`), to the tokens of its spans."""
+    attempt = _spliced_runs(texts, definition, max(chunk_chars, 2 * overlap), overlap)
+    runs, open_chars = scratch.store_measured(attempt, total(F.col("span.stop") - F.col("span.start")))
+    if not open_chars:
+        return runs
+    log.info("%d characters are encoded again with overlaps wider than %d", open_chars, overlap)
+    spans = runs.where(F.col("span").isNotNull()).groupBy("digest").agg(F.collect_list("span").alias("spans"))
+    again = scratch.store(join_texts(texts.drop("spans").distinct(), spans, "digest"))
+    return runs.union(_token_shares(again, definition, chunk_chars, overlap * _WIDENING, scratch))
 
 
 def count_tokens(
@@ -191,8 +199,10 @@ def count_tokens(
         if long_count:
             digest = F.unhex(F.sha2("text", 256)).alias("digest")
             is_long = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
-            long_texts = texts.where(is_long).select(digest, "text")
-            counts = _long_counts(long_texts, definition, chunk_chars, overlap, scratch)
+            whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("stop"))).alias("spans")
+            long_texts = texts.where(is_long).select(digest, "text", whole)
+            shares = _token_shares(long_texts, definition, chunk_chars, overlap, scratch)
+            counts = shares.groupBy("digest").agg(F.sum("tokens").alias("n_tokens"))
             waiting = sized.where(F.col("digest").isNotNull()).drop("n_tokens")
             counted = counted.unionByName(lookup_join(waiting, counts, ["digest"], table_rows=long_count))
         return rewrite(counted.drop("digest"))

@@ -1,6 +1,7 @@
 """Counts from spliced chunks equal those of encoding each text whole."""
 
 import json
+import logging
 from collections import Counter
 from random import Random
 
@@ -46,6 +47,26 @@ def test_a_very_long_text_with_production_settings(spark):
     assert rows_of(count_tokens(documents(spark, []), file)) == []
 
 
+def test_only_the_spans_around_failed_seams_are_encoded_again(spark, caplog):
+    file, prose = queries.tokenizer_file(queries.BYTE_TOKENIZER), "Some plain words, and 12 more. " * 3000
+    rows = [(1, prose + "=" * 2500 + prose + "a" * 1500 + prose)] * 2
+    with caplog.at_level(logging.INFO, "fwdlake.llm.token_counts"):
+        counted = count_tokens(documents(spark, rows), file, chunk_chars=1000, overlap=100)
+    assert Counter(rows_of(counted)) == encoded_whole(rows, file)
+    repeated_chars = [record.args[0] for record in caplog.records if record.name == "fwdlake.llm.token_counts"]
+    assert 4000 <= max(repeated_chars) <= 8400
+
+
+def test_a_tokenizer_that_puts_a_space_before_each_text(spark, tmp_path):
+    with open(queries.tokenizer_file(queries.BYTE_TOKENIZER)) as file:
+        definition = json.load(file)
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "spaced.json").write_text(json.dumps(definition))
+    rows = [(length, "one,two;" * length + "=" * 150 + "three." * 40) for length in range(30, 45)]
+    counted = count_tokens(documents(spark, rows), tmp_path / "spaced.json", chunk_chars=100, overlap=48)
+    assert Counter(rows_of(counted)) == encoded_whole(rows, str(tmp_path / "spaced.json"))
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
     with open(queries.tokenizer_file(queries.BYTE_TOKENIZER)) as file:
         (tmp_path / "unsplit.json").write_text(json.dumps({**json.load(file), "pre_tokenizer": None}))
