@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from fwdlake.locations import Location
 from fwdlake.operators.lineage import materialize
 from fwdlake.operators.ordered import Ordering, position_slice, with_previous
 from fwdlake.session import no_rows
-from fwdlake.sinks.outputs import read_parquet
+from fwdlake.sinks.outputs import read_each
 from fwdlake.sources.listing import part_no
 from fwdlake.tasks.merging import sorted_stretches
 
@@ -28,13 +27,16 @@ _STRETCH = f"{_STORED_ROW}, rows bigint, last_pd_id bigint, last_time bigint"
 _SHOWN_PROBLEMS = 5
 
 
-def _read_in_stored_order(output: Location, output_no: int, origin_s: int, length_s: int) -> DataFrame:
-    """A merged output with each row's `segment`, and the `part` file and `place` in it where the row really lies."""
-    return read_parquet(output, schemas.MERGED).select(
-        F.lit(output_no).alias("output_no"),
-        part_no("_metadata.file_name").alias("part"),
-        F.col("_metadata.row_index").alias("place"),
-        quotient(F.col("capture_time") - origin_s, length_s).alias("segment"),
+def _read_in_stored_order(outputs: Mapping[str, Location], grids: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """The merged outputs with each row's `segment`, and the `part` file and `place` in it where the row really lies."""
+    origins_s, lengths_s = zip(*grids.values())
+    facts = {"output_no": range(len(grids)), "origin_s": origins_s, "length_s": lengths_s}
+    position = part_no("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("place")
+    return read_each([outputs[folder] for folder in grids], schemas.MERGED, facts, *position).select(
+        F.col("output_no").cast("int"),
+        "part",
+        "place",
+        quotient(F.col("capture_time") - F.col("origin_s"), F.col("length_s")).alias("segment"),
         "pd_id",
         "capture_time",
     )
@@ -68,8 +70,7 @@ def check_segments(plan: MergePlan, outputs: Mapping[str, Location]) -> DataFram
     Sorted stretches shrink to one row as they are read, so only the places between them are shuffled.
     """
     expected, grids = _expected_segments(plan)
-    readings = (_read_in_stored_order(outputs[folder], number, *grids[folder]) for number, folder in enumerate(grids))
-    stored = reduce(DataFrame.union, readings, no_rows(expected.sparkSession, _STORED_ROW))
+    stored = _read_in_stored_order(outputs, grids) if grids else no_rows(expected.sparkSession, _STORED_ROW)
     stretches = materialize(stored.mapInArrow(sorted_stretches, _STRETCH)).withColumn("slice", position_slice("place"))
 
     ordering = Ordering(("output_no",), ("part", "slice"), ("place",))

@@ -40,6 +40,11 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def scanned_uri(self) -> str:
+        """The URI as Spark spells it in `_metadata.file_path`, with special characters encoded."""
+        return Location(self.spark, self.uri)._hadoop_path.toUri().toString()
+
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]

@@ -12,10 +12,9 @@ import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -143,6 +142,22 @@ def with_output_no(rows: DataFrame, by: str, labels: Iterable[Hashable]) -> Data
     return lookup_join(rows, rows.sparkSession.createDataFrame(numbers, schema), [by], table_rows=len(labels))
 
 
+def read_each(
+    outputs: Sequence[Location], schema: StructType | str, facts: Mapping[str, Sequence], *more: Column
+) -> DataFrame:
+    """The rows of one or more outputs in a single scan, with a column for each of the `facts`.
+
+    A fact has one value per output. The columns `more` are added too, and may use `_metadata`.
+    """
+    spark = outputs[0].spark
+    known = spark.createDataFrame(pa.table({"_folder": [f"{one.scanned_uri}/".encode() for one in outputs], **facts}))
+    # Cutting bytes spares counting the characters of a long path in every row.
+    path, name = (F.col(f"_metadata.file_{part}").cast("binary") for part in ("path", "name"))
+    folder = F.substring(path, 1, F.length(path) - F.length(name)).alias("_folder")
+    scan = spark.read.schema(schema).parquet(*(one.escaped for one in outputs)).select("*", *more, folder)
+    return lookup_join(scan, known, ["_folder"], "left", len(outputs)).drop("_folder")
+
+
 def publish_each(rows: DataFrame, by: str, outputs: Mapping[Hashable, Output], replace: bool = False) -> DataFrame:
     """Write one Parquet output per label, all in one pass, and read them back as one with the label as `by`.
 
@@ -166,8 +181,8 @@ def publish_each(rows: DataFrame, by: str, outputs: Mapping[Hashable, Output], r
             _complete(stage / f"output_no={number}", written.get(number, 0), stored, output)
         for number, output in numbered:
             _put_in_place(stage / f"output_no={number}", output.location, replace)
-    labelled = (read_parquet(outputs[label].location, stored).select(F.lit(label).alias(by), "*") for label in outputs)
-    return reduce(DataFrame.union, labelled)
+    published = read_each([output.location for output in outputs.values()], stored, {by: list(outputs)})
+    return published.select(F.col(by).cast(rows.schema[by].dataType), *stored.names)
 
 
 def _complete(staged: Location, written: int, schema: StructType | str, output: Output) -> None:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fwdlake.analysis import sequences
+from fwdlake.locations import Location
 from fwdlake.model import legacy
 from fwdlake.model.events import connection_events, inserted_directives, with_source_address
 from fwdlake.model.selection import DirectiveChoice, Selection
+from fwdlake.sinks.outputs import Output, publish_each, with_output_no
 from fwdlake.sources.archive import Archive
 from fwdlake.streaming.replay import deliveries
-from tests.builders import at
+from tests.builders import at, rows_of
 from tests.support import sample_archive
 
 
@@ -74,6 +76,16 @@ def test_a_legacy_export_takes_one_shuffle_and_one_sort_without_sampling(archive
     assert "rangepartitioning" not in plan
 
 
+def test_many_outputs_are_read_back_in_one_scan_wherever_they_lie(spark, tmp_path, plan_of, either_size):
+    paths = [f"{tmp_path}/{name}" for name in ("a/out", "b/out", "with space+%20", "é[1]*", "c//d/../e")]
+    paths.append(f"file://{tmp_path}/by_uri")
+    outputs = {label: Output(Location(spark, path), 10) for label, path in enumerate(paths)}
+    rows = spark.range(60).select((F.col("id") % 6).cast("int").alias("label"), "id")
+    written = publish_each(with_output_no(rows, "label", outputs), "label", outputs)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(written), re.MULTILINE)) == 1
+    assert (written.dtypes, sorted(rows_of(written))) == (rows.dtypes, sorted(rows_of(rows)))
+
+
 def test_a_replayed_batch_is_read_in_place(archive, plan_of):
     batches = deliveries(archive.table("captures"), "interval_start")
     assert len(batches) > 1
