@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fwdlake.functions.columns import total
+from fwdlake.functions.columns import quotient, total
 from fwdlake.functions.times import DAY, HOUR, period_start
 from fwdlake.model.observations import LINK, join_directives, link_sightings
 from fwdlake.operators.lineage import materialize, materialize_counted
@@ -15,6 +17,8 @@ from fwdlake.schemas import HANDLE
 # Base-2 logarithms of the sketch sizes: about 0.8 percent error for counts and 0.006 for similarities.
 _COUNT_SKETCH_BITS = 14
 _SET_SKETCH_BITS = 13
+# So many set sketches take at most 4 MB.
+_MOST_VIEWS_PER_BLOCK = 32
 
 
 def _distinct_sketch(*columns: str) -> Column:
@@ -92,6 +96,7 @@ def view_overlap(observations: DataFrame, directives: DataFrame) -> DataFrame:
     """For every two agents, an estimate of the share of their links that both see.
 
     The result itself has a row per pair of agents. Links are never paired: each view shrinks to one sketch first.
+    Sketches meet block against block, so each is shuffled once per block and not once per partner.
     """
     views = (
         join_directives(link_sightings(observations), directives, ["agent_id"])
@@ -101,22 +106,29 @@ def view_overlap(observations: DataFrame, directives: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("links"), F.theta_sketch_agg("link", _SET_SKETCH_BITS).alias("sketch"))
     )
     views, agent_count = materialize_counted(views)
-    ranked = number_rows(views, Ordering((), ("agent_id",), ("agent_id",)), "rank")
-    first, second = (ranked.toDF(*(f"{name}_{side}" for name in ranked.columns)) for side in "ab")
-    later_ranks = F.explode(F.sequence(F.col("rank_a") + 1, F.lit(agent_count)))
+    per_block = max(1, min(_MOST_VIEWS_PER_BLOCK, math.isqrt(agent_count)))
+    blocks = (
+        number_rows(views, Ordering((), ("agent_id",), ("agent_id",)), "rank")
+        .groupBy(quotient("rank", per_block).alias("block"))
+        .agg(F.collect_list(F.struct(*views.columns)).alias("views"))
+    )
+    block_count = max(1, math.ceil(agent_count / per_block))
+    own_and_later = F.explode(F.sequence("block", F.lit(block_count - 1))).alias("block")
+    visitors = blocks.select(own_and_later, F.col("views").alias("visitors")).repartition(block_count, "block")
     either = F.col("either")
     # Intersecting with the union puts both estimates on the same sample of links, so their errors cancel.
-    both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
+    both = F.theta_intersection(F.theta_intersection("a.sketch", "b.sketch"), either)
     return (
-        first.withColumn("rank_b", later_ranks)
-        .repartition(views.sparkSession.sparkContext.defaultParallelism, "rank_b")
-        .join(second, "rank_b")
-        .withColumn("either", F.theta_union("sketch_a", "sketch_b", _SET_SKETCH_BITS))
+        visitors.join(blocks.hint("shuffle_hash"), "block")
+        .select(F.explode("visitors").alias("a"), "views")
+        .select("a", F.explode("views").alias("b"))
+        .where(F.col("a.agent_id") < F.col("b.agent_id"))
+        .withColumn("either", F.theta_union("a.sketch", "b.sketch", _SET_SKETCH_BITS))
         .select(
-            F.col("agent_id_a").alias("agent_a"),
-            F.col("agent_id_b").alias("agent_b"),
-            "links_a",
-            "links_b",
+            F.col("a.agent_id").alias("agent_a"),
+            F.col("b.agent_id").alias("agent_b"),
+            F.col("a.links").alias("links_a"),
+            F.col("b.links").alias("links_b"),
             (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("similarity"),
         )
     )
