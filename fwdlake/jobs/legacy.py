@@ -106,17 +106,18 @@ def _load_expanded(
     warehouse.require_new(table, quarantine_of(table))
     slices, row_count = timed_slices(captures, warehouse.location(table))
     sequenced, definitions = legacy.in_sequence(captures, slices), _definitions(event_lines, warehouse.location(table))
-    expanded = materialize(legacy.expand(sequenced, definitions, events.connection_events(event_lines)))
+    # Rows stay packed, and so narrow, until they are back in sequence.
+    rows = materialize(legacy.with_context(sequenced, definitions, events.connection_events(event_lines)))
     is_complete = F.col("reason").isNull()
     with warehouse.together() as staged:
-        set_aside = staged.quarantine(table, expanded.where(~is_complete))
-        return staged.create(table, shape(expanded.where(is_complete)), ["sequence_number"], row_count - set_aside)
+        set_aside = staged.quarantine(table, legacy.expand(rows.where(~is_complete), ["reason"]))
+        return staged.create(table, rows.where(is_complete), ["sequence_number"], row_count - set_aside, shape)
 
 
 def load_full(warehouse: Warehouse, captures: DataFrame, event_lines: DataFrame, table: str) -> int:
     """Write full observations. Rows without a directive or a connected agent go to `<table>_quarantine`."""
     with warehouse.run("expand-legacy", table):
-        return _load_expanded(warehouse, captures, event_lines, table, lambda rows: rows.drop("reason"))
+        return _load_expanded(warehouse, captures, event_lines, table, legacy.expand)
 
 
 def load_slim(warehouse: Warehouse, captures: DataFrame, event_lines: DataFrame, table: str) -> int:

@@ -21,6 +21,17 @@ _UNKNOWN_DELTA = 63
 
 _FILE_NAME = r"\Afies-(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\.duckdb\z"
 
+_CONTEXT = (
+    "sequence_number",
+    "capture_time",
+    "probing_directive_id",
+    "agent_id",
+    "ip_version",
+    "protocol",
+    "source_address",
+    "destination_address",
+)
+
 SIDES = ("near", "far")
 LEGACY_FORMAT = "1"
 
@@ -136,8 +147,8 @@ def _side_info(side: str, ttl: Column) -> Column:
     return F.when(replied(side), info).alias(f"{side}_info")
 
 
-def expand(sequenced: DataFrame, definitions: DataFrame, connections: DataFrame) -> DataFrame:
-    """Full observations, each side a nested record that is null without a reply.
+def with_context(sequenced: DataFrame, definitions: DataFrame, connections: DataFrame) -> DataFrame:
+    """The rows, still packed, with what their directive says and the `source_address` that their agent had.
 
     `reason` tells why a row could not be completed and is null for the others.
     """
@@ -145,19 +156,18 @@ def expand(sequenced: DataFrame, definitions: DataFrame, connections: DataFrame)
     reason = F.when(F.col("insertions").isNull(), "no directive").when(
         F.col("status") != "connected", F.concat(F.lit("agent "), "status")
     )
-    return with_source_address(described, connections).select(
-        "sequence_number",
-        "capture_time",
-        "probing_directive_id",
-        "agent_id",
-        "ip_version",
-        "protocol",
-        "source_address",
-        "destination_address",
+    packed = ("near_ttl", "near_reply_address", "far_reply_address", "time_deltas")
+    return with_source_address(described, connections).select(*_CONTEXT, *packed, reason.alias("reason"))
+
+
+def expand(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows `with_context` as full observations, each side a nested record that is null without a reply."""
+    return rows.select(
+        *_CONTEXT,
         _time_of("production").alias("production_timestamp"),
         _side_info("near", F.col("near_ttl")),
         _side_info("far", F.pmod(F.col("near_ttl").cast("int") + 1, F.lit(256))),
-        reason.alias("reason"),
+        *keep,
     )
 
 
@@ -171,10 +181,10 @@ def flatten_sides(expanded: DataFrame) -> DataFrame:
     return expanded.select("*", *flat).drop("near_info", "far_info")
 
 
-def to_slim(expanded: DataFrame) -> DataFrame:
-    """Full observations cut down to their addresses, destination and near TTL."""
+def to_slim(rows: DataFrame) -> DataFrame:
+    """Rows `with_context` cut down to their addresses, destination and near TTL."""
     ttl_before_far = F.pmod(F.col("far_info.probe_ttl") - 1, F.lit(256)).cast("smallint")
-    return expanded.select(
+    return expand(rows).select(
         "sequence_number",
         "probing_directive_id",
         "destination_address",
