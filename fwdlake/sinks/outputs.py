@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -30,6 +31,9 @@ DESCRIPTION_FILE = "_description.json"
 # Neighbouring rows of an ordered output are alike, so storing their differences is faster than using dictionaries.
 _LAYOUT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
+# A scan per output costs planning time, whereas a common scan has to look up the output of every row.
+_MOST_SEPARATE_SCANS = 16
+
 # A further test of written rows, which raises to keep them from being published.
 Check = Callable[[DataFrame], None]
 
@@ -145,10 +149,14 @@ def with_output_no(rows: DataFrame, by: str, labels: Iterable[Hashable]) -> Data
 def read_each(
     outputs: Sequence[Location], schema: StructType | str, facts: Mapping[str, Sequence], *more: Column
 ) -> DataFrame:
-    """The rows of one or more outputs in a single scan, with a column for each of the `facts`.
+    """The rows of one or more outputs, with a column for each of the `facts`. Many outputs share a single scan.
 
     A fact has one value per output. The columns `more` are added too, and may use `_metadata`.
     """
+    if len(outputs) <= _MOST_SEPARATE_SCANS:
+        constants = (dict(zip(facts, map(F.lit, values))) for values in zip(*facts.values()))
+        scans = (read_parquet(one, schema).select("*", *more).withColumns(its) for one, its in zip(outputs, constants))
+        return reduce(DataFrame.union, scans)
     spark = outputs[0].spark
     known = spark.createDataFrame(pa.table({"_folder": [f"{one.scanned_uri}/".encode() for one in outputs], **facts}))
     # Cutting bytes spares counting the characters of a long path in every row.

@@ -77,10 +77,10 @@ def test_a_legacy_export_takes_one_shuffle_and_one_sort_without_sampling(archive
 
 
 def test_many_outputs_are_read_back_in_one_scan_wherever_they_lie(spark, tmp_path, plan_of, either_size):
-    paths = [f"{tmp_path}/{name}" for name in ("a/out", "b/out", "with space+%20", "é[1]*", "c//d/../e")]
+    paths = [f"{tmp_path}/{name}" for name in ("a/out", "b/out", "with space+%20", "é[1]*", "c//d/../e", *range(14))]
     paths.append(f"file://{tmp_path}/by_uri")
     outputs = {label: Output(Location(spark, path), 10) for label, path in enumerate(paths)}
-    rows = spark.range(60).select((F.col("id") % 6).cast("int").alias("label"), "id")
+    rows = spark.range(200).select((F.col("id") % 20).cast("int").alias("label"), "id")
     written = publish_each(with_output_no(rows, "label", outputs), "label", outputs)
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(written), re.MULTILINE)) == 1
     assert (written.dtypes, sorted(rows_of(written))) == (rows.dtypes, sorted(rows_of(rows)))
