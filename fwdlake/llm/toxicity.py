@@ -1,11 +1,12 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-1. Tokens are counted in toxic and in clean documents. Those that tell the two apart get their log-odds, shrunk by a
-   Dirichlet prior. All others share one slightly negative score.
+1. Tokens and their stems are counted in toxic and in clean documents. Those that clearly mark toxic ones get their
+   log-odds, shrunk by a Dirichlet prior. Tokens too rare to judge alone are pooled by their stems, so new forms of a
+   much inflected insult are caught, but not words that merely begin like one. The rest score slightly below zero.
 2. One linear scan finds every maximal scoring segment of a text (Ruzzo and Tompa, 1999).
-3. In clean text of n tokens, about K n exp(-λ S) segments reach the score S by chance (Karlin and Altschul, 1990).
-   With K and λ fitted on clean documents, a passage's significance is minus the logarithm of that number. Long texts
-   thus gain nothing from chance, while one bad passage in a long clean text is still found.
+3. In clean text of n tokens, about K n exp(-λ S) segments exceed the lowest possible score by S (Karlin and Altschul,
+   1990). With K and λ fitted on clean documents, a passage's significance is minus the logarithm of that number. Long
+   texts thus gain nothing from chance, while one bad passage in a long clean text is still found.
 4. A logistic curve turns the sum and the maximum of the significances into a probability.
 
 Steps 3 and 4 are fitted leaving one out: each training document is scanned as if its own tokens had not been counted.
@@ -16,8 +17,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
+from itertools import compress
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -37,10 +41,15 @@ from fwdlake.operators.lineage import Scratch
 VERDICT = "struct<score double, passages array<struct<start int, stop int, log_odds double, p_value double>>>"
 
 _TOKEN = re.compile(r"\w+")
+_STEM_LENGTHS = range(8, 2, -1)
+_SHORTEST_STEM = _STEM_LENGTHS[-1]
+# Weaker leanings, either way, follow language and topic rather than insults, and add up to noise over a long text.
+_TELLING_LOG_ODDS = 1.5
 # The value of the G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Other tokens must cost something, or a passage would never end.
 _HIGHEST_BACKGROUND = -0.005
+_REMEMBERED_TOKENS = 1 << 16
 
 
 class Segment(NamedTuple):
@@ -61,19 +70,52 @@ class _Candidate(NamedTuple):
     lower: int
 
 
+def _distinct_tokens(text: str) -> set[str]:
+    return {token.lower() for token in _TOKEN.findall(text)}
+
+
+def _stems(entry: str) -> list[str]:
+    """The stems that stand for a token or a longer stem, longest first. A stem is written with a final hyphen."""
+    letters = entry.removesuffix("-")
+    return [stem for length in _STEM_LENGTHS if length <= len(letters) and (stem := f"{letters[:length]}-") != entry]
+
+
 @dataclass(frozen=True)
 class Lexicon:
+    """The `scores` of tokens and stems, and the `background` score of a token that none of them stands for."""
+
     scores: Mapping[str, float]
     background: float
 
+    def __reduce__(self) -> tuple:
+        """Each process builds its own caches."""
+        return Lexicon, (self.scores, self.background)
+
+    @cached_property
+    def _beginnings(self) -> set[str]:
+        return {entry[:_SHORTEST_STEM] for entry, score in self.scores.items() if score != self.background}
+
+    @cached_property
+    def _remembered_score(self) -> Callable[[str], float]:
+        return lru_cache(_REMEMBERED_TOKENS)(self.score)
+
+    def by_stem(self, entry: str) -> float:
+        return next((self.scores[stem] for stem in _stems(entry) if stem in self.scores), self.background)
+
+    def score(self, token: str) -> float:
+        token = token.lower()
+        if token[:_SHORTEST_STEM] not in self._beginnings:
+            return self.background
+        return self.scores[token] if token in self.scores else self.by_stem(token)
+
     def scan(self, text: str) -> tuple[list[Segment], int]:
         """All maximal scoring segments of a text, and its number of tokens."""
-        score_of, background = self.scores.get, self.background
+        score_of = self._remembered_score
         found: list[_Candidate] = []
         running, token_count = 0.0, 0
         for token_count, token in enumerate(_TOKEN.finditer(text), 1):
             low = running
-            running += score_of(token[0].lower(), background)
+            running += score_of(token[0])
             if running <= low:
                 continue
             start, earlier = token.start(), len(found) - 1
@@ -98,9 +140,9 @@ class ToxicityModel:
     rate: float = 1.0
     curve: Sequence[float] = (-10.0, 0.0, 0.0)
 
-    def significance(self, log_odds: float, token_count: int) -> float:
-        """Positive if a clean text of this length is expected to have less than one segment that good."""
-        return self.decay * log_odds - math.log(self.rate * token_count)
+    def significance(self, log_odds, token_count, functions: ModuleType = math):
+        """Positive if a clean text this long is expected to have less than one such segment; with `F`, of columns."""
+        return self.decay * (log_odds - _TELLING_LOG_ODDS) - functions.log(self.rate * token_count)
 
     def evidence(self, log_odds: Sequence[float], token_count: int) -> tuple[float, float, float]:
         significances = [0.0, *(max(0.0, self.significance(score, token_count)) for score in log_odds)]
@@ -115,6 +157,81 @@ class ToxicityModel:
         return (1 + math.tanh(logit / 2)) / 2, passages
 
 
+class _Tally:
+    """Lexicons from the (clean, toxic) `counts` of tokens and stems, out of so many `sightings` of all tokens."""
+
+    def __init__(self, counts: Mapping[str, Sequence[int]], sightings: Sequence[int], prior: float):
+        self._share, self._prior = sightings[1] / sum(sightings), prior
+        self._counts = {entry: list(seen) for entry, seen in counts.items()}
+        self._harmless = {entry for entry, seen in counts.items() if _is_harmless(*seen, self._share)}
+        self._beginnings = {entry[:_SHORTEST_STEM] for entry in counts}
+        scores = self._settle(self._counts)
+        self._claims = {entry: _claimed(*self._counts[entry], score) for entry, score in scores.items()}
+        scored = [self._claims[entry] for entry, score in scores.items() if score]
+        rest_of_clean, rest_of_toxic = 1 - np.sum([(0, 0), *scored], axis=0) / sightings
+        self._background = min(_HIGHEST_BACKGROUND, math.log(rest_of_toxic / rest_of_clean))
+        self.lexicon = self._as_lexicon(scores, self._harmless)
+
+    def _as_lexicon(self, scores: Mapping[str, float], harmless: Iterable[str]) -> Lexicon:
+        background = self._background
+        return Lexicon({entry: scores.get(entry) or background for entry in (*scores, *harmless)}, background)
+
+    def _score(self, clean: int, toxic: int) -> float | None:
+        """The log-odds if they are significantly toxic, 0 if significantly less than telling, and else nothing."""
+        log_odds = math.log(toxic / self._share + self._prior) - math.log(clean / (1 - self._share) + self._prior)
+        if log_odds > _TELLING_LOG_ODDS and _g_statistic(clean, toxic, self._share) >= _SIGNIFICANT:
+            return log_odds
+        return 0.0 if _is_harmless(clean, toxic, self._share) else None
+
+    def _settle(self, counts: Mapping[str, list[int]]) -> dict[str, float]:
+        """Score tokens, then ever shorter stems. What can be judged takes its sightings out of its stems' counts."""
+        scores = {}
+        for entry in sorted(counts, key=lambda entry: (entry.endswith("-"), -len(entry))):
+            if (score := self._score(*counts[entry])) is not None:
+                scores[entry] = score
+                clean, toxic = _claimed(*counts[entry], score)
+                _add(counts, _stems(entry), -clean, -toxic)
+        return scores
+
+    def lexicon_without(self, text: str, is_toxic: bool) -> Lexicon:
+        """The lexicon for one training text, as it would be had that text not been counted."""
+        tokens = [token for token in _distinct_tokens(text) if token[:_SHORTEST_STEM] in self._beginnings]
+        own = [entry for token in tokens for entry in (token, *_stems(token)) if entry in self._counts]
+        counts = {entry: self._counts[entry].copy() for entry in own}
+        for entry in counts.keys() & self._claims.keys():
+            _add(counts, _stems(entry), *self._claims[entry])
+        _add(counts, own, -(not is_toxic), -is_toxic)
+        return self._as_lexicon(self._settle(counts), self._harmless.intersection(counts))
+
+
+def _claimed(clean: int, toxic: int, score: float) -> tuple[int, int]:
+    """A judged entry leaves one sighting to its stems, so that many toxic branches mark a stem but one does not."""
+    return (clean, toxic - 1) if score > 0 else (clean - 1, toxic)
+
+
+def _add(counts: Mapping[str, list[int]], entries: Iterable[str], clean: int, toxic: int) -> None:
+    for seen in filter(None, map(counts.get, entries)):
+        seen[0] += clean
+        seen[1] += toxic
+
+
+def _share_at(log_odds: float, usual_share: float) -> float:
+    """The toxic share of the sightings of a token with these log-odds."""
+    return 1 / (1 + (1 / usual_share - 1) * math.exp(-log_odds))
+
+
+def _g_statistic(clean, toxic, toxic_share: float, functions: ModuleType = math):
+    """How far two counts are from having this toxic share; with `F`, of columns."""
+    clean, toxic = clean + 1e-9, toxic + 1e-9
+    expected = (clean + toxic) * toxic_share
+    return 2 * (toxic * functions.log(toxic / expected) + clean * functions.log(clean / (clean + toxic - expected)))
+
+
+def _is_harmless(clean, toxic, usual_share: float, functions: ModuleType = math):
+    telling = _share_at(_TELLING_LOG_ODDS, usual_share)
+    return (toxic < (clean + toxic) * telling) & (_g_statistic(clean, toxic, telling, functions) >= _SIGNIFICANT)
+
+
 def _mark_lookalikes(batches: Batches) -> Iterator[tuple]:
     for batch in slices(batches, "text"):
         marks = [shingle_set(text.encode(), 5)[:1].tobytes() for text in batch["text"].to_pylist()]
@@ -122,18 +239,19 @@ def _mark_lookalikes(batches: Batches) -> Iterator[tuple]:
 
 
 def _count_tokens(batches: Batches) -> Iterator[tuple]:
-    """A token counts once per document, so that no single text can make it look telling."""
+    """A token counts once per document, so that repeating it cannot make it look telling."""
     for batch in slices(batches, "text", 8 << 20):
         clean, toxic = Counter(), Counter()
         for is_toxic, text in zip(batch["toxic"], batch["text"]):
-            (toxic if is_toxic.as_py() else clean).update({token.lower() for token in _TOKEN.findall(text.as_py())})
+            (toxic if is_toxic.as_py() else clean).update(_distinct_tokens(text.as_py()))
         tokens = list(clean.keys() | toxic.keys())
         yield tokens, [clean[token] for token in tokens], [toxic[token] for token in tokens]
 
 
-def _scan_left_out(batches: Batches, lexicons: Broadcast) -> Iterator[tuple]:
+def _scan_left_out(batches: Batches, tally: Broadcast) -> Iterator[tuple]:
     for batch in slices(batches, "text"):
-        scans = [lexicons.value[toxic.as_py()].scan(text.as_py()) for toxic, text in zip(batch["toxic"], batch["text"])]
+        examples = zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())
+        scans = [tally.value.lexicon_without(text, is_toxic).scan(text) for text, is_toxic in examples]
         yield batch["toxic"], [[one.log_odds for one in found] for found, _ in scans], [count for _, count in scans]
 
 
@@ -146,41 +264,39 @@ def _training_texts(docs: DataFrame, labels: DataFrame, most_documents: int) ->
     return marked.groupBy("mark", "toxic").agg(F.min("text").alias("text")).drop("mark")
 
 
-def _g_statistic(clean: Column, toxic: Column, toxic_share: float) -> Column:
-    def part(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / ((clean + toxic) * share))).otherwise(0)
-
-    return 2 * (part(clean, 1 - toxic_share) + part(toxic, toxic_share))
+def _with_stems(entries: DataFrame) -> DataFrame:
+    """A row for each `stem` of each `entry`, where a stem is also its own."""
+    letters = F.substring_index("entry", "-", 1)
+    return (
+        entries.withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
+        .where(F.col("length") <= F.length(letters))
+        .select(*entries.columns, F.concat(F.left(letters, "length"), F.lit("-")).alias("stem"))
+    )
 
 
-def _lexicons(texts: DataFrame, prior: float, most_tokens: int, scratch: Scratch) -> list[Lexicon]:
-    """The lexicon for a clean and for a toxic training document that is left out, and the one for any other text."""
+def _tally(texts: DataFrame, prior: float, most_tokens: int, scratch: Scratch) -> _Tally:
+    """Count all tokens and stems, and keep the suspects with the harmless exceptions to them."""
     clean, toxic = F.col("clean"), F.col("toxic")
-    counts = map_batches(texts, _count_tokens, "token string, clean bigint, toxic bigint")
-    counts = counts.groupBy("token").agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
-    counts, (all_clean, all_toxic) = scratch.store_measured(counts, F.struct(total(clean) + 1, total(toxic) + 1))
-    toxic_share = all_toxic / (all_clean + all_toxic)
-
-    def log_odds(clean: Column, toxic: Column) -> Column:
-        shrunk = F.log(toxic / toxic_share + prior) - F.log(clean / (1 - toxic_share) + prior)
-        return F.when(_g_statistic(clean, toxic, toxic_share) >= _SIGNIFICANT, shrunk)
-
-    less_clean, less_toxic = (F.greatest(seen - 1, F.lit(0)) for seen in (clean, toxic))
-    views = log_odds(less_clean, toxic), log_odds(clean, less_toxic), log_odds(clean, toxic)
-    telling = (
-        counts.where(F.coalesce(*views).isNotNull())
-        .orderBy(_g_statistic(clean, toxic, toxic_share).desc(), "token")
-        .withColumn("scores", F.array(*views))
-        .take(most_tokens)
+    sums = F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic")
+    tokens = map_batches(texts, _count_tokens, "entry string, clean bigint, toxic bigint").groupBy("entry").agg(*sums)
+    tokens, sightings = scratch.store_measured(tokens, F.struct(total(clean) + 1, total(toxic) + 1))
+    share = sightings[1] / sum(sightings)
+    # Half the evidence makes a suspect, since leaving a clean document out may supply the rest.
+    suspicion, is_harmless = _g_statistic(clean, toxic, share, F), _is_harmless(clean, toxic, share, F)
+    is_suspect = (suspicion >= _SIGNIFICANT / 2) & (toxic > (clean + toxic) * _share_at(_TELLING_LOG_ODDS / 2, share))
+    stems = _with_stems(tokens).groupBy("stem").agg(*sums)
+    entries = scratch.store(tokens.union(stems).where(is_suspect | is_harmless))
+    suspects = entries.where(is_suspect).orderBy(suspicion.desc(), "entry").limit(most_tokens)
+    exceptions = (
+        _with_stems(entries.where(is_harmless))
+        .join(F.broadcast(suspects.select(F.col("entry").alias("stem"))), "stem", "left_semi")
+        .drop("stem")
+        .distinct()
+        .orderBy(clean.desc(), "entry")
+        .limit(most_tokens)
     )
-    scored = [row for row in telling if row.scores[-1] is not None]
-    rest_of_toxic = 1 - sum(row.toxic for row in scored) / all_toxic
-    rest_of_clean = 1 - sum(row.clean for row in scored) / all_clean
-    background = min(_HIGHEST_BACKGROUND, math.log(rest_of_toxic / rest_of_clean))
-    return [
-        Lexicon({row.token: row.scores[view] for row in telling if row.scores[view] is not None}, background)
-        for view in range(len(views))
-    ]
+    counts = {row.entry: (row.clean, row.toxic) for row in suspects.union(exceptions).collect()}
+    return _Tally(counts, sightings, prior)
 
 
 def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, ridge: float = 0.1) -> list[float]:
@@ -197,22 +313,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of a sample of at most `most_documents` of those that (`doc_id`, `toxic`) labels.
 
-    The lexicon keeps the `most_tokens` most telling tokens. `prior` is the number of made-up sightings of each token,
-    shared between the classes by their size. Null labels and null ids are ignored, and a document with several labels
-    is toxic if any says so. Without examples of both classes, every text scores about 0.
+    The lexicon keeps the `most_tokens` most telling tokens and stems, and as many harmless exceptions to them. `prior`
+    is the number of made-up sightings of each, shared between the classes by their size. Null labels and null ids are
+    ignored, and a document with several labels is toxic if any says so. Without examples of both classes, every text
+    scores about 0.
     """
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.store(_training_texts(docs, labels, most_documents))
-        *left_out, lexicon = _lexicons(texts, prior, most_tokens, scratch)
-        shared = docs.sparkSession.sparkContext.broadcast(left_out)
+        tally = _tally(texts, prior, most_tokens, scratch)
+        shared = docs.sparkSession.sparkContext.broadcast(tally)
         schema = "toxic boolean, log_odds array<double>, tokens bigint"
-        scans = map_batches(texts, _scan_left_out, schema, lexicons=shared)
+        scans = map_batches(texts, _scan_left_out, schema, tally=shared)
         clean, log_odds = ~F.col("toxic"), F.col("log_odds")
-        sums = (F.size(log_odds), F.aggregate(log_odds, F.lit(0.0), lambda so_far, one: so_far + one), F.col("tokens"))
-        # One made-up segment of score 1 keeps the estimates finite if clean texts have none; theory has λ = 1.
+        excess = F.aggregate(log_odds, F.lit(0.0), lambda so_far, one: so_far + one - _TELLING_LOG_ODDS)
+        sums = F.size(log_odds), excess, F.col("tokens")
+        # One made-up segment with S = 1 keeps the estimates finite if clean texts have none; theory has λ = 1.
         scans, chance = scratch.store_measured(scans, F.struct(*(total(value, clean) + 1 for value in sums)))
-        model = ToxicityModel(lexicon, decay=chance[0] / chance[1], rate=chance[0] / chance[2])
-        stand_out = F.filter(log_odds, lambda score: model.decay * score > F.log(model.rate * F.col("tokens")))
+        model = ToxicityModel(tally.lexicon, decay=chance[0] / chance[1], rate=chance[0] / chance[2])
+        stand_out = F.filter(log_odds, lambda score: model.significance(score, F.col("tokens"), F) > 0)
         examples = scans.select("toxic", stand_out, "tokens").collect()
     outcomes = np.array([toxic for toxic, _, _ in examples], bool)
     if outcomes.all() or not outcomes.any():

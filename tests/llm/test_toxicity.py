@@ -57,6 +57,26 @@ def test_passages_are_found_anywhere_in_a_long_text_and_length_alone_is_harmless
     assert all(score < 0.1 for _, score, _ in others)
 
 
+def test_new_forms_of_an_insult_are_caught_but_not_a_common_word_that_begins_like_it(spark):
+    random = Random(3)
+
+    def text(is_toxic: bool) -> str:
+        insults = [f"zork{ending}" for ending in words(random, 3 * is_toxic)]
+        return " ".join([clean_text(random, 80), *insults, *["zorkshire"] * (random.random() < 0.2)])
+
+    docs = documents(spark, [(i, text(i % 8 == 0)) for i in range(400)])
+    model = fit_toxicity(docs, frame(spark, "labels", [(i, 1, int(i % 8 == 0)) for i in range(400)]))
+    filler = clean_text(random, 80)
+    insulting, harmless = f"Zorkyx zorkuz zork {filler}", f"Zorkshire zorkshire zorkshires {filler}"
+    assert [insulting[start:stop] for start, stop, *_ in model.judge(insulting)[1]] == ["Zorkyx zorkuz zork"]
+    assert rows_of(drop_toxic(documents(spark, enumerate([insulting, harmless])), model, 0.3), "text") == [(harmless,)]
+
+
+def test_an_insult_of_one_form_does_not_taint_unseen_words_that_begin_like_it(model):
+    assert model.judge("zork zyzzy")[0] > 0.9
+    assert model.judge("zorro zyzzyva zwolle") == (pytest.approx(0, abs=0.1), [])
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "ab"), (0, None)]
     docs = documents(spark, [*clean, (None, "zork zyzzy"), (1, "zork zyzzy")])
@@ -73,12 +93,13 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark):
-    corpus = sample_archive("sf0.1")
+@pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.75), ("sf0.1", 0.92)])
+def test_the_query_is_accurate_on_held_out_labels(spark, scale, least):
+    corpus = sample_archive(scale)
     labels = dict(stored(corpus, "labels", "doc_id", "toxic"))
     scored = rows_of(queries.toxicity_scores(spark, corpus), "doc_id", "held_out", "predicted")
     assert len(scored) == len(stored(corpus, "documents", "doc_id"))
     pairs = [(labels[doc_id], predicted) for doc_id, held_out, predicted in scored if held_out and doc_id in labels]
     caught = pairs.count((1, 1))
-    assert caught / (caught + pairs.count((1, 0))) > 0.88
-    assert caught / (caught + pairs.count((0, 1))) > 0.88
+    assert caught / (caught + pairs.count((1, 0))) > least
+    assert caught / (caught + pairs.count((0, 1))) > least
