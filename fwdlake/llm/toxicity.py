@@ -17,10 +17,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
-from itertools import compress
+from functools import cached_property
+from itertools import compress, count, groupby, islice, repeat
+from operator import itemgetter
 from types import ModuleType
 from typing import NamedTuple
 
@@ -41,19 +42,20 @@ from fwdlake.operators.lineage import Scratch
 VERDICT = "struct<score double, passages array<struct<start int, stop int, log_odds double, p_value double>>>"
 
 _TOKEN = re.compile(r"\w+")
+_STRETCH = re.compile(r"(?s).{1,262144}\w*")
 _STEM_LENGTHS = range(8, 2, -1)
-_SHORTEST_STEM = _STEM_LENGTHS[-1]
 # Weaker leanings, either way, follow language and topic rather than insults, and add up to noise over a long text.
 _TELLING_LOG_ODDS = 1.5
 # The value of the G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Other tokens must cost something, or a passage would never end.
 _HIGHEST_BACKGROUND = -0.005
-_REMEMBERED_TOKENS = 1 << 16
+
+_head = itemgetter(slice(min(_STEM_LENGTHS)))
 
 
 class Segment(NamedTuple):
-    """Characters `start` to `stop` of a text, with the sum of their tokens' scores."""
+    """The part of a text from `start` to `stop`, with the sum of its tokens' scores."""
 
     start: int
     stop: int
@@ -70,8 +72,9 @@ class _Candidate(NamedTuple):
     lower: int
 
 
-def _distinct_tokens(text: str) -> set[str]:
-    return {token.lower() for token in _TOKEN.findall(text)}
+def _token_lists(text: str) -> Iterator[list[str]]:
+    """The tokens in lower case, a stretch at a time, so that those of a huge text are never held at once."""
+    return (list(map(str.lower, _TOKEN.findall(stretch[0]))) for stretch in _STRETCH.finditer(text))
 
 
 def _stems(entry: str) -> list[str]:
@@ -80,6 +83,17 @@ def _stems(entry: str) -> list[str]:
     return [stem for length in _STEM_LENGTHS if length <= len(letters) and (stem := f"{letters[:length]}-") != entry]
 
 
+class _Beginnings:
+    """Picks out the few tokens that begin like one of some entries, so that only these need to be looked up."""
+
+    def __init__(self, entries: Iterable[str]):
+        letters = sorted({entry.removesuffix("-") for entry in entries})
+        self._by_head = {head: tuple(alike) for head, alike in groupby(letters, _head)}
+
+    def places_in(self, tokens: Sequence[str]) -> Iterator[int]:
+        return compress(count(), map(str.startswith, tokens, map(self._by_head.get, map(_head, tokens), repeat(()))))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The `scores` of tokens and stems, and the `background` score of a token that none of them stands for."""
@@ -87,38 +101,35 @@ class Lexicon:
     scores: Mapping[str, float]
     background: float
 
-    def __reduce__(self) -> tuple:
-        """Each process builds its own caches."""
-        return Lexicon, (self.scores, self.background)
-
-    @cached_property
-    def _beginnings(self) -> set[str]:
-        return {entry[:_SHORTEST_STEM] for entry, score in self.scores.items() if score != self.background}
-
     @cached_property
-    def _remembered_score(self) -> Callable[[str], float]:
-        return lru_cache(_REMEMBERED_TOKENS)(self.score)
-
-    def by_stem(self, entry: str) -> float:
-        return next((self.scores[stem] for stem in _stems(entry) if stem in self.scores), self.background)
+    def _scored(self) -> _Beginnings:
+        return _Beginnings(entry for entry, score in self.scores.items() if score != self.background)
 
     def score(self, token: str) -> float:
-        token = token.lower()
-        if token[:_SHORTEST_STEM] not in self._beginnings:
-            return self.background
-        return self.scores[token] if token in self.scores else self.by_stem(token)
+        return next((self.scores[entry] for entry in (token, *_stems(token)) if entry in self.scores), self.background)
 
     def scan(self, text: str) -> tuple[list[Segment], int]:
         """All maximal scoring segments of a text, and its number of tokens."""
-        score_of = self._remembered_score
+        segments, token_count = self.scan_tokens(_token_lists(text))
+        matches, spans, passed = _TOKEN.finditer(text), {}, 0
+        for place in sorted({place for one in segments for place in (one.start, one.stop - 1)}):
+            spans[place], passed = next(islice(matches, place - passed, None)).span(), place + 1
+        return [Segment(spans[one.start][0], spans[one.stop - 1][1], one.log_odds) for one in segments], token_count
+
+    def scan_tokens(self, token_lists: Iterable[Sequence[str]]) -> tuple[list[Segment], int]:
+        """Like `scan`, with ranges of tokens instead of characters. A run of background tokens is a single step."""
+        scored, token_count = [], 0
+        for tokens in token_lists:
+            scored += [(token_count + place, self.score(tokens[place])) for place in self._scored.places_in(tokens)]
+            token_count += len(tokens)
         found: list[_Candidate] = []
-        running, token_count = 0.0, 0
-        for token_count, token in enumerate(_TOKEN.finditer(text), 1):
-            low = running
-            running += score_of(token[0])
+        running, stop = 0.0, 0
+        for place, score in scored:
+            low = running + (place - stop) * self.background
+            running, stop = low + score, place + 1
             if running <= low:
                 continue
-            start, earlier = token.start(), len(found) - 1
+            start, earlier = place, len(found) - 1
             while earlier >= 0:
                 other = found[earlier]
                 if other.low < low:
@@ -127,7 +138,7 @@ class Lexicon:
                     start, low = other.start, other.low
                     del found[earlier:]
                 earlier = other.lower
-            found.append(_Candidate(start, token.end(), low, running, earlier))
+            found.append(_Candidate(start, stop, low, running, earlier))
         return [Segment(one.start, one.stop, one.high - one.low) for one in found], token_count
 
 
@@ -164,7 +175,7 @@ class _Tally:
         self._share, self._prior = sightings[1] / sum(sightings), prior
         self._counts = {entry: list(seen) for entry, seen in counts.items()}
         self._harmless = {entry for entry, seen in counts.items() if _is_harmless(*seen, self._share)}
-        self._beginnings = {entry[:_SHORTEST_STEM] for entry in counts}
+        self._counted = _Beginnings(counts)
         scores = self._settle(self._counts)
         self._claims = {entry: _claimed(*self._counts[entry], score) for entry, score in scores.items()}
         scored = [self._claims[entry] for entry, score in scores.items() if score]
@@ -193,10 +204,10 @@ class _Tally:
                 _add(counts, _stems(entry), -clean, -toxic)
         return scores
 
-    def lexicon_without(self, text: str, is_toxic: bool) -> Lexicon:
+    def lexicon_without(self, token_lists: Iterable[Sequence[str]], is_toxic: bool) -> Lexicon:
         """The lexicon for one training text, as it would be had that text not been counted."""
-        tokens = [token for token in _distinct_tokens(text) if token[:_SHORTEST_STEM] in self._beginnings]
-        own = [entry for token in tokens for entry in (token, *_stems(token)) if entry in self._counts]
+        counted = {tokens[place] for tokens in token_lists for place in self._counted.places_in(tokens)}
+        own = [entry for token in counted for entry in (token, *_stems(token)) if entry in self._counts]
         counts = {entry: self._counts[entry].copy() for entry in own}
         for entry in counts.keys() & self._claims.keys():
             _add(counts, _stems(entry), *self._claims[entry])
@@ -243,16 +254,19 @@ def _count_tokens(batches: Batches) -> Iterator[tuple]:
     for batch in slices(batches, "text", 8 << 20):
         clean, toxic = Counter(), Counter()
         for is_toxic, text in zip(batch["toxic"], batch["text"]):
-            (toxic if is_toxic.as_py() else clean).update(_distinct_tokens(text.as_py()))
+            (toxic if is_toxic.as_py() else clean).update(set().union(*_token_lists(text.as_py())))
         tokens = list(clean.keys() | toxic.keys())
         yield tokens, [clean[token] for token in tokens], [toxic[token] for token in tokens]
 
 
 def _scan_left_out(batches: Batches, tally: Broadcast) -> Iterator[tuple]:
+    def scan(text: str, is_toxic: bool) -> tuple[list[float], int]:
+        token_lists = list(_token_lists(text))
+        segments, token_count = tally.value.lexicon_without(token_lists, is_toxic).scan_tokens(token_lists)
+        return [one.log_odds for one in segments], token_count
+
     for batch in slices(batches, "text"):
-        examples = zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())
-        scans = [tally.value.lexicon_without(text, is_toxic).scan(text) for text, is_toxic in examples]
-        yield batch["toxic"], [[one.log_odds for one in found] for found, _ in scans], [count for _, count in scans]
+        yield batch["toxic"], *zip(*map(scan, batch["text"].to_pylist(), batch["toxic"].to_pylist()))
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, most_documents: int) -> DataFrame:
