@@ -3,7 +3,8 @@
 There are two kinds of evidence. A router may answer from another of its addresses than the one that was probed. And
 many routers number the packets of all their interfaces from one counter, so that the IP identifications of two of them,
 taken in sending order, never step back (the monotonic bounds test of Keys et al., 2013). Addresses are never compared
-in all pairs: only those whose identifications come next to each other somewhere in a batch are put to that test.
+in all pairs: two can pass that test only if the first reading of one continues the series of the other in some batch,
+and a join on ranges of identifications finds all of those.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from fwdlake.operators.skew import lookup_join
 
 _PAIR = ("source", "target")
 _COUNTER_RANGE = 65_536
+_BUCKET_WIDTH = 256
 
 
 def _step(in_order: WindowSpec) -> Column:
@@ -43,16 +45,51 @@ def _counter_readings(probes: DataFrame, most_step: int) -> DataFrame:
     )
 
 
+def _with_reach(readings: DataFrame, most_step: int) -> DataFrame:
+    """Add the `step` to each reading, its address's `next_probe`, and the `reach` of a shared counter's next step.
+
+    That step stays within the address's own next one. Only `most_step` bounds it after the last reading, or if some
+    address of the batch has counted so far by the next one that the counter may have gone all the way round.
+    """
+    in_series, next_probe = Window.partitionBy("batch_id", "address").orderBy("probe_id"), F.col("next_probe")
+    may_have_lapped = F.coalesce("advance", F.lit(0)) + 2 * most_step >= _COUNTER_RANGE
+    first_lap = F.min(F.when(may_have_lapped, F.col("probe_id"))).over(Window.partitionBy("batch_id"))
+    is_open = next_probe.isNull() | (first_lap < next_probe)
+    return (
+        readings.withColumns({"step": _step(in_series), "next_probe": F.lead("probe_id").over(in_series)})
+        .withColumns({"advance": F.sum("step").over(in_series), "next_step": F.lead("step").over(in_series)})
+        .withColumn("reach", F.when(is_open, min(most_step, _COUNTER_RANGE)).otherwise(F.col("next_step")))
+        .drop("advance", "next_step")
+    )
+
+
+def _candidates(readings: DataFrame, most_step: int) -> DataFrame:
+    """The pairs in which one address's first reading of a batch is within reach of the other's latest before it."""
+    series, ip_id, reach = _with_reach(readings, most_step), F.col("ip_id"), F.col("reach")
+    first_probe, bucket = F.col("first_probe"), F.floor(ip_id / _BUCKET_WIDTH)
+    wrapped = F.pmod("bucket", F.lit(_COUNTER_RANGE // _BUCKET_WIDTH))
+    firsts = (
+        series.where(F.col("step").isNull())
+        .select("batch_id", bucket, "address", "probe_id", ip_id)
+        .toDF("batch_id", "bucket", "other", "first_probe", "first_ip_id")
+    )
+    return (
+        series.withColumn("bucket", F.explode(F.sequence(bucket, F.floor((ip_id + reach) / _BUCKET_WIDTH))))
+        .withColumn("bucket", wrapped)
+        .join(firsts.withColumn("bucket", wrapped), ["batch_id", "bucket"])
+        .where((first_probe > F.col("probe_id")) & F.coalesce(first_probe < F.col("next_probe"), F.lit(True)))
+        .where(F.pmod(F.col("first_ip_id") - ip_id, F.lit(_COUNTER_RANGE)) <= reach)
+        .select(F.least("address", "other"), F.greatest("address", "other"))
+        .toDF(*_PAIR)
+        .distinct()
+    )
+
+
 def _sharing_a_counter(readings: DataFrame, most_step: int, least_turns: int) -> DataFrame:
     """The pairs whose merged readings rise in every batch, and take turns often enough to rule out chance."""
-    address, other = F.col("address"), F.col("other")
+    address = F.col("address")
     pairs, pair_count = materialize_counted(
-        readings.withColumn("other", F.lag(address).over(Window.partitionBy("batch_id").orderBy("ip_id", "probe_id")))
-        .where(address != other)
-        .select(F.least(address, other), F.greatest(address, other))
-        .toDF(*_PAIR)
-        .distinct()
-        .withColumn("address", F.explode(F.array(*_PAIR)))
+        _candidates(readings, most_step).withColumn("address", F.explode(F.array(*_PAIR)))
     )
     merged = Window.partitionBy(*_PAIR, "batch_id").orderBy("probe_id")
     return (
