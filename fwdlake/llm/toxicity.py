@@ -34,8 +34,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fwdlake.functions.columns import total
-from fwdlake.llm.corpus import bounded_sample, or_empty
-from fwdlake.llm.minhash import shingle_set
+from fwdlake.llm.corpus import bounded_sample, join_texts, or_empty
+from fwdlake.llm.near_dedup import near_duplicates
 from fwdlake.llm.workers import Batches, map_batches, ship_library, slices
 from fwdlake.operators.lineage import Scratch
 
@@ -243,12 +243,6 @@ def _is_harmless(clean, toxic, usual_share: float, functions: ModuleType = math)
     return (toxic < (clean + toxic) * telling) & (_g_statistic(clean, toxic, telling, functions) >= _SIGNIFICANT)
 
 
-def _mark_lookalikes(batches: Batches) -> Iterator[tuple]:
-    for batch in slices(batches, "text"):
-        marks = [shingle_set(text.encode(), 5)[:1].tobytes() for text in batch["text"].to_pylist()]
-        yield marks, batch["toxic"], batch["text"]
-
-
 def _count_tokens(batches: Batches) -> Iterator[tuple]:
     """A token counts once per document, so that repeating it cannot make it look telling."""
     for batch in slices(batches, "text", 8 << 20):
@@ -269,13 +263,15 @@ def _scan_left_out(batches: Batches, tally: Broadcast) -> Iterator[tuple]:
         yield batch["toxic"], *zip(*map(scan, batch["text"].to_pylist(), batch["toxic"].to_pylist()))
 
 
-def _training_texts(docs: DataFrame, labels: DataFrame, most_documents: int) -> DataFrame:
-    """Labelled texts, with near copies counted once, lest the words of one much copied text look toxic."""
+def _training_texts(docs: DataFrame, labels: DataFrame, most_documents: int, scratch: Scratch) -> DataFrame:
+    """Labelled texts, with near copies counted once per label, lest the words of one much copied text look toxic."""
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     drawn = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), most_documents, "doc_id")
     texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(drawn), "doc_id").select("toxic", "text")
-    marked = map_batches(texts, _mark_lookalikes, "mark binary, toxic boolean, text string")
-    return marked.groupBy("mark", "toxic").agg(F.min("text").alias("text")).drop("mark")
+    # Different texts may share an id, so rows are numbered anew, and stored so that a retry cannot change the numbers.
+    texts = scratch.store(texts.withColumn("doc_id", F.monotonically_increasing_id()))
+    grouped = join_texts(texts, near_duplicates(texts).select("doc_id", "component_id"), "doc_id")
+    return grouped.groupBy("component_id", "toxic").agg(F.min("text").alias("text")).drop("component_id")
 
 
 def _with_stems(entries: DataFrame) -> DataFrame:
@@ -333,7 +329,7 @@ def fit_toxicity(
     scores about 0.
     """
     with Scratch(docs.sparkSession) as scratch:
-        texts = scratch.store(_training_texts(docs, labels, most_documents))
+        texts = scratch.store(_training_texts(docs, labels, most_documents, scratch))
         tally = _tally(texts, prior, most_tokens, scratch)
         shared = docs.sparkSession.sparkContext.broadcast(tally)
         schema = "toxic boolean, log_odds array<double>, tokens bigint"

@@ -1,10 +1,12 @@
 """The scan finds the maximal segments, and the model finds planted passages. The insults are made up."""
 
+from itertools import batched
 from random import Random
 
 import pytest
 
 from fwdlake.llm import queries
+from fwdlake.llm.minhash import shingle_set
 from fwdlake.llm.toxicity import Lexicon, drop_toxic, fit_toxicity, score_toxicity
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, frame, stored, words
@@ -77,6 +79,20 @@ def test_an_insult_of_one_form_does_not_taint_unseen_words_that_begin_like_it(mo
     assert model.judge("zorro zyzzyva zwolle") == (pytest.approx(0, abs=0.1), [])
 
 
+def test_texts_that_merely_share_a_passage_all_count_but_near_copies_count_once(spark):
+    random = Random(4)
+    # Made-up texts. The shared passage holds the smallest shingle of each, yet is only a third of it.
+    parts = [clean_text(random, 30) for _ in range(41)]
+    passage, *own = sorted(parts, key=lambda part: shingle_set(part.encode(), 5)[0])
+    different = [f"{passage} {before} zork {after}" for before, after in batched(own, 2)]
+    copied = f"{clean_text(random, 80)} quoted"
+    near_copies = [f"{copied} {ending}" for ending in words(random, 20)]
+    texts = [*different, *near_copies, *(clean_text(random, 80) for _ in range(200))]
+    labels = frame(spark, "labels", [(i, 1, int(i < 40)) for i in range(len(texts))])
+    lexicon = fit_toxicity(documents(spark, enumerate(texts)), labels).lexicon
+    assert lexicon.score("zork") > 0 > lexicon.score("quoted")
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "ab"), (0, None)]
     docs = documents(spark, [*clean, (None, "zork zyzzy"), (1, "zork zyzzy")])
