@@ -73,8 +73,11 @@ class Location:
         """The sorted names in this folder that match a shell pattern; none if the folder does not exist."""
         if not self.exists():
             return []
-        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path, matching))
+        jvm = self.spark._jvm
+        entries = self._fs.listStatus(self._hadoop_path, jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        # Fetched as one text, since asking the JVM for each name would take far longer than the listing.
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in paths.split("\0") if path)
 
     def starts_with(self, magic: bytes) -> bool:
         with closing(self._fs.open(self._hadoop_path)) as stream:

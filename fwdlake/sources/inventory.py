@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fwdlake import schemas
 from fwdlake.functions.times import instant, parse_rfc3339
 from fwdlake.locations import Location
-from fwdlake.session import no_rows
+from fwdlake.operators.lineage import rewrite
+from fwdlake.session import no_rows, temporarily
 from fwdlake.sources.listing import file_list, scanned_file_name
 
 # The fields of the cloud API's listings that are used, in the order of the archive's columns.
@@ -26,6 +27,9 @@ SUBNET_FIELDS = "selfLink string, ipCidrRange string, externalIpv6Prefix string,
 _SUBNET_COLUMNS = ("self_link", "ip_cidr_range", "external_ipv6_prefix", "internal_ipv6_prefix")
 _LOOKUPS = "name string, output string, error string"
 
+# By default every file counts as 4 MB more than it is, so a task would get only a handful of listings.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 SNAPSHOT_NAME = r"(\d{8}T\d{6}(?:\.\d{1,6})?Z)"
 
 
@@ -96,23 +100,26 @@ def read_snapshots(spark: SparkSession, folders: Sequence[Location]) -> tuple[Da
 
     A snapshot is a folder named after its UTC time, such as 20250310T120000Z. It holds `instances.json` and may hold
     `subnets.json` and `lookups.json`, an array of {"name", "output", "error"}. Of a subnet the latest listing counts.
+    Each file is read once, here; what is returned comes from compact copies in the shared folder.
     """
 
-    def arrays(files: Sequence[Location], schema: str) -> DataFrame:
-        if not files:
+    def arrays(places: Sequence[Location], name: str, schema: str) -> DataFrame:
+        if not places:
             return no_rows(spark, f"snapshot_time timestamp, {schema}")
-        rows = spark.read.json([file.escaped for file in files], schema=schema, multiLine=True, mode="FAILFAST")
+        paths, cores = [place.escaped for place in places], spark.sparkContext.defaultParallelism
+        # Spark would otherwise start a task for each path, only to list it.
+        with temporarily(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}):
+            rows = spark.read.json(paths, schema=schema, multiLine=True, mode="FAILFAST", pathGlobFilter=name)
         return rows.select(_time_of_folder().alias("snapshot_time"), "*")
 
-    def present(name: str) -> list[Location]:
-        return [folder / name for folder in folders if (folder / name).exists()]
-
-    vms = _as_listing(arrays([folder / "instances.json" for folder in folders], INSTANCE_FIELDS))
-    lookups = arrays(present("lookups.json"), _LOOKUPS).toDF("snapshot_time", "name", "lookup_output", "lookup_error")
+    # Naming the files themselves makes a snapshot without its instances an error.
+    vms = _as_listing(arrays([folder / "instances.json" for folder in folders], "instances.json", INSTANCE_FIELDS))
+    lookups = arrays(folders, "lookups.json", _LOOKUPS).toDF("snapshot_time", "name", "lookup_output", "lookup_error")
     subnets = (
-        arrays(present("subnets.json"), SUBNET_FIELDS)
+        arrays(folders, "subnets.json", SUBNET_FIELDS)
         .toDF("snapshot_time", *_SUBNET_COLUMNS)
         .groupBy("self_link")
         .agg(F.max_by(F.struct(*_SUBNET_COLUMNS), "snapshot_time").alias("latest"))
     )
-    return vms.join(lookups, ["snapshot_time", "name"], "left"), subnets.select("latest.*")
+    with temporarily(spark, _SMALL_FILES):
+        return rewrite(vms.join(lookups, ["snapshot_time", "name"], "left")), rewrite(subnets.select("latest.*"))
