@@ -13,6 +13,7 @@ from fwdlake.model.events import insertion_items
 from fwdlake.model.observations import join_directives, with_replies
 from fwdlake.operators.lineage import materialize, materialize_counted
 from fwdlake.operators.ordered import timelines, with_previous
+from fwdlake.operators.sizing import sized_for
 from fwdlake.operators.skew import grid_join, lookup_join
 from fwdlake.operators.totals import per_group_and_total
 from fwdlake.schemas import FLOW
@@ -121,25 +122,27 @@ def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
     Directives meet only through a probe and a time that they really share; no other pairs are formed.
     """
     probes = ["near_probe", "far_probe"]
-    sharing, sharer_count = materialize_counted(
-        _with_shared_probes(directives, ("agent_id", "destination_addr")).dropna("all", subset=probes)
-    )
-    times = observations.select("pd_id", "capture_time")
-    issued = materialize(
-        lookup_join(times, sharing.select("pd_id", *probes), ["pd_id"], "inner", sharer_count).distinct()
-    )
-    lower = issued.select(F.col("far_probe").alias("probe"), "capture_time", "pd_id")
-    upper = issued.select(F.col("near_probe").alias("probe"), "capture_time", F.col("pd_id").alias("upper_pd_id"))
     shared = {
         "shared_seconds": F.count("*"),
         "first_shared": F.min("capture_time"),
         "last_shared": F.max("capture_time"),
     }
-    pairs = (
-        grid_join(lower, upper, ["probe", "capture_time"])
-        .groupBy("pd_id", "upper_pd_id")
-        .agg(*(measure.alias(name) for name, measure in shared.items()))
-    )
+    times = observations.select("pd_id", "capture_time")
+    # An observation stands on both sides of the join, once for each of its probes.
+    with sized_for(times.sparkSession, max(len(probes) * times.count(), directives.count())):
+        sharing, sharer_count = materialize_counted(
+            _with_shared_probes(directives, ("agent_id", "destination_addr")).dropna("all", subset=probes)
+        )
+        issued = materialize(
+            lookup_join(times, sharing.select("pd_id", *probes), ["pd_id"], "inner", sharer_count).distinct()
+        )
+        lower = issued.select(F.col("far_probe").alias("probe"), "capture_time", "pd_id")
+        upper = issued.select(F.col("near_probe").alias("probe"), "capture_time", F.col("pd_id").alias("upper_pd_id"))
+        pairs = materialize(
+            grid_join(lower.dropna(subset="probe"), upper.dropna(subset="probe"), ["probe", "capture_time"])
+            .groupBy("pd_id", "upper_pd_id")
+            .agg(*(measure.alias(name) for name, measure in shared.items()))
+        )
     return lookup_join(pairs, sharing, ["pd_id"], table_rows=sharer_count).select(
         F.col("pd_id").alias("lower_pd_id"), "upper_pd_id", "agent_id", "near_ttl", *shared
     )

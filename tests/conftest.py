@@ -32,6 +32,13 @@ def either_size(spark, request):
         yield
 
 
+@pytest.fixture
+def twenty_rows_a_task(spark):
+    settings = {"spark.fwdlake.taskRows": "20", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    with temporarily(spark, settings):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
