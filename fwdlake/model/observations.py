@@ -23,6 +23,9 @@ SATURATED_S = 255
 
 LINK = ("near_addr", "far_addr")
 
+# What a forwarding decision takes from its directive.
+FROM_DIRECTIVE = ("agent_id", "ip_version", "destination_addr", "near_ttl")
+
 
 def with_capture_time(captures: DataFrame) -> DataFrame:
     """Add the absolute `capture_time`, which for late rows lies beyond their file's interval."""
@@ -81,15 +84,21 @@ def link_sightings(observations: DataFrame) -> DataFrame:
     return fully_answered(observations).where(F.col("near_addr") != F.col("far_addr"))
 
 
-def join_directives(rows: DataFrame, directives: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+def join_directives(
+    rows: DataFrame, directives: DataFrame, columns: Sequence[str], how: str = "inner", drop_copies: bool = False
+) -> DataFrame:
     """Add columns of each row's directive. Repeated directive rows do not multiply anything."""
     table = directives.select("pd_id", *columns).distinct()
-    return lookup_join(rows, table, ["pd_id"], how, table_rows=directives.count())
+    return lookup_join(rows, table, ["pd_id"], how, table_rows=directives.count(), drop_copies=drop_copies)
+
+
+def as_decisions(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The decisions of observations that already have the columns `FROM_DIRECTIVE`."""
+    answered = with_replies(joined.where(is_usable("near_reply_addr")))
+    return answered.select(*keep, *HANDLE, "capture_time", "pd_id", "near_ttl", "far_addr")
 
 
 def to_decisions(observations: DataFrame, directives: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A forwarding decision per observation with a near reply: where its handle sent the probe next, if known."""
-    answered = with_replies(observations.where(is_usable("near_reply_addr")))
-    return join_directives(answered, directives, ["agent_id", "ip_version", "destination_addr", "near_ttl"]).select(
-        *keep, *HANDLE, "capture_time", "pd_id", "near_ttl", "far_addr"
-    )
+    answered = observations.where(is_usable("near_reply_addr"))
+    return as_decisions(join_directives(answered, directives, FROM_DIRECTIVE), keep)

@@ -69,23 +69,35 @@ class HeavyKeys:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_rows: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    table_rows: int | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Join many rows to a narrow table with few rows per key, however unevenly the rows use the keys.
 
     The table is counted, unless `table_rows` already bounds its size, and broadcast only if it is small.
     Otherwise both sides are shuffled, with the rows of each heavy key dealt out over as many tasks as their number
     calls for, which each get a copy of the key's table rows. `how` is "inner", "left", "left_semi" or "left_anti".
+    With `drop_copies` equal rows count as one, which takes no shuffle besides that of the join.
     """
+
+    def arranged(side: DataFrame, *by: str) -> DataFrame:
+        return side.repartition(*by).distinct() if drop_copies else side
+
     if may_broadcast(table, table.count() if table_rows is None else table_rows):
-        return rows.join(F.broadcast(table), list(keys), how)
+        return (rows.distinct() if drop_copies else rows).join(F.broadcast(table), list(keys), how)
     heavy = HeavyKeys(rows, keys)
     if not heavy:
-        return rows.join(table, list(keys), how)
+        return arranged(rows, *keys).join(table, list(keys), how)
     salts = F.coalesce("_tasks", F.lit(1))
     # The salt is the row's input partition: it separates even exact copies and is the same on a retry.
-    dealt = heavy.with_tasks(rows.withColumn("_salt", F.spark_partition_id()))
-    dealt = dealt.withColumn("_salt", F.col("_salt") % salts).drop("_tasks")
+    # Copies that are to be dropped must meet instead.
+    salt = F.xxhash64(*rows.columns) if drop_copies else F.spark_partition_id()
+    dealt = heavy.with_tasks(rows.withColumn("_salt", salt))
+    dealt = arranged(dealt.withColumn("_salt", F.pmod("_salt", salts)).drop("_tasks"), *keys, "_salt")
     copied = heavy.with_tasks(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_tasks")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fwdlake.errors import Refused
+from fwdlake.operators.sizing import sized_for
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.feeds import Feed
 
@@ -27,6 +28,11 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def _apply_sized(self, batch: DataFrame, batch_no: int) -> None:
+        """A batch is a number of files, which may hold any number of rows."""
+        with sized_for(batch.sparkSession, batch.count()):
+            self.apply(batch, batch_no)
+
     def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
         """Follow the feed with a batch `every` interval, such as "1 minute", or else until it has caught up."""
         if self.location.exists() and not self._progress.exists():
@@ -36,7 +42,7 @@ class StreamJob(ABC):
         return (
             feed.arrivals.writeStream.option("checkpointLocation", self._progress.path)
             .trigger(**trigger)
-            .foreachBatch(lambda arrivals, batch_no: self.apply(feed.rows_of(arrivals), batch_no))
+            .foreachBatch(lambda arrivals, batch_no: self._apply_sized(feed.rows_of(arrivals), batch_no))
             .start()
         )
 

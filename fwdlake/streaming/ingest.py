@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fwdlake.model.observations import join_directives, to_decisions, with_capture_time
+from fwdlake.model.observations import FROM_DIRECTIVE, as_decisions, join_directives, with_capture_time
+from fwdlake.operators.lineage import Scratch
 from fwdlake.sinks.incremental import BatchTable
 from fwdlake.sinks.warehouse import Warehouse, quarantine_of
 from fwdlake.streaming.base import StreamJob
@@ -24,9 +26,12 @@ class DecisionIngest(StreamJob):
         self.unmatched = BatchTable(warehouse.location(quarantine_of(name)))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        rows = batch.drop("row_pos")
-        self.unmatched.add(batch_no, join_directives(rows, self.directives, [], "left_anti").distinct())
-        self.decisions.add(batch_no, to_decisions(with_capture_time(rows.distinct()), self.directives))
+        known, added = self.directives.withColumn("is_known", F.lit(True)), [*FROM_DIRECTIVE, "is_known"]
+        with Scratch(batch.sparkSession) as scratch:
+            # One shuffle of the batch drops its copies and serves both tables.
+            joined = scratch.store(join_directives(batch.drop("row_pos"), known, added, "left", drop_copies=True))
+            self.unmatched.add(batch_no, joined.where(F.col("is_known").isNull()).drop(*added))
+            self.decisions.add(batch_no, as_decisions(with_capture_time(joined.where("is_known"))))
 
     def read(self) -> DataFrame:
         return self.decisions.read()

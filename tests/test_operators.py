@@ -166,3 +166,13 @@ def test_scratch_tables_go_with_their_block_and_a_rewritten_result_stays(spark):
         file, result = step.inputFiles()[0], rewrite(step)
     assert not Location(spark, file).exists()
     assert result.count() == step_count == 5
+
+
+def test_lookup_join_can_drop_copies_of_heavy_light_and_null_keys(spark, either_size):
+    number = F.col("id")
+    key = F.when(number < 200, 0).when(number < 290, number % 30)
+    rows = spark.range(0, 300, 1, 6).select(key.alias("key"), F.nullif(number % 15, F.lit(0)).alias("detail"))
+    table = frame(spark, "key value", [(0, "x"), (0, "y"), (7, "z")])
+    for some in (rows, rows.where("key > 0")):
+        joined = lookup_join(some, table, ["key"], "left", drop_copies=True)
+        assert Counter(rows_of(joined)) == Counter(rows_of(some.distinct().join(table, "key", "left")))

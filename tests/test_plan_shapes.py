@@ -12,8 +12,9 @@ from fwdlake.model.events import connection_events, inserted_directives, with_so
 from fwdlake.model.selection import DirectiveChoice, Selection
 from fwdlake.sinks.outputs import Output, publish_each, with_output_no
 from fwdlake.sources.archive import Archive
+from fwdlake.streaming.ingest import DecisionIngest
 from fwdlake.streaming.replay import deliveries
-from tests.builders import at, rows_of
+from tests.builders import at, capture, directive, rows_of, table
 from tests.support import sample_archive
 
 
@@ -116,3 +117,18 @@ def test_a_line_is_parsed_once_and_without_python(archive, plan_of):
     plan = plan_of(inserted_directives(archive.table("event_lines")).where("near_ttl > 3"))
     assert plan.count("from_json(") == 1
     assert "Python" not in plan
+
+
+def test_an_ingested_batch_is_passed_over_once_for_both_tables(spark, warehouse, as_if_huge):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(file_path):
+        passes.add(1)
+        return file_path
+
+    rows = [capture(1 + n % 2, n % 60, file_path="f", row_pos=n, interval_start=at(0)) for n in range(120)]
+    job = DecisionIngest(warehouse, "decisions", table(spark, "directives", [directive(1), directive(1)]))
+    job.apply(table(spark, "captures", rows).withColumn("file_path", F.udf(counted, "string")("file_path")), 0)
+    assert passes.value == len(rows)
+    assert sorted(rows_of(job.read(), "pd_id", "capture_time")) == [(1, at(n)) for n in range(0, 60, 2)]
+    assert sorted(rows_of(job.unmatched.read(), "pd_id", "capture_second")) == [(2, n) for n in range(1, 60, 2)]
