@@ -14,6 +14,7 @@ from fwdlake.model import legacy
 from fwdlake.model.manifest import with_status
 from fwdlake.model.observations import SATURATED_S, with_capture_time, with_replies
 from fwdlake.operators.lineage import materialize
+from fwdlake.operators.sizing import sized_for
 from fwdlake.operators.skew import lookup_join
 from fwdlake.operators.totals import per_group_and_total
 
@@ -56,9 +57,9 @@ def summary(captures: DataFrame) -> DataFrame:
             *map(F.col, ("fie_transit_s", "near_reply_age_s", "far_reply_age_s"))
         ),
     }
-    per_directive = (
+    per_file = (
         with_capture_time(captures)
-        .groupBy("file_path", "pd_id")
+        .groupBy("file_path")
         .agg(
             F.count("*").alias("rows"),
             F.min("capture_time").alias("first"),
@@ -67,10 +68,7 @@ def summary(captures: DataFrame) -> DataFrame:
         )
     )
     different = captures.drop("row_pos").distinct().groupBy("file_path").agg(F.count("*").alias("different_rows"))
-    return per_group_and_total(
-        materialize(per_directive.unionByName(different, allowMissingColumns=True)),
-        "file_path",
-        "file",
+    measures = (
         total("rows").alias("row_count"),
         F.count_distinct("pd_id").alias("directives"),
         F.min("first").alias("first_capture"),
@@ -78,6 +76,10 @@ def summary(captures: DataFrame) -> DataFrame:
         *(total(name).alias(name) for name in findings),
         (total("rows") - total("different_rows")).alias("repeated_rows"),
     )
+    with sized_for(captures.sparkSession, captures.count()):
+        counts = materialize(per_file.unionByName(different, allowMissingColumns=True))
+        with_ids = counts.unionByName(captures.select("file_path", "pd_id"), allowMissingColumns=True)
+        return materialize(per_group_and_total(with_ids, "file_path", "file", *measures))
 
 
 def id_counts(observations: DataFrame, directives: DataFrame) -> DataFrame:

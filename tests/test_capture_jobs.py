@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from fwdlake.analysis.captures import summary
 from fwdlake.errors import Refused
 from fwdlake.jobs import captures, merge, verify
 from fwdlake.locations import Location
@@ -13,7 +14,8 @@ from fwdlake.model.manifest import with_status
 from fwdlake.model.selection import DirectiveChoice, Selection
 from fwdlake.sources.captures import CaptureFolder
 from fwdlake.sources.lines import read_id_list_lines
-from tests.builders import START, at, capture, rows_of, wide, write_capture_file
+from tests.builders import START, at, capture, rows_of, table, wide, write_capture_file
+from tests.support import with_widest_stage
 
 ROWS = [capture(pd_id, second) for pd_id in range(1, 51) for second in range(0, 600, 100)]
 
@@ -209,3 +211,11 @@ def test_gaps_only_warn_but_overlaps_refuse(spark, folder, tmp_path, caplog):
     with pytest.raises(Refused, match="overlaps"):
         merge.merge_folder(spark, folder, tmp_path / "merged")
     assert not (tmp_path / "merged").exists()
+
+
+def test_the_summary_gets_tasks_for_its_rows(spark, twenty_rows_a_task):
+    rows = [capture(n % 300, 0, file_path="ab"[n // 400], row_pos=n, interval_start=at(0)) for n in range(800)]
+    captures, columns = table(spark, "captures", rows), ("file_path", "row_count", "directives", "repeated_rows")
+    profile, tasks = with_widest_stage(spark, lambda: rows_of(summary(captures.coalesce(2)), *columns))
+    assert sorted(profile) == [("", 800, 300, 200), ("a", 400, 300, 100), ("b", 400, 300, 100)]
+    assert tasks >= 30
