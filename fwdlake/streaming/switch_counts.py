@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fwdlake.analysis.sequences import HISTORY_ORDER, answered, is_switch, steps
 from fwdlake.functions.columns import total
 from fwdlake.model.observations import to_decisions, with_capture_time
-from fwdlake.operators.lineage import materialize, materialize_measured
+from fwdlake.operators.lineage import materialize_counted, materialize_measured
+from fwdlake.operators.sizing import sized_for
 from fwdlake.operators.skew import lookup_join
 from fwdlake.schemas import HANDLE
 from fwdlake.sinks.incremental import BatchTable, VersionedTable, hash_shard
@@ -67,13 +68,16 @@ class SwitchCounts(StreamJob):
         if self.table.has_applied(batch_no):
             return
         decisions = to_decisions(with_capture_time(batch), self.directives)
-        replies = materialize(answered(decisions).select(*HANDLE, *HISTORY_ORDER))
+        replies, entry_count = materialize_counted(answered(decisions).select(*HANDLE, *HISTORY_ORDER))
         entries = replies.withColumn("sign", F.lit(1))
         if self.table.latest() is not None:
-            tails = materialize(self._known_tails(replies, batch_no))
+            tails, tail_count = materialize_counted(self._known_tails(replies, batch_no))
             entries = entries.union(tails.withColumn("sign", F.explode(F.lit([-1, 1]))))
-        stepped = steps(entries, [*HANDLE, "sign"])[0].select(*entries.columns, "previous", _section().alias("section"))
-        self.ledger.add(batch_no, stepped.sortWithinPartitions("section"))
+            entry_count += 2 * tail_count
+        # A task holds its entries twice, sorted by handle and by section.
+        with sized_for(entries.sparkSession, 2 * entry_count):
+            stepped = steps(entries, [*HANDLE, "sign"])[0].select(*entries.columns, "previous")
+            self.ledger.add(batch_no, stepped.withColumn("section", _section()).sortWithinPartitions("section"))
 
         sign, time = F.col("sign"), F.col("capture_time")
         news = self.ledger.read_batch(batch_no).select(

@@ -115,3 +115,12 @@ def test_merged_dumps_leave_the_latest_origins_and_can_be_applied_again(spark, w
         origins.apply(offered)
     assert sorted(rows_of(origins.table.read())) == sorted(rows_of(archive.latest_origins(), "cidr", "asn"))
     assert_same_rows(origins.read_changes().toArrow(), stated_rows("origin_changes", rough_campaign))
+
+
+def test_the_steps_of_a_large_batch_are_sorted_in_small_portions(spark, warehouse, twenty_rows_a_task):
+    directives = table(spark, "directives", [directive(n, agent=str(n)) for n in range(400)])
+    job = SwitchCounts(warehouse, "switches", directives)
+    job.apply(table(spark, "captures", [capture(n, 0, far=A, interval_start=at(0)) for n in range(400)]), 0)
+    per_file = job.ledger.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(size for _, size in rows_of(per_file)) <= 25
+    assert rows_of(job.read(), "switches", "current_far_addr") == [(0, wide(A))] * 400
