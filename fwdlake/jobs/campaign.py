@@ -12,6 +12,8 @@ from fwdlake.jobs.captures import split_verdicts
 from fwdlake.jobs.directives import sound_directives
 from fwdlake.model.manifest import accepted_files, folder_verdicts
 from fwdlake.model.observations import to_decisions, to_observation_table, with_capture_time
+from fwdlake.operators.lineage import materialize
+from fwdlake.operators.sizing import sized_for
 from fwdlake.schemas import DECISION_ORDER, DIRECTIVE_COLUMNS, HANDLE, OBSERVATION_ORDER
 from fwdlake.sinks.warehouse import Warehouse
 from fwdlake.sources.captures import CaptureSource
@@ -62,11 +64,17 @@ class Campaign:
 
     def _compute_decisions(self) -> None:
         inputs = self.warehouse.read(self.observations), self.warehouse.read(self.directives)
-        expected_rows = source_counts(*inputs).first().expected_fdh_rows
+        with sized_for(self.warehouse.spark, sum(rows.count() for rows in inputs)):
+            expected_rows = source_counts(*inputs).first().expected_fdh_rows
         self.warehouse.create(self.decisions, to_decisions(*inputs), DECISION_ORDER, expected_rows)
 
     def reconcile(self) -> DataFrame:
         """What each agent has in each of the three stored tables."""
+        row_count = sum(self.warehouse.read(table).count() for table in (self.observations, self.directives))
+        with sized_for(self.warehouse.spark, row_count):
+            return materialize(self._per_agent())
+
+    def _per_agent(self) -> DataFrame:
         observed = self.warehouse.read(self.observations).groupBy("pd_id").agg(
             F.count("*").alias("rows"), F.min("capture_time").alias("first"), F.max("capture_time").alias("last")
         )

@@ -9,6 +9,7 @@ from fwdlake.analysis.sketches import hourly_summaries
 from fwdlake.errors import Refused
 from fwdlake.model.observations import to_decisions
 from fwdlake.operators.lineage import materialize
+from fwdlake.operators.sizing import sized_for
 from fwdlake.schemas import DECISION_ORDER
 from fwdlake.sinks.warehouse import Warehouse, require_columns
 
@@ -32,7 +33,8 @@ def build_decisions(
         observations, directives = warehouse.resolve(observations), warehouse.resolve(directives)
         require_columns(observations, OBSERVATION_INPUT, "observation")
         require_columns(directives, DIRECTIVE_INPUT, "directive")
-        per_id = materialize(id_counts(observations, directives))
+        with sized_for(warehouse.spark, observations.count() + directives.count()):
+            per_id = materialize(id_counts(observations, directives))
         counts = sum_of_id_counts(per_id).first()
         warehouse.report(table, "unknown_ids", per_id.where("definitions IS NULL").drop("definitions"))
         warehouse.report(table, "repeated_ids", per_id.where("definitions > 1").select("pd_id", "definitions"))

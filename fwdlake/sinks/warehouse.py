@@ -23,6 +23,7 @@ from fwdlake.errors import Refused
 from fwdlake.functions.times import instant
 from fwdlake.locations import Location
 from fwdlake.operators.lineage import scratch_folder
+from fwdlake.operators.sizing import sized_for
 from fwdlake.sinks.incremental import VersionedTable
 from fwdlake.sinks.outputs import (
     Check,
@@ -123,8 +124,9 @@ class Warehouse:
         With `keep_failed`, a table that fails stays readable under its name, with whatever was written.
         """
         self.require_new(table)
-        rows = shape(in_order(rows, order))
-        return self._publish(table, self.location(table), rows, expected_rows=expected_rows, keep_failed=keep_failed)
+        with sized_for(rows.sparkSession, expected_rows or 0):
+            rows, target = shape(in_order(rows, order)), self.location(table)
+            return self._publish(table, target, rows, expected_rows=expected_rows, keep_failed=keep_failed)
 
     def create_each(
         self,
@@ -141,7 +143,9 @@ class Warehouse:
         """
         self.require_new(*tables.values())
         outputs = {label: Output(self.location(table), expected_rows.get(label, 0)) for label, table in tables.items()}
-        return publish_each(shape(in_ranges(rows, ["output_no", *order]).sortWithinPartitions(*order)), by, outputs)
+        with sized_for(rows.sparkSession, sum(output.expected_rows for output in outputs.values())):
+            ordered = in_ranges(rows, ["output_no", *order]).sortWithinPartitions(*order)
+            return publish_each(shape(ordered), by, outputs)
 
     def report(self, table: str, topic: str, findings: DataFrame, level: int = logging.WARNING) -> DataFrame:
         """Store and announce what was found while making a table."""

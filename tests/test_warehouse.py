@@ -152,3 +152,10 @@ def test_a_stopped_campaign_build_redoes_only_the_unfinished_stage(spark, wareho
         ("c_decisions", "failed"),
         ("c_decisions", "ok"),
     ]
+
+
+def test_a_large_table_is_sorted_in_small_portions(spark, warehouse, twenty_rows_a_task):
+    warehouse.create("large", spark.range(799, -1, -1), ["id"], expected_rows=800)
+    stored = rows_of(warehouse.read("large"), "_metadata.file_name", "_metadata.row_index", "id")
+    assert [number for _, _, number in sorted(stored)] == list(range(800))
+    assert max(place for _, place, _ in stored) < 40
