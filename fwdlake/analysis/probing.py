adjacent_ttl_agreement: shuffle and sort a probe's replies once

Symptom: The query wrote and read 632 MB of shuffle for 0.08 GB of input.
Evidence: After the join with the directives, every reply was shuffled to be counted (124 MB, which merged almost nothing) and again by probe and hour for two opposite sorts (264 MB).
Fix: Count and slice only the replies to heavy probes; the others go whole through one shuffle and one sort, with tasks sized by rows. The joined rows are kept for the run, which also gives the far counts without a second join, and rows without any reply stay out of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 676 s, shuffle 6.96 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.00 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 807 -> 438 MB; at 6 GB of input CPU 3854 -> 2654 s, shuffle 42.71 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 5.86 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 789 -> 405 MB; with hot keys, at 1 GB of input CPU 951 -> 857 s, shuffle 6.99 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.98 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 807 -> 638 MB.

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fwdlake.functions import strict_json as J
+from fwdlake.functions.addresses import is_usable
 from fwdlake.functions.columns import quotient, total
 from fwdlake.functions.times import MICROS, seconds_between
 from fwdlake.model.directives import makeup
 from fwdlake.model.events import insertion_items
 from fwdlake.model.observations import join_directives, with_replies
-from fwdlake.operators.lineage import materialize, materialize_counted
+from fwdlake.operators.lineage import materialize, materialize_counted, reusable
 from fwdlake.operators.ordered import timelines, with_previous
 from fwdlake.operators.sizing import sized_for
-from fwdlake.operators.skew import grid_join, lookup_join
+from fwdlake.operators.skew import HeavyKeys, grid_join, lookup_join
 from fwdlake.operators.totals import per_group_and_total
 from fwdlake.schemas import FLOW
 
@@ -151,8 +152,9 @@ def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
 def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, within_s: int = 300) -> DataFrame:
     """How often a far reply equals the closest near reply of the same flow one TTL further.
 
-    Replies are counted per probe, time and address, however many directives sent that probe, and then sorted in slices
-    of time. Near replies close to a slice's edge are copied into the neighbouring slice, so no task needs a whole flow.
+    The replies to one probe are shuffled and sorted together, once. Only those to a heavy probe are first counted per
+    time and address, however many directives sent it, and then sorted in slices of time. Near replies close to a
+    slice's edge are copied into the neighbouring slice, so no task needs the whole of such a probe.
     """
     sharing, directive_count = materialize_counted(_with_shared_probes(directives, FLOW))
     reach = within_s * MICROS
@@ -162,28 +164,40 @@ def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, withi
         F.struct(F.lit(False).alias("is_far"), F.col("near_probe").alias("probe"), F.col("near_addr").alias("address")),
         F.struct(F.lit(True).alias("is_far"), F.col("far_probe").alias("probe"), F.col("far_addr").alias("address")),
     )
+    answered = with_replies(observations).where(is_usable("near_reply_addr") | is_usable("far_reply_addr"))
+    joined = reusable(
+        lookup_join(answered, sharing, ["pd_id"], table_rows=directive_count).select(
+            "agent_id", "near_ttl", "near_probe", "far_probe", "near_addr", "far_addr", "capture_time"
+        )
+    )
+    replies = joined.select(F.unix_micros("capture_time").alias("time"), F.inline(sides)).dropna()
+    replies, is_heavy = HeavyKeys(replies, ["probe"]).with_tasks(replies), F.col("_tasks").isNotNull()
     margin = F.when(is_far, 0).otherwise(reach)
-    replies = (
-        lookup_join(with_replies(observations), sharing, ["pd_id"], table_rows=directive_count)
-        .select(F.unix_micros("capture_time").alias("time"), F.inline(sides))
-        .dropna(subset=["probe", "address"])
+    whole = replies.where(~is_heavy).drop("_tasks").withColumn("rows", F.lit(1))
+    sliced = (
+        replies.where(is_heavy)
         .groupBy("probe", "time", is_far, "address")
         .agg(F.count("*").alias("rows"))
         .withColumn("slice", F.explode(F.sequence(quotient(time - margin, width), quotient(time + margin, width))))
     )
 
-    def closest_near_reply(*order: Column) -> Column:
-        so_far = Window.partitionBy("probe", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.last(F.when(~is_far, F.struct(time, "address")), ignorenulls=True).over(so_far)
-
     def candidate(side: str) -> Column:
         distance = F.abs(time - F.col(side)["time"])
         return F.when(distance <= reach, F.struct(distance.alias("distance"), f"{side}.time", f"{side}.address"))
 
+    in_order = Window.partitionBy("probe", "slice").orderBy(time, is_far, "address")
+    latest_first = F.when(~is_far, F.struct(-time, "address"))
+    closest_near_replies = {
+        "earlier": F.min_by("near", latest_first).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "later": F.expr("lead(near) IGNORE NULLS").over(in_order),
+    }
     partner = F.least(candidate("earlier"), candidate("later"))
     paired = (
-        replies.withColumn("earlier", closest_near_reply(time.asc(), is_far, F.desc("address")))
-        .withColumn("later", closest_near_reply(time.desc(), is_far, F.desc("address")))
+        whole.unionByName(sliced, allowMissingColumns=True)
+        # Left to the window, the shuffle would also carry the window's arguments, which repeat time and address.
+        .repartition("probe", "slice")
+        .withColumn("near", F.when(~is_far, F.struct(time, "address")))
+        .withColumns(closest_near_replies)
         .where(is_far & partner.isNotNull())
         .groupBy(F.col("probe").alias("far_probe"))
         .agg(
@@ -191,13 +205,13 @@ def adjacent_ttl_agreement(observations: DataFrame, directives: DataFrame, withi
             total("rows", partner["address"] == F.col("address")).alias("agreeing_rows"),
         )
     )
-    far_rows = (
-        with_replies(observations).dropna(subset=["far_addr"]).groupBy("pd_id").agg(F.count("*").alias("far_rows"))
-    )
+    # An observation gives up to two replies.
+    with sized_for(observations.sparkSession, 2 * observations.count()):
+        paired = materialize(paired)
+    far_rows = joined.dropna(subset=["far_addr"]).select("agent_id", "near_ttl", F.lit(1).alias("far_rows"))
     askers = sharing.select("far_probe", "agent_id", "near_ttl").dropna().distinct()
     return (
-        lookup_join(far_rows, sharing, ["pd_id"], table_rows=directive_count)
-        .unionByName(paired.join(askers, "far_probe"), allowMissingColumns=True)
+        far_rows.unionByName(paired.join(askers, "far_probe"), allowMissingColumns=True)
         .groupBy("agent_id", "near_ttl")
         .agg(*(total(name).alias(name) for name in ("far_rows", "paired_rows", "agreeing_rows")))
     )

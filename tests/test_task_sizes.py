@@ -1,7 +1,8 @@
 """More rows get more tasks, not larger ones."""
 
-from fwdlake.analysis.probing import collisions
+from fwdlake.analysis.probing import adjacent_ttl_agreement, collisions
 from fwdlake.operators.sizing import sized_for
+from fwdlake.session import temporarily
 from tests.builders import at, directive, observations, rows_of, table
 from tests.support import with_widest_stage
 
@@ -21,3 +22,13 @@ def test_collisions_get_tasks_for_their_observations(spark, twenty_rows_a_task):
     pairs, tasks = with_widest_stage(spark, lambda: rows_of(collisions(seen.coalesce(2), directives)))
     assert pairs == [(1, 2, "a", 5, 200, at(0), at(199))]
     assert tasks >= 30
+
+
+def test_agreement_gets_tasks_for_its_replies(spark, twenty_rows_a_task):
+    rows = [(pd_id, second, "192.0.2.1", "192.0.2.1") for pd_id in (1, 2) for second in range(200)]
+    seen = observations(spark, rows).coalesce(2)
+    directives = table(spark, "directives", [directive(1, ttl=5), directive(2, ttl=6)])
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        agreement, tasks = with_widest_stage(spark, lambda: rows_of(adjacent_ttl_agreement(seen, directives)))
+    assert sorted(agreement) == [("a", 5, 200, 200, 200), ("a", 6, 200, 0, 0)]
+    assert tasks >= 40
