probe_collisions: drop lone observations before forming pairs

Symptom: The query wrote and read 499 MB of shuffle for 0.08 GB of input.
Evidence: After the join with the directives, all observations were shuffled to drop copies (100 MB), to size the pair join (112 MB) and for that join (182 MB), though only 0.55 of its 8.95 million input rows had a partner.
Fix: One shuffle by probe drops copies and the times at which a probe was not sent from both sides, so only the rest reaches the pair join. Heavy probes skip this filter and are spread over tasks as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 809 -> 718 s, shuffle 5.42 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 4500 -> 3978 s, shuffle 37.27 -> 15.95 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 164 -> 143 MB; with hot keys, at 1 GB of input CPU 688 -> 652 s, shuffle 4.67 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 1 -> 1 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -117,6 +117,31 @@ def _with_shared_probes(directives: DataFrame, path: tuple[str, ...]) -> DataFra
     return shared.select("pd_id", "agent_id", "near_ttl", "near_probe", "far_probe")
 
 
+def _collision_candidates(issued: DataFrame) -> DataFrame:
+    """The distinct observations, once for each `probe` through which they may collide.
+
+    The observations of a light probe are sorted together and stay only at times when it was sent both as a near and as
+    a far probe. Those of a heavy probe, which may be too many for a task even at one time, all stay.
+    """
+    probe = F.col("probe")
+    sent = issued.withColumn("probe", F.explode(F.array("near_probe", "far_probe"))).dropna(subset="probe")
+    sent, is_heavy = HeavyKeys(sent, ["probe"]).with_tasks(sent), F.col("_tasks").isNotNull()
+    in_order = Window.partitionBy("capture_time", probe).orderBy("pd_id", "near_probe", "far_probe")
+    at_once = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    as_near, as_far = (F.bool_or(probe == F.col(side)).over(at_once) for side in ("near_probe", "far_probe"))
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return (
+        sent.where(~is_heavy)
+        .drop("_tasks")
+        # By probe alone, a directive's rows stay next to each other and compress well.
+        .repartition(probe)
+        .withColumn("stays", as_near & as_far & is_first_copy)
+        .where("stays")
+        .drop("stays")
+        .unionByName(sent.where(is_heavy).drop("_tasks").distinct())
+    )
+
+
 def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
     """Pairs of directives that share a probe and were captured at the same time, when an agent may drop one.
 
@@ -134,13 +159,12 @@ def collisions(observations: DataFrame, directives: DataFrame) -> DataFrame:
         sharing, sharer_count = materialize_counted(
             _with_shared_probes(directives, ("agent_id", "destination_addr")).dropna("all", subset=probes)
         )
-        issued = materialize(
-            lookup_join(times, sharing.select("pd_id", *probes), ["pd_id"], "inner", sharer_count).distinct()
-        )
-        lower = issued.select(F.col("far_probe").alias("probe"), "capture_time", "pd_id")
-        upper = issued.select(F.col("near_probe").alias("probe"), "capture_time", F.col("pd_id").alias("upper_pd_id"))
+        issued = reusable(lookup_join(times, sharing.select("pd_id", *probes), ["pd_id"], "inner", sharer_count))
+        sent = materialize(_collision_candidates(issued))
+        lower = sent.where("probe = far_probe").select("probe", "capture_time", "pd_id")
+        upper = sent.where("probe = near_probe").select("probe", "capture_time", F.col("pd_id").alias("upper_pd_id"))
         pairs = materialize(
-            grid_join(lower.dropna(subset="probe"), upper.dropna(subset="probe"), ["probe", "capture_time"])
+            grid_join(lower, upper, ["probe", "capture_time"])
             .groupBy("pd_id", "upper_pd_id")
             .agg(*(measure.alias(name) for name, measure in shared.items()))
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fwdlake.analysis import probing
 from fwdlake.operators.lineage import materialize
+from fwdlake.operators.skew import grid_join
 from tests.builders import at, directive, observations, rows_of, table
 
 A, B, C = "192.0.2.1", "192.0.2.2", "192.0.2.3"
@@ -72,3 +73,39 @@ def test_agreement_on_nulls_repeats_and_no_rows(spark, odd_directives, either_si
     expected = [("a", 5, 3, 2, 2), ("a", 6, 1, 1, 0), ("a", 7, 1, 0, 0), ("b", 20, 1, 0, 0)]
     assert sorted(rows_of(probing.adjacent_ttl_agreement(rows, odd_directives))) == expected
     assert rows_of(probing.adjacent_ttl_agreement(rows.limit(0), odd_directives)) == []
+
+
+def test_only_observations_that_collide_are_joined_into_pairs(spark, monkeypatch):
+    joined = []
+
+    def counted(left, right, keys):
+        joined.append((left.count(), right.count()))
+        return grid_join(left, right, keys)
+
+    monkeypatch.setattr(probing, "grid_join", counted)
+    in_turns = [(1 + second % 2, second, A, A) for second in range(200)]
+    pairs = probing.collisions(seen(spark, in_turns + [(2, 10, A, A)] * 2), one_flow(spark, {1: 5, 2: 6}))
+    assert rows_of(pairs) == [(1, 2, "a", 5, 1, at(10), at(10))]
+    assert joined == [(1, 1)]
+
+
+def test_collisions_equal_brute_force_for_light_and_heavy_probes(spark, either_size):
+    random, ttls = Random(5), {1: 5, 2: 5, 3: 6, 4: 7, 5: 8, 6: 9, 7: 9}
+    ids = [1] * 150 + [2] * 50 + [3] * 40 + [4, 5, 6, 7] * 6
+    rows = [(pd_id, random.randrange(12), None, None) for pd_id in ids]
+    times = {pd_id: {at(second) for other, second, *_ in rows if other == pd_id} for pd_id in ttls}
+    assert sorted(rows_of(probing.collisions(seen(spark, rows), one_flow(spark, ttls)))) == [
+        (lower, upper, "a", ttls[lower], len(shared), min(shared), max(shared))
+        for lower in ttls
+        for upper in ttls
+        if ttls[upper] == ttls[lower] + 1 and (shared := times[lower] & times[upper])
+    ]
+
+
+def test_collisions_on_nulls_repeats_and_no_rows(spark, odd_directives, either_size):
+    together = [(pd_id, second) for pd_id in (1, 1, 2, 3, 4, 5, 99, None) for second in (10, NO_TIME)]
+    rows = seen(spark, [(*sent, None, None) for sent in [*together, (1, 20), (2, 20.5), (1, 30), (3, 30)]])
+    expected = [(1, 2, "a", 5, 1, at(10), at(10)), (2, 3, "a", 6, 1, at(10), at(10))]
+    assert sorted(rows_of(probing.collisions(rows, odd_directives))) == expected
+    assert rows_of(probing.collisions(rows.where("pd_id != 2"), odd_directives)) == []
+    assert rows_of(probing.collisions(rows.limit(0), odd_directives)) == []
