@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fwdlake.functions.columns import quotient
 from fwdlake.functions.times import HOUR, period_no
-from fwdlake.operators.lineage import materialize_counted, reusable
+from fwdlake.operators.lineage import materialize_counted, materialize_measured, reusable
+from fwdlake.operators.ordered import Ordering, with_running_total
+from fwdlake.operators.sizing import TASK_ROWS
 from fwdlake.operators.skew import lookup_join, most_group_rows
 
+_LEAST_TASK_ROWS = 8192
+
 
 def _with_openings(changes: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a change without a time to each cell, carrying the state that the key's earlier slices left."""
@@ -25,34 +31,73 @@ def _with_openings(changes: DataFrame, cells: DataFrame, keys: Sequence[str]) ->
     return changes.unionByName(openings, allowMissingColumns=True)
 
 
+def _lined_up(probes: DataFrame, changes: DataFrame, cell: tuple[str, ...]) -> tuple[DataFrame, int, int]:
+    """The cells that have rows, their number, and the length of the line that they form in order.
+
+    A cell takes a place for each of its changes, and then one for each of its `_size` rows, up to its `_end`.
+    """
+    counts, cell_count = materialize_counted(
+        probes.select(*cell, F.lit(True).alias("_is_probe"))
+        .union(changes.select(*cell, F.lit(False)))
+        .groupBy(*cell)
+        .agg(F.count_if("_is_probe").alias("_size"), F.count("*").alias("_places"))
+        .where(F.col("_size") > 0)
+    )
+    are_few = cell_count <= most_group_rows(probes.sparkSession)
+    line = Ordering((), (), cell) if are_few else Ordering((), cell[:-1], cell[-1:])
+    cells = with_running_total(counts, line, F.col("_places"), "_end").drop("_places")
+    cells, length = materialize_measured(cells, F.max("_end"))
+    return cells, cell_count, length or 0
+
+
+def _cuts(spark: SparkSession, length: int) -> tuple[int, int, int]:
+    """How a line of this length is cut: the number of tasks, the lanes of a task, and the rows of a lane."""
+    group_rows = most_group_rows(spark)
+    even_share = math.ceil(length / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task_rows = min(max(even_share, min(_LEAST_TASK_ROWS, group_rows)), int(spark.conf.get(*TASK_ROWS)))
+    task_lanes = math.ceil(task_rows / group_rows)
+    return max(1, math.ceil(length / task_rows)), task_lanes, math.ceil(task_rows / task_lanes)
+
+
 def asof_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, slice_s: int = HOUR) -> DataFrame:
     """Give each row the `state` of its key's latest change at or before `time`; null if there is none.
 
     `changes` has the keys, a timestamp `since` that is unique within a key, and a non-null struct `state`.
 
     Rows and changes are sorted together, so the cost does not depend on how many changes a row could match.
-    No task sees a whole key: time is cut into slices, and the rows of one key and slice, a cell, are dealt out over
-    as many lanes as their number calls for. Each lane gets a copy of the cell's changes.
+    No task needs a whole key: time is cut into slices, and the rows of one key and slice are a cell. The cells are
+    lined up in order, and the line is cut into equal lanes, which each get a copy of their cells' changes. A task takes
+    neighbouring lanes, so similar rows travel together and compress well.
     """
-    rows, cell = reusable(rows), [*keys, "_slice"]
-    probes = rows.withColumns({"_slice": period_no(time, slice_s), "_time": F.col(time), "_is_probe": F.lit(True)})
+    rows, cell = reusable(rows), (*keys, "_slice")
+    probes = rows.withColumn("_slice", period_no(time, slice_s))
     changes = changes.select(*keys, period_no("since", slice_s).alias("_slice"), F.col("since").alias("_time"), "state")
-    lanes_needed = F.ceil(F.count("*") / most_group_rows(rows.sparkSession))
-    cells, cell_count = materialize_counted(probes.groupBy(*cell).agg(lanes_needed.alias("_lanes")))
+    cells, cell_count, length = _lined_up(probes, changes, cell)
+    task_count, task_lanes, lane_rows = _cuts(rows.sparkSession, length)
 
+    size, start = F.col("_size"), F.col("_end") - F.col("_size")
     # Rows with a null key find no cell. They can match nothing, so any lane will do for them.
     draw = F.xxhash64(*rows.columns, F.spark_partition_id())
-    own_lane = F.coalesce(F.pmod("_draw", "_lanes"), "_draw")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    own_lane = quotient(F.coalesce(start + F.pmod("_draw", size), F.pmod("_draw", F.lit(length))), lane_rows)
+    every_lane = F.explode(F.sequence(quotient(start, lane_rows), quotient(start + size - 1, lane_rows)))
     dealt = lookup_join(probes.withColumn("_draw", draw), cells, cell, "left", cell_count)
     copied = lookup_join(_with_openings(changes, cells, keys), cells, cell, "inner", cell_count)
+    lanes = (
+        dealt.select(*rows.columns, own_lane.alias("_lane"))
+        .unionByName(
+            copied.select(*cell, F.col("_time").alias(time), "state", every_lane.alias("_lane")),
+            allowMissingColumns=True,
+        )
+        .withColumn("_task", quotient("_lane", task_lanes).cast("int"))
+        .repartitionById(task_count, "_task")
+    )
 
-    # Nulls sort first: an opening has no time, and a change is no probe.
-    in_lane = Window.partitionBy("_group", "_lane", *cell).orderBy("_time", "_is_probe")
+    # Nulls sort first, and an opening has no time. What can be derived from a row is added only after the shuffle.
+    in_lane = Window.partitionBy("_group", "_task", "_lane", *cell).orderBy(time, "_is_probe")
     in_force = F.last("state", ignorenulls=True).over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        dealt.withColumn("_lane", own_lane)
-        .unionByName(copied.withColumn("_lane", every_lane), allowMissingColumns=True)
+        lanes.withColumn("_is_probe", F.col("_slice").isNull())
+        .withColumn("_slice", F.coalesce("_slice", period_no(time, slice_s)))
         .withColumn("_group", F.xxhash64("_lane", *cell))
         .withColumn("state", in_force)
         .where("_is_probe")

@@ -1,5 +1,6 @@
 """The general operators agree with plain windows, joins and brute force, and keep heavy keys apart."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 from random import Random
@@ -128,6 +129,48 @@ def test_asof_join_spreads_copies_of_one_row(spark):
         assert joined.count() == 6400
 
 
+def test_asof_join_shuffles_rows_once_and_without_what_it_can_derive(spark, capsys):
+    rows = frame(spark, "key time payload", [("a", at(second), second) for second in range(50)])
+    change = frame(spark, "key since", [("a", at(-9000))]).withColumn("state", F.struct("since"))
+    asof_join(rows, change, ["key"], "time").explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*payload.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", shuffled) == ["key", "time", "payload", "_lane", "_slice", "state", "_task"]
+
+
+def test_asof_join_gives_more_rows_more_tasks_and_keeps_neighbouring_hours_together(spark):
+    rows = frame(spark, "key time", [(key, at(3600 * hour)) for key in "abcd" for hour in range(150)])
+    change = frame(spark, "key since", [("a", at(-9000))]).withColumn("state", F.struct("since"))
+    with temporarily(spark, {"spark.fwdlake.taskRows": "30", "spark.fwdlake.groupRows": "10"}):
+        placed = sorted(rows_of(asof_join(rows, change, ["key"], "time"), "*", F.spark_partition_id()))
+    assert [task for *_, task in placed] == [place // 30 for place in range(600)]
+
+
+def test_asof_join_spreads_many_changes_even_for_few_rows(spark):
+    rows = frame(spark, "key time", [("a", at(3600 * hour + 100)) for hour in range(10)])
+    changes = frame(spark, "key since", [("a", at(second)) for second in range(0, 36000, 120)])
+    with temporarily(spark, {"spark.fwdlake.taskRows": "30"}):
+        joined = asof_join(rows, changes.withColumn("state", F.struct("since")), ["key"], "time").dropna()
+        assert largest_partition_share(joined) == 0.1
+
+
+def test_asof_join_on_nulls_repeats_and_no_rows(spark, either_size):
+    unmatched = [("a", None), (None, at(3600)), (None, None), ("a", at(-1)), ("b", at(3600))] * 30
+    rows = frame(spark, "key time", [*unmatched, *[("a", at(3599)), ("a", at(3600)), ("a", at(90000))] * 30])
+    states = [("a", at(0), 1), ("a", at(3600), 2), ("a", at(3600), 2), ("a", at(9000), None), (None, at(0), 3)]
+    changes = frame(spark, "key since number", [*states, ("a", None, 4), ("b", None, 5)])
+    changes = changes.withColumn("state", F.struct("number"))
+    matched = [("a", at(3599), True, 1), ("a", at(3600), True, 2), ("a", at(90000), True, None)] * 30
+
+    def joined(rows, changes):
+        found = asof_join(rows, changes, ["key"], "time")
+        return Counter(rows_of(found, "key", "time", F.col("state").isNotNull(), "state.number"))
+
+    assert joined(rows, changes) == Counter([*matched, *((*row, False, None) for row in unmatched)])
+    assert joined(rows, changes.limit(0)) == Counter((*row, False, None) for row in rows_of(rows))
+    assert not joined(rows.limit(0), changes)
+    assert not joined(rows.repartition(2).where("key = 'z'"), changes)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_size):
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(900, 960)), (2001, 2000), (2000, 2001)]
     found = graph.connected_components(frame(spark, "source target", edges))
